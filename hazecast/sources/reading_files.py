@@ -1,0 +1,64 @@
+"""Monthly PM2.5 files whose columns differ from file to file.
+
+Spark's CSV reader matches the columns of many files by position, which would silently swap
+reordered ones. Here each file is matched to the declared columns by its own header.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazecast.schemas import READING_VALUES
+
+_PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+
+
+def read_folder(spark: SparkSession, folder: str, sensor_id: int | None = None) -> DataFrame:
+    """The files under `folder` as rows of the `reading_files` table.
+
+    They all belong to `sensor_id`, or else each to the sensor in its path, `sensor_id=<id>/`.
+    """
+    path = "_metadata.file_path"
+    from_path = f"""coalesce(
+        try_cast(regexp_extract({path}, '/sensor_id=(-?[0-9]+)/') AS bigint),
+        raise_error(concat('no sensor_id in the path ', {path})))"""
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        f"xxhash64({path}) AS file_id",
+        f"bigint({from_path if sensor_id is None else sensor_id}) AS sensor_id",
+        "_metadata.file_name",
+        "value AS csv_text",
+    )
+
+
+def csv_files(files: DataFrame) -> DataFrame:
+    """The files that count, which leaves out backups and other strays."""
+    return files.where(F.col("file_name").endswith(".csv"))
+
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """One row per data line, with its file, its reading, and a `reason` if it is bad."""
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in READING_VALUES)
+    fields = (
+        f"nullif(get(fields, places[{index}]), '') AS {name}"
+        for index, name in enumerate(READING_VALUES)
+    )
+    reason = f"""CASE
+        WHEN size(fields) <> width THEN 'wrong_field_count'
+        WHEN pm25 NOT RLIKE r'{_PLAIN_DECIMAL}' THEN 'not_a_number' END"""
+    origin = ["file_id", "file_name", "sensor_id"]
+    return (
+        files.selectExpr(*origin, r"array_remove(split(csv_text, r'\r?\n'), '') AS lines")
+        .selectExpr("*", "split(get(lines, 0), ',') AS header")
+        .selectExpr(*origin, "lines", "size(header) AS width", f"array({places}) AS places")
+        .selectExpr(*origin, "width", "places", "posexplode(lines) AS (line_no, line)")
+        .where("line_no > 0")
+        .selectExpr("*", "split(line, ',') AS fields")
+        .selectExpr("*", *fields)
+        .selectExpr(
+            *origin,
+            "line",
+            "datetime_utc",
+            "datetime_local",
+            "try_cast(pm25 AS double) AS pm25",
+            f"{reason} AS reason",
+        )
+    )
