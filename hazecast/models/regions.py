@@ -1,0 +1,100 @@
+"""The top of every tree: cuts of the feature space into regions small enough for one task.
+
+A region with too many rows is cut at the quantiles of one feature, its parts at those of the
+next, and so on. The cuts come from grouped counts and stay a table that rows are joined to.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hazecast.operators.rows import union_by_name
+from hazecast.session import cut_lineage
+
+_MOST_PARTS = 16
+# Parts are aimed below the limit, because equal values keep them from being quite even.
+_AIMED_FILL = 0.8
+
+
+def _step(axis: int) -> str:
+    """A feature in whole steps, so that the counts of one region are at most 4,001 rows."""
+    return f"floor(greatest(-2000, least(features[{axis}], 2000)))"
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Per group of `by`, the `cuts` of each level, which cuts the feature at `axes[level]`.
+
+    A region's name has one letter per level, saying which part of its parent it is.
+    """
+
+    by: tuple[str, ...]
+    axes: tuple[int, ...] = ()
+    cuts: DataFrame | None = None
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that name a region."""
+        return [*self.by, "region"]
+
+    def route(self, examples: DataFrame) -> DataFrame:
+        """Add the `region` that each row's `features` lie in."""
+        rows = examples.withColumn("region", F.lit(""))
+        for level, axis in enumerate(self.axes):
+            part = f"size(filter(coalesce(cuts, array()), cut -> cut <= {_step(axis)}))"
+            cuts = self.cuts.where(F.length("region") == level)
+            rows = rows.join(cuts, self.key, "left").selectExpr(
+                *examples.columns, f"region || chr(ascii('a') + {part}) AS region"
+            )
+        return rows
+
+    def cut_further(self, examples: DataFrame, axis: int, region_rows: int) -> "Regions":
+        """One more level, which divides the regions that have over `region_rows` rows."""
+        region = f"PARTITION BY {', '.join(self.key)}"
+        parts = f"least({_MOST_PARTS}, ceil(total / {_AIMED_FILL * region_rows}D))"
+        middle = f"sum(count) OVER ({region} ORDER BY step) - count / 2"
+        cuts = cut_lineage(
+            self.route(examples)
+            .groupBy(*self.key, F.expr(f"{_step(axis)} AS step"))
+            .count()
+            .selectExpr("*", f"sum(count) OVER ({region}) AS total", f"{middle} AS middle")
+            .where(f"total > {region_rows}")
+            .groupBy(*self.key, F.expr(f"floor(middle / total * {parts})"))
+            .agg(F.min("step").alias("start"))
+            .groupBy(*self.key)
+            .agg(F.expr(f"slice(sort_array(collect_list(start)), 2, {_MOST_PARTS}) AS cuts"))
+        )
+        earlier = [] if self.cuts is None else [self.cuts]
+        return replace(self, axes=(*self.axes, axis), cuts=union_by_name([*earlier, cuts]))
+
+
+class Division(NamedTuple):
+    """Regions, the rows with their `region`, `shard` and `n_shards`, and the number of shards."""
+
+    regions: Regions
+    rows: DataFrame
+    n_shards: int
+
+
+def divide(
+    examples: DataFrame, by: Sequence[str], axes: Sequence[int], region_rows: int
+) -> Division:
+    """Cut along as many of `axes` as it takes to bring every region down to `region_rows` rows.
+
+    Rows too alike to be told apart, such as those of a stuck sensor, are dealt evenly into
+    shards of their region, and each shard grows a share of the region's trees.
+    """
+    regions = Regions(tuple(by))
+    for axis in (*axes, None):
+        rows = regions.route(examples)
+        sizes = rows.groupBy(*regions.key).agg(F.expr(f"ceil(count(*) / {region_rows}) n_shards"))
+        n_regions, n_shards = sizes.selectExpr("count(*)", "coalesce(sum(n_shards), 0)").first()
+        if n_shards == n_regions:
+            return Division(regions, rows.selectExpr("*", "1 AS n_shards", "0 AS shard"), n_shards)
+        if axis is not None:
+            regions = regions.cut_further(examples, axis, region_rows)
+    shard = F.pmod(F.xxhash64(*examples.columns), "n_shards").cast("int")
+    return Division(regions, rows.join(sizes, regions.key).withColumn("shard", shard), n_shards)

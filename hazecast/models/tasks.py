@@ -1,0 +1,104 @@
+"""What a task does with one group of Arrow rows: grow its trees, or walk them."""
+
+import sys
+import zlib
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from hazecast.models import trees
+from hazecast.models.trees import NODE_TYPES, Grove, contribution_sums, grow, leaf_sums
+
+# Trees grow side by side until they hold this many examples together, which fits a CPU cache.
+_GROVE_EXAMPLES = 16_384
+_FLOAT_LIMIT = float(np.finfo(np.float32).max) / 2
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), -1).T
+
+
+def _features(rows: pa.Table) -> np.ndarray:
+    x = _matrix(rows["features"])
+    if np.isnan(x).any():
+        raise ValueError("a model cannot use rows with missing features")
+    return np.ascontiguousarray(x.clip(-_FLOAT_LIMIT, _FLOAT_LIMIT), dtype=np.float32)
+
+
+def grow_region(
+    rows: pa.Table,
+    layout: pa.Schema,
+    bundles: Sequence[Sequence[int]],
+    n_trees: int,
+    max_depth: int | None,
+    seed: int,
+) -> pa.Table:
+    """The groves of one region for one bundle of horizons.
+
+    They depend only on the set of rows, the horizon and the seed, so a task that is run again,
+    or a job with other partitions or bundles, grows the same trees.
+    """
+    group = rows.drop_columns(["features", "labels"]).slice(0, 1).to_pylist()[0]
+    x = _features(rows)
+    _, vector_no = np.unique(x, axis=1, return_inverse=True)
+    x = x.take(np.argsort(vector_no), axis=1)
+    n_trees = -(-n_trees // group["n_shards"])
+    step = max(1, _GROVE_EXAMPLES // len(rows))
+    place = [zlib.crc32(group["region"].encode()), group["shard"]]
+
+    groves = []
+    for horizon, y in zip(bundles[group["bundle"]], _matrix(rows["labels"]), strict=True):
+        y = y[np.lexsort((y, vector_no))]
+        about = {**group, "horizon": horizon, "n_rows": len(y), "label_sum": y.sum()}
+        for first in range(0, n_trees, step):
+            rng = np.random.default_rng([seed, horizon, first, *place])
+            grove = grow(x, y, min(step, n_trees - first), max_depth, rng)
+            nodes = {name: getattr(grove, name).tobytes() for name in NODE_TYPES}
+            groves.append({**about, "first_tree": first, "n_trees": grove.n_trees, **nodes})
+    return pa.Table.from_pylist(groves, layout)
+
+
+def _groves(stored: pa.Table, horizon: int) -> list[Grove]:
+    chosen = stored.filter(pc.field("horizon") == horizon).to_pylist()
+    return [
+        Grove(row["n_trees"], *(np.frombuffer(row[name], kind) for name, kind in NODE_TYPES.items()))
+        for row in sorted(chosen, key=lambda row: (row["shard"], row["first_tree"]))
+    ]
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * values[0].size
+    return pa.ListArray.from_arrays(offsets, values.ravel())
+
+
+def score_region(
+    rows: pa.Table,
+    stored: pa.Table,
+    bundles: Sequence[Sequence[int]],
+    depths: Mapping[int, int | None],
+    explain: bool,
+) -> pa.Table:
+    """Replace `features` by `predictions` for the bundle's horizons.
+
+    To `explain` keeps the features and adds `contributions`, listed by horizon, then by feature.
+    """
+    x = _features(rows)
+    predictions, contributions = [], []
+    for horizon in bundles[rows["bundle"][0].as_py()]:
+        groves, depth = _groves(stored, horizon), depths[horizon]
+        n_trees = sum(grove.n_trees for grove in groves)
+        predictions.append(sum(leaf_sums(grove, x, depth) for grove in groves) / n_trees)
+        if explain:
+            contributions.append(sum(contribution_sums(g, x, depth) for g in groves) / n_trees)
+    scored = rows.append_column("predictions", _lists(np.stack(predictions).T))
+    if explain:
+        return scored.append_column("contributions", _lists(np.concatenate(contributions).T))
+    return scored.drop_columns("features")
+
+
+# Both modules travel with the job, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(trees)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
