@@ -9,10 +9,8 @@ from hazecast.jobs.output import JobOutput, JobResult
 from hazecast.operators.rows import union_by_name
 from hazecast.plans import collection
 from hazecast.plans.features import STANDARD, FeatureSpec
-from hazecast.session import cached
 from hazecast.sources.feature_store import FeatureStore, Versioned
 from hazecast.sources.journal import Journal
-from hazecast.sources.responses import read_documents, read_pages, refused_responses
 
 
 class _Stages:
@@ -51,18 +49,14 @@ def _fingerprint(pages: DataFrame, documents: DataFrame, sensors: DataFrame) ->
 
 def _monthly_readings(landed: DataFrame, output: str) -> JobResult:
     out = JobOutput(output)
-    with cached(read_pages(landed)) as pages, cached(collection.judge_downloads(pages)) as downloads:
-        out.quarantine("incomplete_pages", ingestion.incomplete_pages(landed, downloads))
-        used = collection.used_pages(pages, collection.used_downloads(downloads))
-        return out.finish(collection.page_readings(used), as_csv=False)
+    with ingestion.checked_pages(landed, out) as (_, pages):
+        return out.finish(collection.page_readings(pages), as_csv=False)
 
 
 def _monthly_weather(landed: DataFrame, output: str) -> JobResult:
     out = JobOutput(output)
-    with cached(read_documents(landed)) as documents:
-        out.quarantine("unsound_documents", refused_responses(landed, documents, "document_id"))
-        used = collection.used_documents(documents)
-        return out.finish(collection.document_hours(used), as_csv=False)
+    with ingestion.checked_documents(landed, out) as documents:
+        return out.finish(collection.document_hours(documents), as_csv=False)
 
 
 def payloads_to_feature_table(

@@ -1,6 +1,7 @@
 """Jobs that turn landed responses and files into flat monthly rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from hazecast.jobs.output import JobOutput, JobResult, counted
 from hazecast.operators.rows import nan_to_null
 from hazecast.plans import collection, histories
-from hazecast.schemas import READING_COLUMNS, READING_VALUES, TABLES
+from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, READING_VALUES, TABLES, WEATHER_VALUES
 from hazecast.session import cached
 from hazecast.sources import reading_files
-from hazecast.sources.csv_files import read_csv, replace_csv_partitions
+from hazecast.sources.csv_files import read_csv, read_csv_by_name, replace_csv_partitions
 from hazecast.sources.keyed_table import KeyedTable
 from hazecast.sources.responses import read_documents, read_pages, refused_responses
 
@@ -32,10 +33,21 @@ def read_monthly_weather(spark: SparkSession, output: str) -> DataFrame:
     return read_csv(spark, JobOutput(output).data, TABLES["weather_hours"])
 
 
-def incomplete_pages(landed: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The landed pages of incomplete downloads, once each, with the download's `reason`."""
-    failed = downloads.where("reason IS NOT NULL").select(*collection.DOWNLOAD_KEY, "reason")
-    return landed.join(failed, list(collection.DOWNLOAD_KEY)).dropDuplicates(["page_id"])
+@contextmanager
+def checked_pages(landed: DataFrame, out: JobOutput) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The used downloads and their pages, once the incomplete downloads are in quarantine."""
+    with cached(read_pages(landed)) as pages, cached(collection.judge_downloads(pages)) as judged:
+        out.quarantine("incomplete_pages", collection.incomplete_pages(pages, judged))
+        downloads = collection.used_downloads(judged)
+        yield downloads, collection.used_pages(pages, downloads)
+
+
+@contextmanager
+def checked_documents(landed: DataFrame, out: JobOutput) -> Iterator[DataFrame]:
+    """The used documents, once the unsound ones are in quarantine."""
+    with cached(read_documents(landed)) as documents:
+        out.quarantine("unsound_documents", refused_responses(documents))
+        yield collection.used_documents(documents)
 
 
 def ingest_measurement_pages(landed: DataFrame, output: str) -> JobResult:
@@ -44,12 +56,10 @@ def ingest_measurement_pages(landed: DataFrame, output: str) -> JobResult:
     Chunks that the pages do not cover stay as they are, so the job can be run on new pages alone.
     """
     out = JobOutput(output)
-    with cached(read_pages(landed)) as pages, cached(collection.judge_downloads(pages)) as downloads:
-        out.quarantine("incomplete_pages", incomplete_pages(landed, downloads))
-        used = collection.used_downloads(downloads)
-        by_chunk = collection.used_pages(pages, used).hint("rebalance", *CHUNK_KEY)
+    with checked_pages(landed, out) as (downloads, pages):
+        by_chunk = pages.hint("rebalance", *CHUNK_KEY)
         rows, seen = counted(collection.page_readings(by_chunk), rows_written="count(*)")
-        emptied = used.where("n_results = 0").select(*CHUNK_KEY).distinct()
+        emptied = downloads.where("n_results = 0").select(*CHUNK_KEY).distinct()
         replace_csv_partitions(rows, emptied, out.data)
     return JobResult(read_monthly_readings(landed.sparkSession, output), out.report | seen.get)
 
@@ -58,12 +68,10 @@ def ingest_weather_documents(landed: DataFrame, output: str) -> JobResult:
     """Write CSV per station and chunk from the latest sound document of each window."""
     out = JobOutput(output)
     partition = ("location_id", "chunk")
-    with cached(read_documents(landed)) as documents:
-        out.quarantine("unsound_documents", refused_responses(landed, documents, "document_id"))
-        used = collection.used_documents(documents)
-        by_chunk = used.hint("rebalance", *partition)
+    with checked_documents(landed, out) as documents:
+        by_chunk = documents.hint("rebalance", *partition)
         rows, seen = counted(collection.document_hours(by_chunk), rows_written="count(*)")
-        emptied = used.where("size(hours) = 0").select(*partition).distinct()
+        emptied = documents.where("size(hours) = 0").select(*partition).distinct()
         replace_csv_partitions(rows, emptied, out.data)
     return JobResult(read_monthly_weather(landed.sparkSession, output), out.report | seen.get)
 
@@ -93,6 +101,40 @@ def merge_reading_files(files: DataFrame, output: str) -> JobResult:
     return out.finish(lines.where("reason IS NULL").select(*READING_COLUMNS).distinct())
 
 
+def import_weather_files(
+    spark: SparkSession, folder: str, location_id: int, output: str
+) -> JobResult:
+    """Turn one station's monthly CSV files, named like `weather_2021_04.csv`, into `weather_hours`."""
+    rows = read_csv_by_name(spark, folder, ["datetime_local", *WEATHER_VALUES]).selectExpr(
+        f"bigint({location_id}) AS location_id",
+        "regexp_extract(file_name, '[0-9]{4}_[0-9]{2}', 0) AS chunk",
+        "datetime_local",
+        *(f"double({name}) AS {name}" for name in WEATHER_VALUES),
+    )
+    return JobOutput(output).finish(rows, as_csv=False)
+
+
+def import_hourly_files(
+    spark: SparkSession, folder: str, sensor_id: int, output: str, load_no: int = 1
+) -> JobResult:
+    """Turn one sensor's CSV files of weather beside PM2.5 into a load of `sensor_hours`."""
+    out = JobOutput(output)
+    parsed = histories.parse_times(read_csv_by_name(spark, folder, HOUR_COLUMNS[1:]))
+    out.quarantine("invalid_hours", histories.invalid_rows(parsed))
+    hours = histories.valid_rows(parsed)
+    out.quarantine("rows_without_hour", hours.where("datetime_local IS NULL"))
+    rows = hours.where("datetime_local IS NOT NULL").selectExpr(
+        f"xxhash64({sensor_id}L, {load_no}, {', '.join(HOUR_COLUMNS[1:])}) AS record_id",
+        f"bigint({sensor_id}) AS sensor_id",
+        f"int({load_no}) AS load_no",
+        "datetime_local",
+        *(f"double({name}) AS {name}" for name in WEATHER_VALUES),
+        "datetime_utc",
+        "double(pm25) AS pm25",
+    )
+    return out.finish(rows.distinct(), as_csv=False)
+
+
 class ChunkStore:
     """Monthly PM2.5 rows, divided by chunk, in which one sensor's chunk can be replaced alone."""
 

@@ -12,7 +12,7 @@ from hazecast.operators.rows import nan_to_null, require_unique_key
 from hazecast.operators.statistics import null_profile
 from hazecast.plans import histories, hourly
 from hazecast.schemas import HOUR_COLUMNS, HOUR_KEY
-from hazecast.session import cached
+from hazecast.session import cached, concurrently
 
 
 @contextmanager
@@ -24,7 +24,7 @@ def _checked(parsed: DataFrame, out: JobOutput, kind: str) -> Iterator[DataFrame
 
 
 @contextmanager
-def aligned_hours(
+def _aligned_hours(
     sensors: DataFrame,
     monthly_weather: DataFrame,
     monthly_readings: DataFrame,
@@ -33,10 +33,16 @@ def aligned_hours(
 ) -> Iterator[DataFrame]:
     """Weather hours with their nearest readings, rows with invalid times being quarantined."""
     with (
-        _checked(histories.parse_weather(monthly_weather), out, "invalid_weather") as weather,
-        _checked(histories.parse_readings(monthly_readings), out, "invalid_readings") as readings,
+        cached(histories.parse_weather(monthly_weather)) as weather,
+        cached(histories.parse_readings(monthly_readings)) as readings,
     ):
-        yield histories.align(sensors, weather, readings, tolerance).selectExpr(*HOUR_COLUMNS)
+        concurrently(
+            sensors.sparkSession,
+            lambda: out.quarantine("invalid_weather", histories.invalid_rows(weather)),
+            lambda: out.quarantine("invalid_readings", histories.invalid_rows(readings)),
+        )
+        valid = histories.valid_rows(weather), histories.valid_rows(readings)
+        yield histories.align(sensors, *valid, tolerance).selectExpr(*HOUR_COLUMNS)
 
 
 def consolidate_readings(monthly: DataFrame, output: str) -> JobResult:
@@ -64,7 +70,7 @@ def align_weather_readings(
 ) -> JobResult:
     """Overwrite, as CSV in order of sensor and time, the weather hours with their readings."""
     out = JobOutput(output)
-    with aligned_hours(sensors, monthly_weather, monthly_readings, out, tolerance) as hours:
+    with _aligned_hours(sensors, monthly_weather, monthly_readings, out, tolerance) as hours:
         return out.finish(
             hours.orderBy("sensor_id", hours["datetime_local"].asc_nulls_last()),
             rows_without_pm25="count_if(pm25 IS NULL)",
@@ -81,7 +87,7 @@ def hourly_aqi_table(
 ) -> JobResult:
     """Overwrite, as Parquet, the aligned hours whose nearest reading has an index."""
     out = JobOutput(output)
-    with aligned_hours(sensors, monthly_weather, monthly_readings, out, tolerance) as hours:
+    with _aligned_hours(sensors, monthly_weather, monthly_readings, out, tolerance) as hours:
         indexed, seen = counted(
             hourly.with_aqi(hours, bands),
             rows_aligned="count(*)",
@@ -100,10 +106,13 @@ def _shape(frame: DataFrame) -> dict:
 
 def clean_sensor_hours(sensor_hours: DataFrame, output: str) -> JobResult:
     """Overwrite, as CSV, the current hours that have PM2.5, and audit input and output."""
-    before = _shape(sensor_hours)
-    n_distinct = nan_to_null(sensor_hours.selectExpr(*HOUR_COLUMNS)).distinct().count()
     missing = {name: f"count_if({name} IS NULL)" for name in HOUR_COLUMNS}
-    result = JobOutput(output).finish(hourly.clean_hours(sensor_hours), **missing)
+    before, n_distinct, result = concurrently(
+        sensor_hours.sparkSession,
+        lambda: _shape(sensor_hours),
+        nan_to_null(sensor_hours.selectExpr(*HOUR_COLUMNS)).distinct().count,
+        lambda: JobOutput(output).finish(hourly.clean_hours(sensor_hours), **missing),
+    )
     after = {
         "rows": result.report["rows_written"],
         "columns": len(HOUR_COLUMNS),

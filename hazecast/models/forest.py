@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from hazecast.models.regions import Regions, divide
 from hazecast.models.tasks import grow_region, score_region
+from hazecast.operators.rows import broadcast_if_small
 from hazecast.sources.feature_store import as_examples
 from hazecast.sources.journal import Journal
 from hazecast.sources.tables import stage, store_parquet
@@ -100,7 +101,7 @@ class Forest:
         regions, rows, n_shards = divide(examples, by, axes, settings.region_rows)
 
         cores = examples.sparkSession.sparkContext.defaultParallelism
-        bundles = settings.bundles(horizons, at_least=math.ceil(2 * cores / max(n_shards, 1)))
+        bundles = settings.bundles(horizons, at_least=math.ceil(3 * cores / max(n_shards, 1)))
         group = [*regions.key, "shard", "bundle"]
         layout = _plus(examples.select(*by), _GROVE_COLUMNS)
         arrow_layout = to_arrow_schema(layout)
@@ -149,6 +150,7 @@ class Forest:
                 "settings": asdict(self.settings),
                 "by": self.regions.by,
                 "axes": self.regions.axes,
+                "n_regions": self.regions.count,
             }
         )
         return self.load(spark, location)
@@ -164,11 +166,12 @@ class Forest:
             tables[name] = spark.read.schema(schema).parquet(f"{location}/{record['slot']}/{name}")
             for column, value in group.items():
                 tables[name] = tables[name].where(F.col(column) == value)
+        by, axes = tuple(record["by"]), tuple(record["axes"])
         return cls(
             tuple(record["feature_names"]),
             {int(horizon): depth for horizon, depth in record["depths"].items()},
             ForestSettings(**record["settings"]),
-            Regions(tuple(record["by"]), tuple(record["axes"]), tables.get("cuts")),
+            Regions(by, axes, tables.get("cuts"), record["n_regions"]),
             tables["groves"],
         )
 
@@ -251,10 +254,11 @@ class Forest:
         key, bundles, depths = self.regions.key, self.settings.bundles(self.horizons), self.depths
         horizons, size = f"array({', '.join(map(str, self.horizons))})", len(bundles[0])
         routed = self.regions.route(examples)
-        slices = (
+        slices = broadcast_if_small(
             routed.groupBy(*key)
             .agg(F.expr(f"ceil(count(*) / {self.settings.region_rows}) AS n_slices"))
-            .join(self.groves.select(*key).distinct(), key)
+            .join(self.groves.select(*key).distinct(), key),
+            self.regions.count,
         )
         rows = _per_bundle(
             routed.join(slices, key)
@@ -288,4 +292,4 @@ class Forest:
 def _task_count(spark: SparkSession, n_groups: int) -> int:
     """Growing is slow per byte, so it gets more tasks than the size of its shuffle suggests."""
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(n_groups, 4 * max(usual, spark.sparkContext.defaultParallelism)))
+    return max(1, min(2 * n_groups, 4 * max(usual, spark.sparkContext.defaultParallelism)))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.operators.rows import union_by_name
+from hazecast.operators.rows import broadcast_if_small, union_by_name
 from hazecast.session import cut_lineage
 
 _MOST_PARTS = 16
@@ -28,12 +28,14 @@ def _step(axis: int) -> str:
 class Regions:
     """Per group of `by`, the `cuts` of each level, which cuts the feature at `axes[level]`.
 
-    A region's name has one letter per level, saying which part of its parent it is.
+    A region's name has one letter per level, saying which part of its parent it is. `count` is the
+    number of regions, and so a bound on the size of any table with a row for each.
     """
 
     by: tuple[str, ...]
     axes: tuple[int, ...] = ()
     cuts: DataFrame | None = None
+    count: int = 0
 
     @property
     def key(self) -> list[str]:
@@ -45,7 +47,7 @@ class Regions:
         rows = examples.withColumn("region", F.lit(""))
         for level, axis in enumerate(self.axes):
             part = f"size(filter(coalesce(cuts, array()), cut -> cut <= {_step(axis)}))"
-            cuts = self.cuts.where(F.length("region") == level)
+            cuts = broadcast_if_small(self.cuts.where(F.length("region") == level), self.count)
             rows = rows.join(cuts, self.key, "left").selectExpr(
                 *examples.columns, f"region || chr(ascii('a') + {part}) AS region"
             )
@@ -92,9 +94,11 @@ def divide(
         rows = regions.route(examples)
         sizes = rows.groupBy(*regions.key).agg(F.expr(f"ceil(count(*) / {region_rows}) n_shards"))
         n_regions, n_shards = sizes.selectExpr("count(*)", "coalesce(sum(n_shards), 0)").first()
+        regions = replace(regions, count=n_regions)
         if n_shards == n_regions:
             return Division(regions, rows.selectExpr("*", "1 AS n_shards", "0 AS shard"), n_shards)
         if axis is not None:
             regions = regions.cut_further(examples, axis, region_rows)
     shard = F.pmod(F.xxhash64(*examples.columns), "n_shards").cast("int")
-    return Division(regions, rows.join(sizes, regions.key).withColumn("shard", shard), n_shards)
+    rows = rows.join(broadcast_if_small(sizes, n_regions), regions.key)
+    return Division(regions, rows.withColumn("shard", shard), n_shards)

@@ -12,20 +12,20 @@ from pyspark import cloudpickle
 from hazecast.models import trees
 from hazecast.models.trees import NODE_TYPES, Grove, contribution_sums, grow, leaf_sums
 
-# Trees grow side by side until they hold this many examples together, which fits a CPU cache.
-_GROVE_EXAMPLES = 16_384
+# Trees grow side by side until they hold this many examples together.
+_GROVE_EXAMPLES = 49_152
 _FLOAT_LIMIT = float(np.finfo(np.float32).max) / 2
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), -1).T
+    return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), -1)
 
 
 def _features(rows: pa.Table) -> np.ndarray:
     x = _matrix(rows["features"])
     if np.isnan(x).any():
         raise ValueError("a model cannot use rows with missing features")
-    return np.ascontiguousarray(x.clip(-_FLOAT_LIMIT, _FLOAT_LIMIT), dtype=np.float32)
+    return x.clip(-_FLOAT_LIMIT, _FLOAT_LIMIT).astype(np.float32)
 
 
 def grow_region(
@@ -43,14 +43,14 @@ def grow_region(
     """
     group = rows.drop_columns(["features", "labels"]).slice(0, 1).to_pylist()[0]
     x = _features(rows)
-    _, vector_no = np.unique(x, axis=1, return_inverse=True)
-    x = x.take(np.argsort(vector_no), axis=1)
+    _, vector_no = np.unique(x, axis=0, return_inverse=True)
+    x = x[np.argsort(vector_no)]
     n_trees = -(-n_trees // group["n_shards"])
     step = max(1, _GROVE_EXAMPLES // len(rows))
     place = [zlib.crc32(group["region"].encode()), group["shard"]]
 
     groves = []
-    for horizon, y in zip(bundles[group["bundle"]], _matrix(rows["labels"]), strict=True):
+    for horizon, y in zip(bundles[group["bundle"]], _matrix(rows["labels"]).T, strict=True):
         y = y[np.lexsort((y, vector_no))]
         about = {**group, "horizon": horizon, "n_rows": len(y), "label_sum": y.sum()}
         for first in range(0, n_trees, step):
@@ -95,7 +95,7 @@ def score_region(
             contributions.append(sum(contribution_sums(g, x, depth) for g in groves) / n_trees)
     scored = rows.append_column("predictions", _lists(np.stack(predictions).T))
     if explain:
-        return scored.append_column("contributions", _lists(np.concatenate(contributions).T))
+        return scored.append_column("contributions", _lists(np.hstack(contributions)))
     return scored.drop_columns("features")
 
 

@@ -1,7 +1,7 @@
 """Pearson correlation of every element of one array column with every element of another.
 
 Exploding the pairs would multiply the table by their number. Instead each task reduces its rows
-to sums with three matrix products, and Spark merges one small row per task and pair.
+to sums with a few matrix products, and Spark merges one small row per task and pair.
 """
 
 import sys
@@ -23,44 +23,46 @@ def _matrix(lists: pa.Array) -> np.ndarray:
     return np.asarray(lists.flatten(), dtype=np.float64).reshape(len(lists), -1)
 
 
-def _moments(x: np.ndarray, y: np.ndarray, left_nos: np.ndarray) -> pa.RecordBatch:
-    """Means and centred sums for all pairs of columns. A constant column gets exactly 0."""
-    mean_x, mean_y = (side[0] + (side - side[0]).mean(axis=0) for side in (x, y))
-    x, y = x - mean_x, y - mean_y
-    left, right = np.indices((x.shape[1], y.shape[1])).reshape(2, -1)
-    return pa.record_batch(
-        {
-            "left_no": left_nos[left],
-            "right_no": right,
-            "n": np.full(len(left), float(len(x))),
-            "mean_x": mean_x[left],
-            "mean_y": mean_y[right],
-            "xx": np.einsum("ri,ri->i", x, x)[left],
-            "yy": np.einsum("rj,rj->j", y, y)[right],
-            "xy": np.einsum("ri,rj->ij", x, y).ravel(),
-        }
-    )
-
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Means and centred sums of every pair, over all rows of a task.
 
-def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Left values are measured from one of their own kind, so a constant gives sums of exactly 0.
+    """
+    origin, sums = np.nan, None
     for batch in batches:
         x, y = _matrix(batch.column(0)), _matrix(batch.column(1))
         finite = np.isfinite(x)
-        whole = finite.all(axis=0)
-        yield _moments(x[:, whole], y, np.flatnonzero(whole))
-        for column in np.flatnonzero(~whole & finite.any(axis=0)):
-            rows = finite[:, column]
-            yield _moments(x[rows, column, None], y[rows], np.array([column]))
+        lowest = np.fmin.reduce(np.where(finite, x, np.nan))
+        origin = np.where(np.isnan(origin), lowest, origin)
+        x, ones = np.where(finite, x - origin, 0).T, np.ones_like(y)
+        used = finite.T.astype(np.float64)
+        more = np.stack([used @ ones, x @ ones, used @ y, x**2 @ ones, used @ y**2, x @ y])
+        sums = more if sums is None else sums + more
+    if sums is not None:
+        left, right = np.nonzero(sums[0])
+        n, x, y, xx, yy, xy = sums[:, left, right]
+        yield pa.record_batch(
+            {
+                "left_no": left,
+                "right_no": right,
+                "n": n,
+                "mean_x": origin[left] + x / n,
+                "mean_y": y / n,
+                "xx": xx - x * (x / n),
+                "yy": yy - y * (y / n),
+                "xy": xy - x * (y / n),
+            }
+        )
 
 
 def correlate_arrays(frame: DataFrame, left: str, right: str) -> DataFrame:
     """Rows of `left_no`, `right_no` (places from 0), `n_rows` and `correlation`.
 
-    Each array column has one length, and `right` holds finite numbers. A pair is taken over the
+    Each array column has one length, and `right` holds whole numbers. A pair is taken over the
     rows whose left element is finite, and has no correlation if either side is constant there.
     """
     pair = "OVER (PARTITION BY left_no, right_no)"
-    partial = frame.select(left, right).mapInArrow(_batch_moments, _MOMENTS)
+    partial = frame.select(left, right).mapInArrow(_task_moments, _MOMENTS)
     shifted = partial.selectExpr(
         "*", f"mean_x - min(mean_x) {pair} AS x", f"mean_y - min(mean_y) {pair} AS y"
     )

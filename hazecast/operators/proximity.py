@@ -20,7 +20,9 @@ from hazecast.operators.components import connected_components
 from hazecast.operators.rows import top_rows, union_by_name
 from hazecast.session import cut_lineage
 
-CELL_POINTS = 64
+# The most points that one origin is measured against per cell, and two cells against each other.
+POINTS_PER_SEARCHED_CELL = 256
+POINTS_PER_PAIRED_CELL = 64
 
 _AXES = "xyz"
 _DIVISIONS = 4
@@ -100,7 +102,7 @@ def nearest_points(
     points: DataFrame,
     radius_m: float,
     limit: int,
-    cell_points: int = CELL_POINTS,
+    cell_points: int = POINTS_PER_SEARCHED_CELL,
 ) -> DataFrame:
     """Per origin, the `limit` nearest points within `radius_m`, ties going to the lower id.
 
@@ -178,7 +180,9 @@ def _linked_cells(grid: _Grid, radius_m: float) -> DataFrame:
     return pairs.where(distance <= radius_m).selectExpr("top_a AS a", "top_b AS b")
 
 
-def chained_groups(points: DataFrame, radius_m: float, cell_points: int = CELL_POINTS) -> DataFrame:
+def chained_groups(
+    points: DataFrame, radius_m: float, cell_points: int = POINTS_PER_PAIRED_CELL
+) -> DataFrame:
     """Each `id` with the `group_id` and `group_size` of all it reaches in steps up to `radius_m`.
 
     A group is named by its lowest id. The top cells are so small that all points in one are

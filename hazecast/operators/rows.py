@@ -6,6 +6,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Tables of up to this many narrow rows, some tens of megabytes, may be sent to every executor.
+BROADCAST_ROWS = 200_000
+
 
 class KeyViolation(ValueError):
     """Rows that should each have a key of their own repeat one or lack one."""
@@ -26,6 +29,11 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast a narrow join side if its known bound allows. Otherwise the join shuffles."""
+    return F.broadcast(frame) if most_rows <= BROADCAST_ROWS else frame
+
+
 def top_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

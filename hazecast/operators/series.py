@@ -24,7 +24,16 @@ BLOCK = "_block"
 POSITION = "_position"
 _OWN = "_own"
 
-Margin = int | timedelta
+
+@dataclass(frozen=True)
+class Rows:
+    """A margin of so many rows, however far away they lie."""
+
+    count: int
+
+
+# Otherwise a margin is a distance, in time or in positions.
+Margin = Rows | timedelta | int
 
 
 @dataclass(frozen=True)
@@ -81,6 +90,12 @@ def _in_blocks(frame: DataFrame, series: Series) -> DataFrame:
     return frame.selectExpr("*", f"{series.block_of(series.position)} AS {BLOCK}")
 
 
+def _distance(margin: Margin) -> int:
+    if isinstance(margin, Rows):
+        return 0
+    return micros(margin) if isinstance(margin, timedelta) else margin
+
+
 def with_margins(
     frame: DataFrame,
     series: Series,
@@ -90,11 +105,11 @@ def with_margins(
 ) -> DataFrame:
     """Cut `frame` into blocks that also hold copies of the rows `before` and `after` them.
 
-    A margin is a span of time or a number of rows. Rows are found across holes of any length and
-    keep only their order columns and `carry`. Windows from `series.over` that reach no farther
-    than the margins are exact for a block's own rows, which `drop_margins` returns.
+    Copies in a margin of `Rows` keep only their order columns and `carry`. Windows from
+    `series.over` that reach no farther than the margins are exact for a block's own rows, which
+    `drop_margins` returns.
     """
-    early, late = (micros(side) if isinstance(side, timedelta) else 0 for side in (before, after))
+    early, late = _distance(before), _distance(after)
     home = series.block_of(POSITION)
     first, last = series.block_of(f"{POSITION} - {late}"), series.block_of(f"{POSITION} + {early}")
     blocks = f"explode(sequence({first}, {last}))" if early or late else home
@@ -103,9 +118,9 @@ def with_margins(
         .selectExpr("*", f"{blocks} AS {BLOCK}")
         .selectExpr("*", f"{BLOCK} = {home} AS {_OWN}")
     ]
-    for count, direction in ((before, "DESC"), (after, "ASC")):
-        if isinstance(count, int) and count > 0:
-            parts.append(_neighbouring_rows(frame, series, count, direction, carry))
+    for margin, direction in ((before, "DESC"), (after, "ASC")):
+        if isinstance(margin, Rows):
+            parts.append(_neighbouring_rows(frame, series, margin.count, direction, carry))
     return union_by_name(parts)
 
 
@@ -137,30 +152,33 @@ def drop_margins(blocked: DataFrame) -> DataFrame:
     return blocked.where(_OWN).drop(BLOCK, POSITION, _OWN)
 
 
-def running_total(
-    frame: DataFrame, series: Series, weight: str, before: str, total: str
-) -> DataFrame:
-    """Add the sum of `weight` over a row's predecessors, and over its whole series."""
+def running_totals(frame: DataFrame, series: Series, **weights: str) -> DataFrame:
+    """Sum SQL `weights` over each row's predecessors, `<name>_before`, and series, `<name>_total`."""
     blocked = _in_blocks(frame, series)
+    running, whole = series.over_blocks(RUNNING), series.over_blocks(_WHOLE)
     offsets = (
         blocked.groupBy(*series.block_keys)
-        .agg(F.expr(f"sum({weight}) AS _weight"))
+        .agg(*(F.expr(f"sum({weight}) AS _{name}") for name, weight in weights.items()))
         .selectExpr(
             *series.block_keys,
-            f"sum(_weight) {series.over_blocks(RUNNING)} - _weight AS _offset",
-            f"sum(_weight) {series.over_blocks(_WHOLE)} AS {total}",
+            *(f"sum(_{name}) {running} - _{name} AS _{name}_offset" for name in weights),
+            *(f"sum(_{name}) {whole} AS {name}_total" for name in weights),
         )
     )
-    return blocked.join(offsets, series.block_keys).select(
+    return blocked.join(offsets, series.block_keys).selectExpr(
         *frame.columns,
-        F.expr(f"_offset + sum({weight}) {series.over(RUNNING)} - {weight} AS {before}"),
-        total,
+        *(
+            f"_{name}_offset + sum({weight}) {series.over(RUNNING)} - ({weight}) AS {name}_before"
+            for name, weight in weights.items()
+        ),
+        *(f"{name}_total" for name in weights),
     )
 
 
 def number_rows(frame: DataFrame, series: Series) -> DataFrame:
     """Add `row_no`, a row's place in its series from 0, and the series' length `series_rows`."""
-    return running_total(frame, series, "1", before="row_no", total="series_rows")
+    counted = running_totals(frame, series, n="1")
+    return counted.withColumnsRenamed({"n_before": "row_no", "n_total": "series_rows"})
 
 
 def number_runs(frame: DataFrame, series: Series, offers: str, needs: str) -> DataFrame:

@@ -11,12 +11,12 @@ from hazecast.functions.clock import HOUR_MICROS, SECOND_MICROS, instant, micros
 from hazecast.functions.numbers import is_finite
 from hazecast.operators.nearest import DISTANCE
 from hazecast.operators.rows import nan_to_null, union_by_name
-from hazecast.operators.series import POSITION, drop_margins, number_runs, with_margins
+from hazecast.operators.series import POSITION, Rows, drop_margins, number_runs, with_margins
 from hazecast.operators.statistics import duplicate_counts, null_profile
 from hazecast.plans import features
 from hazecast.plans.collection import pm25_sensors
 from hazecast.plans.features import SINGLE_TARGET_ROWS, STANDARD, FeatureSpec
-from hazecast.plans.histories import READINGS
+from hazecast.plans.histories import READINGS, parse_times, valid_rows
 from hazecast.plans.hourly import HOURLY, indexed_hours
 from hazecast.schemas import HOUR_KEY, READING_VALUES
 
@@ -30,6 +30,9 @@ RAW_SERIES = {
 # These say how a row was delivered, not what was measured.
 DELIVERY_COLUMNS = ("chunk", "received_at", "record_id", "load_no")
 
+# Real air rarely gives one value to the decimal for this many hours running.
+STUCK_HOURS = 6
+
 
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and missing values for every column of the named tables."""
@@ -51,10 +54,11 @@ def duplicate_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def time_coverage(sensors: DataFrame, weather: DataFrame, readings: DataFrame) -> DataFrame:
-    """The periods that each PM2.5 sensor and its station's weather cover, and their overlap."""
+    """The periods that the monthly rows of each PM2.5 sensor and its station cover, and share."""
 
-    def period(history: DataFrame, key: str, kind: str) -> DataFrame:
-        return history.groupBy(key).agg(
+    def period(monthly: DataFrame, key: str, kind: str) -> DataFrame:
+        timed = valid_rows(parse_times(monthly))
+        return timed.groupBy(key).agg(
             F.min("datetime_local").alias(f"first_{kind}"),
             F.max("datetime_local").alias(f"last_{kind}"),
         )
@@ -154,7 +158,7 @@ def series_gaps(series: DataFrame, reach: timedelta = STANDARD.reach) -> DataFra
     """The holes of each index series, and how many rows before each lose a target to it."""
     recent = HOURLY.over_positions(f"RANGE {micros(reach) - 1} PRECEDING")
     onward = HOURLY.over_positions()
-    blocked = with_margins(series.select(*HOUR_KEY), HOURLY, before=reach, after=1).selectExpr(
+    blocked = with_margins(series.select(*HOUR_KEY), HOURLY, reach, Rows(1)).selectExpr(
         "*",
         f"lead(datetime_local) {onward} AS first_after",
         f"lead({POSITION}) {onward} - {POSITION} AS step",
@@ -183,7 +187,7 @@ def row_clock_drift(
         f" lead({POSITION}, {shift}) {HOURLY.over()} - {POSITION} AS step)"
         for shift in shifts
     )
-    blocked = with_margins(series.select(*HOUR_KEY), HOURLY, spec.lags[-1], target_rows)
+    blocked = with_margins(series.select(*HOUR_KEY), HOURLY, Rows(spec.lags[-1]), Rows(target_rows))
     return (
         drop_margins(blocked.selectExpr("*", f"array({steps}) AS steps"))
         .selectExpr("sensor_id", "inline(steps)")
@@ -194,3 +198,21 @@ def row_clock_drift(
             F.expr(f"max(abs(step)) / {HOUR_MICROS} AS max_hours"),
         )
     )
+
+
+def stuck_runs(hours: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
+    """The runs of at least `min_hours` rows with one PM2.5 value. Holes do not end a run.
+
+    Cleaning keeps such hours, and a model learns from them that the index never moves.
+    """
+    return (
+        number_runs(hours.select(*HOUR_KEY, "pm25"), HOURLY, offers="pm25", needs="pm25")
+        .groupBy("sensor_id", "run_no", "pm25")
+        .agg(
+            F.min("datetime_local").alias("first_hour"),
+            F.max("datetime_local").alias("last_hour"),
+            F.count("*").alias("n_hours"),
+        )
+        .where(F.col("n_hours") >= min_hours)
+        .drop("run_no")
+    )

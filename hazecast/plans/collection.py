@@ -99,6 +99,13 @@ def download_states(downloads: DataFrame) -> DataFrame:
     return downloads.selectExpr("*", f"{state} AS state").drop("reason")
 
 
+def incomplete_pages(pages: DataFrame, downloads: DataFrame) -> DataFrame:
+    """One copy of each page of the incomplete downloads, with the download's `reason`."""
+    failed = downloads.where("reason IS NOT NULL").select(*DOWNLOAD_KEY, "reason")
+    own = pages.withColumnRenamed("reason", "page_fault")
+    return own.join(failed, list(DOWNLOAD_KEY)).dropDuplicates(["page_id"])
+
+
 def used_pages(pages: DataFrame, used: DataFrame) -> DataFrame:
     """One copy of each page of the `used` downloads, as `sensor_id`, `chunk` and `results`."""
     wanted = pages.join(used, list(DOWNLOAD_KEY)).select("page_id", "sensor_id", "chunk", "results")

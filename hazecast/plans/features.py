@@ -9,17 +9,25 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazecast.functions.clock import CALENDAR_PARTS, calendar_parts
-from hazecast.operators.rows import top_rows
-from hazecast.operators.series import Margin, Series, drop_margins, with_margins
+from hazecast.operators.rows import latest_rows
+from hazecast.operators.series import (
+    Margin,
+    Rows,
+    Series,
+    drop_margins,
+    running_totals,
+    with_margins,
+)
+from hazecast.operators.split import SPLIT_POINTS, mark_crossing_labels, split_by_time
 from hazecast.operators.windows import (
     add_future_hours,
     add_history,
     history_names,
     keep_unbroken_future,
 )
+from hazecast.plans.histories import READINGS
 from hazecast.plans.hourly import HOURLY, with_aqi
 from hazecast.schemas import HOUR_KEY, WEATHER_VALUES
 
@@ -27,6 +35,8 @@ TARGET_PREFIX = "target_aqi_"
 SINGLE_TARGET = "target_aqi"
 SINGLE_TARGET_ROWS = 72
 
+_READINGS_PER_BLOCK = 4000
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -102,11 +112,9 @@ def spread_targets(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     return rows.selectExpr("*", *columns).drop("targets")
 
 
-def _blocks_with_history(
-    rows: DataFrame, spec: FeatureSpec, after: Margin = 0, series: Series = HOURLY
-) -> DataFrame:
-    blocked = with_margins(rows, series, spec.history_rows, after, carry=["aqi"])
-    return add_history(blocked, series, "aqi", spec.lags, spec.rolling_sizes)
+def _blocks_with_history(series: DataFrame, spec: FeatureSpec, after: Margin = 0) -> DataFrame:
+    blocked = with_margins(series, HOURLY, Rows(spec.history_rows), after, carry=["aqi"])
+    return add_history(blocked, HOURLY, "aqi", spec.lags, spec.rolling_sizes)
 
 
 def _complete_rows(
@@ -127,12 +135,23 @@ def history_features(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFra
     return drop_margins(_blocks_with_history(series.select(*HOUR_KEY, "aqi"), spec))
 
 
-def reading_history_features(numbered: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """The same for numbered readings with an instant and an index, at each sensor's own rate."""
-    by_number = Series(("sensor_id",), ("row_no",), "row_no", 4096)
-    indexed = with_aqi(numbered).where("aqi IS NOT NULL AND datetime_utc IS NOT NULL")
-    rows = indexed.select("sensor_id", "row_no", "datetime_utc", "aqi")
-    return drop_margins(_blocks_with_history(rows, spec, series=by_number))
+def reading_history_features(history: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """The same at each sensor's own rate, for the readings with an instant and an index.
+
+    `row_no` counts all readings. The same pass numbers the kept ones, which then form blocks of
+    equal size whatever the rate.
+    """
+    kept = "aqi IS NOT NULL"
+    timed = with_aqi(history.where("datetime_utc IS NOT NULL"))
+    rows = (
+        running_totals(timed, READINGS, n="1", kept=f"int({kept})")
+        .where(kept)
+        .selectExpr("sensor_id", "n_before AS row_no", "datetime_utc", "aqi", "kept_before")
+    )
+    by_number = Series(("sensor_id",), ("kept_before",), "kept_before", _READINGS_PER_BLOCK)
+    blocked = with_margins(rows, by_number, before=spec.history_rows)
+    blocked = add_history(blocked, by_number, "aqi", spec.lags, spec.rolling_sizes)
+    return drop_margins(blocked).drop("kept_before")
 
 
 def horizon_targets(series: DataFrame, hours: int = STANDARD.horizons[-1]) -> DataFrame:
@@ -148,7 +167,7 @@ def single_target_features(
     """The complete training rows with one target, the index `target_rows` rows later."""
     if target_rows < 1:
         raise ValueError("the target must lie at least one row ahead")
-    blocked = _blocks_with_history(series, spec, after=target_rows).selectExpr(
+    blocked = _blocks_with_history(series, spec, after=Rows(target_rows)).selectExpr(
         "*", f"lead(aqi, {target_rows}) {HOURLY.over()} AS {SINGLE_TARGET}"
     )
     rows = _complete_rows(blocked, series.columns, spec, [SINGLE_TARGET])
@@ -171,23 +190,16 @@ def forecast_features(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFr
     return _complete_rows(blocked, series.columns, spec, ["targets"])
 
 
-def latest_feature_vectors(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """Each sensor's newest hour that has all features, the input of a live forecast.
+def chronological_split(
+    rows: DataFrame, spec: FeatureSpec = STANDARD, points: tuple[float, float] = SPLIT_POINTS
+) -> DataFrame:
+    """Each training row's `row_no` and `split`, and whether its labels reach a later split."""
+    split = split_by_time(rows.select(*HOUR_KEY), HOURLY, points)
+    return mark_crossing_labels(split, HOURLY, spec.reach)
 
-    That is its newest hour with whole weather, if enough rows precede it, so features are computed
-    for just those few rows and not for the history.
-    """
+
+def latest_feature_vectors(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """Each sensor's newest hour that has all features, the input of a live forecast."""
     rows = series.drop("datetime_utc")
-    newest = (
-        rows.dropna(subset=WEATHER_VALUES)
-        .groupBy("sensor_id")
-        .agg(F.max("datetime_local").alias("newest"))
-    )
-    until_then = rows.join(newest, "sensor_id").where("datetime_local <= newest")
-    order = [F.desc("datetime_local")]
-    recent = top_rows(until_then, ["sensor_id"], order, spec.history_rows + 1, "recency")
-    one_block = Series(HOURLY.keys, HOURLY.order, "0", 1)
-    blocked = add_history(
-        with_margins(recent, one_block), one_block, "aqi", spec.lags, spec.rolling_sizes
-    )
-    return _complete_rows(blocked.where("recency = 1"), rows.columns, spec)
+    usable = _complete_rows(_blocks_with_history(rows, spec), rows.columns, spec)
+    return latest_rows(usable, ["sensor_id"], ["datetime_local"])

@@ -1,13 +1,15 @@
 """Distributions of the raw readings and of the training table."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import instant, utc_clock, utc_hour
 from hazecast.functions.numbers import is_finite
 from hazecast.operators.correlation import correlate_arrays
-from hazecast.operators.statistics import QUARTILES, describe, estimate_quantiles, null_profile
-from hazecast.plans.features import STANDARD, TARGET_PREFIX, FeatureSpec, spread_targets
+from hazecast.operators.statistics import QUARTILES, column_kind, describe, estimate_quantiles
+from hazecast.plans.features import STANDARD, TARGET_PREFIX, FeatureSpec
 from hazecast.sources.feature_store import as_examples
 
 UPPER_TAIL = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -18,46 +20,47 @@ DISTINCT_SKETCH_BITS = 14
 
 def describe_readings(monthly: DataFrame) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every sensor's finite PM2.5 values."""
-    return describe(monthly, ["sensor_id"], "pm25")
-
+    return describe(monthly, ["sensor_id"], "pm25").drop("n_present", "n_missing")
 
-def _listed(frame: DataFrame, values: tuple, place: str, name: str) -> DataFrame:
-    """Repeat the rows of `frame` for each of `values`, with its place from 0."""
-    return frame.selectExpr("*", f"posexplode(array({', '.join(map(repr, values))})) ({place}, {name})")
 
+def _array_sql(values: Iterable[str | int]) -> str:
+    return f"array({', '.join(map(repr, values))})"
 
-def _column_names(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    names = (*spec.feature_names, *spec.target_names)
-    return _listed(rows.sparkSession.range(1).drop("id"), names, "place", "column_name")
 
+def _by_column(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each column's `place`, name and kind, and each cell's `place` and `value`.
 
-def _column_values(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    examples = as_examples(rows, ["targets"], spec.feature_names)
-    return examples.selectExpr("posexplode(concat(features, targets)) AS (place, value)")
+    A time that is there becomes infinity, which counts as present and has no statistics.
+    """
+    kinds = {name: column_kind(kind) for name, kind in table.dtypes}
+    cells = (
+        f"nvl2({name}, double('Infinity'), NULL)" if kind == "timestamp" else f"double({name})"
+        for name, kind in kinds.items()
+    )
+    columns = (
+        table.sparkSession.range(1, numPartitions=1)
+        .selectExpr(f"posexplode({_array_sql(kinds)}) AS (place, column_name)")
+        .selectExpr("*", f"{_array_sql(kinds.values())}[place] AS kind")
+    )
+    return columns, table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, value)")
 
 
-def training_table_profile(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """One row per stored column of `forecast_features`, the sensor aside, with exact statistics."""
-    statistics = describe(_column_values(rows, spec), ["place"], "value")
-    named = statistics.join(_column_names(rows, spec), "place").drop("place", "n_values")
+def table_profile(table: DataFrame) -> DataFrame:
+    """One row per column of an hourly or training table, the sensor aside, with statistics."""
+    columns, cells = _by_column(table.drop("sensor_id"))
     return (
-        null_profile(spread_targets(rows, spec).drop("sensor_id"))
-        .select(
-            "column_name",
-            "kind",
-            F.col("column_name").startswith(TARGET_PREFIX).alias("is_target"),
-            "n_present",
-            "n_missing",
-        )
-        .join(named, "column_name", "left")
+        columns.withColumn("is_target", F.col("column_name").startswith(TARGET_PREFIX))
+        .join(describe(cells, ["place"], "value"), "place", "left")
+        .drop("place", "n_values")
+        .fillna(0, ["n_present", "n_missing"])
     )
 
 
-def estimate_training_quartiles(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """Estimated quartiles of every feature and target of `forecast_features`, in one pass."""
-    estimates = estimate_quantiles(_column_values(rows, spec), ["place"], "value", QUARTILES)
-    named = _column_names(rows, spec).join(estimates, "place", "left")
-    return named.drop("place").fillna({"n_values": 0})
+def estimate_training_quartiles(table: DataFrame) -> DataFrame:
+    """Estimated quartiles of every feature and target of a training table, in one pass."""
+    columns, cells = _by_column(table.drop("sensor_id", "datetime_local", "datetime_utc"))
+    estimates = estimate_quantiles(cells, ["place"], "value", QUARTILES)
+    return columns.join(estimates, "place", "left").drop("place", "kind").fillna(0, "n_values")
 
 
 def estimate_reading_quantiles(monthly: DataFrame) -> DataFrame:
@@ -102,9 +105,10 @@ def estimate_reporting_coverage(monthly: DataFrame) -> DataFrame:
 def feature_target_correlation(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The correlation of every feature of `forecast_features` with the target at every horizon."""
     examples = as_examples(rows, ["targets"], spec.feature_names)
-    pairs = _listed(rows.sparkSession.range(1), spec.feature_names, "left_no", "feature_name")
     return (
-        _listed(pairs, spec.horizons, "right_no", "horizon")
+        rows.sparkSession.range(1, numPartitions=1)
+        .selectExpr(f"posexplode({_array_sql(spec.feature_names)}) AS (left_no, feature_name)")
+        .selectExpr("*", f"posexplode({_array_sql(spec.horizons)}) AS (right_no, horizon)")
         .join(correlate_arrays(examples, "features", "targets"), ["left_no", "right_no"], "left")
         .selectExpr("feature_name", "horizon", "coalesce(n_rows, 0) AS n_rows", "correlation")
     )

@@ -11,9 +11,8 @@ from hazecast.queries.histories import (
     CONSOLIDATE_READINGS_SQL,
     CONSOLIDATE_WEATHER_SQL,
     NEAREST_READINGS_SQL,
-    index_series,
-    merged_inputs,
 )
+from hazecast.queries.inputs import aligned_hours, index_series, monthly_inputs, sensor_hours
 from hazecast.sources.tables import Tables, stage
 
 
@@ -71,7 +70,7 @@ GROUP BY series_id
 
 def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period of each PM2.5 sensor's readings against that of its station's weather."""
-    return audits.time_coverage(*merged_inputs(spark, data_dir))
+    return audits.time_coverage(*monthly_inputs(spark, data_dir))
 
 
 TIME_COVERAGE_SQL = f"""
@@ -140,7 +139,7 @@ GROUP BY sensor_id, offset_seconds, island
 
 def alignment_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, how many weather hours find a reading within 30 minutes, and how close."""
-    return audits.alignment_quality(histories.align(*merged_inputs(spark, data_dir)))
+    return audits.alignment_quality(aligned_hours(spark, data_dir))
 
 
 ALIGNMENT_QUALITY_SQL = f"""
@@ -154,7 +153,7 @@ FROM ({NEAREST_READINGS_SQL}) GROUP BY ALL
 
 def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the rows that survive each stage on the way to the training tables."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     return audits.row_loss_funnel(hours, stage(hourly.current_hours(hours), "current"))
 
 
@@ -212,3 +211,19 @@ FROM (SELECT *, unnest([-24, -12, -6, -3, -1, 72]) AS row_shift FROM series) a
 LEFT JOIN series b ON b.sensor_id = a.sensor_id AND b.n = a.n + row_shift
 GROUP BY ALL
 """
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of six hours or more in which a sensor reported one and the same value."""
+    return audits.stuck_runs(hourly.clean_hours(sensor_hours(spark, data_dir)))
+
+
+STUCK_SENSOR_RUNS_SQL = f"""
+SELECT sensor_id, pm25, min(datetime_local) AS first_hour, max(datetime_local) AS last_hour,
+    count(*) AS n_hours
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY datetime_local)
+        - row_number() OVER (PARTITION BY sensor_id, pm25 ORDER BY datetime_local) AS island
+    FROM ({CLEAN_SENSOR_HOURS_SQL}))
+GROUP BY sensor_id, pm25, island HAVING n_hours >= 6
+"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.jobs import end_to_end, training_tables
-from hazecast.operators.split import mark_crossing_labels, split_by_time
 from hazecast.plans import features, histories, hourly
 from hazecast.plans.features import STANDARD
 from hazecast.queries.collection import INGEST_MEASUREMENT_PAGES_SQL, INGEST_WEATHER_DOCUMENTS_SQL
@@ -13,10 +12,8 @@ from hazecast.queries.histories import (
     AQI_SERIES_SQL,
     CONSOLIDATE_READINGS_SQL,
     HOURLY_AQI_TABLE_SQL,
-    index_series,
-    monthly_inputs,
 )
-from hazecast.schemas import HOUR_KEY
+from hazecast.queries.inputs import complete_rows, index_series, monthly_inputs, sensor_hours
 from hazecast.session import scratch_folder
 from hazecast.sources.feature_store import FeatureStore
 from hazecast.sources.tables import Tables
@@ -62,7 +59,7 @@ WHERE n_targets = 72
 
 def single_target_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table whose one target is the index 72 rows ahead."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     return training_tables.single_target_features(hours, scratch_folder(spark, "features")).table
 
 
@@ -77,7 +74,7 @@ WHERE COLUMNS(*) IS NOT NULL
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with 26 features and the index at each of the next 72 hours."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     stored = training_tables.forecast_features(hours, scratch_folder(spark, "features")).table
     return features.pack_targets(stored)
 
@@ -122,7 +119,7 @@ SELECT * FROM ({BUILD_TRAINING_TABLE_SQL})
 
 def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature table after two upserts: before the newest load arrived, and after."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     earlier = hours.where(F.col("load_no") < hourly.latest_load(hours))
     store = FeatureStore(spark, scratch_folder(spark, "store"))
     for batch_no, delivered in enumerate((earlier, hours), start=1):
@@ -155,7 +152,7 @@ SELECT *, 1 FROM before_load ANTI JOIN after_load USING (sensor_id, datetime_loc
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that the newest load makes to a stored training table."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     is_new = F.col("load_no") == hourly.latest_load(hours)
     store = FeatureStore(spark, scratch_folder(spark, "store"))
     table = training_tables.publish(store, training_tables.training_rows(hours.where(~is_new)))
@@ -183,7 +180,7 @@ FROM before_load ANTI JOIN after_load USING (sensor_id, datetime_local)
 def feature_view_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published training rows, read through a view as arrays of features and labels."""
     store = FeatureStore(spark, scratch_folder(spark, "store"))
-    rows = training_tables.training_rows(Tables(spark, data_dir)["sensor_hours"])
+    rows = training_tables.training_rows(sensor_hours(spark, data_dir))
     training_tables.publish(store, rows)
     return training_tables.define_training_view(store).table
 
@@ -202,7 +199,7 @@ FROM ({FORECAST_FEATURES_SQL})
 def reading_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index lags and rolling statistics on every reading, at each sensor's own rate."""
     history = histories.reading_history(Tables(spark, data_dir)["pm25_readings"])
-    return features.reading_history_features(histories.numbered(history, histories.READINGS))
+    return features.reading_history_features(history)
 
 
 READING_HISTORY_FEATURES_SQL = f"""
@@ -227,8 +224,7 @@ FROM series JOIN ({_TARGETS_SQL}) USING (sensor_id, datetime_local)
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's split, and whether its labels reach into a later split."""
-    keys = features.forecast_features(index_series(spark, data_dir)).select(*HOUR_KEY)
-    return mark_crossing_labels(split_by_time(keys, hourly.HOURLY), hourly.HOURLY, STANDARD.reach)
+    return features.chronological_split(complete_rows(spark, data_dir))
 
 
 SPLIT_ROWS_SQL = f"""

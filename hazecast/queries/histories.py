@@ -13,6 +13,7 @@ from hazecast.queries.fragments import (
     instant_sql,
     wall_clock_sql,
 )
+from hazecast.queries.inputs import monthly_inputs, sensor_hours
 from hazecast.session import scratch_folder
 from hazecast.sources.csv_files import store_csv
 from hazecast.sources.tables import Tables
@@ -20,23 +21,6 @@ from hazecast.sources.tables import Tables
 WEATHER_PERIOD = (date(2019, 12, 23), date(2020, 1, 23))
 
 
-def monthly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sensors, the monthly weather rows and the monthly PM2.5 rows."""
-    tables = Tables(spark, data_dir)
-    return tables["sensors"], tables["weather_hours"], tables["pm25_readings"]
-
-
-def merged_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The sensors, the weather history and the reading history."""
-    sensors, weather, readings = monthly_inputs(spark, data_dir)
-    return sensors, histories.weather_history(weather), histories.reading_history(readings)
-
-
-def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of `aqi_series`, computed where they are needed instead of stored."""
-    return hourly.aqi_series(Tables(spark, data_dir)["sensor_hours"])
-
-
 def consolidate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One deduplicated, typed and numbered PM2.5 history per sensor."""
     monthly = Tables(spark, data_dir)["pm25_readings"]
@@ -131,7 +115,7 @@ SELECT *, {AQI_SQL} AS aqi FROM ({ALIGN_WEATHER_READINGS_SQL}) WHERE aqi IS NOT
 
 def clean_sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every delivered hour that has a PM2.5 value."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     return preparation.clean_sensor_hours(hours, scratch_folder(spark, "clean")).table
 
 
@@ -145,7 +129,7 @@ QUALIFY NOT isnan(pm25) AND row_number() OVER (
 
 def add_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned hours with their index, which is null outside the bands."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     return preparation.add_aqi(hours, scratch_folder(spark, "indexed")).table
 
 
@@ -154,7 +138,7 @@ ADD_AQI_SQL = f"SELECT *, {AQI_SQL} AS aqi FROM ({CLEAN_SENSOR_HOURS_SQL})"
 
 def aqi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's hourly index series, with one row per hour that has an index."""
-    hours = Tables(spark, data_dir)["sensor_hours"]
+    hours = sensor_hours(spark, data_dir)
     return preparation.aqi_series(hours, scratch_folder(spark, "series")).table
 
 
@@ -163,7 +147,7 @@ AQI_SERIES_SQL = f"SELECT * FROM ({ADD_AQI_SQL}) WHERE aqi IS NOT NULL"
 
 def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered hours after being handed on as CSV, which changes nothing but NaN."""
-    return store_csv(Tables(spark, data_dir)["sensor_hours"], scratch_folder(spark, "handover"))
+    return store_csv(sensor_hours(spark, data_dir), scratch_folder(spark, "handover"))
 
 
 STAGE_CSV_ROUNDTRIP_SQL = f"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.plans import network
-from hazecast.queries.histories import AQI_SERIES_SQL, index_series
+from hazecast.queries.histories import AQI_SERIES_SQL
+from hazecast.queries.inputs import index_series
 from hazecast.sources.tables import Tables
 
 _LOCATED_SQL = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"

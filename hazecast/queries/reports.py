@@ -2,26 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.plans import features, histories, hourly, profiles, reports
+from hazecast.plans import features, hourly, profiles, reports
 from hazecast.plans.features import STANDARD
 from hazecast.queries.features import FEATURE_VIEW_TRAINING_DATA_SQL
-from hazecast.queries.histories import (
-    AQI_SERIES_SQL,
-    HOURLY_AQI_TABLE_SQL,
-    index_series,
-    merged_inputs,
-)
-from hazecast.sources.tables import Tables, stage
+from hazecast.queries.histories import ADD_AQI_SQL, AQI_SERIES_SQL, HOURLY_AQI_TABLE_SQL
+from hazecast.queries.inputs import aligned_hours, complete_rows, index_series, sensor_hours
+from hazecast.schemas import WEATHER_VALUES
+from hazecast.sources.tables import Tables
 
 _STATISTICS_SQL = """avg(value) AS mean_value, stddev_samp(value) AS std_value,
     min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
     quantile_cont(value, 0.75) AS p75, max(value) AS max_value"""
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.forecast_features(index_series(spark, data_dir))
-
-
 def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every sensor's raw PM2.5."""
     return profiles.describe_readings(Tables(spark, data_dir)["pm25_readings"])
@@ -33,9 +26,30 @@ FROM (SELECT sensor_id, if(isfinite(pm25), pm25, NULL) AS value FROM pm25_readin
 """
 
 
+def hourly_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind, counts and exact statistics of each column of the cleaned hours with their index."""
+    hours = hourly.with_aqi(hourly.clean_hours(sensor_hours(spark, data_dir)))
+    return profiles.table_profile(hours).drop("is_target")
+
+
+HOURLY_TABLE_PROFILE_SQL = f"WITH hours AS ({ADD_AQI_SQL})" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, '{kind}' AS kind, count({name}) AS n_present,
+    count(*) - count({name}) AS n_missing, {_STATISTICS_SQL}
+FROM (SELECT {name}, ({value})::DOUBLE AS value FROM hours)
+"""
+    for name, kind, value in (
+        ("datetime_local", "timestamp", "NULL"),
+        ("datetime_utc", "timestamp", "NULL"),
+        ("aqi", "int", "aqi"),
+        *((n, "double", f"if(isfinite({n}), {n}, NULL)") for n in (*WEATHER_VALUES, "pm25")),
+    )
+)
+
+
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, counts and exact statistics of each of the training table's 100 columns."""
-    return profiles.training_table_profile(stage(_training_rows(spark, data_dir), "features"))
+    return profiles.table_profile(features.spread_targets(complete_rows(spark, data_dir)))
 
 
 FEATURE_TABLE_PROFILE_SQL = f"""
@@ -60,7 +74,7 @@ GROUP BY column_name
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each of the 26 features with the index at each of the 72 horizons."""
-    return profiles.feature_target_correlation(_training_rows(spark, data_dir))
+    return profiles.feature_target_correlation(complete_rows(spark, data_dir))
 
 
 FEATURE_TARGET_CORRELATION_SQL = f"""
@@ -81,7 +95,8 @@ GROUP BY feature_name, horizon
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the training table's 98 numeric columns."""
-    return profiles.estimate_training_quartiles(_training_rows(spark, data_dir))
+    table = features.spread_targets(complete_rows(spark, data_dir))
+    return profiles.estimate_training_quartiles(table)
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,8 +164,7 @@ FROM ({AQI_SERIES_SQL}) GROUP BY ALL
 
 def aqi_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's index by wind direction and rain, from the monthly rows."""
-    aligned = histories.align(*merged_inputs(spark, data_dir))
-    return reports.aqi_by_weather(hourly.indexed_hours(aligned))
+    return reports.aqi_by_weather(hourly.indexed_hours(aligned_hours(spark, data_dir)))
 
 
 AQI_BY_WEATHER_SQL = f"""

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.operators.errors import horizon_errors, overall_errors, report_lines
-from hazecast.plans import baselines, features, verification
+from hazecast.plans import baselines, verification
 from hazecast.queries.features import SPLIT_ROWS_SQL
-from hazecast.queries.histories import AQI_SERIES_SQL, index_series
+from hazecast.queries.histories import AQI_SERIES_SQL
+from hazecast.queries.inputs import complete_rows, index_series
 from hazecast.sources.tables import Tables
 
 _ERRORS_SQL = """avg(abs(predicted - actual)) AS mae, sqrt(avg((predicted - actual) ** 2)) AS rmse,
@@ -78,7 +79,7 @@ FROM (
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of forecasting no change, on the validation and test rows."""
-    return baselines.persistence_errors(features.forecast_features(index_series(spark, data_dir)))
+    return baselines.persistence_errors(complete_rows(spark, data_dir))
 
 
 PERSISTENCE_BASELINE_SQL = f"""

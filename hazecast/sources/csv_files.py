@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from hazecast.operators.rows import nan_to_null
+from hazecast.sources.journal import exists
 
 _DIALECT = {"header": True, "escape": '"', "timeZone": "UTC"}
 _WRITE = {
@@ -39,6 +40,14 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> Da
     return spark.read.schema(layout).options(**options).csv(location).selectExpr(*layout.names)
 
 
+def read_csv_by_name(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns, as text, of CSV files from elsewhere that all have one header."""
+    found = spark.read.options(**_READ).csv(location)
+    if lacking := [name for name in columns if name not in found.columns]:
+        raise ValueError(f"the files in {location} lack the columns {', '.join(lacking)}")
+    return found.select(*columns, "_metadata.file_name")
+
+
 def store_csv(frame: DataFrame, location: str) -> DataFrame:
     """Replace the CSV data set at `location` by `frame`, and return it as stored."""
     nan_to_null(frame).write.options(**_WRITE).csv(location, mode="overwrite")
@@ -52,10 +61,12 @@ def replace_csv_partitions(rows: DataFrame, emptied: DataFrame, location: str) -
     header, so that it reads as no rows and nothing older shows through.
     """
     partition = emptied.columns
-    header = [F.lit(name).alias(name) for name in rows.columns if name not in partition]
-    for frame, options in (
-        (emptied.select(*partition, *header), {**_WRITE, "header": False}),
-        (nan_to_null(rows), _WRITE),
-    ):
-        writer = frame.write.options(**options, partitionOverwriteMode="dynamic")
+
+    def replace(frame: DataFrame, **options: bool) -> None:
+        writer = frame.write.options(**_WRITE | options, partitionOverwriteMode="dynamic")
         writer.partitionBy(*partition).csv(location, mode="overwrite")
+
+    if exists(rows.sparkSession, location):
+        names = [F.lit(name).alias(name) for name in rows.columns if name not in partition]
+        replace(emptied.select(*partition, *names), header=False)
+    replace(nan_to_null(rows))

@@ -12,17 +12,26 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _hadoop_path(spark: SparkSession, location: str):
+    """A location, and the file system it is on."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    path, files = _hadoop_path(spark, location)
+    return files.exists(path)
+
+
 class Journal:
     """Numbered, write-once records in a folder of any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._folder = f"{location}/_journal"
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._new_path(self._folder).getFileSystem(settings)
+        self._folder, self._files = _hadoop_path(spark, f"{location}/_journal")
 
     def _path(self, number: int):
-        return self._new_path(f"{self._folder}/{number:010d}.json")
+        return self._folder.suffix(f"/{number:010d}.json")
 
     def _is_free(self, number: int) -> bool:
         return not self._files.exists(self._path(number))
@@ -46,7 +55,7 @@ class Journal:
 
     def append(self, record: dict[str, Any]) -> None:
         """Add a record, which appears whole or not at all."""
-        draft = self._new_path(f"{self._folder}/{uuid.uuid4().hex}.draft")
+        draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(record, indent=1).encode())

@@ -52,7 +52,12 @@ def _parse(layout: _Layout, text_type: str) -> str:
 
 
 def _read_payloads(responses: DataFrame, layout: _Layout) -> DataFrame:
-    """Replace `payload` by its `body`, and a `reason` if the response cannot be used."""
+    """Add the payload's `body`, and a `reason` if the response cannot be used."""
+    # JSON compresses so well that a few small files can hold a lot of parsing.
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(responses.inputFiles()) < cores // 2:
+        responses = responses.repartition(cores)
+
     # Spark reads any value into a string field, so suspects are parsed again to learn their type.
     texts = layout.texts.format(body="get(_parsed.values, 0)")
     typed = layout.texts.format(body=f"get({_parse(layout, 'variant')}.values, 0)")
@@ -67,12 +72,16 @@ def _read_payloads(responses: DataFrame, layout: _Layout) -> DataFrame:
     return (
         responses.selectExpr("*", f"explode(array({_parse(layout, 'string')})) AS _parsed")
         .selectExpr("*", "get(_parsed.values, 0) AS body", f"{reason} AS reason")
-        .drop("payload", "_parsed")
+        .drop("_parsed")
     )
 
 
+def _without_good_payloads(read: DataFrame) -> DataFrame:
+    return read.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")).drop("body")
+
+
 def read_pages(pages: DataFrame) -> DataFrame:
-    """Measurement pages with `results` in place of the payload, and a `reason` if unreadable.
+    """Pages with their `results`. Unreadable ones keep their payload and get a `reason`.
 
     Results have the fields `datetime_utc`, `datetime_local` and `pm25`, as they were sent. The
     list is empty if the page is unreadable or has none.
@@ -82,11 +91,11 @@ def read_pages(pages: DataFrame) -> DataFrame:
         result.period.datetimeFrom.local AS datetime_local,
         result.value AS pm25))"""
     results = F.expr(f"coalesce(if(reason IS NULL, {flat}, NULL), array())")
-    return _read_payloads(pages, _PAGE).withColumn("results", results).drop("body")
+    return _without_good_payloads(_read_payloads(pages, _PAGE).withColumn("results", results))
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
-    """Weather documents with `hours` in place of the payload, and a `reason` if unsound.
+    """Documents with their `hours`. Unsound ones keep their payload and get a `reason`.
 
     A sound document is readable and has all eight lists at one length. Hours have the field
     `datetime_local`, as it was sent, and the weather values.
@@ -99,14 +108,10 @@ def read_documents(documents: DataFrame) -> DataFrame:
         WHEN least({sizes}) < greatest({sizes}) THEN 'unequal_lists' END"""
     hour = f"struct<datetime_local string, {WEATHER_VALUES_DDL}>"
     hours = f"cast(arrays_zip({', '.join(lists)}) AS array<{hour}>)"
-    return (
-        _read_payloads(documents, _DOCUMENT)
-        .withColumns({"reason": F.expr(reason), "hours": F.expr(hours)})
-        .drop("body")
-    )
+    added = {"reason": F.expr(reason), "hours": F.expr(hours)}
+    return _without_good_payloads(_read_payloads(documents, _DOCUMENT).withColumns(added))
 
 
-def refused_responses(landed: DataFrame, read: DataFrame, identifier: str) -> DataFrame:
-    """The landed responses that got a `reason` when `read`, once each, with payload and reason."""
-    refused = read.where("reason IS NOT NULL").select(identifier, "reason").distinct()
-    return landed.join(refused, identifier).dropDuplicates([identifier])
+def refused_responses(read: DataFrame) -> DataFrame:
+    """The pages or documents that got a `reason`, once each, as they landed."""
+    return read.where("reason IS NOT NULL").drop("results", "hours").distinct()

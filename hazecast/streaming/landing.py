@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import instant, wall_clock
 from hazecast.plans.hourly import with_aqi
 from hazecast.schemas import READING_COLUMNS, WEATHER_COLUMNS, WEATHER_VALUES_DDL
-from hazecast.session import cached
+from hazecast.session import cached, concurrently
 from hazecast.sources.responses import read_documents, read_pages, refused_responses
 from hazecast.streaming.job import DateSpan, StreamJob, keep_newer
 
@@ -14,6 +14,8 @@ from hazecast.streaming.job import DateSpan, StreamJob, keep_newer
 class PageReadings(StreamJob):
     """Typed, distinct readings with their index, from every readable measurement page."""
 
+    sources = ("measurement_pages",)
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = (
@@ -29,18 +31,23 @@ class PageReadings(StreamJob):
         }
         untimed = times["datetime_utc"].isNull() | times["datetime_local"].isNull()
         with cached(read_pages(batch)) as pages:
-            self.set_aside("unreadable_pages", refused_responses(batch, pages, "page_id"), batch_id)
+            self.set_aside("unreadable_pages", refused_responses(pages), batch_id)
             results = pages.selectExpr("page_id", "sensor_id", "inline(results)")
             invalid = results.where(untimed).withColumn("reason", F.lit("invalid_time"))
-            self.set_aside("invalid_results", invalid, batch_id)
             readings = results.where(~untimed).withColumns(times).select(*READING_COLUMNS)
-            # The whole reading is the key, so one that is stored already only replaces itself.
-            self.table.write(with_aqi(readings.distinct()))
+            concurrently(
+                self.spark,
+                lambda: self.set_aside("invalid_results", invalid, batch_id),
+                # The whole reading is the key, so one that is stored already only replaces itself.
+                lambda: self.table.write(with_aqi(readings.distinct())),
+            )
 
 
 class CurrentWeather(StreamJob):
     """One weather row per station and hour, from the newest sound document that has the hour."""
 
+    sources = ("weather_documents",)
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = (
@@ -52,8 +59,7 @@ class CurrentWeather(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = ["fetched_at", "document_id", "list_position"]
         with cached(read_documents(batch)) as documents:
-            unsound = refused_responses(batch, documents, "document_id")
-            self.set_aside("unsound_documents", unsound, batch_id)
+            self.set_aside("unsound_documents", refused_responses(documents), batch_id)
             hours = (
                 documents.where("reason IS NULL")
                 .selectExpr("*", "posexplode(hours) AS (list_position, hour)")

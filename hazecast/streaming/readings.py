@@ -12,7 +12,8 @@ from hazecast.plans import histories
 from hazecast.plans.collection import pm25_sensors
 from hazecast.plans.hourly import with_aqi
 from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, WEATHER_COLUMNS, WEATHER_VALUES_DDL
-from hazecast.session import cached
+from hazecast.session import cached, concurrently
+from hazecast.sources.keyed_table import KeyedTable
 from hazecast.streaming.job import DateSpan, StreamJob, interleave, rows_from
 
 ALLOWED_LATENESS = timedelta(hours=24)
@@ -29,6 +30,7 @@ def _indexed_readings(monthly: DataFrame) -> DataFrame:
 class CurrentAqi(StreamJob):
     """Each sensor's newest reading that has an index. Spark's state is one row per sensor."""
 
+    sources = ("pm25_readings",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str):
@@ -54,6 +56,8 @@ class HourlyReadings(StreamJob):
     never changes which rows count.
     """
 
+    sources = ("pm25_readings",)
+
     def __init__(self, spark: SparkSession, location: str, lateness: timedelta = ALLOWED_LATENESS):
         super().__init__(spark, location)
         self.lateness = lateness
@@ -89,9 +93,9 @@ class HourlyReadings(StreamJob):
             )
 
 
-def _with_local_date(rows: DataFrame) -> DataFrame:
-    dated = rows.withColumn("local_date", wall_clock("datetime_local").cast("date"))
-    return nan_to_null(dated)
+def _distinct_with_date(rows: DataFrame) -> DataFrame:
+    local_date = wall_clock("datetime_local").cast("date")
+    return nan_to_null(rows).distinct().withColumn("local_date", local_date)
 
 
 def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
@@ -103,12 +107,14 @@ def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
 
 
 class AlignedHours(StreamJob):
-    """Weather hours with their nearest readings, from a stream of each, in that order.
+    """Weather hours with their nearest readings, from a stream of each.
 
     Both sides are kept as written, since that is how repeats are told apart. A batch realigns the
     sensor days that its rows can reach, whichever side came first.
     """
 
+    sources = ("weather_hours", "pm25_readings")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -144,14 +150,19 @@ class AlignedHours(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def absorb(kind: str, rows: DataFrame, table: KeyedTable) -> None:
+            table.write(rows)
+            self.set_aside(kind, histories.invalid_rows(histories.parse_times(rows)), batch_id)
+
         with (
-            cached(_with_local_date(rows_from(batch, "weather")).distinct()) as weather,
-            cached(_with_local_date(rows_from(batch, "readings")).distinct()) as readings,
+            cached(_distinct_with_date(rows_from(batch, "weather"))) as weather,
+            cached(_distinct_with_date(rows_from(batch, "readings"))) as readings,
         ):
-            for kind, rows in (("invalid_weather", weather), ("invalid_readings", readings)):
-                self.set_aside(kind, histories.invalid_rows(histories.parse_times(rows)), batch_id)
-            self.weather.write(weather)
-            self.readings.write(readings)
+            concurrently(
+                self.spark,
+                lambda: absorb("invalid_weather", weather, self.weather),
+                lambda: absorb("invalid_readings", readings, self.readings),
+            )
             touched = weather.join(self.sensors, "location_id").select(*self.table.key)
             with cached(touched.union(self._days_in_reach(readings)).distinct()) as days:
                 self._realign(days)
