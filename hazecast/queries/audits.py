@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.plans import audits, histories, hourly
 from hazecast.queries.features import FORECAST_FEATURES_SQL, SINGLE_TARGET_FEATURES_SQL
-from hazecast.queries.fragments import AQI_SQL, WEATHER_WITHOUT_NAN_SQL, instant_sql
+from hazecast.queries.fragments import (
+    AQI_SQL,
+    PM25_WITHOUT_NAN_SQL,
+    WEATHER_WITHOUT_NAN_SQL,
+    instant_sql,
+)
 from hazecast.queries.histories import (
     AQI_SERIES_SQL,
     CLEAN_SENSOR_HOURS_SQL,
@@ -50,7 +55,7 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_audit(_raw_series(spark, data_dir))
 
 
-_PM25_SQL = "datetime_utc, if(isnan(pm25), NULL, pm25) AS pm25"
+_PM25_SQL = f"datetime_utc, {PM25_WITHOUT_NAN_SQL}"
 
 DUPLICATE_AUDIT_SQL = " UNION ALL ".join(
     f"""
@@ -96,8 +101,8 @@ def missing_aqi_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MISSING_AQI_ROWS_SQL = f"""
-SELECT sensor_id, chunk, datetime_utc, datetime_local, if(isnan(pm25), NULL, pm25) AS pm25,
-    CASE WHEN pm25 IS NULL OR isnan(pm25) THEN 'missing' WHEN pm25 < 0 THEN 'negative'
+SELECT sensor_id, chunk, datetime_utc, datetime_local, {PM25_WITHOUT_NAN_SQL},
+    CASE WHEN pm25 IS NULL OR pm25::VARCHAR LIKE '%nan' THEN 'missing' WHEN pm25 < 0 THEN 'negative'
         WHEN pm25 > 500.4 THEN 'above_scale' ELSE 'between_bands' END AS reason
 FROM pm25_readings WHERE {AQI_SQL} IS NULL
 """

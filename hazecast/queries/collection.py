@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs import ingestion
 from hazecast.plans import collection
-from hazecast.queries.fragments import instant_sql
+from hazecast.queries.fragments import PM25_WITHOUT_NAN_SQL, instant_sql
 from hazecast.schemas import WEATHER_VALUES
 from hazecast.session import scratch_folder
 from hazecast.sources.responses import WEATHER_LISTS, read_documents, read_pages
@@ -200,7 +200,7 @@ def refresh_monthly_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_MONTHLY_CHUNKS_SQL = f"""
-SELECT sensor_id, chunk, datetime_utc, datetime_local, if(isnan(pm25), NULL, pm25) AS pm25,
+SELECT sensor_id, chunk, datetime_utc, datetime_local, {PM25_WITHOUT_NAN_SQL},
     false AS refreshed
 FROM pm25_readings ANTI JOIN ({_USED_DOWNLOADS_SQL}) USING (sensor_id, chunk)
 UNION ALL

@@ -2,8 +2,15 @@
 
 from hazecast.schemas import WEATHER_VALUES
 
+
+def _without_nan_sql(name: str) -> str:
+    """Parquet's statistics leave NaN out and DuckDB answers `isnan` from them, so ask the text."""
+    return f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}"
+
+
 WEATHER_SQL = ", ".join(WEATHER_VALUES)
-WEATHER_WITHOUT_NAN_SQL = ", ".join(f"if(isnan({n}), NULL, {n}) AS {n}" for n in WEATHER_VALUES)
+WEATHER_WITHOUT_NAN_SQL = ", ".join(map(_without_nan_sql, WEATHER_VALUES))
+PM25_WITHOUT_NAN_SQL = _without_nan_sql("pm25")
 
 # The index of `pm25`, band by band.
 AQI_SQL = """round_even(CASE

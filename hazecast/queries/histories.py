@@ -8,6 +8,7 @@ from hazecast.jobs import preparation
 from hazecast.plans import histories, hourly
 from hazecast.queries.fragments import (
     AQI_SQL,
+    PM25_WITHOUT_NAN_SQL,
     WEATHER_SQL,
     WEATHER_WITHOUT_NAN_SQL,
     instant_sql,
@@ -33,7 +34,7 @@ SELECT sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY utc, clock,
 FROM (
     SELECT *, {instant_sql("datetime_utc")} AS utc, {wall_clock_sql("datetime_local")} AS clock
     FROM (
-        SELECT DISTINCT sensor_id, datetime_utc, datetime_local, if(isnan(pm25), NULL, pm25) AS pm25
+        SELECT DISTINCT sensor_id, datetime_utc, datetime_local, {PM25_WITHOUT_NAN_SQL}
         FROM pm25_readings))
 WHERE (utc IS NULL) = (datetime_utc IS NULL) AND (clock IS NULL) = (datetime_local IS NULL)
 """
@@ -122,7 +123,7 @@ def clean_sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_SENSOR_HOURS_SQL = f"""
 SELECT sensor_id, datetime_local, {WEATHER_WITHOUT_NAN_SQL}, datetime_utc, pm25
 FROM sensor_hours
-QUALIFY NOT isnan(pm25) AND row_number() OVER (
+QUALIFY pm25::VARCHAR NOT LIKE '%nan' AND row_number() OVER (
     PARTITION BY sensor_id, datetime_local ORDER BY load_no DESC, record_id DESC) = 1
 """
 
@@ -151,5 +152,5 @@ def stage_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAGE_CSV_ROUNDTRIP_SQL = f"""
-SELECT * REPLACE ({WEATHER_WITHOUT_NAN_SQL}, if(isnan(pm25), NULL, pm25) AS pm25) FROM sensor_hours
+SELECT * REPLACE ({WEATHER_WITHOUT_NAN_SQL}, {PM25_WITHOUT_NAN_SQL}) FROM sensor_hours
 """

@@ -8,7 +8,7 @@ from hazecast.plans.hourly import with_aqi
 from hazecast.schemas import READING_COLUMNS, WEATHER_COLUMNS, WEATHER_VALUES_DDL
 from hazecast.session import cached, concurrently
 from hazecast.sources.responses import read_documents, read_pages, refused_responses
-from hazecast.streaming.job import DateSpan, StreamJob, keep_newer
+from hazecast.streaming.job import StreamJob, keep_newer
 
 
 class PageReadings(StreamJob):
@@ -66,8 +66,9 @@ class CurrentWeather(StreamJob):
                 .select("location_id", "hour.*", *version)
                 .withColumn("datetime_local", wall_clock("datetime_local"))
             )
-            dates = DateSpan.of(hours, "datetime_local").covers("datetime_local")
-            keep_newer(self.table, hours.where("datetime_local IS NOT NULL"), version, dates)
+            hours, span = self.pin("hours", hours, "datetime_local")
+        timed = hours.where("datetime_local IS NOT NULL")
+        keep_newer(self.table, timed, version, span.covers("datetime_local"))
 
     def result(self) -> DataFrame:
         return self.table.read().select(*WEATHER_COLUMNS, "document_id")

@@ -75,22 +75,23 @@ class HourlyReadings(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         late = F.unix_micros("received_at") - F.unix_micros("datetime_utc") > micros(self.lateness)
         hour = utc_hour("datetime_utc").alias("hour_utc")
-        with cached(_indexed_readings(batch)) as readings:
-            self.set_aside("late_readings", readings.where(late), batch_id)
-            on_time = readings.where(~late)
-            self.readings.write(on_time.select(*self.readings.key).distinct())
-
-            dates = DateSpan.of(on_time, "datetime_utc").covers("datetime_utc", 1, 1)
-            self.table.write(
-                with_aqi(self.readings.read(dates).select("*", hour))
-                .join(on_time.select("sensor_id", hour).distinct(), self.table.key, "left_semi")
-                .groupBy(*self.table.key)
-                .agg(
-                    F.count("*").alias("n_readings"),
-                    F.avg("pm25").alias("mean_pm25"),
-                    F.max("aqi").alias("max_aqi"),
-                )
+        readings, span = self.pin("readings", _indexed_readings(batch), "datetime_utc")
+        on_time = readings.where(~late)
+        concurrently(
+            self.spark,
+            lambda: self.set_aside("late_readings", readings.where(late), batch_id),
+            lambda: self.readings.write(on_time.select(*self.readings.key).distinct()),
+        )
+        self.table.write(
+            with_aqi(self.readings.read(span.covers("datetime_utc", 1, 1)).select("*", hour))
+            .join(on_time.select("sensor_id", hour).distinct(), self.table.key, "left_semi")
+            .groupBy(*self.table.key)
+            .agg(
+                F.count("*").alias("n_readings"),
+                F.avg("pm25").alias("mean_pm25"),
+                F.max("aqi").alias("max_aqi"),
             )
+        )
 
 
 def _distinct_with_date(rows: DataFrame) -> DataFrame:
@@ -164,8 +165,9 @@ class AlignedHours(StreamJob):
                 lambda: absorb("invalid_readings", readings, self.readings),
             )
             touched = weather.join(self.sensors, "location_id").select(*self.table.key)
-            with cached(touched.union(self._days_in_reach(readings)).distinct()) as days:
-                self._realign(days)
+            touched = touched.union(self._days_in_reach(readings)).distinct()
+            days, span = self.pin("days", touched, "local_date")
+        self._realign(days, span)
 
     @property
     def _reach_days(self) -> int:
@@ -176,8 +178,7 @@ class AlignedHours(StreamJob):
         days = dated.select(*self.table.key).distinct()
         return days.selectExpr("sensor_id", f"explode({around}) AS local_date")
 
-    def _realign(self, days: DataFrame) -> None:
-        span = DateSpan.of(days, "local_date")
+    def _realign(self, days: DataFrame, span: DateSpan) -> None:
         weather = self.weather.read(span.covers("local_date") | F.col("local_date").isNull())
         readings = self.readings.read(span.covers("local_date", self._reach_days, self._reach_days))
         hours = _on_days(weather.join(self.sensors, "location_id"), days)

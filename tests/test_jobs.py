@@ -177,7 +177,8 @@ def test_the_whole_chain_resumes_where_it_stopped(spark, tables, awkward_data, t
         result = run(tables["sensors"])
         assert [stage["resumed"] for stage in result.report.values()] == resumed
         assert result.report["readings"]["rows_written"] == 1009
-        assert_same_rows(result.table, run_sql(PAYLOADS_TO_FEATURE_TABLE_SQL, awkward_data))
+        expected = run_sql(PAYLOADS_TO_FEATURE_TABLE_SQL, awkward_data)
+        assert_same_rows(pack_targets(result.table), expected)
 
     other_input = run(tables["sensors"].where("sensor_id <> 2"))
     assert not any(stage["resumed"] for stage in other_input.report.values())

@@ -6,10 +6,10 @@ import pytest
 from hazecast.operators.correlation import correlate_arrays
 from hazecast.operators.errors import error_table, horizon_errors, report_lines
 from hazecast.operators.statistics import describe, duplicate_counts
-from hazecast.plans.features import STANDARD
+from hazecast.plans.features import STANDARD, spread_targets
 from hazecast.queries import reports
-from hazecast.queries.features import FEATURE_VIEW_TRAINING_DATA_SQL
 from hazecast.queries.fragments import instant_sql
+from hazecast.queries.inputs import complete_rows
 from tests.support import INF, NAN, frame, run_sql, tuples
 
 PAIRS = "horizon int, actual int, predicted double"
@@ -65,11 +65,11 @@ def assert_ranks_are_close(values, estimates):
 @DATA_SETS
 def test_estimated_training_quartiles(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    cells = run_sql(f"SELECT features || labels FROM ({FEATURE_VIEW_TRAINING_DATA_SQL})", data_dir)
-    columns = np.array(cells[0].to_pylist()).reshape(-1, 98).T
+    table = spread_targets(complete_rows(spark, data_dir)).toArrow()
     found = {name: rest for name, *rest in tuples(reports.approx_feature_quantiles(spark, data_dir))}
     assert len(found) == 98
-    for name, values in zip((*STANDARD.feature_names, *STANDARD.target_names), columns):
+    for name in (*STANDARD.feature_names, *STANDARD.target_names):
+        values = table[name].to_pylist()
         n_values, lowest, *quartiles, highest = found[name]
         assert n_values == len(values)
         assert (lowest, highest) == (min(values, default=None), max(values, default=None))
