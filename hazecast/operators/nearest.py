@@ -40,7 +40,7 @@ def nearest_join(
     )
     # A row without a time matches nothing wherever it is, so such rows are scattered.
     seekers = with_margins(left.withColumn("_is_left", F.lit(True)), series).withColumn(
-        BLOCK, F.coalesce(BLOCK, F.xxhash64(*left.columns))
+        BLOCK, F.nvl2(clock, BLOCK, F.xxhash64(*left.columns))
     )
     both = union_by_name([seekers, with_margins(offers, series, tolerance, tolerance)])
 

@@ -64,7 +64,8 @@ class Series:
 
     def block_of(self, position: str) -> str:
         """SQL for the block that a position falls in."""
-        return f"floor(({position}) / {self.block_size})"
+        # A join adds a filter for a key that may be null, and its sides then share no shuffle.
+        return f"coalesce(floor(({position}) / {self.block_size}), 0)"
 
     def over(self, frame: str = "") -> str:
         """SQL for a window over the ordered rows of one block."""

@@ -31,22 +31,20 @@ def add_history(
     The statistics are differences of running integer sums. That costs the same for any size, and
     it is exact: equal values deviate by 0, and the result is the same wherever a block starts.
     """
+    terms = {"_rows": "1", "_sum": value, "_squares": f"bigint({value}) * {value}"}
     running = series.over(RUNNING)
-    square = f"bigint({value}) * {value}"
-    summed = blocked.selectExpr(
-        "*", f"sum({value}) {running} AS _sum", f"sum({square}) {running} AS _squares"
-    ).selectExpr("*", f"_sum - {value} AS _sum_before", f"_squares - {square} AS _squares_before")
+    summed = blocked.selectExpr("*", *(f"sum({sql}) {running} AS {n}" for n, sql in terms.items()))
 
     added = [f"lag({value}, {lag}) {series.over()}" for lag in lags]
     for size in sizes:
-        total = f"(_sum - lag(_sum_before, {size - 1}) {series.over()})"
-        squares = f"(_squares - lag(_squares_before, {size - 1}) {series.over()})"
-        added.append(f"{total} / {size}")
-        added.append(f"sqrt(try_divide({size} * {squares} - pow({total}, 2), {size * (size - 1)}))")
+        total, squares = (
+            f"({name} - lag({name}, {size}, 0) {series.over()})" for name in ("_sum", "_squares")
+        )
+        variance = f"({size} * {squares} - pow({total}, 2)) / {size * (size - 1)}"
+        added.append(f"if(_rows < {size}, NULL, {total} / {size})")
+        added.append(f"if(_rows < {size}, NULL, sqrt({variance}))")
     named = zip(added, history_names(value, lags, sizes), strict=True)
-    return summed.selectExpr("*", *(f"{sql} AS {name}" for sql, name in named)).drop(
-        "_sum", "_squares", "_sum_before", "_squares_before"
-    )
+    return summed.selectExpr(*blocked.columns, *(f"{sql} AS {name}" for sql, name in named))
 
 
 def add_future_hours(

@@ -27,27 +27,31 @@ def _array_sql(values: Iterable[str | int]) -> str:
     return f"array({', '.join(map(repr, values))})"
 
 
-def _by_column(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each column's `place`, name and kind, and each cell's `place` and `value`.
+def _by_column(table: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame]:
+    """Each stored column's `place`, name and kind, and each cell's `place` and `value`.
 
     A time that is there becomes infinity, which counts as present and has no statistics.
     """
-    kinds = {name: column_kind(kind) for name, kind in table.dtypes}
-    cells = (
+    kinds = {name: column_kind(kind) for name, kind in table.drop("targets").dtypes}
+    numbers = (
         f"nvl2({name}, double('Infinity'), NULL)" if kind == "timestamp" else f"double({name})"
         for name, kind in kinds.items()
     )
+    cells = f"array({', '.join(numbers)})"
+    if "targets" in table.columns:
+        kinds |= dict.fromkeys(spec.target_names, "int")
+        cells = f"concat({cells}, targets)"
     columns = (
         table.sparkSession.range(1, numPartitions=1)
         .selectExpr(f"posexplode({_array_sql(kinds)}) AS (place, column_name)")
         .selectExpr("*", f"{_array_sql(kinds.values())}[place] AS kind")
     )
-    return columns, table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, value)")
+    return columns, table.selectExpr(f"posexplode({cells}) AS (place, value)")
 
 
-def table_profile(table: DataFrame) -> DataFrame:
-    """One row per column of an hourly or training table, the sensor aside, with statistics."""
-    columns, cells = _by_column(table.drop("sensor_id"))
+def table_profile(table: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """Exact statistics of each stored column of hourly or training rows, the sensor aside."""
+    columns, cells = _by_column(table.drop("sensor_id"), spec)
     return (
         columns.withColumn("is_target", F.col("column_name").startswith(TARGET_PREFIX))
         .join(describe(cells, ["place"], "value"), "place", "left")
@@ -56,9 +60,9 @@ def table_profile(table: DataFrame) -> DataFrame:
     )
 
 
-def estimate_training_quartiles(table: DataFrame) -> DataFrame:
-    """Estimated quartiles of every feature and target of a training table, in one pass."""
-    columns, cells = _by_column(table.drop("sensor_id", "datetime_local", "datetime_utc"))
+def estimate_training_quartiles(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """Estimated quartiles of every feature and target of `forecast_features`, in one pass."""
+    columns, cells = _by_column(rows.selectExpr(*spec.feature_names, "targets"), spec)
     estimates = estimate_quantiles(cells, ["place"], "value", QUARTILES)
     return columns.join(estimates, "place", "left").drop("place", "kind").fillna(0, "n_values")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.plans import features, hourly, profiles, reports
+from hazecast.plans import hourly, profiles, reports
 from hazecast.plans.features import STANDARD
 from hazecast.queries.features import FEATURE_VIEW_TRAINING_DATA_SQL
 from hazecast.queries.histories import ADD_AQI_SQL, AQI_SERIES_SQL, HOURLY_AQI_TABLE_SQL
@@ -49,7 +49,7 @@ FROM (SELECT {name}, ({value})::DOUBLE AS value FROM hours)
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind, counts and exact statistics of each of the training table's 100 columns."""
-    return profiles.table_profile(features.spread_targets(complete_rows(spark, data_dir)))
+    return profiles.table_profile(complete_rows(spark, data_dir))
 
 
 FEATURE_TABLE_PROFILE_SQL = f"""
@@ -95,8 +95,7 @@ GROUP BY feature_name, horizon
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of the training table's 98 numeric columns."""
-    table = features.spread_targets(complete_rows(spark, data_dir))
-    return profiles.estimate_training_quartiles(table)
+    return profiles.estimate_training_quartiles(complete_rows(spark, data_dir))
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

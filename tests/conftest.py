@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,14 @@ def spark(tmp_path_factory):
     return build_session("local[*]", settings)
 
 
+@pytest.fixture(scope="module")
+def pool(spark):
+    """Threads that run a module's queries ahead of its tests, as one tiny query fills no core."""
+    threads = ThreadPoolExecutor(4, initializer=build_session)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
