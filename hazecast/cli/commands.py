@@ -202,7 +202,8 @@ def refresh_features(request: Request) -> JobResult:
 @command(*INPUT, "--output", "--store", "--table", *SPEC)
 def payloads_to_features(request: Request) -> JobResult:
     """Run, or resume, every stage from landed responses to the feature table."""
-    landed = (request.tables[name] for name in ("measurement_pages", "weather_documents", "sensors"))
+    names = "measurement_pages", "weather_documents", "sensors"
+    landed = (request.tables[name] for name in names)
     return end_to_end.payloads_to_feature_table(
         *landed, request.feature_store, request.output, request.table, request.spec
     )
@@ -258,7 +259,8 @@ def tune(request: Request) -> JobResult:
 @command("--store", "--view", "--model", "--output")
 def predict(request: Request) -> JobResult:
     """Predict every horizon for a view's validation and test rows with a saved model."""
-    model, view = Forest.load(request.spark, request.model), request.feature_store.view(request.view)
+    model = Forest.load(request.spark, request.model)
+    view = request.feature_store.view(request.view)
     examples = studies.split_examples(forecasting.examples_for(model, view.table.read()))
     return forecasting.predict_held_out(model, examples, request.output)
 
@@ -309,7 +311,8 @@ def stream_weather(request: Request) -> JobResult:
 @command(*STREAM, "--lateness")
 def stream_hourly(request: Request) -> JobResult:
     """Roll arriving readings up to sensor hours."""
-    return _follow(readings.HourlyReadings(request.spark, request.output, request.lateness), request)
+    job = readings.HourlyReadings(request.spark, request.output, request.lateness)
+    return _follow(job, request)
 
 
 @command(*STREAM)

@@ -36,9 +36,9 @@ def read_monthly_weather(spark: SparkSession, output: str) -> DataFrame:
 @contextmanager
 def checked_pages(landed: DataFrame, out: JobOutput) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The used downloads and their pages, once the incomplete downloads are in quarantine."""
-    with cached(read_pages(landed)) as pages, cached(collection.judge_downloads(pages)) as judged:
-        out.quarantine("incomplete_pages", collection.incomplete_pages(pages, judged))
-        downloads = collection.used_downloads(judged)
+    with cached(read_pages(landed)) as pages, cached(collection.check_downloads(pages)) as checked:
+        out.quarantine("incomplete_pages", collection.incomplete_pages(pages, checked))
+        downloads = collection.used_downloads(checked)
         yield downloads, collection.used_pages(pages, downloads)
 
 
@@ -87,7 +87,7 @@ def export_period_readings(
     if sensor_ids is not None:
         landed = landed.where(F.col("sensor_id").isin(*sensor_ids))
     with cached(read_pages(landed)) as pages:
-        used = collection.used_downloads(collection.judge_downloads(pages))
+        used = collection.used_downloads(collection.check_downloads(pages))
         rows = collection.page_readings(collection.used_pages(pages, used))
         return JobOutput(output).finish(histories.readings_between(rows, start, end))
 
@@ -104,7 +104,7 @@ def merge_reading_files(files: DataFrame, output: str) -> JobResult:
 def import_weather_files(
     spark: SparkSession, folder: str, location_id: int, output: str
 ) -> JobResult:
-    """Turn one station's monthly CSV files, named like `weather_2021_04.csv`, into `weather_hours`."""
+    """Turn one station's CSV files, named like `weather_2021_04.csv`, into `weather_hours`."""
     rows = read_csv_by_name(spark, folder, ["datetime_local", *WEATHER_VALUES]).selectExpr(
         f"bigint({location_id}) AS location_id",
         "regexp_extract(file_name, '[0-9]{4}_[0-9]{2}', 0) AS chunk",
@@ -154,9 +154,9 @@ class ChunkStore:
             self.table.write(nan_to_null(rows))
 
     def refresh(self, landed: DataFrame) -> int:
-        """Replace the chunks that the pages hold a complete download of, and count the downloads."""
+        """Replace the chunks that were downloaded whole, and count those downloads."""
         with cached(read_pages(landed)) as pages:
-            with cached(collection.used_downloads(collection.judge_downloads(pages))) as used:
+            with cached(collection.used_downloads(collection.check_downloads(pages))) as used:
                 rows = collection.page_readings(collection.used_pages(pages, used))
                 self.table.write(rows.withColumn("refreshed", F.lit(True)), cleared=used)
                 return used.count()

@@ -187,7 +187,7 @@ class Forest:
         return as_examples(frame, keep, self.feature_names)
 
     def train_means(self) -> DataFrame:
-        """Per group and horizon, the rows learnt from, `n_train`, and their mean label `baseline`."""
+        """Per group and horizon, the `n_train` rows learnt from and their mean, `baseline`."""
         return (
             self.groves.where("first_tree = 0")
             .groupBy(*self.regions.by, "horizon")
@@ -212,13 +212,14 @@ class Forest:
         """
         kept = [name for name in examples.columns if name not in ("features", "labels")]
         width = len(self.feature_names)
+        of_horizon = f"slice(contributions, place * {width} + 1, {width})"
         region_moves = (
             f"if(axis = {axis}, path_means[{level + 1}] - path_means[{level}], 0)"
             for level, axis in enumerate(self.regions.axes)
         )
         return (
             self._score(examples, True)
-            .withColumn("contributions", F.expr(f"slice(contributions, place * {width} + 1, {width})"))
+            .withColumn("contributions", F.expr(of_horizon))
             .join(self._path_means(), [*self.regions.key, "horizon"])
             .selectExpr("*", "posexplode(contributions) AS (axis, within_region)")
             .selectExpr(

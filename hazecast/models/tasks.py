@@ -64,7 +64,7 @@ def grow_region(
 def _groves(stored: pa.Table, horizon: int) -> list[Grove]:
     chosen = stored.filter(pc.field("horizon") == horizon).to_pylist()
     return [
-        Grove(row["n_trees"], *(np.frombuffer(row[name], kind) for name, kind in NODE_TYPES.items()))
+        Grove(row["n_trees"], *(np.frombuffer(row[part], NODE_TYPES[part]) for part in NODE_TYPES))
         for row in sorted(chosen, key=lambda row: (row["shard"], row["first_tree"]))
     ]
 

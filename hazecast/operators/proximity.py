@@ -146,7 +146,7 @@ def nearest_points(
 
 
 def _closest_cell_pairs(pairs: DataFrame, reach_m: float) -> DataFrame:
-    """Of the parts of two top cells, keep those that may link them, or one pair that surely does."""
+    """Of the parts of two top cells, keep those that may link them, or one pair that must."""
     link = "OVER (PARTITION BY top_a, top_b ORDER BY _far, a.cell, b.cell)"
     return (
         _with_bounds(pairs)

@@ -154,7 +154,7 @@ def drop_margins(blocked: DataFrame) -> DataFrame:
 
 
 def running_totals(frame: DataFrame, series: Series, **weights: str) -> DataFrame:
-    """Sum SQL `weights` over each row's predecessors, `<name>_before`, and series, `<name>_total`."""
+    """Sum SQL `weights` over the rows before each, `<name>_before`, and all, `<name>_total`."""
     blocked = _in_blocks(frame, series)
     running, whole = series.over_blocks(RUNNING), series.over_blocks(_WHOLE)
     offsets = (

@@ -64,7 +64,8 @@ def time_coverage(sensors: DataFrame, weather: DataFrame, readings: DataFrame) -
         )
 
     shared = "least(last_reading, last_weather) - greatest(first_reading, first_weather)"
-    overlap = f"if(first_reading IS NULL OR first_weather IS NULL, 0, greatest(bigint({shared}), 0))"
+    either_absent = "first_reading IS NULL OR first_weather IS NULL"
+    overlap = f"if({either_absent}, 0, greatest(bigint({shared}), 0))"
     return (
         pm25_sensors(sensors)
         .join(period(readings, "sensor_id", "reading"), "sensor_id", "left")

@@ -53,7 +53,7 @@ def month_windows(
     )
 
 
-def judge_downloads(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def check_downloads(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per download in `read_pages` rows, with a `reason` if it is incomplete.
 
     A complete download has pages 1 to n once each, all readable, and only the last is short.
@@ -91,7 +91,8 @@ def used_downloads(downloads: DataFrame) -> DataFrame:
 
 def download_states(downloads: DataFrame) -> DataFrame:
     """Every download as `used`, `superseded` or `incomplete`."""
-    latest = f"max(if(reason IS NULL, fetched_at, NULL)) OVER (PARTITION BY {', '.join(WINDOW_KEY)})"
+    window = f"OVER (PARTITION BY {', '.join(WINDOW_KEY)})"
+    latest = f"max(if(reason IS NULL, fetched_at, NULL)) {window}"
     state = f"""CASE
         WHEN reason IS NOT NULL THEN 'incomplete'
         WHEN fetched_at = {latest} THEN 'used'

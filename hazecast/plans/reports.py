@@ -66,7 +66,8 @@ def calendar_profile(series: DataFrame) -> DataFrame:
     return (
         describe(dated, slot, "aqi", {"median_aqi": 0.5})
         .join(sensors, slot)
-        .selectExpr(*slot, "n_values AS n_hours", "n_sensors", "mean_value AS mean_aqi", "median_aqi")
+        .withColumnsRenamed({"n_values": "n_hours", "mean_value": "mean_aqi"})
+        .select(*slot, "n_hours", "n_sensors", "mean_aqi", "median_aqi")
     )
 
 
@@ -76,7 +77,8 @@ def aqi_by_weather(hours: DataFrame) -> DataFrame:
     sector = f"int(floor((wind_direction + {width / 2}D) / {width}D) % {WIND_SECTORS})"
     return (
         hours.where("wind_direction BETWEEN 0 AND 360 AND precipitation IS NOT NULL")
-        .groupBy("sensor_id", F.expr(f"{sector} AS wind_sector"), F.expr("precipitation > 0 is_wet"))
+        .selectExpr("*", f"{sector} AS wind_sector", "precipitation > 0 AS is_wet")
+        .groupBy("sensor_id", "wind_sector", "is_wet")
         .agg(
             F.count("*").alias("n_hours"),
             F.avg("pm25").alias("mean_pm25"),

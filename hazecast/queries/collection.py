@@ -54,7 +54,7 @@ FROM (
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paging of every measurement download, and whether it is used."""
     pages = read_pages(Tables(spark, data_dir)["measurement_pages"])
-    return collection.download_states(collection.judge_downloads(pages))
+    return collection.download_states(collection.check_downloads(pages))
 
 
 DOWNLOAD_AUDIT_SQL = f"""
@@ -168,7 +168,7 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         collection.month_windows(tables["sensors"]),
         tables["pm25_readings"],
         tables["weather_hours"],
-        collection.judge_downloads(read_pages(tables["measurement_pages"])),
+        collection.check_downloads(read_pages(tables["measurement_pages"])),
         read_documents(tables["weather_documents"]),
     )
 

@@ -29,7 +29,8 @@ def consolidate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONSOLIDATE_READINGS_SQL = f"""
-SELECT sensor_id, row_number() OVER (PARTITION BY sensor_id ORDER BY utc, clock, pm25) - 1 AS row_no,
+SELECT sensor_id,
+    row_number() OVER (PARTITION BY sensor_id ORDER BY utc, clock, pm25) - 1 AS row_no,
     utc AS datetime_utc, clock AS datetime_local, pm25
 FROM (
     SELECT *, {instant_sql("datetime_utc")} AS utc, {wall_clock_sql("datetime_local")} AS clock
@@ -52,7 +53,8 @@ SELECT location_id,
     clock AS datetime_local, {WEATHER_SQL}
 FROM (
     SELECT *, {wall_clock_sql("datetime_local")} AS clock
-    FROM (SELECT DISTINCT location_id, datetime_local, {WEATHER_WITHOUT_NAN_SQL} FROM weather_hours))
+    FROM (
+        SELECT DISTINCT location_id, datetime_local, {WEATHER_WITHOUT_NAN_SQL} FROM weather_hours))
 WHERE (clock IS NULL) = (datetime_local IS NULL)
 """
 

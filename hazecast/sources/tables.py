@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.schemas import TABLES
 from hazecast.session import scratch_folder
+from hazecast.sources.csv_files import read_csv
 
 
 class Tables:
-    """The input tables by name: `<folder>/<name>.parquet`, unless `locations` says otherwise."""
+    """The input tables by name: `<folder>/<name>.parquet`, unless `locations` says otherwise.
+
+    A location that ends in `.csv` or `.jsonl` is read as such, with the same declared schema.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str | None, locations: Mapping[str, str] | None = None
@@ -27,7 +31,12 @@ class Tables:
         return self._locations[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
+        location, reader = self.location(name), self.spark.read.schema(TABLES[name])
+        if location.endswith(".csv"):
+            return read_csv(self.spark, location, TABLES[name])
+        if location.endswith(".jsonl"):
+            return reader.options(mode="FAILFAST", timeZone="UTC").json(location)
+        return reader.parquet(location)
 
 
 def store_parquet(frame: DataFrame, location: str) -> DataFrame:

@@ -68,7 +68,8 @@ class HourlyReadings(StreamJob):
         )
         self.table = self.open_table(
             "hours",
-            "sensor_id bigint, hour_utc timestamp, n_readings bigint, mean_pm25 double, max_aqi int",
+            "sensor_id bigint, hour_utc timestamp, n_readings bigint, mean_pm25 double, "
+            "max_aqi int",
             ["sensor_id", "hour_utc"],
         )
 

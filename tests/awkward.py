@@ -69,7 +69,8 @@ def _readings(rng: random.Random) -> list[tuple]:
                     ],
                     2,
                 )
-            rows += [(sensor, rng.choice(["2019_12", "007", ""]), *row, received) for row in versions]
+            chunks = ["2019_12", "007", ""]
+            rows += [(sensor, rng.choice(chunks), *row, received) for row in versions]
     return [*rows, (4, "2020_01", None, None, NAN, utc(0))]
 
 

@@ -84,7 +84,8 @@ def test_weather_files_are_imported_and_exported_by_date(run, tmp_path):
 def test_parameters_reach_the_plans(run, awkward_data, tmp_path):
     where = f"--data {awkward_data} --output {tmp_path}"
     assert run(f"nearby-stations {where} --radius 1 --limit 3") == {"rows_written": 4}
-    assert run(f"month-windows {where} --first 2024-01-01 --last 2024-03-01") == {"rows_written": 20}
+    period = "--first 2024-01-01 --last 2024-03-01"
+    assert run(f"month-windows {where} {period}") == {"rows_written": 20}
     assert run(f"query column_null_profile {where}") == {"rows_written": 29}
 
 

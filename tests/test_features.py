@@ -80,7 +80,8 @@ def test_refreshing_the_affected_days_finds_every_change(spark, seed):
 
 
 def test_one_changed_hour_of_a_long_series_needs_only_days_around_it(spark):
-    calendar = frame(spark, refresh.CALENDAR, [(1, at(24 * d).date(), 24, True) for d in range(999)])
+    whole_days = [(1, at(24 * day).date(), 24, True) for day in range(999)]
+    calendar = frame(spark, refresh.CALENDAR, whole_days)
     touched = frame(spark, "sensor_id bigint, local_date date", [(1, date(2024, 6, 15))])
     days = refresh.days_to_refresh(calendar, touched, STANDARD.history_rows, STANDARD.reach)
     assert tuples(days, "day(local_date)", "wanted") == [(d, 12 <= d <= 16) for d in range(11, 20)]

@@ -111,7 +111,8 @@ def test_a_horizons_trees_depend_only_on_its_rows_and_the_seed(train, held_out,
 
 def test_limiting_the_depth_equals_fitting_with_that_limit(train, held_out, model):
     shallow = Forest.fit(train, NAMES, HORIZONS, ForestSettings(10, 3, region_rows=400)).staged()
-    assert tuples(model.limited({1: 3, 24: 3}).predict(held_out)) == tuples(shallow.predict(held_out))
+    limited = model.limited({1: 3, 24: 3})
+    assert tuples(limited.predict(held_out)) == tuples(shallow.predict(held_out))
     with pytest.raises(ValueError, match="not grown"):
         shallow.limited({1: 4})
 
@@ -135,7 +136,8 @@ def test_one_sensors_model_is_its_own_and_loads_alone(spark, train, held_out, tm
     Forest.fit(train, NAMES, HORIZONS, SETTINGS, by=["sensor_id"]).save(str(tmp_path))
     loaded = Forest.load(spark, str(tmp_path), sensor_id=2)
     alone = Forest.fit(train.where("sensor_id = 2"), NAMES, HORIZONS, SETTINGS).staged()
-    assert tuples(loaded.predict(held_out)) == tuples(alone.predict(held_out.where("sensor_id = 2")))
+    own_rows = held_out.where("sensor_id = 2")
+    assert tuples(loaded.predict(held_out)) == tuples(alone.predict(own_rows))
 
 
 def test_no_task_gets_many_rows_even_if_a_third_are_alike(spark):
@@ -157,7 +159,8 @@ def test_contributions_add_up_and_point_at_the_planted_feature(train, held_out,
     )
     predicted = tuples(model.predict(held_out), "datetime_local", "horizon", "predicted", "true")
     assert tuples(rebuilt) == predicted
-    assert tuples(explained.where("horizon = 1"), "max(base_value)") == tuples(train, "avg(labels[0])")
+    next_hour = explained.where("horizon = 1")
+    assert tuples(next_hour, "max(base_value)") == tuples(train, "avg(labels[0])")
 
     weights = explained.groupBy("horizon", "feature_name").agg(F.expr("avg(abs(contribution)) w"))
     heaviest = weights.groupBy("horizon").agg(F.max_by("feature_name", "w"))
@@ -168,6 +171,8 @@ def test_contributions_add_up_and_point_at_the_planted_feature(train, held_out,
 def test_rearranging_the_planted_feature_hurts_most(held_out, model):
     ranked = stage(studies.permutation_importance(model, held_out), "importance")
     first = ranked.where("importance_rank = 1")
-    assert tuples(first, "horizon", "feature_name", "n_rows") == [(1, "aqi", 300), (24, "hour", 300)]
-    assert dict(tuples(first, "horizon", "base_rmse")) == pytest.approx(rmse(model.predict(held_out)))
+    assert tuples(first, "horizon", "feature_name") == [(1, "aqi"), (24, "hour")]
+    assert tuples(first, "n_rows") == [(300,), (300,)]
+    unshuffled = rmse(model.predict(held_out))
+    assert dict(tuples(first, "horizon", "base_rmse")) == pytest.approx(unshuffled)
     assert tuples(ranked.where("feature_name = 'constant'"), "importance") == [(0,), (0,)]

@@ -25,13 +25,15 @@ def evaluate(spark, layout, values, column):
 
 
 def test_index_is_linear_within_bands_and_rounds_half_to_even(spark):
-    cases = {0: 0, 3: 12, 9: 38, 12: 50, 12.1: 51, 20: 68, 35.4: 100, 35.5: 101, 100: 174, 500.4: 500}
+    values = [0, 3, 9, 12, 12.1, 20, 35.4, 35.5, 100, 500.4]
+    cases = dict(zip(values, [0, 12, 38, 50, 51, 68, 100, 101, 174, 500]))
     assert evaluate(spark, "pm25 double", cases, pm25_to_aqi()) == list(cases.values())
 
 
 def test_index_of_every_value_with_two_decimals(spark, empty_data):
     values = spark.range(51_001).selectExpr("id", "id / 100 AS pm25")
-    sql = f"SELECT *, {AQI_SQL} AS aqi FROM (SELECT range AS id, id / 100 AS pm25 FROM range(51001))"
+    same_values = "SELECT range AS id, id / 100 AS pm25 FROM range(51001)"
+    sql = f"SELECT *, {AQI_SQL} AS aqi FROM ({same_values})"
     assert_same_rows(values.withColumn("aqi", pm25_to_aqi()), run_sql(sql, empty_data))
 
 
@@ -45,7 +47,8 @@ def test_values_outside_the_bands_get_a_reason_and_no_index(spark):
         INF: "above_scale",
     }
     assert evaluate(spark, "pm25 double", cases, pm25_to_aqi()) == [None] * len(cases)
-    assert evaluate(spark, "pm25 double", [*cases, 5], missing_aqi_reason()) == [*cases.values(), None]
+    reasons = evaluate(spark, "pm25 double", [*cases, 5], missing_aqi_reason())
+    assert reasons == [*cases.values(), None]
 
 
 def test_bands_are_a_parameter(spark):

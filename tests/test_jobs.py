@@ -100,7 +100,8 @@ def test_alignment_jobs_count_the_rows_of_each_step(spark, tmp_path):
     texts = [f"2024-01-01T0{hour}:00" for hour in range(5)]
     weather = [(1, "", text, 1.0) for text in (*texts, "soon")] + [(1, "", texts[0], 2.0)]
     readings = [(1, "", text, text, value) for text, value in zip(texts, [20.0, 30.0, 12.05, NAN])]
-    inputs = sensors, frame(spark, "weather_hours", weather), frame(spark, "pm25_readings", readings)
+    monthly = frame(spark, "weather_hours", weather), frame(spark, "pm25_readings", readings)
+    inputs = sensors, *monthly
     invalid = {"invalid_weather": 1, "invalid_readings": 0}
 
     aligned = preparation.align_weather_readings(*inputs, f"{tmp_path}/aligned")
@@ -143,7 +144,9 @@ def test_the_training_table_is_stored_with_one_column_per_target(spark, tmp_path
     assert header.endswith(",target_aqi_71,target_aqi_72")
 
 
-def test_a_refresh_gives_the_new_table_and_a_second_finds_nothing(spark, tables, awkward_data, tmp_path):
+def test_a_refresh_gives_the_new_table_and_a_second_finds_nothing(
+    spark, tables, awkward_data, tmp_path
+):
     hours = tables["sensor_hours"]
     old_rows = training_tables.training_rows(hours.where("load_no < 3"))
     table = training_tables.publish(FeatureStore(spark, str(tmp_path)), old_rows)
@@ -156,7 +159,9 @@ def test_a_refresh_gives_the_new_table_and_a_second_finds_nothing(spark, tables,
     assert_same_rows(pack_targets(table.read()), run_sql(FORECAST_FEATURES_SQL, awkward_data))
 
 
-def test_the_whole_chain_resumes_where_it_stopped(spark, tables, awkward_data, tmp_path, monkeypatch):
+def test_the_whole_chain_resumes_where_it_stopped(
+    spark, tables, awkward_data, tmp_path, monkeypatch
+):
     def run(sensors):
         return end_to_end.payloads_to_feature_table(
             tables["measurement_pages"],

@@ -95,7 +95,8 @@ def test_split_points_are_truncated_doubles(spark):
     assert tuples(sizes) == [(1, 0, 0, 1), (10, 7, 1, 2), (90, 62, 14, 14), (100, 70, 15, 15)]
 
     marked = mark_crossing_labels(split, by_hours(7), timedelta(hours=2))
-    assert tuples(marked.where("key = 100 AND labels_cross"), "row_no") == [(68,), (69,), (83,), (84,)]
+    crossing = marked.where("key = 100 AND labels_cross")
+    assert tuples(crossing, "row_no") == [(68,), (69,), (83,), (84,)]
     with pytest.raises(ValueError, match="split points"):
         split_by_time(rows, by_hours(7), (0.9, 0.8))
 

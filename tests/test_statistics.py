@@ -66,7 +66,8 @@ def assert_ranks_are_close(values, estimates):
 def test_estimated_training_quartiles(spark, request, data):
     data_dir = request.getfixturevalue(data)
     table = spread_targets(complete_rows(spark, data_dir)).toArrow()
-    found = {name: rest for name, *rest in tuples(reports.approx_feature_quantiles(spark, data_dir))}
+    estimates = reports.approx_feature_quantiles(spark, data_dir)
+    found = {name: rest for name, *rest in tuples(estimates)}
     assert len(found) == 98
     for name in (*STANDARD.feature_names, *STANDARD.target_names):
         values = table[name].to_pylist()
@@ -132,7 +133,8 @@ def test_r2_of_constant_values_and_single_pairs(spark):
 
 def test_report_lines(spark):
     errors = [(6, 7.5, 10.249, 0.81), (7, 1, 1, 1), (12, 1234, 0, -1e-6), (72, 0, 0, None)]
-    lines = report_lines(frame(spark, "horizon int, mae double, rmse double, r2 double", errors), [])
+    by_horizon = frame(spark, "horizon int, mae double, rmse double, r2 double", errors)
+    lines = report_lines(by_horizon, [])
     assert tuples(lines, "report_line") == [
         ("+06h | MAE: 7.50 | RMSE: 10.25 | R²: 0.8100",),
         ("+12h | MAE: 1234.00 | RMSE: 0.00 | R²: 0.0000",),

@@ -34,7 +34,8 @@ def run_with_a_stop(spark, new_job, folder):
     def deliver(job, half):
         for name in job.sources:
             (folder / name).mkdir(exist_ok=True)
-            pq.write_table(arrow_table(name, tables[name][half::2]), folder / name / f"{half}.parquet")
+            rows = arrow_table(name, tables[name][half::2])
+            pq.write_table(rows, folder / name / f"{half}.parquet")
         return job
 
     catch_up(deliver(new_job(), 0))
@@ -54,7 +55,11 @@ def run_with_a_stop(spark, new_job, folder):
 @pytest.mark.parametrize(
     ("kind", "statement", "set_aside"),
     [
-        (PageReadings, streams.STREAM_PAGE_READINGS_SQL, {"unreadable_pages": 4, "invalid_results": 4}),
+        (
+            PageReadings,
+            streams.STREAM_PAGE_READINGS_SQL,
+            {"unreadable_pages": 4, "invalid_results": 4},
+        ),
         (CurrentWeather, streams.STREAM_WEATHER_UPSERT_SQL, {"unsound_documents": 4}),
         (CurrentAqi, streams.STREAM_CURRENT_AQI_SQL, {}),
         (HourlyReadings, streams.STREAM_HOURLY_READINGS_SQL, {}),
@@ -63,7 +68,9 @@ def run_with_a_stop(spark, new_job, folder):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_restart_loses_and_doubles_nothing(spark, awkward_data, tmp_path, kind, statement, set_aside):
+def test_a_restart_loses_and_doubles_nothing(
+    spark, awkward_data, tmp_path, kind, statement, set_aside
+):
     job = run_with_a_stop(spark, lambda: kind(spark, f"{tmp_path}/job"), tmp_path)
     assert_same_rows(job.result(), run_sql(statement, awkward_data))
     for name, count in set_aside.items():
