@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.jobs.output import JobOutput, JobResult, counted
-from hazecast.operators.rows import nan_to_null
+from hazecast.jobs.output import JobOutput, JobResult
+from hazecast.operators.rows import counted, nan_to_null
 from hazecast.plans import collection, histories
 from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, READING_VALUES, TABLES, WEATHER_VALUES
 from hazecast.session import cached

@@ -3,9 +3,9 @@
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from hazecast.operators.rows import counted
 from hazecast.sources.csv_files import store_csv
 from hazecast.sources.tables import store_parquet
 
@@ -17,15 +17,9 @@ class JobResult:
     table: DataFrame
     report: dict[str, Any]
 
-
-def counted(frame: DataFrame, **counts: str) -> tuple[DataFrame, Observation]:
-    """Have the named SQL aggregates taken while `frame` is being written, at no extra pass.
-
-    No shuffle may follow: only in the last stage is a task that is run again counted once.
-    """
-    observation = Observation()
-    measures = (F.expr(sql).alias(name) for name, sql in counts.items())
-    return frame.observe(observation, *measures), observation
+    def after(self, earlier: dict[str, Any]) -> "JobResult":
+        """The same result, its report preceded by the counts of earlier steps."""
+        return JobResult(self.table, earlier | self.report)
 
 
 @dataclass

@@ -7,20 +7,32 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from hazecast.functions.aqi import PM25_BANDS, Band, missing_aqi_reason
-from hazecast.jobs.output import JobOutput, JobResult, counted
-from hazecast.operators.rows import nan_to_null, require_unique_key
+from hazecast.jobs.output import JobOutput, JobResult
+from hazecast.operators.rows import counted, failing_on_repeats, nan_to_null
+from hazecast.operators.series import Series
 from hazecast.operators.statistics import null_profile
 from hazecast.plans import histories, hourly
 from hazecast.schemas import HOUR_COLUMNS, HOUR_KEY
 from hazecast.session import cached, concurrently
 
 
-@contextmanager
-def _checked(parsed: DataFrame, out: JobOutput, kind: str) -> Iterator[DataFrame]:
-    """The parsed rows with valid times, once the others are in quarantine."""
+def _consolidate(parsed: DataFrame, series: Series, output: str, rejects: str) -> JobResult:
+    out = JobOutput(output)
     with cached(parsed):
-        out.quarantine(kind, histories.invalid_rows(parsed))
-        yield histories.valid_rows(parsed)
+        out.quarantine(rejects, histories.invalid_rows(parsed))
+        return out.finish(histories.numbered(histories.valid_rows(parsed), series))
+
+
+def consolidate_readings(monthly: DataFrame, output: str) -> JobResult:
+    """Overwrite the merged PM2.5 history as CSV, in order of sensor and time."""
+    parsed = histories.parse_readings(monthly)
+    return _consolidate(parsed, histories.READINGS, output, "invalid_readings")
+
+
+def consolidate_weather(monthly: DataFrame, output: str) -> JobResult:
+    """Overwrite the merged weather history as CSV, in order of station and time."""
+    parsed = histories.parse_weather(monthly)
+    return _consolidate(parsed, histories.WEATHER, output, "invalid_weather")
 
 
 @contextmanager
@@ -45,22 +57,6 @@ def _aligned_hours(
         yield histories.align(sensors, *valid, tolerance).selectExpr(*HOUR_COLUMNS)
 
 
-def consolidate_readings(monthly: DataFrame, output: str) -> JobResult:
-    """Overwrite the merged PM2.5 history as CSV, in order of sensor and time."""
-    out = JobOutput(output)
-    with _checked(histories.parse_readings(monthly), out, "invalid_readings") as history:
-        rows = histories.numbered(history, histories.READINGS)
-        return out.finish(rows.orderBy("sensor_id", "row_no"))
-
-
-def consolidate_weather(monthly: DataFrame, output: str) -> JobResult:
-    """Overwrite the merged weather history as CSV, in order of station and time."""
-    out = JobOutput(output)
-    with _checked(histories.parse_weather(monthly), out, "invalid_weather") as history:
-        rows = histories.numbered(history, histories.WEATHER)
-        return out.finish(rows.orderBy("location_id", "row_no"))
-
-
 def align_weather_readings(
     sensors: DataFrame,
     monthly_weather: DataFrame,
@@ -94,8 +90,7 @@ def hourly_aqi_table(
             rows_with_pm25="count(pm25)",
             rows_with_aqi="count(aqi)",
         )
-        result = out.finish(indexed.where("aqi IS NOT NULL"), as_csv=False)
-    return JobResult(result.table, seen.get | result.report)
+        return out.finish(indexed.where("aqi IS NOT NULL"), as_csv=False).after(seen.get)
 
 
 def _shape(frame: DataFrame) -> dict:
@@ -134,7 +129,6 @@ def add_aqi(sensor_hours: DataFrame, output: str, bands: Sequence[Band] = PM25_B
 def aqi_series(
     sensor_hours: DataFrame, output: str, bands: Sequence[Band] = PM25_BANDS
 ) -> JobResult:
-    """Overwrite, as CSV, every sensor's index series, having checked that no hour comes twice."""
-    with cached(hourly.aqi_series(sensor_hours, bands)) as series:
-        require_unique_key(series, HOUR_KEY)
-        return JobOutput(output).finish(series)
+    """Overwrite, as CSV, every sensor's index series, failing if an hour comes twice."""
+    series = failing_on_repeats(hourly.aqi_series(sensor_hours, bands), HOUR_KEY)
+    return JobOutput(output).finish(series)

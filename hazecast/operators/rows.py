@@ -3,7 +3,7 @@
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 # Tables of up to this many narrow rows, some tens of megabytes, may be sent to every executor.
@@ -51,15 +51,31 @@ def latest_rows(frame: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return top_rows(frame, keys, [F.desc(name) for name in version], 1, "_rank").drop("_rank")
 
 
-def require_unique_key(frame: DataFrame, key: Sequence[str]) -> int:
-    """Count the rows, raising `KeyViolation` with an example if a key is repeated or has a null."""
+def counted(frame: DataFrame, **counts: str) -> tuple[DataFrame, Observation]:
+    """Have the named SQL aggregates taken while `frame` is being written, at no extra pass.
+
+    No shuffle may follow: only in the last stage is a task that is run again counted once.
+    """
+    observation = Observation()
+    measures = (F.expr(sql).alias(name) for name, sql in counts.items())
+    return frame.observe(observation, *measures), observation
+
+
+def require_unique_key(frame: DataFrame, key: Sequence[str]) -> None:
+    """Raise `KeyViolation`, naming an example, if a key is repeated or has a null."""
     bad = " OR ".join(["count > 1", *(f"`{name}` IS NULL" for name in key)])
-    n_keys, n_bad, example = (
-        frame.groupBy(*key)
-        .count()
-        .selectExpr("count(*)", f"count_if({bad})", f"min(if({bad}, to_json(struct(*)), NULL))")
-        .first()
-    )
+    faults = frame.groupBy(*key).count().where(bad)
+    n_bad, example = faults.selectExpr("count(*)", "min(to_json(struct(*)))").first()
     if n_bad:
         raise KeyViolation(f"{n_bad} keys are null or repeated, such as {example}")
-    return n_keys
+
+
+def failing_on_repeats(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, but computing them fails if a key comes twice.
+
+    After `latest_rows` or a grouping by the key, the check needs no pass or shuffle of its own.
+    """
+    columns = ", ".join(key)
+    fault = f"raise_error('a key comes twice: ' || to_json(struct({columns})))"
+    copies = frame.selectExpr("*", f"count(*) OVER (PARTITION BY {columns}) AS _copies")
+    return copies.where(f"if(_copies = 1, true, {fault})").drop("_copies")

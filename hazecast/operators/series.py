@@ -10,7 +10,7 @@ block needs to know about its neighbours reaches it in one of two ways:
 Either way the result equals that of a single window over the whole series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -153,8 +153,13 @@ def drop_margins(blocked: DataFrame) -> DataFrame:
     return blocked.where(_OWN).drop(BLOCK, POSITION, _OWN)
 
 
-def running_totals(frame: DataFrame, series: Series, **weights: str) -> DataFrame:
-    """Sum SQL `weights` over the rows before each, `<name>_before`, and all, `<name>_total`."""
+def running_totals(
+    frame: DataFrame, series: Series, weights: Mapping[str, str], in_order: bool = False
+) -> DataFrame:
+    """Sum SQL `weights` over the rows before each, `<name>_before`, and all, `<name>_total`.
+
+    With `in_order`, blocks go to tasks by range, which sorts the result at no further shuffle.
+    """
     blocked = _in_blocks(frame, series)
     running, whole = series.over_blocks(RUNNING), series.over_blocks(_WHOLE)
     offsets = (
@@ -166,7 +171,10 @@ def running_totals(frame: DataFrame, series: Series, **weights: str) -> DataFram
             *(f"sum(_{name}) {whole} AS {name}_total" for name in weights),
         )
     )
-    return blocked.join(offsets, series.block_keys).selectExpr(
+    joined = blocked.join(offsets, series.block_keys)
+    if in_order:
+        joined = joined.repartitionByRange(*series.block_keys)
+    return joined.selectExpr(
         *frame.columns,
         *(
             f"_{name}_offset + sum({weight}) {series.over(RUNNING)} - ({weight}) AS {name}_before"
@@ -176,10 +184,11 @@ def running_totals(frame: DataFrame, series: Series, **weights: str) -> DataFram
     )
 
 
-def number_rows(frame: DataFrame, series: Series) -> DataFrame:
+def number_rows(frame: DataFrame, series: Series, in_order: bool = False) -> DataFrame:
     """Add `row_no`, a row's place in its series from 0, and the series' length `series_rows`."""
-    counted = running_totals(frame, series, n="1")
-    return counted.withColumnsRenamed({"n_before": "row_no", "n_total": "series_rows"})
+    counted = running_totals(frame, series, {"n": "1"}, in_order)
+    numbered = counted.withColumnsRenamed({"n_before": "row_no", "n_total": "series_rows"})
+    return numbered.sortWithinPartitions(*series.keys, "row_no") if in_order else numbered
 
 
 def number_runs(frame: DataFrame, series: Series, offers: str, needs: str) -> DataFrame:

@@ -69,21 +69,18 @@ def add_future_hours(
     )
 
 
-def keep_unbroken_future(
+def add_unbroken_future(
     blocked: DataFrame, series: Series, value: str, hours: int, name: str
 ) -> DataFrame:
-    """The rows of `add_future_hours` whose array has no null, found without building the others.
+    """Add `unbroken`, whether no hour of `add_future_hours` is missing, and if so that array.
 
-    No hour is missing exactly when the row `hours` rows later is also `hours` hours later.
+    None is missing exactly when the row `hours` rows later is also `hours` hours later, so a plan
+    that only asks which rows are unbroken never builds an array.
     """
     hourly = series.over_positions(within=_PAST_THE_HOUR)
     ahead = series.over_positions(f"ROWS BETWEEN 1 FOLLOWING AND {hours} FOLLOWING", _PAST_THE_HOUR)
-    return (
-        blocked.selectExpr(
-            "*",
-            f"collect_list({value}) {ahead} AS {name}",
-            f"lead({POSITION}, {hours}) {hourly} - {POSITION} AS _reach",
-        )
-        .where(f"_reach = {hours * HOUR_MICROS}")
-        .drop("_reach")
-    )
+    return blocked.selectExpr(
+        "*",
+        f"collect_list({value}) {ahead} AS _following",
+        f"lead({POSITION}, {hours}) {hourly} - {POSITION} <=> {hours * HOUR_MICROS} AS unbroken",
+    ).selectExpr(*blocked.columns, f"if(unbroken, _following, NULL) AS {name}", "unbroken")

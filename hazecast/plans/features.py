@@ -24,8 +24,8 @@ from hazecast.operators.split import SPLIT_POINTS, mark_crossing_labels, split_b
 from hazecast.operators.windows import (
     add_future_hours,
     add_history,
+    add_unbroken_future,
     history_names,
-    keep_unbroken_future,
 )
 from hazecast.plans.histories import READINGS
 from hazecast.plans.hourly import HOURLY, with_aqi
@@ -117,17 +117,24 @@ def _blocks_with_history(series: DataFrame, spec: FeatureSpec, after: Margin = 0
     return add_history(blocked, HOURLY, "aqi", spec.lags, spec.rolling_sizes)
 
 
-def _complete_rows(
-    blocked: DataFrame, own_columns: Sequence[str], spec: FeatureSpec, targets: Sequence[str] = ()
+def _candidates(
+    blocked: DataFrame,
+    own_columns: Sequence[str],
+    spec: FeatureSpec,
+    targets: Sequence[str] = (),
+    has_targets: str = "true",
 ) -> DataFrame:
     # Where the longest lag and the longest statistic exist, the shorter ones do too.
     required = [*own_columns, spec.lag_names[-1], spec.rolling_names[-1]]
-    return (
-        drop_margins(blocked)
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in required))
-        .withColumns(calendar_parts("datetime_local"))
-        .selectExpr(*own_columns, *CALENDAR_PARTS, *spec.lag_names, *spec.rolling_names, *targets)
-    )
+    complete = " AND ".join([has_targets, *(f"{name} IS NOT NULL" for name in required)])
+    columns = [*own_columns, *CALENDAR_PARTS, *spec.lag_names, *spec.rolling_names, *targets]
+    dated = drop_margins(blocked).withColumns(calendar_parts("datetime_local"))
+    return dated.selectExpr(*columns, f"{complete} AS is_complete")
+
+
+def drop_incomplete(candidates: DataFrame) -> DataFrame:
+    """The candidate training rows that have no null in any column."""
+    return candidates.where("is_complete").drop("is_complete")
 
 
 def history_features(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
@@ -144,7 +151,7 @@ def reading_history_features(history: DataFrame, spec: FeatureSpec = STANDARD) -
     kept = "aqi IS NOT NULL"
     timed = with_aqi(history.where("datetime_utc IS NOT NULL"))
     rows = (
-        running_totals(timed, READINGS, n="1", kept=f"int({kept})")
+        running_totals(timed, READINGS, {"n": "1", "kept": f"int({kept})"})
         .where(kept)
         .selectExpr("sensor_id", "n_before AS row_no", "datetime_utc", "aqi", "kept_before")
     )
@@ -161,33 +168,44 @@ def horizon_targets(series: DataFrame, hours: int = STANDARD.horizons[-1]) -> Da
     return rows.selectExpr("*", "size(array_compact(targets)) AS n_targets")
 
 
-def single_target_features(
+def single_target_candidates(
     series: DataFrame, spec: FeatureSpec = STANDARD, target_rows: int = SINGLE_TARGET_ROWS
 ) -> DataFrame:
-    """The complete training rows with one target, the index `target_rows` rows later."""
+    """Every hour with its features, the index `target_rows` rows later, and `is_complete`."""
     if target_rows < 1:
         raise ValueError("the target must lie at least one row ahead")
     blocked = _blocks_with_history(series, spec, after=Rows(target_rows)).selectExpr(
         "*", f"lead(aqi, {target_rows}) {HOURLY.over()} AS {SINGLE_TARGET}"
     )
-    rows = _complete_rows(blocked, series.columns, spec, [SINGLE_TARGET])
-    return rows.where(f"{SINGLE_TARGET} IS NOT NULL")
+    has_target = f"{SINGLE_TARGET} IS NOT NULL"
+    return _candidates(blocked, series.columns, spec, [SINGLE_TARGET], has_target)
 
 
-def forecast_features(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
-    """The complete training rows with `targets`, the index at each of the spec's horizons."""
+def single_target_features(
+    series: DataFrame, spec: FeatureSpec = STANDARD, target_rows: int = SINGLE_TARGET_ROWS
+) -> DataFrame:
+    """The complete training rows with one target."""
+    return drop_incomplete(single_target_candidates(series, spec, target_rows))
+
+
+def forecast_candidates(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """Every hour with its features, its `targets` at the spec's horizons, and `is_complete`."""
     blocked = _blocks_with_history(series, spec, after=spec.reach)
     hours = spec.horizons[-1]
     if len(spec.horizons) == hours:
-        blocked = keep_unbroken_future(blocked, HOURLY, "aqi", hours, "targets")
-    else:
-        chosen = ", ".join(f"future[{horizon - 1}]" for horizon in spec.horizons)
-        blocked = (
-            add_future_hours(blocked, HOURLY, "aqi", hours, "future")
-            .selectExpr("*", f"array({chosen}) AS targets")
-            .where("forall(targets, target -> target IS NOT NULL)")
-        )
-    return _complete_rows(blocked, series.columns, spec, ["targets"])
+        blocked = add_unbroken_future(blocked, HOURLY, "aqi", hours, "targets")
+        return _candidates(blocked, series.columns, spec, ["targets"], "unbroken")
+    chosen = ", ".join(f"future[{horizon - 1}]" for horizon in spec.horizons)
+    blocked = add_future_hours(blocked, HOURLY, "aqi", hours, "future").selectExpr(
+        "*", f"array({chosen}) AS targets"
+    )
+    has_targets = "forall(targets, target -> target IS NOT NULL)"
+    return _candidates(blocked, series.columns, spec, ["targets"], has_targets)
+
+
+def forecast_features(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
+    """The complete training rows with one target per horizon."""
+    return drop_incomplete(forecast_candidates(series, spec))
 
 
 def chronological_split(
@@ -201,5 +219,5 @@ def chronological_split(
 def latest_feature_vectors(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Each sensor's newest hour that has all features, the input of a live forecast."""
     rows = series.drop("datetime_utc")
-    usable = _complete_rows(_blocks_with_history(rows, spec), rows.columns, spec)
+    usable = drop_incomplete(_candidates(_blocks_with_history(rows, spec), rows.columns, spec))
     return latest_rows(usable, ["sensor_id"], ["datetime_local"])

@@ -93,8 +93,8 @@ def weather_history(monthly: DataFrame) -> DataFrame:
 
 
 def numbered(history: DataFrame, series: Series) -> DataFrame:
-    """A history with `row_no` after its key."""
-    return number_rows(history, series).select(*series.keys, "row_no", *series.order)
+    """A history in order, with `row_no` after its key."""
+    return number_rows(history, series, in_order=True).select(*series.keys, "row_no", *series.order)
 
 
 def first_readings(history: DataFrame, count: int = 10) -> DataFrame:
@@ -134,6 +134,7 @@ def align(
 
     Times compare as wall clocks. The nearest reading wins even if it has no value.
     """
+    # The next shuffle has other keys, so Spark is free to split a busy station in this join.
     hours = pm25_sensors(sensors).join(weather, "location_id").drop("location_id")
     return match_readings(hours, readings, tolerance)
 

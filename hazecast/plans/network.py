@@ -47,6 +47,7 @@ def station_groups(stations: DataFrame, radius_m: float = RADIUS_M) -> DataFrame
 def place_hourly_aqi(nearby: DataFrame, sensors: DataFrame, series: DataFrame) -> DataFrame:
     """Per place and hour, the mean, the highest and the nearest index of the stations around it."""
     serving = nearby.join(sensors, "location_id").select("place_id", "sensor_id", "distance_rank")
+    # The grouping has other keys, so Spark is free to split a busy sensor in the join.
     return (
         series.join(serving, "sensor_id")
         .groupBy("place_id", "datetime_local")

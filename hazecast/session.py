@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_folder().name
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import instant, micros, utc_hour, wall_clock
+from hazecast.functions.clock import micros, utc_hour, wall_clock
 from hazecast.operators.rows import nan_to_null
 from hazecast.plans import histories
 from hazecast.plans.collection import pm25_sensors
@@ -14,16 +14,16 @@ from hazecast.plans.hourly import with_aqi
 from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, WEATHER_COLUMNS, WEATHER_VALUES_DDL
 from hazecast.session import cached, concurrently
 from hazecast.sources.keyed_table import KeyedTable
-from hazecast.streaming.job import DateSpan, StreamJob, interleave, rows_from
+from hazecast.sources.tables import DateSpan
+from hazecast.streaming.job import StreamJob, interleave, rows_from
 
 ALLOWED_LATENESS = timedelta(hours=24)
 
 
 def _indexed_readings(monthly: DataFrame) -> DataFrame:
     """The rows that have a valid instant and an index."""
-    timed = monthly.select(
-        "sensor_id", instant("datetime_utc").alias("datetime_utc"), "received_at", "pm25"
-    )
+    needed = monthly.select("sensor_id", "datetime_utc", "received_at", "pm25")
+    timed = histories.parse_times(needed).drop("invalid_texts")
     return with_aqi(timed).where("aqi IS NOT NULL AND datetime_utc IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.operators.rows import BROADCAST_ROWS, broadcast_if_small
-from hazecast.plans import features, histories
+from hazecast.plans import features, histories, network
 from hazecast.queries.catalog import all_queries
 from hazecast.queries.inputs import index_series
 from hazecast.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
@@ -90,6 +90,22 @@ def test_one_sensors_features_are_computed_by_many_tasks(large):
     assert tuples(tasks, "sum(count)", "max(count) < 25000") == [(100_000 - 96, True)]
 
 
+def test_a_busy_sensor_is_split_when_it_is_joined_to_its_places(large):
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    large.conf.set("spark.sql.shuffle.partitions", "32")
+    series = large.range(90_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS sensor_id",
+        "TIMESTAMP_NTZ '2000-01-01' + id * INTERVAL 1 HOUR AS datetime_local",
+        "int(id % 500) AS aqi",
+    )
+    sensors = large.range(1000).selectExpr("id AS sensor_id", "id + 1 AS location_id")
+    nearby = sensors.selectExpr("sensor_id % 9 AS place_id", "location_id", "1 AS distance_rank")
+    hours = network.place_hourly_aqi(nearby, sensors, series)
+    assert len(hours.toArrow()) == 90_000
+    assert "skew=true" in plan_of(hours)
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(large):
     rows = large.range(10)
     for bound, expected in ((BROADCAST_ROWS, True), (BROADCAST_ROWS + 1, False)):

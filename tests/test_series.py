@@ -17,7 +17,7 @@ from hazecast.operators.series import (
     with_margins,
 )
 from hazecast.operators.split import mark_crossing_labels, rolling_origin_folds, split_by_time
-from hazecast.operators.windows import add_future_hours, add_history, keep_unbroken_future
+from hazecast.operators.windows import add_future_hours, add_history, add_unbroken_future
 from tests.support import at, frame, tuples
 
 LAYOUT = "key int, clock timestamp_ntz, value int"
@@ -74,8 +74,10 @@ def test_future_values_count_hours(rows, histories, series):
         for hour, value in history
     ]
     assert tuples(drop_margins(add_future_hours(blocked, series, "value", 3, "next"))) == expected
-    unbroken = drop_margins(keep_unbroken_future(blocked, series, "value", 3, "next"))
-    assert tuples(unbroken) == [row for row in expected if None not in row[-1]]
+    unbroken = drop_margins(add_unbroken_future(blocked, series, "value", 3, "next"))
+    assert tuples(unbroken) == [
+        (*row, None, False) if None in future else (*row, future, True) for *row, future in expected
+    ]
 
 
 def test_rows_and_runs_are_numbered_through_the_whole_series(rows, histories, series):
