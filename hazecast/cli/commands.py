@@ -9,7 +9,7 @@ from hazecast.cli.options import INPUT, MONTHLY, SIZES, SPEC, STREAM, Request
 from hazecast.jobs import end_to_end, forecasting, ingestion, preparation, training_tables
 from hazecast.jobs.output import JobOutput, JobResult
 from hazecast.models import studies
-from hazecast.models.forest import Forest
+from hazecast.models.learners import LEARNERS, load_model
 from hazecast.plans import collection, features, histories, hourly, network
 from hazecast.queries.catalog import all_queries
 from hazecast.sources import reading_files
@@ -225,11 +225,11 @@ def compact(request: Request) -> JobResult:
     return JobResult(table.read(), {"folders_in_use": table.folders_in_use()})
 
 
-@command("--store", "--view", "--model", *SIZES, "--gap")
+@command("--store", "--view", "--model", *SIZES, "--gap", "--learner")
 def train(request: Request) -> JobResult:
     """Train, score and save one ensemble per horizon of a view."""
-    view = request.feature_store.view(request.view)
-    return forecasting.train_and_evaluate(view, request.model, request.sizes, request.gap)
+    view, learner = request.feature_store.view(request.view), LEARNERS[request.learner]
+    return forecasting.train_and_evaluate(view, request.model, request.sizes, request.gap, learner)
 
 
 @command(*INPUT, "--model", *SIZES, *SPEC, "--target-rows")
@@ -259,7 +259,7 @@ def tune(request: Request) -> JobResult:
 @command("--store", "--view", "--model", "--output")
 def predict(request: Request) -> JobResult:
     """Predict every horizon for a view's validation and test rows with a saved model."""
-    model = Forest.load(request.spark, request.model)
+    model = load_model(request.spark, request.model)
     view = request.feature_store.view(request.view)
     examples = studies.split_examples(forecasting.examples_for(model, view.table.read()))
     return forecasting.predict_held_out(model, examples, request.output)

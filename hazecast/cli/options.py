@@ -10,7 +10,8 @@ from hazecast.functions.aqi import PM25_BANDS, Band
 from hazecast.jobs import ingestion
 from hazecast.jobs.forecasting import TRIAL_DEPTHS
 from hazecast.jobs.training_tables import TRAINING_TABLE, TRAINING_VIEW
-from hazecast.models.forest import ForestSettings
+from hazecast.models.forest import Forest, ForestSettings
+from hazecast.models.learners import LEARNERS
 from hazecast.operators.split import SPLIT_POINTS
 from hazecast.plans import collection, histories, network
 from hazecast.plans.features import SINGLE_TARGET_ROWS, STANDARD, FeatureSpec
@@ -84,6 +85,7 @@ OPTIONS = {
     "--table": _option("the feature table, as NAME:VERSION", _versioned, default=TRAINING_TABLE),
     "--view": _option("the feature view, as NAME:VERSION", _versioned, default=TRAINING_VIEW),
     "--model": _option("the folder of the saved model", required=True),
+    "--learner": _option("(default: %(default)s)", choices=list(LEARNERS), default=Forest.KIND),
     "--trees": _option("per horizon (default: %(default)s)", int, default=_FULL_SIZE.n_trees),
     "--max-depth": _option("levels within a region (default: no limit)", int),
     "--seed": _option("of the random cuts (default: %(default)s)", int, default=_FULL_SIZE.seed),

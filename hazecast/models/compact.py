@@ -1,0 +1,122 @@
+"""A model of bounded size: one of MLlib's random forests per horizon.
+
+A `Forest` grows with its training rows and is scored by a shuffle. These trees are fitted on all
+rows at once, with a pass per level, and their size depends only on their number and depth, so
+they travel with the tasks and score rows where they lie. They need a depth limit, know one group
+only, and give no explanations.
+"""
+
+import functools
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from hazecast.functions.literals import array_sql
+from hazecast.models.forest import ForestSettings
+from hazecast.models.saving import saved_record, saving
+from hazecast.session import cached, concurrently
+
+# All trees of a model are held in one process and sent to every executor.
+MOST_NODES = 5_000_000
+
+
+@dataclass(frozen=True)
+class CompactForest:
+    """The forests of all horizons, with the rows they learnt from and their mean labels."""
+
+    feature_names: tuple[str, ...]
+    horizons: tuple[int, ...]
+    settings: ForestSettings
+    forests: PipelineModel
+    n_train: int
+    label_means: tuple[float, ...]
+    spark: SparkSession
+
+    KIND = "random_forest"
+
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        feature_names: Sequence[str],
+        horizons: Sequence[int],
+        settings: ForestSettings,
+        location: str | None = None,
+    ) -> "CompactForest":
+        """Fit the horizons side by side on one cached copy of the rows, and save if told where."""
+        depth = settings.max_depth
+        if depth is None or len(horizons) * settings.n_trees * 2 ** (depth + 1) > MOST_NODES:
+            raise ValueError(f"choose a depth and a number of trees within {MOST_NODES:,} nodes")
+
+        def fit_horizon(place: int) -> RandomForestRegressionModel:
+            learner = RandomForestRegressor(
+                featuresCol="_vector",
+                predictionCol=f"_predicted_{place}",
+                numTrees=settings.n_trees,
+                maxDepth=depth,
+                seed=settings.seed + horizons[place],
+            )
+            return learner.fit(rows.selectExpr("_vector", f"labels[{place}] AS label"))
+
+        spark, places = examples.sparkSession, range(len(horizons))
+        with cached(_with_vectors(examples).select("_vector", "labels")) as rows:
+            n_train, *means = rows.selectExpr(
+                "count(*)", *(f"avg(labels[{place}])" for place in places)
+            ).first()
+            fits = [functools.partial(fit_horizon, place) for place in places]
+            forests = PipelineModel(concurrently(spark, *fits) if n_train else [])
+        names = tuple(feature_names)
+        model = cls(names, tuple(horizons), settings, forests, n_train, tuple(means), spark)
+        return model.save(location) if location else model
+
+    def save(self, location: str) -> "CompactForest":
+        """Replace the model at `location` and return it as loaded from there."""
+        with saving(self.spark, location, self.KIND) as (folder, record):
+            self.forests.write().overwrite().save(f"{folder}/forests")
+            record.update(
+                feature_names=self.feature_names,
+                horizons=self.horizons,
+                settings=asdict(self.settings),
+                n_train=self.n_train,
+                label_means=self.label_means,
+            )
+        return self.load(self.spark, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "CompactForest":
+        """Open a saved model."""
+        folder, record = saved_record(spark, location, cls.KIND)
+        return cls(
+            tuple(record["feature_names"]),
+            tuple(record["horizons"]),
+            ForestSettings(**record["settings"]),
+            PipelineModel.load(f"{folder}/forests"),
+            record["n_train"],
+            tuple(record["label_means"]),
+            spark,
+        )
+
+    def train_means(self) -> DataFrame:
+        """Per horizon, the `n_train` rows learnt from and their mean, `baseline`."""
+        rows = [(h, self.n_train, mean) for h, mean in zip(self.horizons, self.label_means)]
+        return self.spark.createDataFrame(rows, "horizon int, n_train bigint, baseline double")
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """The same rows as `Forest.predict`, and none if there was nothing to learn from."""
+        kept = [name for name in examples.columns if name not in ("features", "labels")]
+        actual = ["labels[place] AS actual"] if "labels" in examples.columns else []
+        predictions = ", ".join(forest.getPredictionCol() for forest in self.forests.stages)
+        return (
+            self.forests.transform(_with_vectors(examples))
+            .selectExpr("*", f"posexplode(array({predictions})::array<double>) (place, predicted)")
+            .selectExpr("*", f"{array_sql(self.horizons)}[place] AS horizon")
+            .selectExpr(*kept, "horizon", *actual, "predicted")
+        )
+
+
+def _with_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("_vector", array_to_vector("features"))

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hazecast.functions.literals import array_sql
 from hazecast.models.regions import Regions, divide
+from hazecast.models.saving import saved_record, saving
 from hazecast.models.tasks import grow_region, score_region
 from hazecast.operators.rows import broadcast_if_small
-from hazecast.sources.feature_store import as_examples
-from hazecast.sources.journal import Journal
-from hazecast.sources.tables import stage, store_parquet
+from hazecast.session import scratch_folder
+from hazecast.sources.tables import store_parquet
 
 # The features that regions are cut along, in order: those that tell most about the coming index.
 REGION_FEATURES = ("aqi", "aqi_mean_24", "hour", "month", "temperature", "wind_speed", "humidity")
@@ -83,6 +84,8 @@ class Forest:
     regions: Regions
     groves: DataFrame
 
+    KIND = "extra_trees"
+
     @classmethod
     def fit(
         cls,
@@ -90,17 +93,18 @@ class Forest:
         feature_names: Sequence[str],
         horizons: Sequence[int],
         settings: ForestSettings = ForestSettings(),
+        location: str | None = None,
         by: Sequence[str] = (),
     ) -> "Forest":
-        """Plan the fit. The trees grow when the result is `save`d or `staged`.
+        """Grow the trees straight into `location`, or into the shared folder, and open them there.
 
         `examples` is read several times, so it should be stored or cached.
         """
-        names = tuple(feature_names)
+        spark, names = examples.sparkSession, tuple(feature_names)
         axes = [names.index(name) for name in REGION_FEATURES if name in names] or range(len(names))
         regions, rows, n_shards = divide(examples, by, axes, settings.region_rows)
 
-        cores = examples.sparkSession.sparkContext.defaultParallelism
+        cores = spark.sparkContext.defaultParallelism
         bundles = settings.bundles(horizons, at_least=math.ceil(3 * cores / max(n_shards, 1)))
         group = [*regions.key, "shard", "bundle"]
         layout = _plus(examples.select(*by), _GROVE_COLUMNS)
@@ -108,62 +112,49 @@ class Forest:
         sizes = settings.n_trees, settings.max_depth, settings.seed
 
         def grow(part: pa.Table) -> pa.Table:
-            return grow_region(part, arrow_layout, bundles, *sizes)
+            return grow_region(part, arrow_layout, len(names), bundles, *sizes)
 
         # Ranges balance a few heavy groups better than hashes, and keep a group's trees together.
         groves = (
             _per_bundle(rows.select(*group[:-1], "n_shards", "features", "labels"), bundles)
-            .repartitionByRange(_task_count(examples.sparkSession, n_shards * len(bundles)), *group)
+            .repartitionByRange(_task_count(spark, n_shards * len(bundles)), *group)
             .groupBy(*group)
             .applyInArrow(grow, layout)
         )
-        return cls(names, dict.fromkeys(horizons, settings.max_depth), settings, regions, groves)
+        model = cls(names, dict.fromkeys(horizons, settings.max_depth), settings, regions, groves)
+        return model.save(location or scratch_folder(spark, "model"))
 
     @property
     def horizons(self) -> tuple[int, ...]:
         return tuple(self.depths)
 
-    def staged(self) -> "Forest":
-        """The model with its trees grown, for use within one job."""
-        return replace(self, groves=stage(self.groves, "groves"))
-
     def save(self, location: str) -> "Forest":
-        """Replace the model at `location` and return it as loaded from there.
-
-        Saves alternate between two folders, so a stop leaves the earlier model whole.
-        """
+        """Replace the model at `location` and return it as loaded from there."""
         spark = self.groves.sparkSession
-        journal = Journal(spark, location)
-        slot = "b" if (journal.latest() or {}).get("slot") == "a" else "a"
         tables = {"groves": self.groves, "cuts": self.regions.cuts}
-        schemas = {
-            name: store_parquet(table, f"{location}/{slot}/{name}").schema.toDDL()
-            for name, table in tables.items()
-            if table is not None
-        }
-        journal.append(
-            {
-                "slot": slot,
-                "schemas": schemas,
-                "feature_names": self.feature_names,
-                "depths": dict(self.depths),
-                "settings": asdict(self.settings),
-                "by": self.regions.by,
-                "axes": self.regions.axes,
-                "n_regions": self.regions.count,
-            }
-        )
+        with saving(spark, location, self.KIND) as (folder, record):
+            record.update(
+                schemas={
+                    name: store_parquet(table, f"{folder}/{name}").schema.toDDL()
+                    for name, table in tables.items()
+                    if table is not None
+                },
+                feature_names=self.feature_names,
+                depths=dict(self.depths),
+                settings=asdict(self.settings),
+                by=self.regions.by,
+                axes=self.regions.axes,
+                n_regions=self.regions.count,
+            )
         return self.load(spark, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str, **group: int | str) -> "Forest":
         """Open a saved model, or just one group's, as in `load(spark, path, sensor_id=7)`."""
-        record = Journal(spark, location).latest()
-        if record is None:
-            raise FileNotFoundError(f"there is no model at {location}")
+        folder, record = saved_record(spark, location, cls.KIND)
         tables = {}
         for name, schema in record["schemas"].items():
-            tables[name] = spark.read.schema(schema).parquet(f"{location}/{record['slot']}/{name}")
+            tables[name] = spark.read.schema(schema).parquet(f"{folder}/{name}")
             for column, value in group.items():
                 tables[name] = tables[name].where(F.col(column) == value)
         by, axes = tuple(record["by"]), tuple(record["axes"])
@@ -182,10 +173,6 @@ class Forest:
                 raise ValueError(f"the trees of horizon {horizon} were not grown to depth {depth}")
         return replace(self, depths={**self.depths, **depths})
 
-    def examples(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Gather the model's features from named columns, refusing a frame that lacks one."""
-        return as_examples(frame, keep, self.feature_names)
-
     def train_means(self) -> DataFrame:
         """Per group and horizon, the `n_train` rows learnt from and their mean, `baseline`."""
         return (
@@ -225,7 +212,7 @@ class Forest:
             .selectExpr(
                 *kept,
                 "horizon",
-                f"array({', '.join(map(repr, self.feature_names))})[axis] AS feature_name",
+                f"{array_sql(self.feature_names)}[axis] AS feature_name",
                 "features[axis] AS feature_value",
                 f"{' + '.join(['within_region', *region_moves])} AS contribution",
                 "path_means[0] AS base_value",
@@ -253,7 +240,7 @@ class Forest:
     def _score(self, examples: DataFrame, explain: bool) -> DataFrame:
         """Bring rows and trees together by region. A busy region's trees go to several tasks."""
         key, bundles, depths = self.regions.key, self.settings.bundles(self.horizons), self.depths
-        horizons, size = f"array({', '.join(map(str, self.horizons))})", len(bundles[0])
+        horizons, size, width = array_sql(self.horizons), len(bundles[0]), len(self.feature_names)
         routed = self.regions.route(examples)
         slices = broadcast_if_small(
             routed.groupBy(*key)
@@ -267,6 +254,7 @@ class Forest:
             .drop("n_slices"),
             bundles,
         )
+        # Both sides descend from `slices`, so this one's columns get identities of their own.
         groves = self.groves.join(slices, key).selectExpr(
             *(f"{name} AS {name}" for name in self.groves.columns),
             f"int((array_position({horizons}, horizon) - 1) div {size}) AS bundle",
@@ -274,7 +262,7 @@ class Forest:
         )
 
         def score(part: pa.Table, stored: pa.Table) -> pa.Table:
-            return score_region(part, stored, bundles, depths, explain)
+            return score_region(part, stored, width, bundles, depths, explain)
 
         if explain:
             layout = _plus(rows, "predictions array<double>, contributions array<double>")

@@ -1,0 +1,17 @@
+"""The kinds of model that the jobs can train and apply."""
+
+from pyspark.sql import SparkSession
+
+from hazecast.models.compact import CompactForest
+from hazecast.models.forest import Forest
+from hazecast.models.saving import saved_record
+
+Model = Forest | CompactForest
+
+LEARNERS = {learner.KIND: learner for learner in (Forest, CompactForest)}
+
+
+def load_model(spark: SparkSession, location: str) -> Model:
+    """Open a saved model of either kind."""
+    _, record = saved_record(spark, location)
+    return LEARNERS[record["kind"]].load(spark, location)

@@ -21,16 +21,17 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists), dtype=np.float64).reshape(len(lists), -1)
 
 
-def _features(rows: pa.Table) -> np.ndarray:
+def _features(rows: pa.Table, n_features: int) -> np.ndarray:
     x = _matrix(rows["features"])
-    if np.isnan(x).any():
-        raise ValueError("a model cannot use rows with missing features")
+    if x.shape[1] != n_features or np.isnan(x).any():
+        raise ValueError(f"the model needs {n_features} features in every row, none missing")
     return x.clip(-_FLOAT_LIMIT, _FLOAT_LIMIT).astype(np.float32)
 
 
 def grow_region(
     rows: pa.Table,
     layout: pa.Schema,
+    n_features: int,
     bundles: Sequence[Sequence[int]],
     n_trees: int,
     max_depth: int | None,
@@ -42,7 +43,7 @@ def grow_region(
     or a job with other partitions or bundles, grows the same trees.
     """
     group = rows.drop_columns(["features", "labels"]).slice(0, 1).to_pylist()[0]
-    x = _features(rows)
+    x = _features(rows, n_features)
     _, vector_no = np.unique(x, axis=0, return_inverse=True)
     x = x[np.argsort(vector_no)]
     n_trees = -(-n_trees // group["n_shards"])
@@ -77,6 +78,7 @@ def _lists(values: np.ndarray) -> pa.Array:
 def score_region(
     rows: pa.Table,
     stored: pa.Table,
+    n_features: int,
     bundles: Sequence[Sequence[int]],
     depths: Mapping[int, int | None],
     explain: bool,
@@ -85,7 +87,7 @@ def score_region(
 
     To `explain` keeps the features and adds `contributions`, listed by horizon, then by feature.
     """
-    x = _features(rows)
+    x = _features(rows, n_features)
     predictions, contributions = [], []
     for horizon in bundles[rows["bundle"][0].as_py()]:
         groves, depth = _groves(stored, horizon), depths[horizon]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import PM25_BANDS
+from hazecast.functions.literals import array_sql
 from hazecast.operators.errors import error_table
 from hazecast.operators.series import drop_margins, with_margins
 from hazecast.operators.split import TRAIN, split_by_time
@@ -17,12 +18,11 @@ from hazecast.schemas import HOUR_KEY
 
 def persistence_errors(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The errors of "the index stays as it is" on the held-out `forecast_features` rows."""
-    horizons = f"array({', '.join(map(str, spec.horizons))})"
     pairs = (
         split_by_time(rows.select(*HOUR_KEY, "aqi", "targets"), HOURLY)
         .where(F.col("split") != TRAIN)
         .selectExpr("split", "double(aqi) AS predicted", "posexplode(targets) AS (place, actual)")
-        .selectExpr("*", f"{horizons}[place] AS horizon")
+        .selectExpr("*", f"{array_sql(spec.horizons)}[place] AS horizon")
     )
     return error_table(pairs, ["split"])
 

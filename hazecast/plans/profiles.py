@@ -1,11 +1,10 @@
 """Distributions of the raw readings and of the training table."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import instant, utc_clock, utc_hour
+from hazecast.functions.literals import array_sql
 from hazecast.functions.numbers import is_finite
 from hazecast.operators.correlation import correlate_arrays
 from hazecast.operators.statistics import QUARTILES, column_kind, describe, estimate_quantiles
@@ -23,10 +22,6 @@ def describe_readings(monthly: DataFrame) -> DataFrame:
     return describe(monthly, ["sensor_id"], "pm25").drop("n_present", "n_missing")
 
 
-def _array_sql(values: Iterable[str | int]) -> str:
-    return f"array({', '.join(map(repr, values))})"
-
-
 def _by_column(table: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFrame]:
     """Each stored column's `place`, name and kind, and each cell's `place` and `value`.
 
@@ -43,8 +38,8 @@ def _by_column(table: DataFrame, spec: FeatureSpec) -> tuple[DataFrame, DataFram
         cells = f"concat({cells}, targets)"
     columns = (
         table.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"posexplode({_array_sql(kinds)}) AS (place, column_name)")
-        .selectExpr("*", f"{_array_sql(kinds.values())}[place] AS kind")
+        .selectExpr(f"posexplode({array_sql(kinds)}) AS (place, column_name)")
+        .selectExpr("*", f"{array_sql(kinds.values())}[place] AS kind")
     )
     return columns, table.selectExpr(f"posexplode({cells}) AS (place, value)")
 
@@ -111,8 +106,8 @@ def feature_target_correlation(rows: DataFrame, spec: FeatureSpec = STANDARD) ->
     examples = as_examples(rows, ["targets"], spec.feature_names)
     return (
         rows.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"posexplode({_array_sql(spec.feature_names)}) AS (left_no, feature_name)")
-        .selectExpr("*", f"posexplode({_array_sql(spec.horizons)}) AS (right_no, horizon)")
+        .selectExpr(f"posexplode({array_sql(spec.feature_names)}) AS (left_no, feature_name)")
+        .selectExpr("*", f"posexplode({array_sql(spec.horizons)}) AS (right_no, horizon)")
         .join(correlate_arrays(examples, "features", "targets"), ["left_no", "right_no"], "left")
         .selectExpr("feature_name", "horizon", "coalesce(n_rows, 0) AS n_rows", "correlation")
     )

@@ -2,17 +2,17 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from hazecast.models import studies
+from hazecast.models.compact import CompactForest
 from hazecast.models.forest import Forest, ForestSettings
+from hazecast.models.learners import load_model
 from hazecast.models.regions import divide
 from hazecast.models.trees import LEAF, contribution_sums, grow, leaf_sums
 from hazecast.sources.keyed_table import SchemaMismatch
 from hazecast.sources.tables import stage
-from tests.support import INF, at, frame, tuples
+from tests.support import INF, at, frame, plan_of, tuples
 
 EXAMPLES = (
     "sensor_id bigint, datetime_local timestamp_ntz, features array<double>, labels array<int>"
@@ -55,7 +55,7 @@ def held_out(spark):
 
 @pytest.fixture(scope="module")
 def model(train):
-    return Forest.fit(train, NAMES, HORIZONS, SETTINGS).staged()
+    return Forest.fit(train, NAMES, HORIZONS, SETTINGS)
 
 
 def test_every_node_holds_the_mean_of_the_examples_that_reach_it():
@@ -87,12 +87,8 @@ def test_unlimited_trees_fit_their_examples_and_average_copies():
 
 
 def test_held_out_error_is_near_the_noise_and_no_worse_than_mllibs_forest(train, held_out, model):
-    def as_vectors(rows):
-        return rows.select(array_to_vector("features").alias("features"), F.expr("labels[1] label"))
-
-    rival = RandomForestRegressor(numTrees=10, maxDepth=8, seed=1).fit(as_vectors(train))
-    scored = rival.transform(as_vectors(held_out))
-    theirs = rmse(scored.selectExpr("24 AS horizon", "prediction predicted", "label actual"))
+    rival = CompactForest.fit(train, NAMES, HORIZONS, ForestSettings(10, 8))
+    theirs = rmse(rival.predict(held_out))
     ours = rmse(model.predict(held_out))
     assert model.regions.count > 1
     assert max(ours.values()) < 4.5
@@ -104,13 +100,13 @@ def test_a_horizons_trees_depend_only_on_its_rows_and_the_seed(train, held_out,
         return rows.withColumn("labels", F.slice("labels", 2, 1))
 
     shuffled = stage(second_label(train).repartition(7), "examples")
-    alone = Forest.fit(shuffled, NAMES, [24], SETTINGS).staged()
+    alone = Forest.fit(shuffled, NAMES, [24], SETTINGS)
     expected = tuples(model.predict(held_out).where("horizon = 24"))
     assert tuples(alone.predict(second_label(held_out).repartition(3))) == expected
 
 
 def test_limiting_the_depth_equals_fitting_with_that_limit(train, held_out, model):
-    shallow = Forest.fit(train, NAMES, HORIZONS, ForestSettings(10, 3, region_rows=400)).staged()
+    shallow = Forest.fit(train, NAMES, HORIZONS, ForestSettings(10, 3, region_rows=400))
     limited = model.limited({1: 3, 24: 3})
     assert tuples(limited.predict(held_out)) == tuples(shallow.predict(held_out))
     with pytest.raises(ValueError, match="not grown"):
@@ -129,13 +125,29 @@ def test_saving_replaces_a_model_only_once_it_is_whole(spark, held_out, model, t
     assert (loaded.feature_names, loaded.horizons, loaded.settings) == (NAMES, HORIZONS, SETTINGS)
     assert tuples(loaded.predict(held_out)) == tuples(model.predict(held_out))
     with pytest.raises(SchemaMismatch, match="noise, constant"):
-        loaded.examples(frame(spark, "aqi int, hour int", []), [])
+        studies.forecasts(loaded, frame(spark, "aqi int, hour int", []))
+    with pytest.raises(Exception, match="needs 4 features"):
+        loaded.predict(held_out.withColumn("features", F.slice("features", 1, 3))).collect()
+
+
+def test_a_compact_model_is_bounded_and_scores_without_a_shuffle(spark, train, held_out, tmp_path):
+    fitted = CompactForest.fit(train, NAMES, HORIZONS, ForestSettings(4, 6))
+    fitted.save(str(tmp_path))
+    predictions = load_model(spark, str(tmp_path)).predict(held_out)
+    assert tuples(predictions) == tuples(fitted.predict(held_out))
+    assert max(rmse(predictions).values()) < 30
+    assert "Exchange" not in plan_of(predictions)
+    with pytest.raises(ValueError, match="random_forest"):
+        Forest.load(spark, str(tmp_path))
+    for too_large in (ForestSettings(), ForestSettings(max_depth=20)):
+        with pytest.raises(ValueError, match="nodes"):
+            CompactForest.fit(train, NAMES, HORIZONS, too_large)
 
 
 def test_one_sensors_model_is_its_own_and_loads_alone(spark, train, held_out, tmp_path):
-    Forest.fit(train, NAMES, HORIZONS, SETTINGS, by=["sensor_id"]).save(str(tmp_path))
+    Forest.fit(train, NAMES, HORIZONS, SETTINGS, str(tmp_path), by=["sensor_id"])
     loaded = Forest.load(spark, str(tmp_path), sensor_id=2)
-    alone = Forest.fit(train.where("sensor_id = 2"), NAMES, HORIZONS, SETTINGS).staged()
+    alone = Forest.fit(train.where("sensor_id = 2"), NAMES, HORIZONS, SETTINGS)
     own_rows = held_out.where("sensor_id = 2")
     assert tuples(loaded.predict(held_out)) == tuples(alone.predict(own_rows))
 
@@ -147,7 +159,7 @@ def test_no_task_gets_many_rows_even_if_a_third_are_alike(spark):
     shards = divide(examples, [], [0, 1], region_rows=100).rows.groupBy("region", "shard").count()
     assert tuples(shards, "sum(count)", "max(count) < 130") == [(1800, True)]
 
-    model = Forest.fit(examples, NAMES, HORIZONS, ForestSettings(14, region_rows=100)).staged()
+    model = Forest.fit(examples, NAMES, HORIZONS, ForestSettings(14, region_rows=100))
     copies = model.predict(examples.where(f"datetime_local < '{at(600)}'"))
     assert tuples(copies, "count(*)", "max(abs(predicted - 50)) < 1") == [(1200, True)]
 

@@ -109,7 +109,7 @@ def test_a_reading_is_late_by_its_own_arrival_time(spark, tmp_path):
 def test_live_forecasts_equal_those_scored_outside_the_stream(spark, awkward_data, tmp_path):
     hours, model = Tables(spark, awkward_data)["sensor_hours"], f"{tmp_path}/model"
     examples = forecasting.split_training_examples(hours, horizons=[1, 72])
-    fitted = Forest.fit(examples, STANDARD.feature_names, [1, 72], ForestSettings(3)).save(model)
+    fitted = Forest.fit(examples, STANDARD.feature_names, [1, 72], ForestSettings(3), model)
     expected = tuples(forecasting.issue_forecasts(hours, model, f"{tmp_path}/batch").table)
 
     def start_then_retrain():
@@ -117,7 +117,7 @@ def test_live_forecasts_equal_those_scored_outside_the_stream(spark, awkward_dat
         stumps.save(model)
         return job
 
-    stumps = fitted.limited({1: 0, 72: 0}).staged()
+    stumps = fitted.limited({1: 0, 72: 0}).save(f"{tmp_path}/stumps")
     job = run_with_a_stop(spark, start_then_retrain, tmp_path)
     assert tuples(job.result()) == expected
 
