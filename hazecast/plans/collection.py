@@ -91,13 +91,13 @@ def used_downloads(downloads: DataFrame) -> DataFrame:
 
 def download_states(downloads: DataFrame) -> DataFrame:
     """Every download as `used`, `superseded` or `incomplete`."""
-    window = f"OVER (PARTITION BY {', '.join(WINDOW_KEY)})"
-    latest = f"max(if(reason IS NULL, fetched_at, NULL)) {window}"
-    state = f"""CASE
+    state = """CASE
         WHEN reason IS NOT NULL THEN 'incomplete'
-        WHEN fetched_at = {latest} THEN 'used'
+        WHEN is_used THEN 'used'
         ELSE 'superseded' END"""
-    return downloads.selectExpr("*", f"{state} AS state").drop("reason")
+    used = used_downloads(downloads).selectExpr(*DOWNLOAD_KEY, "true AS is_used")
+    marked = downloads.join(used, list(DOWNLOAD_KEY), "left")
+    return marked.selectExpr("*", f"{state} AS state").drop("reason", "is_used")
 
 
 def incomplete_pages(pages: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hazecast.jobs import ingestion
 from hazecast.plans import collection
 from hazecast.queries.fragments import PM25_WITHOUT_NAN_SQL, instant_sql
 from hazecast.schemas import WEATHER_VALUES
-from hazecast.session import scratch_folder
+from hazecast.session import cut_lineage, scratch_folder
 from hazecast.sources.responses import WEATHER_LISTS, read_documents, read_pages
 from hazecast.sources.tables import Tables
 
@@ -54,7 +54,7 @@ FROM (
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paging of every measurement download, and whether it is used."""
     pages = read_pages(Tables(spark, data_dir)["measurement_pages"])
-    return collection.download_states(collection.check_downloads(pages))
+    return collection.download_states(cut_lineage(collection.check_downloads(pages)))
 
 
 DOWNLOAD_AUDIT_SQL = f"""

@@ -19,6 +19,7 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Hourly rows compress well and windows cost far more per byte than scans do.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One feature plan generates more classes than the default cache of 100 holds.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import micros, utc_hour, wall_clock
 from hazecast.operators.rows import nan_to_null
-from hazecast.plans import histories
+from hazecast.plans import histories, refresh
 from hazecast.plans.collection import pm25_sensors
 from hazecast.plans.hourly import with_aqi
 from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, WEATHER_COLUMNS, WEATHER_VALUES_DDL
@@ -166,24 +166,23 @@ class AlignedHours(StreamJob):
                 lambda: absorb("invalid_readings", readings, self.readings),
             )
             touched = weather.join(self.sensors, "location_id").select(*self.table.key)
-            touched = touched.union(self._days_in_reach(readings)).distinct()
+            touched = touched.union(self._days_served_by(readings)).distinct()
             days, span = self.pin("days", touched, "local_date")
         self._realign(days, span)
 
-    @property
-    def _reach_days(self) -> int:
-        return math.ceil(self.tolerance / timedelta(days=1))
-
-    def _days_in_reach(self, dated: DataFrame) -> DataFrame:
-        around = f"sequence(local_date - {self._reach_days}, local_date + {self._reach_days})"
-        days = dated.select(*self.table.key).distinct()
-        return days.selectExpr("sensor_id", f"explode({around}) AS local_date")
+    def _days_served_by(self, readings: DataFrame) -> DataFrame:
+        """The sensor days on which an hour can lie within the tolerance of one of `readings`."""
+        clock = F.col("datetime_local")
+        first, last = (end.cast("date") for end in (clock - self.tolerance, clock + self.tolerance))
+        timed = histories.parse_times(readings.select("sensor_id", "datetime_local"))
+        return timed.select("sensor_id", F.explode(F.sequence(first, last)).alias("local_date"))
 
     def _realign(self, days: DataFrame, span: DateSpan) -> None:
+        reach = math.ceil(self.tolerance / timedelta(days=1))
         weather = self.weather.read(span.covers("local_date") | F.col("local_date").isNull())
-        readings = self.readings.read(span.covers("local_date", self._reach_days, self._reach_days))
+        readings = self.readings.read(span.covers("local_date", reach, reach))
         hours = _on_days(weather.join(self.sensors, "location_id"), days)
-        nearby = _on_days(readings, self._days_in_reach(days))
+        nearby = _on_days(readings, refresh.days_around(days, reach, reach))
         aligned = histories.match_readings(
             histories.valid_rows(histories.parse_times(hours)),
             histories.valid_rows(histories.parse_times(nearby)),

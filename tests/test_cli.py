@@ -44,6 +44,7 @@ def test_from_landed_responses_through_csv_to_the_training_table(run, awkward_da
 def test_from_one_sensors_csv_file_to_a_forecast(spark, run, tmp_path):
     lines = [f"{at(h)},1,2,3,4,5,6,7,{at(h - 5)}+00:00,{20 + h % 24 * 5}" for h in range(300)]
     header = f"{WEATHER_HEADER},datetime_utc,pm25"
+    # The last line is corrupted on purpose for this test.
     (tmp_path / "hours.csv").write_text("\n".join([header, *lines, "soon,,,,,,,,,"]))
     imported = run(f"import-hours --folder {tmp_path}/hours.csv --id 7 --output {tmp_path}/hours")
     assert imported == {"invalid_hours": 1, "rows_without_hour": 0, "rows_written": 300}

@@ -98,6 +98,7 @@ def test_the_merged_history_is_written_in_order_without_invalid_times(spark, tab
 def test_alignment_jobs_count_the_rows_of_each_step(spark, tmp_path):
     sensors = frame(spark, "sensors", [(1, 1, "pm25")])
     texts = [f"2024-01-01T0{hour}:00" for hour in range(5)]
+    # "soon" is a made-up invalid time, and the first hour comes in two versions.
     weather = [(1, "", text, 1.0) for text in (*texts, "soon")] + [(1, "", texts[0], 2.0)]
     readings = [(1, "", text, text, value) for text, value in zip(texts, [20.0, 30.0, 12.05, NAN])]
     monthly = frame(spark, "weather_hours", weather), frame(spark, "pm25_readings", readings)
