@@ -14,7 +14,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="hazecast", description="Air-quality jobs on Spark. Each prints its report as JSON."
     )
-    parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    for option in ("--master", "--conf"):
+        parser.add_argument(option, **OPTIONS[option])
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -27,5 +28,5 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report."""
     request = build_parser().parse_args(arguments, Request())
-    request.spark = build_session(request.master)
+    request.spark = build_session(request.master, dict(request.conf or ()))
     print(json.dumps(request.run(request).report, indent=2, ensure_ascii=False))

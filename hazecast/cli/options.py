@@ -22,8 +22,8 @@ from hazecast.streaming.readings import ALLOWED_LATENESS
 
 
 def _assignment(text: str) -> tuple[str, str]:
-    name, location = text.split("=", 1)
-    return name, location
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _versioned(text: str) -> Versioned:
@@ -50,6 +50,8 @@ def _option(help_text: str, parse=str, **more) -> dict:
 _FULL_SIZE = ForestSettings()
 
 OPTIONS = {
+    "--master": _option("the Spark master, unless spark-submit gives it"),
+    "--conf": _option("a Spark setting", _assignment, action="append", metavar="KEY=VALUE"),
     "name": _option("the query", choices=sorted(all_queries()), metavar="NAME"),
     "--data": _option("the folder that holds <table>.parquet for each input table"),
     "--input": _option(

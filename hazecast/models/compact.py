@@ -31,7 +31,7 @@ class CompactForest:
     feature_names: tuple[str, ...]
     horizons: tuple[int, ...]
     settings: ForestSettings
-    forests: PipelineModel
+    forests: Sequence[RandomForestRegressionModel]
     n_train: int
     label_means: tuple[float, ...]
     spark: SparkSession
@@ -68,15 +68,19 @@ class CompactForest:
                 "count(*)", *(f"avg(labels[{place}])" for place in places)
             ).first()
             fits = [functools.partial(fit_horizon, place) for place in places]
-            forests = PipelineModel(concurrently(spark, *fits) if n_train else [])
+            forests = concurrently(spark, *fits) if n_train else []
         names = tuple(feature_names)
         model = cls(names, tuple(horizons), settings, forests, n_train, tuple(means), spark)
         return model.save(location) if location else model
 
     def save(self, location: str) -> "CompactForest":
-        """Replace the model at `location` and return it as loaded from there."""
+        """Replace the model at `location`, and return this one."""
         with saving(self.spark, location, self.KIND) as (folder, record):
-            self.forests.write().overwrite().save(f"{folder}/forests")
+            writes = (
+                functools.partial(forest.write().overwrite().save, f"{folder}/forests/{horizon}")
+                for horizon, forest in zip(self.horizons, self.forests)
+            )
+            concurrently(self.spark, *writes)
             record.update(
                 feature_names=self.feature_names,
                 horizons=self.horizons,
@@ -84,17 +88,21 @@ class CompactForest:
                 n_train=self.n_train,
                 label_means=self.label_means,
             )
-        return self.load(self.spark, location)
+        return self
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "CompactForest":
         """Open a saved model."""
         folder, record = saved_record(spark, location, cls.KIND)
+        reads = (
+            functools.partial(RandomForestRegressionModel.load, f"{folder}/forests/{horizon}")
+            for horizon in record["horizons"]
+        )
         return cls(
             tuple(record["feature_names"]),
             tuple(record["horizons"]),
             ForestSettings(**record["settings"]),
-            PipelineModel.load(f"{folder}/forests"),
+            concurrently(spark, *reads) if record["n_train"] else [],
             record["n_train"],
             tuple(record["label_means"]),
             spark,
@@ -109,9 +117,10 @@ class CompactForest:
         """The same rows as `Forest.predict`, and none if there was nothing to learn from."""
         kept = [name for name in examples.columns if name not in ("features", "labels")]
         actual = ["labels[place] AS actual"] if "labels" in examples.columns else []
-        predictions = ", ".join(forest.getPredictionCol() for forest in self.forests.stages)
+        predictions = ", ".join(forest.getPredictionCol() for forest in self.forests)
         return (
-            self.forests.transform(_with_vectors(examples))
+            PipelineModel(list(self.forests))
+            .transform(_with_vectors(examples))
             .selectExpr("*", f"posexplode(array({predictions})::array<double>) (place, predicted)")
             .selectExpr("*", f"{array_sql(self.horizons)}[place] AS horizon")
             .selectExpr(*kept, "horizon", *actual, "predicted")

@@ -165,7 +165,8 @@ class AlignedHours(StreamJob):
                 lambda: absorb("invalid_weather", weather, self.weather),
                 lambda: absorb("invalid_readings", readings, self.readings),
             )
-            touched = weather.join(self.sensors, "location_id").select(*self.table.key)
+            station_days = weather.select("location_id", "local_date").distinct()
+            touched = station_days.join(self.sensors, "location_id").select(*self.table.key)
             touched = touched.union(self._days_served_by(readings)).distinct()
             days, span = self.pin("days", touched, "local_date")
         self._realign(days, span)

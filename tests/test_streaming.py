@@ -126,6 +126,13 @@ def test_live_forecasts_equal_those_scored_outside_the_stream(spark, awkward_dat
     assert tuples(job.result()) == [row for row in expected if row[0] != 14] != expected
 
 
-def test_a_replay_runs_in_several_batches(spark, awkward_data, tmp_path):
-    replay(CurrentAqi(spark, str(tmp_path)), Tables(spark, awkward_data), batches=3)
-    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) == 3
+def test_a_replay_runs_in_several_batches_and_the_job_then_goes_live(spark, awkward_data, tmp_path):
+    job = CurrentAqi(spark, f"{tmp_path}/job")
+    history = tuples(replay(job, Tables(spark, awkward_data), batches=3))
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) == 3
+
+    newer, older = (1, "", "2024-01-01T00:00Z"), (2, "", "2001-01-01T00:00Z")
+    arriving = frame(spark, "pm25_readings", [(*row, None, 3.0, utc(0)) for row in (newer, older)])
+    arriving.write.parquet(f"{tmp_path}/landing")
+    job.start(landing_stream(spark, "pm25_readings", f"{tmp_path}/landing")).awaitTermination()
+    assert tuples(job.result()) == [(1, utc(0), utc(0), 3.0, 12), *history[1:]]
