@@ -14,7 +14,7 @@ from hazecast.plans import collection, features, histories, hourly, network
 from hazecast.queries.catalog import all_queries
 from hazecast.sources import reading_files
 from hazecast.sources.keyed_table import KeyedTable
-from hazecast.streaming import forecasts, hours, landing, readings
+from hazecast.streaming import alignment, forecasts, hours, landing, readings
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.replay import landing_stream
 
@@ -325,7 +325,7 @@ def stream_current(request: Request) -> JobResult:
 def stream_align(request: Request) -> JobResult:
     """Keep weather hours matched with their nearest readings."""
     sensors = request.tables["sensors"]
-    job = readings.AlignedHours(request.spark, request.output, sensors, request.tolerance)
+    job = alignment.AlignedHours(request.spark, request.output, sensors, request.tolerance)
     return _follow(job, request)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import micros
-from hazecast.operators.rows import union_by_name
-from hazecast.operators.series import BLOCK, POSITION, Series, with_margins
+from hazecast.operators.rows import top_rows, union_by_name
+from hazecast.operators.series import POSITION, Series, has_crowded_block, with_margins
+from hazecast.session import concurrently
 
 DISTANCE = "distance_micros"
 
@@ -26,7 +27,8 @@ def nearest_join(
     of them and looking ahead the first. Left rows without a match or a time stay, with nulls.
 
     Both sides are sorted together per key and block, and each left row looks at its two
-    neighbours. No pairs are formed, however dense either side is.
+    neighbours, so no pairs are formed. A side with a crowded block is first reduced to what each
+    of its times needs. Finding that out reads both sides once, so they should be stored or cached.
     """
     if tolerance < timedelta(0):
         raise ValueError("the tolerance cannot be negative")
@@ -35,13 +37,30 @@ def nearest_join(
     ties = ["_is_left", *(f"_values.`{name}`" for name in values)]
     series = Series.by_wall_clock(keys, clock, block, ties)
 
-    offers = right.where(F.col(clock).isNotNull()).select(
-        *keys, clock, F.struct(*values).alias("_values"), F.lit(False).alias("_is_left")
+    moment = [*keys, clock]
+    right = right.where(F.col(clock).isNotNull())
+    left_crowded, right_crowded = concurrently(
+        left.sparkSession,
+        lambda: has_crowded_block(left, series),
+        lambda: has_crowded_block(right, series),
     )
-    # A row without a time matches nothing wherever it is, so such rows are scattered.
-    seekers = with_margins(left.withColumn("_is_left", F.lit(True)), series).withColumn(
-        BLOCK, F.nvl2(clock, BLOCK, F.xxhash64(*left.columns))
+    if right_crowded:
+        orders = (list(map(sort, values)) for sort in (F.asc_nulls_last, F.desc_nulls_first))
+        right = union_by_name([top_rows(right, moment, order, 1, "_rank") for order in orders])
+    if left_crowded:
+        matched = _match(left.select(*moment).distinct(), right, series, values, tolerance)
+        return left.join(matched, moment, "left").select(*left.columns, *values, DISTANCE)
+    return _match(left, right, series, values, tolerance)
+
+
+def _match(
+    left: DataFrame, right: DataFrame, series: Series, values: Sequence[str], tolerance: timedelta
+) -> DataFrame:
+    keys, clock = series.keys, series.order[0]
+    offers = right.select(
+        *keys, clock, F.struct(*values).alias("_values"), F.lit(False).alias("_is_left")
     )
+    seekers = with_margins(left.withColumn("_is_left", F.lit(True)), series)
     both = union_by_name([seekers, with_margins(offers, series, tolerance, tolerance)])
 
     offer = f"if(_is_left, NULL, struct({POSITION}, _values))"

@@ -11,7 +11,7 @@ Either way the result equals that of a single window over the whole series.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import clock_micros_sql, micros
 from hazecast.operators.rows import top_rows, union_by_name
+from hazecast.session import cut_lineage
+
+# More rows than this make a block crowded. A reading every second gives 86,400 in a day.
+MOST_BLOCK_ROWS = 100_000
 
 BLOCK = "_block"
 POSITION = "_position"
@@ -91,6 +95,25 @@ def _in_blocks(frame: DataFrame, series: Series) -> DataFrame:
     return frame.selectExpr("*", f"{series.block_of(series.position)} AS {BLOCK}")
 
 
+def has_crowded_block(frame: DataFrame, series: Series) -> bool:
+    """Count the rows of every block, and tell whether one has over `MOST_BLOCK_ROWS`."""
+    sizes = _in_blocks(frame, series).groupBy(*series.block_keys).count()
+    return (sizes.agg(F.max("count")).first()[0] or 0) > MOST_BLOCK_ROWS
+
+
+def with_even_blocks(frame: DataFrame, series: Series) -> tuple[DataFrame, Series]:
+    """Both as they are, unless a block is crowded, as when a clock is stuck.
+
+    Then the blocks are Spark's own ranges of the whole order, in the added column `_range`. The
+    rows are stored with it, because ranges come from a sample and could differ another time.
+    """
+    if not has_crowded_block(frame, series):
+        return frame, series
+    ranged = frame.repartitionByRange(*series.keys, *map(F.asc_nulls_last, series.order))
+    stored = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
+    return stored, replace(series, position="_range", block_size=1)
+
+
 def _distance(margin: Margin) -> int:
     if isinstance(margin, Rows):
         return 0

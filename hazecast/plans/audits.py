@@ -11,7 +11,14 @@ from hazecast.functions.clock import HOUR_MICROS, SECOND_MICROS, instant, micros
 from hazecast.functions.numbers import is_finite
 from hazecast.operators.nearest import DISTANCE
 from hazecast.operators.rows import nan_to_null, union_by_name
-from hazecast.operators.series import POSITION, Rows, drop_margins, number_runs, with_margins
+from hazecast.operators.series import (
+    POSITION,
+    Rows,
+    drop_margins,
+    number_runs,
+    with_even_blocks,
+    with_margins,
+)
 from hazecast.operators.statistics import duplicate_counts, null_profile
 from hazecast.plans import features
 from hazecast.plans.collection import pm25_sensors
@@ -112,9 +119,8 @@ def utc_offset_periods(readings: DataFrame) -> DataFrame:
     """The runs of readings over which a sensor's wall clock keeps one distance from UTC."""
     offset = (F.col("datetime_local") - utc_clock("datetime_utc")).cast("bigint")
     timed = readings.dropna(subset=["datetime_utc", "datetime_local"])
-    runs = number_runs(
-        timed.withColumn("offset_seconds", offset), READINGS, "offset_seconds", "offset_seconds"
-    )
+    rows, by_time = with_even_blocks(timed.withColumn("offset_seconds", offset), READINGS)
+    runs = number_runs(rows, by_time, offers="offset_seconds", needs="offset_seconds")
     return runs.groupBy("sensor_id", F.col("run_no").alias("period_no"), "offset_seconds").agg(
         F.min("datetime_utc").alias("first_utc"),
         F.max("datetime_utc").alias("last_utc"),

@@ -18,6 +18,7 @@ from hazecast.operators.series import (
     Series,
     drop_margins,
     running_totals,
+    with_even_blocks,
     with_margins,
 )
 from hazecast.operators.split import SPLIT_POINTS, mark_crossing_labels, split_by_time
@@ -149,9 +150,9 @@ def reading_history_features(history: DataFrame, spec: FeatureSpec = STANDARD) -
     equal size whatever the rate.
     """
     kept = "aqi IS NOT NULL"
-    timed = with_aqi(history.where("datetime_utc IS NOT NULL"))
+    timed, by_time = with_even_blocks(history.where("datetime_utc IS NOT NULL"), READINGS)
     rows = (
-        running_totals(timed, READINGS, {"n": "1", "kept": f"int({kept})"})
+        running_totals(with_aqi(timed), by_time, {"n": "1", "kept": f"int({kept})"})
         .where(kept)
         .selectExpr("sensor_id", "n_before AS row_no", "datetime_utc", "aqi", "kept_before")
     )

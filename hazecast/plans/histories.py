@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import clock_micros_sql, instant, micros, wall_clock
 from hazecast.operators.nearest import nearest_join
 from hazecast.operators.rows import nan_to_null, top_rows
-from hazecast.operators.series import Series, number_rows
+from hazecast.operators.series import Series, number_rows, with_even_blocks
 from hazecast.plans.collection import pm25_sensors
 from hazecast.schemas import HOUR_KEY, READING_COLUMNS, READING_VALUES, WEATHER_COLUMNS
 
@@ -18,29 +18,20 @@ TOLERANCE = timedelta(minutes=30)
 # Two clocks that show the same instant are less than this far apart.
 _MARGIN = timedelta(days=2)
 
-# Rows without a time sort last. They are placed far beyond any date and spread out by the next
-# column of the order, so that a sensor whose clock has failed is still cut into blocks.
-_BEYOND_ALL_DATES = 10**17
-_DAY = micros(timedelta(days=1))
-_LOCAL = clock_micros_sql("datetime_local")
+# Rows without a time sort last, so their block lies beyond any date.
+_BEYOND_ALL_DATES = 10**18
 
 READINGS = Series(
     keys=("sensor_id",),
     order=READING_VALUES,
-    position=(
-        f"coalesce(unix_micros(datetime_utc), {_BEYOND_ALL_DATES} + {_LOCAL},"
-        f" {2 * _BEYOND_ALL_DATES})"
-    ),
-    block_size=_DAY,
+    position=f"coalesce(unix_micros(datetime_utc), {_BEYOND_ALL_DATES})",
+    block_size=micros(timedelta(days=1)),
 )
 WEATHER = Series(
     keys=("location_id",),
     order=WEATHER_COLUMNS[1:],
-    position=(
-        f"coalesce({_LOCAL}, {_BEYOND_ALL_DATES} + {30 * _DAY}"
-        f" * floor(greatest(-100, least(temperature, 100))), {2 * _BEYOND_ALL_DATES})"
-    ),
-    block_size=30 * _DAY,
+    position=f"coalesce({clock_micros_sql('datetime_local')}, {_BEYOND_ALL_DATES})",
+    block_size=micros(timedelta(days=30)),
 )
 
 _PARSERS = {"datetime_utc": instant, "datetime_local": wall_clock}
@@ -94,7 +85,8 @@ def weather_history(monthly: DataFrame) -> DataFrame:
 
 def numbered(history: DataFrame, series: Series) -> DataFrame:
     """A history in order, with `row_no` after its key."""
-    return number_rows(history, series, in_order=True).select(*series.keys, "row_no", *series.order)
+    rows = number_rows(*with_even_blocks(history, series), in_order=True)
+    return rows.select(*series.keys, "row_no", *series.order)
 
 
 def first_readings(history: DataFrame, count: int = 10) -> DataFrame:
@@ -147,7 +139,14 @@ def match_readings(
     return nearest_join(hours, readings, ["sensor_id"], "datetime_local", tolerance)
 
 
-def count_versions(hours: DataFrame) -> DataFrame:
-    """The distinct rows, with `n_versions`, how many of them share their sensor and hour."""
-    sharing = f"count(*) OVER (PARTITION BY {', '.join(HOUR_KEY)})"
-    return hours.distinct().selectExpr("*", f"{sharing} AS n_versions")
+def merge_versions(hours: DataFrame) -> DataFrame:
+    """One row per sensor and hour, `is_conflicting` if the rows it stands for are not all equal."""
+    row = F.struct(*(name for name in hours.columns if name not in HOUR_KEY))
+    extremes = hours.groupBy(*HOUR_KEY).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    return extremes.selectExpr(*HOUR_KEY, "low.*", "low <> high AS is_conflicting")
+
+
+def conflicting_rows(hours: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows of the hours that `merge_versions` found in conflict, with a `reason`."""
+    rows = hours.join(merged.where("is_conflicting"), list(HOUR_KEY), "left_semi")
+    return rows.withColumn("reason", F.lit("conflicting_hour"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.plans import audits, histories, hourly
+from hazecast.plans import audits, hourly
 from hazecast.queries.features import FORECAST_FEATURES_SQL, SINGLE_TARGET_FEATURES_SQL
 from hazecast.queries.fragments import (
     AQI_SQL,
@@ -17,7 +17,13 @@ from hazecast.queries.histories import (
     CONSOLIDATE_WEATHER_SQL,
     NEAREST_READINGS_SQL,
 )
-from hazecast.queries.inputs import aligned_hours, index_series, monthly_inputs, sensor_hours
+from hazecast.queries.inputs import (
+    aligned_hours,
+    index_series,
+    monthly_inputs,
+    sensor_hours,
+    stored_readings,
+)
 from hazecast.sources.tables import Tables, stage
 
 
@@ -125,8 +131,7 @@ GROUP BY ALL HAVING n_values > 1
 
 def utc_offset_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each sensor's wall clock keeps one offset from UTC."""
-    history = histories.reading_history(Tables(spark, data_dir)["pm25_readings"])
-    return audits.utc_offset_periods(history)
+    return audits.utc_offset_periods(stored_readings(spark, data_dir))
 
 
 UTC_OFFSET_PERIODS_SQL = f"""

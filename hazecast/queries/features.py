@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.jobs import end_to_end, training_tables
-from hazecast.plans import features, histories, hourly
+from hazecast.plans import features, hourly
 from hazecast.plans.features import STANDARD
 from hazecast.queries.collection import INGEST_MEASUREMENT_PAGES_SQL, INGEST_WEATHER_DOCUMENTS_SQL
 from hazecast.queries.fragments import AQI_SQL
@@ -13,7 +13,13 @@ from hazecast.queries.histories import (
     CONSOLIDATE_READINGS_SQL,
     HOURLY_AQI_TABLE_SQL,
 )
-from hazecast.queries.inputs import complete_rows, index_series, monthly_inputs, sensor_hours
+from hazecast.queries.inputs import (
+    complete_rows,
+    index_series,
+    monthly_inputs,
+    sensor_hours,
+    stored_readings,
+)
 from hazecast.session import scratch_folder
 from hazecast.sources.feature_store import FeatureStore
 from hazecast.sources.tables import Tables
@@ -198,8 +204,7 @@ FROM ({FORECAST_FEATURES_SQL})
 
 def reading_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index lags and rolling statistics on every reading, at each sensor's own rate."""
-    history = histories.reading_history(Tables(spark, data_dir)["pm25_readings"])
-    return features.reading_history_features(history)
+    return features.reading_history_features(stored_readings(spark, data_dir))
 
 
 READING_HISTORY_FEATURES_SQL = f"""

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.plans import features, histories, hourly
-from hazecast.sources.tables import Tables
+from hazecast.session import concurrently
+from hazecast.sources.tables import Tables, stage
 
 
 def monthly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -12,11 +13,20 @@ def monthly_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return tables["sensors"], tables["weather_hours"], tables["pm25_readings"]
 
 
+def stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged reading history, stored so that its time texts are parsed only once."""
+    return stage(histories.reading_history(Tables(spark, data_dir)["pm25_readings"]), "readings")
+
+
 def aligned_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather hour with its nearest reading, and the distance to it."""
-    sensors, weather, readings = monthly_inputs(spark, data_dir)
-    merged = histories.weather_history(weather), histories.reading_history(readings)
-    return histories.align(sensors, *merged)
+    tables = Tables(spark, data_dir)
+    weather, readings = concurrently(
+        spark,
+        lambda: stage(histories.weather_history(tables["weather_hours"]), "weather"),
+        lambda: stored_readings(spark, data_dir),
+    )
+    return histories.align(tables["sensors"], weather, readings)
 
 
 def sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:

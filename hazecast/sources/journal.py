@@ -53,13 +53,16 @@ class Journal:
         finally:
             stream.close()
 
-    def append(self, record: dict[str, Any]) -> None:
-        """Add a record, which appears whole or not at all."""
+    def append(self, record: dict[str, Any], after: dict[str, Any] | None = None) -> None:
+        """Add a record, whole or not at all. If given, `after` must still be the newest one."""
+        target = self._path(self._length())
+        if after is not None and after != self.latest():
+            raise OSError(f"another writer has added to {self._folder}")
         draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(record, indent=1).encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(self._length())):
+        if not self._files.rename(draft, target):
             raise OSError(f"another writer is adding to {self._folder}")

@@ -4,8 +4,8 @@ Every write adds one folder and then records it, so it costs as much as its own
 never damages what was there. Reading is an anti-join: a row stands unless a later folder has its
 key. Writing the same rows again changes nothing, which lets a stream replay a batch.
 
-A table has one writer at a time. Folders that were merged into others are left where they are,
-since a reader may still be using them.
+A table has one writer at a time; a write that another has overtaken fails. Folders that were merged
+into others are left where they are, since a reader may still be using them.
 """
 
 import uuid
@@ -173,6 +173,6 @@ class KeyedTable:
         return folder
 
     def _record(self, record: dict, folders: list[dict]) -> dict:
-        record = {**record, "folders": folders}
-        self._journal.append(record)
-        return record
+        updated = {**record, "folders": folders}
+        self._journal.append(updated, after=record)
+        return updated

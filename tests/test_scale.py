@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from hazecast.operators.rows import BROADCAST_ROWS, broadcast_if_small
 from hazecast.plans import features, histories, network
-from hazecast.queries.catalog import all_queries
+from hazecast.queries.catalog import all_queries, statement_of
 from hazecast.queries.inputs import index_series
 from hazecast.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
-from tests.support import plan_of, tuples
+from tests.support import assert_same_rows, plan_of, run_sql, tuples
 
-LAZY_QUERIES = [
+ORDERED_QUERIES = [
     "alignment_quality",
     "backfill_plan",
     "chronological_split",
@@ -43,7 +43,7 @@ def large(spark):
     return session
 
 
-@pytest.mark.parametrize("name", LAZY_QUERIES)
+@pytest.mark.parametrize("name", ORDERED_QUERIES)
 def test_no_plan_pairs_all_rows_or_sorts_a_whole_sensor(large, awkward_data, name):
     plan = plan_of(all_queries()[name](large, awkward_data))
     assert not re.search("Cartesian|NestedLoop|Broadcast|EvalPython|SinglePartition", plan)
@@ -64,9 +64,9 @@ def test_scans_read_only_the_columns_and_dates_needed(large, awkward_data):
     assert "GreaterThanOrEqual(datetime_local,2019-12-23)" in between
 
 
-@pytest.mark.parametrize("utc", ["timestamp_seconds(id * 600)", "timestamp(NULL)"])
+@pytest.mark.parametrize("utc", ["timestamp_seconds(id * 600)", "timestamp(NULL)", "timestamp(0)"])
 def test_one_sensors_readings_are_numbered_by_many_tasks(large, utc):
-    readings = large.range(30_000).selectExpr(
+    readings = large.range(120_000).selectExpr(
         "1L AS sensor_id",
         f"{utc} AS datetime_utc",
         "TIMESTAMP_NTZ '1970-01-01' + id * INTERVAL 10 MINUTES AS datetime_local",
@@ -77,7 +77,17 @@ def test_one_sensors_readings_are_numbered_by_many_tasks(large, utc):
         .groupBy(F.spark_partition_id())
         .agg(F.expr("count_if(row_no = pm25) AS n"))
     )
-    assert tuples(tasks, "sum(n)", "max(n) < 7500") == [(30_000, True)]
+    assert tuples(tasks, "sum(n)", "max(n) < 30000") == [(120_000, True)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["alignment_quality", "consolidate_weather", "reading_history_features", "utc_offset_periods"],
+)
+def test_dividing_crowded_blocks_changes_no_row(large, awkward_data, monkeypatch, name):
+    monkeypatch.setattr("hazecast.operators.series.MOST_BLOCK_ROWS", 1)
+    query = all_queries()[name]
+    assert_same_rows(query(large, awkward_data), run_sql(statement_of(query), awkward_data))
 
 
 def test_one_sensors_features_are_computed_by_many_tasks(large):

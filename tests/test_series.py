@@ -127,8 +127,9 @@ def test_nearest_join_at_the_edges_of_its_tolerance(spark):
     ]
 
 
-@pytest.mark.parametrize("tolerance", [0, 0.5, 3])
-def test_nearest_join_equals_a_search_of_all_rows(spark, tolerance):
+@pytest.mark.parametrize(("tolerance", "crowd"), [(0, 999), (0.5, 999), (3, 999), (0.5, 1)])
+def test_nearest_join_equals_a_search_of_all_rows(spark, monkeypatch, tolerance, crowd):
+    monkeypatch.setattr("hazecast.operators.series.MOST_BLOCK_ROWS", crowd)
     rng = random.Random(5)
     hours = [None, *(quarter / 4 for quarter in range(-100, 200))]
     seekers = [(rng.randint(1, 3), rng.choice(hours), number) for number in range(300)]

@@ -11,10 +11,11 @@ from hazecast.models.forest import Forest, ForestSettings
 from hazecast.plans.features import STANDARD, pack_targets
 from hazecast.queries import streams
 from hazecast.sources.tables import Tables
+from hazecast.streaming.alignment import AlignedHours
 from hazecast.streaming.forecasts import ForecastErrors, LiveForecasts
 from hazecast.streaming.hours import HistoryFeatures, TrainingRows
 from hazecast.streaming.landing import CurrentWeather, PageReadings
-from hazecast.streaming.readings import AlignedHours, CurrentAqi, HourlyReadings
+from hazecast.streaming.readings import CurrentAqi, HourlyReadings
 from hazecast.streaming.replay import landing_stream, replay
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, assert_same_rows, frame, hour_row, run_sql, tuples, utc
