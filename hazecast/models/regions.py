@@ -45,11 +45,14 @@ class Regions:
     def route(self, examples: DataFrame) -> DataFrame:
         """Add the `region` that each row's `features` lie in."""
         rows = examples.withColumn("region", F.lit(""))
+        # Spelled out, because a lambda over the array would be interpreted instead of compiled.
+        part = " + ".join(f"if(get(cuts, {n}) <= step, 1, 0)" for n in range(_MOST_PARTS - 1))
         for level, axis in enumerate(self.axes):
-            part = f"size(filter(coalesce(cuts, array()), cut -> cut <= {_step(axis)}))"
             cuts = broadcast_if_small(self.cuts.where(F.length("region") == level), self.count)
-            rows = rows.join(cuts, self.key, "left").selectExpr(
-                *examples.columns, f"region || chr(ascii('a') + {part}) AS region"
+            rows = (
+                rows.selectExpr("*", f"{_step(axis)} AS step")
+                .join(cuts, self.key, "left")
+                .selectExpr(*examples.columns, f"region || chr(ascii('a') + {part}) AS region")
             )
         return rows
 

@@ -109,7 +109,9 @@ def with_even_blocks(frame: DataFrame, series: Series) -> tuple[DataFrame, Serie
     """
     if not has_crowded_block(frame, series):
         return frame, series
-    ranged = frame.repartitionByRange(*series.keys, *map(F.asc_nulls_last, series.order))
+    # Several blocks per task let the next shuffle even out.
+    n_ranges = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = frame.repartitionByRange(n_ranges, *series.keys, *map(F.asc_nulls_last, series.order))
     stored = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
     return stored, replace(series, position="_range", block_size=1)
 
