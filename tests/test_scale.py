@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.jobs.output import JobOutput
 from hazecast.operators.rows import BROADCAST_ROWS, broadcast_if_small
 from hazecast.plans import features, histories, network
 from hazecast.queries.catalog import all_queries, statement_of
@@ -123,6 +124,27 @@ def test_only_a_side_of_known_small_size_is_broadcast(large):
         assert ("Broadcast" in plan) == expected
 
 
+@pytest.mark.parametrize("name", ["consolidate_readings", "station_groups"])
+def test_results_survive_losing_all_that_executors_hold(large, awkward_data, monkeypatch, name):
+    context = large.sparkContext._jsc
+    environment, finish = context.sc().env(), JobOutput.finish
+
+    def lose_blocks_and_shuffles():
+        for cached_id in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def finish_after_a_loss(*arguments):
+        lose_blocks_and_shuffles()
+        return finish(*arguments)
+
+    monkeypatch.setattr(JobOutput, "finish", finish_after_a_loss)
+    query = all_queries()[name]
+    rows = query(large, awkward_data)
+    lose_blocks_and_shuffles()
+    assert_same_rows(rows, run_sql(statement_of(query), awkward_data))
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert scratch_folder(spark, "rows").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
