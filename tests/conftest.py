@@ -30,9 +30,25 @@ def pool(spark):
     threads.shutdown(cancel_futures=True)
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
+@pytest.fixture(scope="session")
+def small_data():
+    return _sample_folder("sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -43,8 +59,3 @@ def awkward_data(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(scope="session")
-def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
