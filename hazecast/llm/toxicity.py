@@ -2,8 +2,9 @@
 
 Each match is abusive with some probability. That starts from the term and the number of edits,
 and the words around the match move it: down if the term is quoted, reported or denied, up if it
-is aimed at someone or stands among others. A text's score is the probability that at least one of
-its distinct matching words is abusive.
+is aimed at someone or stands among others. Labels also tell how much less a match means when it is
+diluted in a long text. A text's score is the probability that at least one of its distinct
+matching words is abusive.
 """
 
 import math
@@ -33,10 +34,18 @@ CUE_WORDS = {
     "addressed": "you your yourself bist dein deine dich toi vous êtes eres usted",
 }
 # What each cue adds to the log-odds of abuse until labels say otherwise.
-CUE_PRIORS = {"quoted": -3.0, "reported": -2.5, "denied": -1.5, "addressed": 1.5, "clustered": 0.5}
+CUE_PRIORS = {
+    "quoted": -3.0,
+    "reported": -2.5,
+    "denied": -1.5,
+    "addressed": 1.5,
+    "clustered": 0.5,
+    "diluted": 0.0,
+}
 
 _WINDOW_WORDS = 3
 _QUOTATION_BYTES = 200
+_UNDILUTED_WORDS = 100
 _LOOK_ALIKES = np.frombuffer(bytes.maketrans(b"013457@$!", b"oieastasi"), np.uint8)
 _DIGITS, _MASKS = byte_set(string.digits), byte_set("@$!*")
 _LETTERS = ALPHANUMERIC & ~_DIGITS
@@ -49,7 +58,7 @@ _MATCHES_PER_EXAMPLE = 8
 
 
 def _plain_words(column: pa.Array) -> Spans:
-    """Lower-case words in which digits and signs that stand for letters, as in `1d!ot`, are those."""
+    """Lower-case words, with letters for the digits and signs that mimic them, as in `d0!t`."""
     texts = Ragged.of_bytes(plain_letters(pc.replace_substring_regex(column, "[“”„«»]", '"')))
     inside = ALPHANUMERIC[texts.values]
     suspects = np.flatnonzero((_DIGITS | _MASKS)[texts.values])
@@ -103,7 +112,9 @@ class ToxicityModel:
     cue_weights: np.ndarray = field(default_factory=lambda: np.array([*CUE_PRIORS.values()]))
 
     @classmethod
-    def of_terms(cls, terms: Mapping[str, float], harmless: tuple[str, ...] = ()) -> "ToxicityModel":
+    def of_terms(
+        cls, terms: Mapping[str, float], harmless: tuple[str, ...] = ()
+    ) -> "ToxicityModel":
         """A model from lower-case words and their weights, each below 1."""
         kept = _MISSPELLING_PRIOR ** np.sqrt(np.arange(MOST_EDITS + 1))
         return cls(tuple(terms), Trie(tuple(terms)), np.outer([*terms.values()], kept), harmless)
@@ -129,13 +140,18 @@ class ToxicityModel:
         def any_between(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
             return np.searchsorted(places, low) < np.searchsorted(places, high)
 
-        near = {name: np.flatnonzero(listed(own.split())[words.values]) for name, own in CUE_WORDS.items()}
+        near = {
+            name: np.flatnonzero(listed(own.split())[words.values])
+            for name, own in CUE_WORDS.items()
+        }
+        words_per_match = words.lengths[texts] / np.bincount(texts)[texts]
         cues = {
             "quoted": _quoted(spans, hits, texts),
             "reported": any_between(near["reported"], first, hits),
             "denied": any_between(near["denied"], first, hits),
             "addressed": any_between(near["addressed"], first, end),
             "clustered": any_between(hits, first, hits) | any_between(hits, hits + 1, end),
+            "diluted": np.log(np.maximum(words_per_match / _UNDILUTED_WORDS, 1)),
         }
         for own_voice in ("addressed", "clustered"):
             cues[own_voice] &= ~cues["quoted"]
@@ -178,7 +194,8 @@ def _word_counts(block: pa.RecordBatch) -> Columns:
     encoded = spans.strings().dictionary_encode()
     words = Ragged(encoded.indices.to_numpy(), spans.offsets).distinct()
     in_toxic = words.values[block["label"].to_numpy()[words.owners] == 1]
-    n_docs, n_toxic = (np.bincount(x, minlength=len(encoded.dictionary)) for x in (words.values, in_toxic))
+    n_docs = np.bincount(words.values)
+    n_toxic = np.bincount(in_toxic, minlength=len(n_docs))
     return {"text": encoded.dictionary, "n_docs": n_docs, "n_toxic": n_toxic}
 
 
@@ -204,7 +221,7 @@ def _learn_terms(vocabulary: DataFrame, most_terms: int) -> tuple[dict[str, floa
     precision = _excess(toxic, n, base_rate)
     cells["weight"] = np.minimum(genuine * precision, _HIGHEST_WEIGHT)
     cells = cells[(cells["weight"] >= _LOWEST_WEIGHT) & (precision >= 0.6) & (toxic > 1)]
-    strong = vocabulary.sparkSession.createDataFrame(pa.Table.from_pandas(cells, preserve_index=False))
+    strong = vocabulary.sparkSession.createDataFrame(pa.table(dict(cells)))
     terms = vocabulary.where(f"n_toxic > 1 AND length(text) <= {LONGEST_TERM}")
     terms = terms.join(strong, ["n_docs", "n_toxic"])
     terms = terms.orderBy(F.desc("weight"), F.desc("n_toxic"), "text").limit(most_terms)
@@ -229,7 +246,7 @@ def _learn_misspellings(
     for term, edits, n_docs, n_toxic in rare.collect():
         seen = n_docs * _excess(n_toxic, n_docs, base_rate) * weights[term, 0]
         weights[term, edits] = (seen + weights[term, edits]) / (n_docs + 1)
-    harmless = variants.where("n_docs > 2 * n_toxic").select("text", "n_docs").distinct()
+    harmless = variants.where("n_docs > greatest(2 * n_toxic, 1)").dropDuplicates(["text"])
     harmless = harmless.orderBy(F.desc("n_docs"), "text").limit(_MOST_HARMLESS_WORDS).collect()
     weights[weights < _LOWEST_WEIGHT] = 0
     return replace(model, weights=weights, harmless=tuple(row.text for row in harmless))
@@ -240,12 +257,14 @@ def _evidence(block: pa.RecordBatch, model: ToxicityModel) -> Columns:
     chosen, _ = matches.strongest(model.cue_weights)
     chosen = chosen[places_in_runs(matches.texts[chosen]) < _MATCHES_PER_EXAMPLE]
     examples = {name: block[name].take(matches.texts[chosen]) for name in ("doc_id", "label")}
-    return examples | dict(zip(CUE_PRIORS, matches.cues[chosen].T), log_odds=matches.log_odds[chosen])
+    cues = dict(zip(CUE_PRIORS, matches.cues[chosen].T))
+    return examples | cues | {"log_odds": matches.log_odds[chosen]}
 
 
 def _learn_cues(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Move the cue weights from their priors, each of variance 1, to where the labels are likeliest."""
-    schema = ", ".join(["doc_id long, label int, log_odds double", *map("{} boolean".format, CUE_PRIORS)])
+    """The likeliest cue weights, given the labels and priors that each have variance 1."""
+    numbers = (f"{name} double" for name in CUE_PRIORS)
+    schema = ", ".join(["doc_id long, label int, log_odds double", *numbers])
     evidence = map_blocks(sample, partial(_evidence, model=model), schema, _SCORING_BYTES)
     evidence = evidence.toArrow().sort_by("doc_id").to_pandas()
     cues, example = evidence[[*CUE_PRIORS]].to_numpy(float), evidence["doc_id"].factorize()[0]
@@ -269,7 +288,8 @@ def fit_toxicity_model(
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
         sample = _without_copies(work.store(labelled_sample(docs, labels, most_rows)).rows, work)
-        counts = map_blocks(sample, _word_counts, "text string, n_docs long, n_toxic long", _SCORING_BYTES)
+        schema = "text string, n_docs long, n_toxic long"
+        counts = map_blocks(sample, _word_counts, schema, _SCORING_BYTES)
         totals = (F.sum(name).alias(name) for name in ("n_docs", "n_toxic"))
         vocabulary = work.store(counts.groupBy("text").agg(*totals)).rows
         terms, base_rate = _learn_terms(vocabulary, most_terms)
@@ -303,7 +323,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs`, with all columns, whose score is below `threshold`. Nothing is shuffled."""
+    """The rows of `docs`, with all columns, that score below `threshold`. Nothing is shuffled."""
 
     def score(column: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": column})], _SCORING_BYTES)

@@ -1,6 +1,7 @@
 """The insults in these tests are made up for them."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ def edit_distance(a: str, b: str) -> int:
 )
 def test_the_trie_finds_what_the_edit_distance_allows(terms, words):
     terms, words = [*terms, "c" * 28], [*words, *("c" * n for n in (25, 26, 30, 31, 500))]
-    pairs = ((w, t, edit_distance(word, term)) for w, word in enumerate(words) for t, term in enumerate(terms))
+    pairs = product(enumerate(words), enumerate(terms))
+    pairs = ((w, t, edit_distance(word, term)) for (w, word), (t, term) in pairs)
     expected = [[w, t, edits] for w, t, edits in pairs if edits <= edits_allowed(terms[t])]
     assert sorted(Trie(terms).matches(pa.array(words)).T.tolist()) == expected
 
@@ -92,6 +94,7 @@ def test_without_both_kinds_of_label_nothing_is_toxic(spark, labels):
 
 def test_the_query_is_accurate_on_held_out_documents(spark, large_data):
     labels = queries.read_table(spark, large_data, "labels")
-    rows = queries.toxicity_scores(spark, large_data).where("held_out").join(labels, "doc_id").collect()
+    scored = queries.toxicity_scores(spark, large_data)
+    rows = scored.where("held_out").join(labels, "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.9
     assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.02
