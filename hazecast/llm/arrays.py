@@ -115,5 +115,5 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """Each sequence's raw bytes."""
-        buffers = [None, pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
+        buffers = [None, *map(pa.py_buffer, (self.offsets * self.values.itemsize, self.values))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)

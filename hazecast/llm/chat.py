@@ -30,7 +30,8 @@ def content_part(kind: str | Column, **fields: object) -> Column:
     if unknown := fields.keys() - PART_FIELDS.keys():
         raise ValueError(f"a part has no field {', '.join(sorted(unknown))}")
     values = {"type": kind, **fields}
-    return F.struct(*(F.lit(values.get(name)).cast(to).alias(name) for name, to in PART_FIELDS.items()))
+    typed = (F.lit(values.get(name)).cast(to).alias(name) for name, to in PART_FIELDS.items())
+    return F.struct(*typed)
 
 
 def escape(text: Column) -> Column:
@@ -80,7 +81,8 @@ class PartVisitor:
         return escape(F.coalesce(part["text"], F.lit("")))
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across = _at_least_one(part["width"] / self.patch_pixels)
+        down = _at_least_one(part["height"] / self.patch_pixels)
         return across * down
 
     def visit_audio(self, part: Column) -> Column:
@@ -146,7 +148,8 @@ def format_conversations(
     )
 
     def visited(slot: Column, number: Column) -> Column:
-        return slot.withField("number", number).withField("flat", visitor.visit(slot["part"], number))
+        flat = visitor.visit(slot["part"], number)
+        return slot.withField("number", number).withField("flat", flat)
 
     def written(slot: Column) -> Column:
         return F.concat(slot["before"], slot["flat"]["body"], slot["after"])
@@ -168,13 +171,14 @@ def format_conversations(
     rows = rows.withColumn("pieces", F.transform("slots", written))
     ends = _running_totals(F.transform("pieces", lambda piece: F.length(piece)))
     rows = rows.withColumn("spans", F.zip_with("slots", ends, placed))
-    trained = F.filter("spans", lambda span: span.n_tokens.isNull() & span.role.isin(*trained_roles))
+    trained = F.filter("spans", lambda s: s.n_tokens.isNull() & s.role.isin(*trained_roles))
+    mask = F.transform(trained, lambda s: s.dropFields("number", "type", "uri", "n_tokens", "role"))
     return rows.select(
         "conv_id",
         "segment",
         "n_turns",
         F.array_join("pieces", "").alias("formatted"),
-        F.transform(trained, lambda s: F.struct(s.start.alias("start"), s.length.alias("length"))).alias("loss_spans"),
+        mask.alias("loss_spans"),
         F.filter("spans", lambda span: span.n_tokens.isNotNull()).alias("attachments"),
     )
 
@@ -192,5 +196,6 @@ def read_turns(formatted: Column) -> Column:
 
 def read_trained_text(formatted: Column, loss_spans: Column) -> Column:
     """All that lies under the loss mask, unescaped, with nothing in between."""
-    texts = F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s.start + 1, s.length)))
+    escaped = F.transform(loss_spans, lambda s: F.substring(formatted, s.start + 1, s.length))
+    texts = F.transform(escaped, unescape)
     return F.array_join(texts, "")

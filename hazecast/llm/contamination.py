@@ -62,7 +62,7 @@ class Containment:
         return set(zip(*(words[first:] for first in range(min(self.width, len(words))))))
 
     def agreements_needed(self, size: int, window: int) -> int:
-        """How many hash functions agree, but for `miss_rate`, if an item of that size has leaked."""
+        """How many hash functions agree, but for `miss_rate`, if such an item has leaked."""
         chance, below = self.threshold * size / (size + window - 1), 0.0
         for n in range(_N_HASHES):
             below += math.comb(_N_HASHES, n) * chance**n * (1 - chance) ** (_N_HASHES - n)
@@ -172,7 +172,7 @@ def find_leaks(
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """Per row its `doc_id`, whether it is `contaminated`, with `n_items`, and the top `containment`.
+    """Per row its `doc_id`, whether it is `contaminated`, `n_items` and the top `containment`.
 
     Rows that share an id share the verdict. A row without an id cannot be traced and counts as
     clean. The `settings` and all other cases are those of `find_leaks`.

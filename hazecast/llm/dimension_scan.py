@@ -86,7 +86,7 @@ class DimensionScan:
             differences = left[rows] - right[columns]
             distances += np.vecdot(differences, differences)
             kept = distances <= share * radii
-            rows, columns, distances, radii = rows[kept], columns[kept], distances[kept], radii[kept]
+            rows, columns, distances, radii = (x[kept] for x in (rows, columns, distances, radii))
         return rows, columns
 
 

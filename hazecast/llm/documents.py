@@ -42,4 +42,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataF
     known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = texts_of(docs)
     chosen = known.join(texts, "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(most_rows)
-    return latest_rows(texts.join(broadcast_if_small(chosen, most_rows), "doc_id"), ["doc_id"], ["text"])
+    examples = texts.join(broadcast_if_small(chosen, most_rows), "doc_id")
+    return latest_rows(examples, ["doc_id"], ["text"])

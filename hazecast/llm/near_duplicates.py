@@ -165,7 +165,8 @@ class _Join:
         areas = met.join(store(homes).lookup, "first", "left")
         areas = areas.selectExpr("coalesce(home, first) AS area", "doc_id").distinct()
         load = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / similarity.block_docs))
-        return store(areas.join(self.members.rows, "doc_id").select("area", "doc_id", load.alias("load")))
+        sized = areas.join(self.members.rows, "doc_id")
+        return store(sized.select("area", "doc_id", load.alias("load")))
 
     def _compare(self, tiles: DataFrame, function, schema: str) -> DataFrame:
         filled = self._texts.join(self._work.store(tiles).lookup, "doc_id")
@@ -188,7 +189,7 @@ class _Join:
             "explode(sequence(0, n_loose + if(settled, 0, n_settled) - 1)) AS other",
         )
         return placed.selectExpr(
-            "area", "doc_id", "block", "least(block, other) AS left", "greatest(block, other) AS right"
+            "area", "doc_id", "block", "least(block, other) left", "greatest(block, other) right"
         )
 
     def links(self) -> DataFrame:
@@ -213,7 +214,7 @@ class _Join:
         tiles = blocks.selectExpr("*", "block AS left", "block AS right")
         early = connected_components(self._forest(tiles)).toDF("doc_id", "component")
         groups = members.join(early, "doc_id").groupBy("area", "component").count()
-        largest = groups.groupBy("area").agg(F.expr("max(struct(count, component)).component AS top"))
+        largest = groups.groupBy("area").agg(F.expr("max(struct(count, component)).component top"))
         marked = areas.join(early, "doc_id", "left").join(store(largest).lookup, "area", "left")
         settled = "coalesce(component, doc_id) <=> top AS settled"
         tiles = self._all_tiles(store(marked.selectExpr("area", "doc_id", "load", settled)).rows)

@@ -98,7 +98,8 @@ def _brute_force(vectors: DataFrame, queries: pa.RecordBatch, k: int) -> DataFra
         for batch in batches:
             for rows in pa.table(batch).to_batches(_ROWS_AT_ONCE):
                 ids, scores = rows["vec_id"].to_numpy(), values @ _matrix(rows).T
-                query, row = np.nonzero((scores >= best.floors[:, None]) & (query_ids[:, None] != ids))
+                others = query_ids[:, None] != ids
+                query, row = np.nonzero(others & (scores >= best.floors[:, None]))
                 best.offer(query, ids[row], scores[query, row])
         yield pa.record_batch(_found(query_ids, best), schema=schema)
 
@@ -190,14 +191,16 @@ class VectorIndex:
             nearest = np.argmax(directions(_matrix(rows))[0] @ centroids.T, axis=1)
             return {"vec_id": rows["vec_id"], "embedding": rows["embedding"], "list": nearest}
 
-        listed = keep(map_slices(vectors, assign, f"{self._columns}, list int"), "vector-lists").rows
+        listed = keep(map_slices(vectors, assign, f"{self._columns}, list int"), "lists").rows
         sizes = np.zeros(len(centroids), np.int64)
         for number, size in listed.groupBy("list").count().collect():
             sizes[number] = size
         self._task_rows = max(search.task_numbers // self._n_dimensions, 1)
         self._lists = _Lists(centroids, offsets_of(sizes), self._task_rows)
-        self._entries = map_slices(listed, self._lists.place, f"{self._columns}, list int, shard long")
-        self._scan = DimensionScan(self._n_dimensions, search.block_width, search.significance, search.seed)
+        placed = f"{self._columns}, list int, shard long"
+        self._entries = map_slices(listed, self._lists.place, placed)
+        tests = search.block_width, search.significance, search.seed
+        self._scan = DimensionScan(self._n_dimensions, *tests)
 
     def nearest(self, queries: DataFrame, k: int = 20) -> DataFrame:
         """Each usable query's `k` nearest found: `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -220,7 +223,9 @@ class VectorIndex:
             far = self._probe(bounded, k, n_probed, False, work)
             return keep(_ranked(near.union(far), k), "nearest-neighbours").rows
 
-    def recall(self, queries: DataFrame, found: DataFrame, k: int = 20, most_queries: int = 2000) -> float:
+    def recall(
+        self, queries: DataFrame, found: DataFrame, k: int = 20, most_queries: int = 2000
+    ) -> float:
         """The share of the true `k` nearest, by brute force on a sample of queries, in `found`."""
         trial = _sample(self._comparable(queries), most_queries)
         if not len(trial):
@@ -249,11 +254,12 @@ class VectorIndex:
         route = partial(self._lists.visits, n_probed=n_probed, at_home=at_home)
         schema = f"{queries.schema.toDDL()}, shard long, probes array<int>"
         visits = map_slices(queries, route, schema.replace(" NOT NULL", ""))
-        loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / self._task_rows).alias("n_blocks"))
-        loads = work.store(loads)
+        n_blocks = F.ceil(F.count("*") / self._task_rows)
+        loads = work.store(visits.groupBy("shard").agg(n_blocks.alias("n_blocks")))
         visits = visits.join(loads.lookup, "shard")
         visits = visits.withColumn("block", F.expr("pmod(xxhash64(vec_id), n_blocks)"))
         entries = self._entries.join(loads.lookup, "shard")
         entries = entries.withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
         tiles = visits.unionByName(entries, allowMissingColumns=True).drop("n_blocks")
-        return map_groups(tiles, ["shard", "block"], partial(_search_tile, scan=self._scan, k=k), _FOUND)
+        search = partial(_search_tile, scan=self._scan, k=k)
+        return map_groups(tiles, ["shard", "block"], search, _FOUND)

@@ -21,7 +21,8 @@ from hazecast.llm.tasks import Columns, arrow_schema, text_blocks
 from hazecast.llm.tokens import Encoder
 
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
+    "ids binary"
 )
 _MARKS_PER_SHARD = 16
 _ENCODING_BYTES = 1 << 21
@@ -178,7 +179,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     A sequence is padded to `window`, unless its length is a power of two.
     """
     ordered = F.expr("sort_array(collect_list(struct(offset, doc_id, string(ids) AS ids)))")
-    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), ordered.alias("parts"))
+    n_tokens = F.sum("length").alias("n")
+    sequences = pieces.groupBy("sequence_id").agg(n_tokens, ordered.alias("parts"))
     padded = F.expr(f"int(4 * if(bit_count(n) = 1, n, {window}))")
     joined = F.array_join(F.col("parts.ids"), "").cast("binary")
     return sequences.select(

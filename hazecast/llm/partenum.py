@@ -60,7 +60,8 @@ class PartEnum:
         sizes = sets.lengths
         largest_partner = sizes * self._threshold.denominator // self._threshold.numerator
         own_band = np.searchsorted(self._tops, sizes)
-        filled, rising = np.flatnonzero(sizes), np.flatnonzero(largest_partner > self._tops[own_band])
+        filled = np.flatnonzero(sizes)
+        rising = np.flatnonzero(largest_partner > self._tops[own_band])
         owners = np.concatenate([filled, rising])
         bands = np.concatenate([own_band[filled], own_band[rising] + 1])
         sizes, n_groups, needed = sizes[owners], self._n_groups[bands], self._needed[bands]

@@ -82,7 +82,8 @@ shingles AS (
     WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place = 0 OR count(*) OVER five = 5),
 sizes AS (
-    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    SELECT doc_id, count(shingle) AS n
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 pairs AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
@@ -136,7 +137,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), read_tokenizer(TOKENIZER))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = "doc_tokens", "sequence_id", "offset"
+    return pieces.select("doc_id", "start", "length", checksum, *place)
 
 
 def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,15 +163,18 @@ WITH worded AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION SELECT true, item_id, text FROM benchmark)),
-places AS (SELECT is_item, id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+places AS (
+    SELECT is_item, id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
 shingles AS (
     SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER five AS shingle FROM places
-    WINDOW five AS (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW five AS (
+        PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place = 0 OR count(*) OVER five = 5),
 items AS (SELECT id, shingle, count(*) OVER (PARTITION BY id) AS n FROM shingles WHERE is_item),
 leaks AS (
     SELECT docs.id AS doc_id, items.id AS item_id, count(*) / any_value(n) AS share
-    FROM shingles docs JOIN items USING (shingle) WHERE NOT is_item GROUP BY ALL HAVING share >= 0.8)
+    FROM shingles docs JOIN items USING (shingle) WHERE NOT is_item
+    GROUP BY ALL HAVING share >= 0.8)
 SELECT doc_id, count(share) > 0 AS contaminated, count(item_id) AS n_items,
     coalesce(max(share), 0) AS containment
 FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id"""

@@ -40,7 +40,9 @@ _PASSAGE_WINDOWS = 4096
 _CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 # Windows `start` to `end` of a document. Those that a shard leaves also have the other columns.
 _WINDOWS = "doc_id long, start long, end long"
-_PIECES = f"{_WINDOWS}, anchor long, shard struct<doc_id long, start long>, text binary, ranks binary"
+_PIECES = (
+    f"{_WINDOWS}, anchor long, shard struct<doc_id long, start long>, text binary, ranks binary"
+)
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +73,13 @@ def _anchored_windows(block: pa.RecordBatch, length: int) -> list[np.ndarray]:
     changed_at, anchors = _anchors(texts.values, length)
     starts = np.sort(np.concatenate([changed_at, texts.offsets[:-1]]))
     starts = starts[runs(starts)[0]]
-    anchors, docs = anchors[np.searchsorted(changed_at, starts, "right") - 1], texts.owner_at(starts)
+    docs = texts.owner_at(starts)
+    anchors = anchors[np.searchsorted(changed_at, starts, "right") - 1]
     # Periodic text renews its anchor all the time. Two entries are enough to show that it repeats.
     needed = places_in_runs(anchors, docs) < 2
     starts, anchors, docs = starts[needed], anchors[needed], docs[needed]
-    ends = np.minimum(np.append(starts[1:], len(texts.values)), texts.offsets[docs + 1] - length + 1)
+    next_starts = np.append(starts[1:], len(texts.values))
+    ends = np.minimum(next_starts, texts.offsets[docs + 1] - length + 1)
     origins = texts.offsets[docs]
     columns = anchors, block["doc_id"].to_numpy()[docs], starts - origins, ends - origins
     return [column[starts < ends] for column in columns]
@@ -107,7 +111,8 @@ def _search_shard(passages: pa.RecordBatch, length: int) -> Columns:
     starts, left = windows[firsts], ~repeated[firsts]
 
     def cut(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return Ragged(values[ranges(starts, lengths * left)], offsets_of(lengths * left)).to_binary()
+        lengths = lengths * left
+        return Ragged(values[ranges(starts, lengths)], offsets_of(lengths)).to_binary()
 
     return _locate(passages, texts, starts, counts) | {
         "anchor": pa.array(anchors[firsts], mask=~left),
@@ -122,11 +127,12 @@ def _merge_shards(pieces: pa.RecordBatch, length: int) -> Columns:
     pieces = pieces.sort_by(_CORPUS_ORDER)
     texts = Ragged.of_bytes(pieces["text"])
     counts = texts.lengths - length + 1
-    names = np.stack([column.to_numpy() for column in (pieces["anchor"], *pieces["shard"].flatten())])
+    names = np.stack([name.to_numpy() for name in (pieces["anchor"], *pieces["shard"].flatten())])
     lists = np.repeat(np.unique(names, axis=1, return_inverse=True)[1], counts)
     order = np.argsort(lists << 32 | Ragged.of_bytes(pieces["ranks"]).values.view(np.int32))
     windows, anchors = ranges(texts.offsets[:-1], counts), np.repeat(names[0], counts)
-    later = np.sort(merge_repeats(texts.values, length, windows[order], anchors[order], lists[order]))
+    later = merge_repeats(texts.values, length, windows[order], anchors[order], lists[order])
+    later.sort()
     firsts, counts = runs(texts.owner_at(later), later - np.arange(len(later)))
     return _locate(pieces, texts, later[firsts], counts)
 
@@ -155,9 +161,10 @@ def _suspect_passages(texts: DataFrame, length: int, work: Workspace) -> DataFra
         "doc_id",
         "first AS start",
         "xxhash64(key, part) AS likeness",
-        f"substring(text, first + 1, least(end - first, {_PASSAGE_WINDOWS}) + {length - 1}) AS text",
+        f"substring(text, first + 1, least(end - first, {_PASSAGE_WINDOWS}) + {length - 1}) text",
     )
-    return passages.hint("rebalance", "likeness").sortWithinPartitions("likeness", "doc_id", "start")
+    balanced = passages.hint("rebalance", "likeness")
+    return balanced.sortWithinPartitions("likeness", "doc_id", "start")
 
 
 def _routed(pieces: Stored, merge_windows: int, work: Workspace) -> DataFrame:
@@ -238,7 +245,8 @@ def _with_spans(docs: DataFrame, length: int, **sizes: int) -> DataFrame:
     docs = one_row_per_id(docs)
     found = repeated_spans(docs, length, **sizes)
     rows = docs.selectExpr("doc_id", "struct(*) AS row", "binary(nvl(string(text), '')) AS data")
-    return rows.join(found.lookup, "doc_id", "left").withColumn("spans", F.expr("nvl(spans, array())"))
+    marked = rows.join(found.lookup, "doc_id", "left")
+    return marked.withColumn("spans", F.expr("nvl(spans, array())"))
 
 
 def cut_repeated_bytes(docs: DataFrame, length: int = 100, **sizes: int) -> DataFrame:
@@ -272,7 +280,8 @@ def remove_repeated_passages(
     marked = _with_spans(docs, length, **sizes)
     marked = marked.where(~(first.end - first.start).eqNullSafe(F.length(data)))
     marked = marked.withColumn("spans", _on_characters(data, spans))
-    marked = marked.withColumn("left", F.when(F.size(spans) > 0, _without(data, spans).cast("string")))
+    left = F.when(F.size(spans) > 0, _without(data, spans).cast("string"))
+    marked = marked.withColumn("left", left)
     cut = row.withField("text", F.coalesce("left", row["text"]))
     if length_column in docs.columns:
         cut = cut.withField(length_column, F.coalesce(F.length("left"), row[length_column]))

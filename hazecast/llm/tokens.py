@@ -48,7 +48,7 @@ class Encoder:
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[Ragged, Ragged]:
-        """Each text's ids as uint32, and for each of its sentences the number of ids up to its end."""
+        """Each text's ids as uint32, and the number of them up to each end of a sentence."""
         words = words_of(column)
         closing = np.flatnonzero(_closing_words(words))
         sentences = Ragged(closing, np.searchsorted(closing, words.offsets))

@@ -63,7 +63,7 @@ UNWANTED_HOSTS = tuple(host_word_rule(name, words) for name, words in UNWANTED_H
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = UNWANTED_HOSTS, otherwise: str = ALLOW
 ) -> DataFrame:
-    """Per row of `page_id` and `url`: `page_id`, `host`, `path`, the first fitting `rule`, `verdict`.
+    """Per `page_id` and `url`: the id, `host`, `path`, the first fitting `rule` and a `verdict`.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; the path goes
     on up to `?` or `#`. Both are empty for a URL that is null or has no `://`. Where no rule fits,

@@ -30,8 +30,9 @@ def read_back(formatted):
 def test_parts_become_numbered_placeholders_with_their_token_counts(spark):
     image = {"type": "image", "uri": "cat.png", "width": 56, "height": 57}
     audio, unsized = {"type": "audio", "uri": "a.wav", "seconds": 1.5}, {"type": "image"}
+    document = {"type": "document", "uri": "d.pdf", "pages": 2}
     rows = [
-        (1, 1, "assistant", [text("Voilà 😀"), {"type": "document", "uri": "d.pdf", "pages": 2}, text("!")]),
+        (1, 1, "assistant", [text("Voilà 😀"), document, text("!")]),
         (1, 0, "user", [image, text("And <|image_9|>?"), audio, unsized]),
     ]
     formatted = chat.format_conversations(messages(spark, rows))

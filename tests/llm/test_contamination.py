@@ -26,20 +26,24 @@ def test_leaks_equal_brute_force(spark, index_bytes):
         for doc_id, present in enumerate(map(shingle_set, texts))
         for item_id, wanted in enumerate(map(shingle_set, items))
     )
-    docs, benchmark = documents(spark, [*enumerate(texts)]), frame(spark, ITEMS, [*enumerate(items)])
+    docs = documents(spark, [*enumerate(texts)])
+    benchmark = frame(spark, ITEMS, [*enumerate(items)])
     found = find_leaks(docs, benchmark, index_bytes=index_bytes)
     assert tuples(found) == [pair for pair in pairs if 5 * pair[2] >= 4 * pair[3]]
 
 
 def test_case_and_punctuation_hide_nothing_and_odd_rows_are_clean(spark):
-    question, leak = "Which river flows through the Évian valley?", "Q: «WHICH river, flows through the évian valley»"
+    question = "Which river flows through the Évian valley?"
+    leak = "Q: «WHICH river, flows through the évian valley»"
     items = frame(spark, ITEMS, [(1, question), (1, question), (2, None), (3, "?!"), (None, "x y")])
-    docs = documents(spark, [(1, leak), (1, leak), (2, None), (3, "?!"), (4, "Which river?"), (None, "")])
+    rows = [(1, leak), (1, leak), (2, None), (3, "?!"), (4, "Which river?"), (None, "")]
+    docs = documents(spark, rows)
     clean = [(doc_id, False, 0, 0) for doc_id in (2, 3, 4, None)]
     assert tuples(flag_contaminated(docs, items)) == [(1, True, 1, 1), (1, True, 1, 1), *clean]
     kept = remove_contaminated(docs, items)
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(2,), (3,), (4,), (None,)]
-    assert tuples(find_leaks(docs, items.limit(0))) == tuples(find_leaks(docs.limit(0), items)) == []
+    assert tuples(find_leaks(docs, items.limit(0))) == []
+    assert tuples(find_leaks(docs.limit(0), items)) == []
 
 
 def test_the_query_equals_its_statement(spark, sample_data):

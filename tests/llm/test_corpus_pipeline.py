@@ -55,7 +55,8 @@ def test_each_filter_takes_out_its_own_cases_and_keeps_the_columns(spark, plante
         for _, stage in corpus_pipeline.STAGES[:-1]:
             left = work.store(stage(spark, docs, folder)).rows
             assert left.dtypes == docs.dtypes
-            losses.append([doc_id for (doc_id,) in tuples(docs.join(left, "doc_id", "anti"), "doc_id")])
+            lost = tuples(docs.join(left, "doc_id", "anti"), "doc_id")
+            losses.append([doc_id for (doc_id,) in lost])
             docs = left
         expected = sorted((n, text, len(text or "")) for n, text in kept.items())
         assert tuples(docs, "doc_id", "text", "n_chars") == expected

@@ -56,7 +56,7 @@ def model(lessons):
 
 def test_code_lengths_equal_those_of_a_plain_coder(model):
     texts = ["the Bär", "", "d", "q", "und die trees and the 木", "bears bears"]
-    expected = [[plain_code_length(taught, text, 4) for taught in TAUGHT.values()] for text in texts]
+    expected = [[plain_code_length(own, text, 4) for own in TAUGHT.values()] for text in texts]
     np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)
 
 
@@ -69,7 +69,7 @@ def test_a_pruned_model_is_still_a_probability_distribution(lessons):
 
 def test_odd_rows_are_judged_by_their_whole_text(spark, model):
     mostly_german = "the bear " * 20_000 + "die Bäume " * 150_000
-    rows = [(1, "the tree"), (1, "the tree"), (2, mostly_german), (3, "12 + 3?"), (4, ""), (5, None)]
+    rows = [(1, "the tree")] * 2 + [(2, mostly_german), (3, "12 + 3?"), (4, ""), (5, None)]
     found = identify_languages(documents(spark, [*rows, (None, "Bär")]), model)
     assert tuples(found, "doc_id", "lang_pred", "round(score)") == [
         *[(1, "en", 1)] * 2,
@@ -82,7 +82,8 @@ def test_odd_rows_are_judged_by_their_whole_text(spark, model):
 
 def test_a_model_of_nothing_determines_nothing(spark):
     model = fit_language_model(frame(spark, LAYOUT, []))
-    assert tuples(identify_languages(documents(spark, [(1, "text")]), model)) == [(1, "und", 0, None)]
+    found = identify_languages(documents(spark, [(1, "text")]), model)
+    assert tuples(found) == [(1, "und", 0, None)]
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_data):

@@ -22,7 +22,8 @@ def corpus() -> dict[int, str | None]:
     for n_words, n_copies in [(8, 6), (13, 8), (40, 10), (150, 90), (30_000, 3)]:
         original = made_up_words(rng, n_words)
         most_edits = 1 + n_words // 30
-        texts += [" ".join(edited(rng, original, rng.randint(0, most_edits))) for _ in range(n_copies)]
+        copies = (edited(rng, original, rng.randint(0, most_edits)) for _ in range(n_copies))
+        texts += map(" ".join, copies)
     chain, stock = made_up_words(rng, 300), made_up_words(rng, 60)
     texts += [" ".join(chain[first : first + 100]) for first in range(0, 200, 8)]
     texts += [" ".join(stock + made_up_words(rng, rng.randint(3, 25))) for _ in range(60)]
@@ -39,7 +40,8 @@ def true_links(sets: dict[int, frozenset], threshold: Fraction) -> list[tuple[in
 
 def test_sets_have_the_sizes_of_the_definition(corpus):
     texts = [*corpus.values(), "x" * 5000, "x" * 5001, "a\x00 a \x00a a\x1cb a\u00a0b c d"]
-    assert Similarity().sets(pa.array(texts)).lengths.tolist() == [len(shingle_set(t)) for t in texts]
+    sizes = Similarity().sets(pa.array(texts)).lengths
+    assert sizes.tolist() == [len(shingle_set(text)) for text in texts]
 
 
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "9/10", "1"])
@@ -78,7 +80,8 @@ def test_groups_equal_brute_force_when_large_ones_are_cut_into_blocks(spark, cor
 
     *_, (last_id, last_text) = corpus.items()
     odd_rows = [(last_id, last_text), (last_id, ""), (None, last_text)]
-    found = near_duplicate_groups(documents(spark, [*corpus.items(), *odd_rows]), Similarity(block_docs=8))
+    docs = documents(spark, [*corpus.items(), *odd_rows])
+    found = near_duplicate_groups(docs, Similarity(block_docs=8))
     expected = sorted((doc_id, len(sets[doc_id]), lowest[doc_id]) for doc_id in sets)
     assert tuples(found) == [*expected, (None, len(sets[last_id]), None)]
 
@@ -88,7 +91,8 @@ def test_pairs_equal_brute_force(spark, corpus):
     first_with = {shingle_set(text, 3): doc_id for doc_id, text in sorted(corpus.items())[::-1]}
     assert tuples(links) == true_links({i: own for own, i in first_with.items()}, Fraction(7, 10))
     for doc_id, n_shingles, representative in tuples(members):
-        assert representative == (first_with[shingle_set(corpus[doc_id], 3)] if n_shingles else doc_id)
+        lowest = first_with[shingle_set(corpus[doc_id], 3)]
+        assert representative == (lowest if n_shingles else doc_id)
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -40,10 +40,12 @@ def test_the_scan_rejects_far_vectors_and_hardly_any_near_one():
 def test_recall_holds_with_uneven_lengths_a_hot_vector_and_many_shards(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 24))[rng.integers(12, size=2400)]
-    vectors = ((centres + rng.normal(size=(2400, 24))) * rng.lognormal(0, 0.5, (2400, 1))).astype("f4")
+    vectors = (centres + rng.normal(size=(2400, 24))) * rng.lognormal(0, 0.5, (2400, 1))
+    vectors = vectors.astype(np.float32)
     vectors[::3] = 3 * vectors[0]
     rows = table(spark, [*enumerate(vectors.tolist())])
-    index, asking = VectorIndex(rows, Search(block_width=8, task_numbers=24 * 100)), rows.where("vec_id % 20 = 0")
+    index = VectorIndex(rows, Search(block_width=8, task_numbers=24 * 100))
+    asking = rows.where("vec_id % 20 = 0")
     found = index.nearest(asking, k=10)
     recall = recall_of(tuples(found), vectors, 10)
     assert recall > 0.95

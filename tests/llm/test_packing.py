@@ -68,7 +68,8 @@ def test_a_little_padding_is_preferred_to_cutting_a_sentence(spark, definition,
     assert layout == [(0, 0, 1, 0, 6), (0, 6, 2, 0, 4), (1, 0, 2, 4, 8)]
     first, second = tuples(assemble_sequences(pieces, window=12, pad_id=7))
     assert first[1:3] == (10, [1, 2])
-    assert np.frombuffer(first[3], "<u4").tolist() == [*ids_of("a b c d e"), *ids_of("f g h.")[:-1], 7, 7]
+    padded = [*ids_of("a b c d e"), *ids_of("f g h.")[:-1], 7, 7]
+    assert np.frombuffer(first[3], "<u4").tolist() == padded
     assert np.frombuffer(second[3], "<u4").tolist() == ids_of("i j k l m n.")
 
 
@@ -76,8 +77,10 @@ def test_sequences_over_many_shards_hold_all_ids_in_order(spark, definition, ids
     rng = random.Random(4)
     texts = [*AWKWARD_TEXTS, " ".join(made_up_words(rng, 20_000))]
     texts += [". ".join(made_up_words(rng, rng.randint(1, 90))) for _ in range(300)]
-    rows = [(None, "no id"), (-7, "same"), (-7, "same"), (-7, "tie"), *enumerate(texts), (2**63 - 1, "z")]
-    docs, packing = documents(spark, rows[::-1]), Packing(256, stretch_windows=20, shard_bytes=20_000)
+    rows = [(None, "no id"), (-7, "same"), (-7, "same"), (-7, "tie"), *enumerate(texts)]
+    rows.append((2**63 - 1, "z"))
+    docs = documents(spark, rows[::-1])
+    packing = Packing(256, stretch_windows=20, shard_bytes=20_000)
     columns = "sequence_id", "offset", "length", "ids"
     pieces = tuples(pack_documents(docs, definition, packing), *columns)
 

@@ -53,7 +53,8 @@ def test_the_sample_is_bounded_and_has_one_valid_label_per_document(spark):
 def test_odd_rows_are_scored_by_their_whole_text(spark):
     prose = " ".join(f"Word{n} follows the one before it." for n in range(30))
     rows = [(n, prose[n:] if n % 2 else "$$$ " * (n + 5)) for n in range(60)]
-    model = fit_quality_model(documents(spark, rows), frame(spark, LABELS, [(n, n % 2) for n in range(60)]))
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(60)])
+    model = fit_quality_model(documents(spark, rows), labels)
     odd = [(1, prose), (1, prose), (2, prose + " $$$" * 400_000), (3, ""), (4, None), (None, prose)]
     ids, scores = zip(*tuples(score_quality(documents(spark, odd), model)))
     assert ids == (1, 1, 2, 3, 4, None)

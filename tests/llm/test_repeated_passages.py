@@ -38,7 +38,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(pattern, n_repeats,
     order = suffix_array(np.frombuffer(data, np.uint8))
     suffixes = [data[start:] for start in order]
     assert suffixes == sorted(data[start:] for start in range(len(data)))
-    shared = [min(len(os.path.commonprefix(pair)), limit) for pair in zip([b"", *suffixes], suffixes)]
+    neighbours = zip([b"", *suffixes], suffixes)
+    shared = [min(len(os.path.commonprefix(pair)), limit) for pair in neighbours]
     assert common_prefixes(np.frombuffer(data, np.uint8), order, limit).tolist() == shared
 
 
@@ -83,7 +84,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_equals_brute_force(spark, small_data):
     docs = pq.read_table(f"{small_data}/documents.parquet").to_pydict()
+    texts = dict(zip(docs["doc_id"], docs["text"]))
     assert tuples(queries.repeated_byte_report(spark, small_data)) == [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in brute_force(dict(zip(docs["doc_id"], docs["text"])), 100)
+        for doc_id, n_bytes, spans, kept in brute_force(texts, 100)
     ]

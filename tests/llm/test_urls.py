@@ -24,7 +24,8 @@ def test_the_first_match_is_that_of_regular_expressions(patterns, strings):
     automaton = WildcardAutomaton(["".join(pattern) for pattern in patterns])
     regexes = ["".join(map(AS_REGEX.get, pattern)) for pattern in patterns]
     expected = [next((n for n, r in enumerate(regexes) if re.fullmatch(r, s)), -1) for s in strings]
-    assert automaton.first_match(Ragged.of_bytes(pa.array(strings, pa.string()))).tolist() == expected
+    found = automaton.first_match(Ragged.of_bytes(pa.array(strings, pa.string())))
+    assert found.tolist() == expected
 
 
 def test_states_are_carried_from_one_machine_word_to_the_next():
@@ -39,7 +40,7 @@ def test_verdicts_worked_out_by_hand(spark):
     # The addresses are made up for the test.
     cases = [
         ("http://A.Example.COM/en/1?q=/x", "a.example.com", "/en/1", "example.com/en/", "block"),
-        ("x://m.www.example.com/en/#a", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("://m.www.example.com/en/#a", "m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?/en/", "example.com", "", None, "allow"),
@@ -54,7 +55,8 @@ def test_verdicts_worked_out_by_hand(spark):
         (None, "", "", None, "allow"),
     ]
     rows = [(0, *cases[0]), *((n, *case) for n, case in enumerate(cases)), (None, *cases[0])]
-    pages = with_clashing_columns(frame(spark, "page_id long, url string", [row[:2] for row in rows]))
+    pages = frame(spark, "page_id long, url string", [row[:2] for row in rows])
+    pages = with_clashing_columns(pages)
     judged = judge_urls(pages, [*site_rules(queries.SITES), *UNWANTED_HOSTS])
     assert tuples(judged) == [(page_id, *outcome) for page_id, _, *outcome in rows]
     assert tuples(judge_urls(pages.limit(0))) == []
