@@ -32,6 +32,17 @@ def one_row_per_id(frame: DataFrame, key: str = "doc_id", content: str = "text")
     return chosen.unionByName(frame.join(repeated, key, "anti"))
 
 
+def luck(key: str) -> Column:
+    """A number from 0 up to 1 that depends on the `key` alone and looks random."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 53)) / (1 << 53)
+
+
+def luckiest(frame: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """Up to `most_rows` rows, chosen by their `key`. Hardly more than those meet in one task."""
+    share = (most_rows + 6 * most_rows**0.5 + 20) / max(frame.count(), 1)
+    return frame.where(luck(key) < share).orderBy(luck(key), key).limit(most_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of up to `most_rows` documents, chosen by a hash of the id.
 
@@ -41,6 +52,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataF
     known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int"))
     known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = texts_of(docs)
-    chosen = known.join(texts, "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(most_rows)
+    chosen = luckiest(known.join(texts, "doc_id", "semi"), "doc_id", most_rows)
     examples = texts.join(broadcast_if_small(chosen, most_rows), "doc_id")
     return latest_rows(examples, ["doc_id"], ["text"])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import offsets_of, ranges, runs, scramble
 from hazecast.llm.dimension_scan import BestLists, DimensionScan, directions
-from hazecast.llm.documents import one_row_per_id
+from hazecast.llm.documents import luckiest, one_row_per_id
 from hazecast.llm.staging import Workspace, keep
 from hazecast.llm.tasks import Columns, arrow_schema, map_groups, map_slices, one_batch
 from hazecast.operators.rows import top_rows
@@ -59,7 +59,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, most_rows: int) -> pa.RecordBatch:
-    return one_batch(vectors.orderBy(F.xxhash64("vec_id")).limit(most_rows).toArrow())
+    return one_batch(luckiest(vectors, "vec_id", most_rows).toArrow())
 
 
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:

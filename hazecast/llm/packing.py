@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import Ragged, changes, offsets_of, ranges
-from hazecast.llm.documents import texts_of
+from hazecast.llm.documents import luck, texts_of
 from hazecast.llm.tasks import Columns, arrow_schema, text_blocks
 from hazecast.llm.tokens import Encoder
 
@@ -136,9 +136,9 @@ def _in_shards(texts: DataFrame, packing: Packing) -> DataFrame:
     after every few marks. Unlike a range partitioning, this evens out bytes rather than rows, and
     gives the same shards in every run.
     """
-    luck = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    marks = texts.where("doc_id IS NOT NULL").select("doc_id", (luck / size).alias("rank"))
+    rank = (luck("doc_id") / size).alias("rank")
+    marks = texts.where("doc_id IS NOT NULL").select("doc_id", rank)
     marks = marks.where(F.col("rank") < _MARKS_PER_SHARD / packing.shard_bytes)
     marks = marks.orderBy("rank").limit(_MARKS_PER_SHARD * packing.most_shards).toArrow()
     firsts = np.sort(marks["doc_id"].to_numpy())[_MARKS_PER_SHARD::_MARKS_PER_SHARD]
