@@ -43,9 +43,10 @@ def _deal(entries: np.ndarray, shift: int) -> Columns:
     """Packs of entries whose keys agree above the lowest `shift` bits.
 
     Of a key that is frequent here, two entries go to its bucket, which is enough to show that it
-    repeats. The others share a route of their own, so that no bucket is flooded.
+    repeats. The others share a route of their own, so that no bucket is flooded. Which those are
+    depends on their order, so a task that is run again must be given its entries in the same one.
     """
-    order = np.argsort(entries[0])
+    order = np.argsort(entries[0], kind="stable")
     starts, lengths = runs(entries[0, order])
     frequent = lengths >= 4
     routes = entries[0] >> shift
@@ -57,7 +58,7 @@ def _deal(entries: np.ndarray, shift: int) -> Columns:
 
 
 def _deal_again(packs: pa.RecordBatch, n_columns: int, shift: int) -> Columns:
-    return _deal(_unpack(packs, n_columns), shift)
+    return _deal(_unpack(packs.sort_by("entries"), n_columns), shift)
 
 
 def _repeated(packs: pa.RecordBatch, names: Sequence[str]) -> Columns:
@@ -77,8 +78,9 @@ def repeated_keys(
 ) -> DataFrame:
     """Rows of `key` and the `payload` columns for every entry whose key occurs more than once.
 
-    `entries_of` gives for a block of texts an array of uniform 64-bit keys, then one of int64 for
-    each payload column. Keys come back shortened, so a few that differed may now be equal.
+    `texts` has a distinct `doc_id` in each row. `entries_of` gives for a block of them an array of
+    uniform 64-bit keys, then one of int64 for each payload column. Keys come back shortened, so a
+    few that differed may now be equal.
 
     A bucket holds about `2 ** bucket_bits` of the `n_expected` entries. Beyond `2 ** fan_out_bits`
     buckets, entries reach theirs in several shuffles, so that packs do not get small.
@@ -104,7 +106,7 @@ def repeated_keys(
         for entries in gathered(batches):
             yield pa.record_batch(_deal(entries, key_bits - hops[0]), schema=schema)
 
-    packs = texts.mapInArrow(first_deal, _PACKS)
+    packs = texts.sortWithinPartitions("doc_id").mapInArrow(first_deal, _PACKS)
     for done, bits in pairwise(hops):
         share = F.pmod(F.xxhash64("entries"), F.lit(1 << (route_bits - done)))
         deal = partial(_deal_again, n_columns=len(names), shift=key_bits - bits)

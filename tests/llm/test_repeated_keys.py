@@ -14,10 +14,10 @@ def test_all_repeated_keys_are_found_in_one_shuffle_or_several(spark, fan_out_bi
         return np.where(ids % 3 == 0, -1, np.where(ids % 50 == 1, ids + 1, ids))
 
     def entries(block):
-        ids = block["id"].to_numpy()
+        ids = block["doc_id"].to_numpy()
         return [scramble(value_of(ids)), ids]
 
-    texts = spark.range(6000, numPartitions=8).selectExpr("id", "'' AS text")
+    texts = spark.range(6000, numPartitions=8).selectExpr("id AS doc_id", "'' AS text")
     found = repeated_keys(texts, entries, ["id"], 6000, bucket_bits=8, fan_out_bits=fan_out_bits)
     found = {number for (number,) in tuples(found, "id")}
 
