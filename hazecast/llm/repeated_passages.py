@@ -12,6 +12,7 @@ of half that length, so equal windows have equal anchors, and neighbours mostly
 Hashes only decide which bytes are compared. Every removal rests on a comparison of the bytes.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -217,6 +218,11 @@ def repeated_spans(
         return keep(_joined_up(covered), "repeated-spans", "sum(size(spans))")
 
 
+def _of_text(function: Callable[[Column, Column], Column]) -> Column:
+    """`function` of `data` and `spans`. As a lambda's variable, the bytes are copied only once."""
+    return F.transform(F.array("data"), lambda data: function(data, F.col("spans")))[0]
+
+
 def _on_characters(data: Column, spans: Column) -> Column:
     """The spans without the ends that cover only part of a character."""
 
@@ -256,12 +262,11 @@ def cut_repeated_bytes(docs: DataFrame, length: int = 100, **sizes: int) -> Data
     document, with the greatest of their texts. A row without an id neither loses bytes nor counts
     as an earlier copy. An empty table gives no rows.
     """
-    data, spans = F.col("data"), F.col("spans")
     return _with_spans(docs, length, **sizes).select(
         "doc_id",
-        F.length(data).cast("long").alias("n_bytes"),
-        spans,
-        _without(data, spans).alias("kept"),
+        F.length("data").cast("long").alias("n_bytes"),
+        "spans",
+        _of_text(_without).alias("kept"),
     )
 
 
@@ -279,8 +284,8 @@ def remove_repeated_passages(
     first = F.get(spans, 0)
     marked = _with_spans(docs, length, **sizes)
     marked = marked.where(~(first.end - first.start).eqNullSafe(F.length(data)))
-    marked = marked.withColumn("spans", _on_characters(data, spans))
-    left = F.when(F.size(spans) > 0, _without(data, spans).cast("string"))
+    marked = marked.withColumn("spans", _of_text(_on_characters))
+    left = F.when(F.size(spans) > 0, _of_text(_without).cast("string"))
     marked = marked.withColumn("left", left)
     cut = row.withField("text", F.coalesce("left", row["text"]))
     if length_column in docs.columns:
