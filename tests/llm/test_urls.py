@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hazecast.llm import queries
+from hazecast.llm.__main__ import main
 from hazecast.llm.arrays import Ragged
 from hazecast.llm.urls import UNWANTED_HOSTS, judge_urls, site_rules
 from hazecast.llm.wildcards import WildcardAutomaton
@@ -66,3 +67,9 @@ def test_verdicts_worked_out_by_hand(spark):
 def test_the_query_equals_its_statement(spark, sample_data):
     expected = run_corpus_sql(queries.URL_VERDICTS_SQL, sample_data)
     assert_same_rows(queries.url_verdicts(spark, sample_data), expected)
+
+
+def test_the_command_line_writes_a_query(spark, small_data, tmp_path):
+    main(["url_verdicts", "--data", small_data, "--output", f"{tmp_path}/verdicts"])
+    written = spark.read.parquet(f"{tmp_path}/verdicts")
+    assert tuples(written) == tuples(queries.url_verdicts(spark, small_data))
