@@ -5,15 +5,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.cli.options import INPUT, MONTHLY, SIZES, SPEC, STREAM, Request
+from hazecast.cli.options import (
+    INPUT,
+    MONTHLY,
+    READING_FOLDER,
+    SIZES,
+    SPEC,
+    STREAM,
+    WEATHER_FOLDER,
+    Request,
+)
 from hazecast.jobs import end_to_end, forecasting, ingestion, preparation, training_tables
 from hazecast.jobs.output import JobOutput, JobResult
 from hazecast.models import studies
-from hazecast.models.learners import LEARNERS, load_model
+from hazecast.models.forest import Forest
 from hazecast.plans import collection, features, histories, hourly, network
 from hazecast.queries.catalog import all_queries
-from hazecast.sources import reading_files
+from hazecast.sources.csv_files import read_csv_inferred
 from hazecast.sources.keyed_table import KeyedTable
+from hazecast.sources.monthly_files import HOURLY_FILES, WEATHER_FILES, read_folder
 from hazecast.streaming import alignment, forecasts, hours, landing, readings
 from hazecast.streaming.job import StreamJob
 from hazecast.streaming.replay import landing_stream
@@ -82,28 +92,37 @@ def export_weather(request: Request) -> JobResult:
     return JobOutput(request.output).finish(rows)
 
 
-@command(*INPUT, "--output", "--from-folder", "--sensor")
+@command(*INPUT, "--output", *READING_FOLDER)
 def merge_files(request: Request) -> JobResult:
     """Merge monthly PM2.5 files of differing layouts into one set of distinct readings."""
-    if request.from_folder:
-        files = reading_files.read_folder(request.spark, request.from_folder, request.sensor)
-    else:
-        files = request.tables["reading_files"]
-    return ingestion.merge_reading_files(files, request.output)
+    return ingestion.merge_reading_files(request.reading_files, request.output)
+
+
+@command(*INPUT, "--output", *WEATHER_FOLDER)
+def merge_weather(request: Request) -> JobResult:
+    """Merge monthly weather files of differing layouts into one ordered history per station."""
+    return ingestion.merge_weather_files(request.weather_files, request.output)
+
+
+@command("--folder", "--output")
+def import_csv(request: Request) -> JobResult:
+    """Store a headered CSV file as Parquet, with the types that its values suggest."""
+    rows = read_csv_inferred(request.spark, request.folder)
+    return _stored(rows, request).after({"types": dict(rows.dtypes)})
 
 
 @command("--folder", "--id", "--output")
 def import_weather(request: Request) -> JobResult:
     """Turn one station's monthly weather files into the weather_hours table."""
-    return ingestion.import_weather_files(request.spark, request.folder, request.id, request.output)
+    files = read_folder(request.spark, request.folder, WEATHER_FILES, request.id)
+    return ingestion.import_weather_files(files, request.output)
 
 
 @command("--folder", "--id", "--output", "--load")
 def import_hours(request: Request) -> JobResult:
     """Turn one sensor's files of hourly weather and PM2.5 into the sensor_hours table."""
-    return ingestion.import_hourly_files(
-        request.spark, request.folder, request.id, request.output, request.load or 1
-    )
+    files = read_folder(request.spark, request.folder, HOURLY_FILES, request.id)
+    return ingestion.import_hourly_files(files, request.output, request.load or 1)
 
 
 @command(*INPUT, "--output")
@@ -179,15 +198,17 @@ def build_training_table(request: Request) -> JobResult:
 @command(*INPUT, "--output", *SPEC, "--points")
 def split(request: Request) -> JobResult:
     """Split each sensor's training rows by time into train, validation and test."""
-    rows = features.forecast_features(hourly.aqi_series(request.sensor_hours), request.spec)
+    rows = features.forecast_features(request.series, request.spec)
     return _stored(features.chronological_split(rows, request.spec, request.points), request)
 
 
 @command(*INPUT, "--store", "--table", *SPEC)
 def publish_features(request: Request) -> JobResult:
     """Upsert the training rows of the delivered hours into a feature table."""
-    rows = training_tables.training_rows(request.sensor_hours, request.spec)
-    return _row_count(training_tables.publish(request.feature_store, rows, request.table).read())
+    table = training_tables.publish_hours(
+        request.feature_store, request.sensor_hours, request.table, request.spec
+    )
+    return _row_count(table.read())
 
 
 @command(*INPUT, "--store", "--table", *SPEC, "--load")
@@ -209,6 +230,15 @@ def payloads_to_features(request: Request) -> JobResult:
     )
 
 
+@command(*INPUT, *READING_FOLDER, *WEATHER_FOLDER, "--output", "--store", "--model", *SIZES, *SPEC)
+def files_to_forecast(request: Request) -> JobResult:
+    """Run every stage from monthly CSV files to a trained model and each sensor's forecast."""
+    inputs = request.reading_files, request.weather_files, request.sensors_of_files
+    return end_to_end.files_to_forecast(
+        *inputs, request.feature_store, request.model, request.output, request.sizes, request.spec
+    )
+
+
 @command("--store", "--view", "--table", *SPEC)
 def define_view(request: Request) -> JobResult:
     """Define the view that names a feature table's features and labels."""
@@ -228,7 +258,7 @@ def compact(request: Request) -> JobResult:
 @command("--store", "--view", "--model", *SIZES, "--gap", "--learner")
 def train(request: Request) -> JobResult:
     """Train, score and save one ensemble per horizon of a view."""
-    view, learner = request.feature_store.view(request.view), LEARNERS[request.learner]
+    view, learner = request.feature_store.view(request.view), request.learner
     return forecasting.train_and_evaluate(view, request.model, request.sizes, request.gap, learner)
 
 
@@ -259,7 +289,7 @@ def tune(request: Request) -> JobResult:
 @command("--store", "--view", "--model", "--output")
 def predict(request: Request) -> JobResult:
     """Predict every horizon for a view's validation and test rows with a saved model."""
-    model = load_model(request.spark, request.model)
+    model = Forest.load(request.spark, request.model)
     view = request.feature_store.view(request.view)
     examples = studies.split_examples(forecasting.examples_for(model, view.table.read()))
     return forecasting.predict_held_out(model, examples, request.output)
@@ -268,17 +298,14 @@ def predict(request: Request) -> JobResult:
 @command(*INPUT, "--model", "--output", *SPEC)
 def forecast(request: Request) -> JobResult:
     """Issue every sensor's forecast from a saved model, without training."""
-    return forecasting.issue_forecasts(
-        request.sensor_hours, request.model, request.output, request.spec
-    )
+    return forecasting.issue_forecasts(request.series, request.model, request.output, request.spec)
 
 
 @command(*INPUT, "--model", "--output", *SPEC)
 def explain(request: Request) -> JobResult:
     """Break each of those forecast values down by feature."""
-    return forecasting.explain_forecasts(
-        request.sensor_hours, request.model, request.output, request.spec
-    )
+    series = request.series
+    return forecasting.explain_forecasts(series, request.model, request.output, request.spec)
 
 
 @command("name", "--data", "--output")

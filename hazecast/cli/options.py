@@ -10,13 +10,14 @@ from hazecast.functions.aqi import PM25_BANDS, Band
 from hazecast.jobs import ingestion
 from hazecast.jobs.forecasting import TRIAL_DEPTHS
 from hazecast.jobs.training_tables import TRAINING_TABLE, TRAINING_VIEW
-from hazecast.models.forest import Forest, ForestSettings
-from hazecast.models.learners import LEARNERS
+from hazecast.models.forest import LEARNERS, RANDOM_FOREST, ForestSettings
 from hazecast.operators.split import SPLIT_POINTS
-from hazecast.plans import collection, histories, network
+from hazecast.plans import collection, histories, hourly, network
 from hazecast.plans.features import SINGLE_TARGET_ROWS, STANDARD, FeatureSpec
 from hazecast.queries.catalog import all_queries
+from hazecast.schemas import TABLES
 from hazecast.sources.feature_store import FeatureStore, Versioned
+from hazecast.sources.monthly_files import READING_FILES, WEATHER_FILES, read_folder
 from hazecast.sources.tables import Tables
 from hazecast.streaming.readings import ALLOWED_LATENESS
 
@@ -63,6 +64,8 @@ OPTIONS = {
     "--folder": _option("a folder of CSV files", required=True),
     "--location": _option("the folder of a keyed table", required=True),
     "--from-folder": _option("read files from this folder, in place of reading_files"),
+    "--weather-folder": _option("read files from this folder, in place of weather_files"),
+    "--station": _option("the station of all files, unless they lie under location_id=<id>/", int),
     "--id": _option("the sensor or station that the files belong to", int, required=True),
     "--sensor": _option("the sensor of all files, unless they lie under sensor_id=<id>/", int),
     "--ids": _option("only these sensors or stations", int, nargs="+"),
@@ -87,15 +90,12 @@ OPTIONS = {
     "--table": _option("the feature table, as NAME:VERSION", _versioned, default=TRAINING_TABLE),
     "--view": _option("the feature view, as NAME:VERSION", _versioned, default=TRAINING_VIEW),
     "--model": _option("the folder of the saved model", required=True),
-    "--learner": _option("(default: %(default)s)", choices=list(LEARNERS), default=Forest.KIND),
+    "--learner": _option("(default: %(default)s)", choices=list(LEARNERS), default=RANDOM_FOREST),
     "--trees": _option("per horizon (default: %(default)s)", int, default=_FULL_SIZE.n_trees),
-    "--max-depth": _option("levels within a region (default: no limit)", int),
-    "--seed": _option("of the random cuts (default: %(default)s)", int, default=_FULL_SIZE.seed),
-    "--region-rows": _option(
-        "the most rows one task learns from (default: %(default)s)",
-        int,
-        default=_FULL_SIZE.region_rows,
-    ),
+    "--max-depth": _option("of a tree (default: no limit, which for MLlib is 30)", int),
+    "--seed": _option("of all random choices (default: %(default)s)", int, default=_FULL_SIZE.seed),
+    "--min-leaf": _option("the fewest rows in a leaf", int, default=_FULL_SIZE.min_leaf),
+    "--min-split": _option("the fewest rows that are divided", int, default=_FULL_SIZE.min_split),
     "--depths": _option("to try (default: %(default)s)", int, nargs="+", default=TRIAL_DEPTHS),
     "--lateness": _option("in hours (default: 24)", _hours, default=ALLOWED_LATENESS),
     "--every": _option("keep running at this interval, like '1 minute' (default: catch up, stop)"),
@@ -104,8 +104,10 @@ OPTIONS = {
 
 INPUT = ("--data", "--input")
 MONTHLY = (*INPUT, "--monthly-readings", "--monthly-weather")
+READING_FOLDER = ("--from-folder", "--sensor")
+WEATHER_FOLDER = ("--weather-folder", "--station")
 SPEC = ("--lags", "--rolling-sizes", "--horizons")
-SIZES = ("--trees", "--max-depth", "--seed", "--region-rows")
+SIZES = ("--trees", "--max-depth", "--seed", "--min-leaf", "--min-split")
 STREAM = (*INPUT, "--output", "--every", "--files-per-batch")
 
 
@@ -122,6 +124,28 @@ class Request(argparse.Namespace):
     def sensor_hours(self) -> DataFrame:
         return self.tables["sensor_hours"]
 
+    @property
+    def series(self) -> DataFrame:
+        return hourly.stored_series(self.sensor_hours)
+
+    @property
+    def reading_files(self) -> DataFrame:
+        if self.from_folder:
+            return read_folder(self.spark, self.from_folder, READING_FILES, self.sensor)
+        return self.tables["reading_files"]
+
+    @property
+    def weather_files(self) -> DataFrame:
+        if self.weather_folder:
+            return read_folder(self.spark, self.weather_folder, WEATHER_FILES, self.station)
+        return self.tables["weather_files"]
+
+    @property
+    def sensors_of_files(self) -> DataFrame:
+        if self.sensor is None or self.station is None:
+            return self.tables["sensors"]
+        return self.spark.createDataFrame([(self.sensor, self.station, "pm25")], TABLES["sensors"])
+
     @property
     def readings(self) -> DataFrame:
         if self.monthly_readings:
@@ -148,4 +172,4 @@ class Request(argparse.Namespace):
 
     @property
     def sizes(self) -> ForestSettings:
-        return ForestSettings(self.trees, self.max_depth, self.seed, self.region_rows)
+        return ForestSettings(self.trees, self.max_depth, self.seed, self.min_leaf, self.min_split)

@@ -1,8 +1,11 @@
-"""Missing and non-finite doubles."""
+"""Missing and non-finite doubles, and numbers written as text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_WHOLE_NUMBER = r"\A-?[0-9]{1,18}\z"
+
 
 def is_finite_sql(value: str) -> str:
     """SQL that is true for a number other than null, NaN and the infinities, else false."""
@@ -12,3 +15,13 @@ def is_finite_sql(value: str) -> str:
 def is_finite(value: str) -> Column:
     """True for a number other than null, NaN and the infinities, else false."""
     return F.expr(is_finite_sql(value))
+
+
+def inferred_kind_sql(text: str) -> str:
+    """An SQL aggregate for the narrowest of `bigint`, `double` and `string` that holds all texts.
+
+    Nulls do not count, and without any text it is `empty`.
+    """
+    width = f"""CASE WHEN {text} IS NULL THEN 0 WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN 1
+        WHEN {text} RLIKE r'{PLAIN_DECIMAL}' THEN 2 ELSE 3 END"""
+    return f"array('empty', 'bigint', 'double', 'string')[nvl(max({width}), 0)]"

@@ -1,14 +1,16 @@
-"""Every stage from landed responses to the published feature table, able to resume."""
+"""Whole chains: from landed responses to the feature table, and from CSV files to a forecast."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hazecast.jobs import ingestion, preparation, training_tables
+from hazecast.jobs import forecasting, ingestion, preparation, training_tables
 from hazecast.jobs.output import JobOutput, JobResult
-from hazecast.operators.rows import union_by_name
+from hazecast.models.forest import Forest, ForestSettings
+from hazecast.operators.rows import broadcast_if_small, union_by_name
 from hazecast.plans import collection
-from hazecast.plans.features import STANDARD, FeatureSpec
+from hazecast.plans.features import STANDARD, FeatureSpec, forecast_features, spread_targets
 from hazecast.sources.feature_store import FeatureStore, Versioned
 from hazecast.sources.journal import Journal
 
@@ -84,3 +86,44 @@ def payloads_to_feature_table(
         "training_rows", lambda out: training_tables.training_table_from_hours(hours, out, spec)
     )
     return JobResult(training_tables.publish(store, rows, table).read(), stages.report)
+
+
+def files_to_forecast(
+    reading_files: DataFrame,
+    weather_files: DataFrame,
+    sensors: DataFrame,
+    store: FeatureStore,
+    model_location: str,
+    output: str,
+    settings: ForestSettings = ForestSettings(),
+    spec: FeatureSpec = STANDARD,
+) -> JobResult:
+    """Merge monthly files, publish their training rows, train through the view, and forecast.
+
+    Each stage's table and quarantine are stored under `output`, and a rerun replaces them. Returns
+    the forecasts, each with the number and the mean target of the rows its horizon learnt from.
+    """
+    report = {}
+
+    def run(name: str, job: Callable[..., JobResult], *inputs: object) -> DataFrame:
+        result = job(*inputs, f"{output}/{name}")
+        report[name] = result.report
+        return result.table
+
+    readings = run("readings", ingestion.merge_reading_files, reading_files)
+    weather = run("weather", ingestion.import_weather_files, weather_files)
+    hours = run("hours", preparation.hourly_aqi_table, sensors, weather, readings)
+    series = run("series", training_tables.unambiguous_series, hours)
+
+    training_tables.publish(store, spread_targets(forecast_features(series, spec), spec))
+    shape = training_tables.define_training_view(store, spec=spec).report["features"]["shape"]
+    report["training_rows"] = {"rows_in_table": shape[0]}
+    view = store.view(training_tables.TRAINING_VIEW)
+    report["model"] = forecasting.train_and_evaluate(view, model_location, settings).report
+
+    issue = partial(forecasting.issue_forecasts, spec=spec)
+    issued = run("forecasts", issue, series, model_location)
+    model = Forest.load(store.spark, model_location)
+    means = broadcast_if_small(model.train_means(), len(model.horizons))
+    columns = [*issued.columns[:-1], "n_train", "baseline AS mean_train_target", "predicted"]
+    return JobResult(issued.join(means, "horizon").selectExpr(*columns), report)

@@ -7,14 +7,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import wall_clock
 from hazecast.jobs.output import JobOutput, JobResult
 from hazecast.operators.rows import counted, nan_to_null
 from hazecast.plans import collection, histories
-from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, READING_VALUES, TABLES, WEATHER_VALUES
+from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, READING_VALUES, TABLES
 from hazecast.session import cached
-from hazecast.sources import reading_files
-from hazecast.sources.csv_files import read_csv, read_csv_by_name, replace_csv_partitions
+from hazecast.sources import monthly_files
+from hazecast.sources.csv_files import read_csv, replace_csv_partitions
 from hazecast.sources.keyed_table import KeyedTable
+from hazecast.sources.monthly_files import HOURLY_FILES, READING_FILES, WEATHER_FILES, FileKind
 from hazecast.sources.responses import read_documents, read_pages, refused_responses
 
 MONTHLY_READINGS = (
@@ -25,12 +27,12 @@ CHUNK_KEY = ("sensor_id", "chunk")
 
 def read_monthly_readings(spark: SparkSession, output: str) -> DataFrame:
     """Everything that `ingest_measurement_pages` has written to `output`."""
-    return read_csv(spark, JobOutput(output).data, MONTHLY_READINGS)
+    return read_csv(spark, JobOutput(output).data, MONTHLY_READINGS, line_breaks=True)
 
 
 def read_monthly_weather(spark: SparkSession, output: str) -> DataFrame:
     """Everything that `ingest_weather_documents` has written to `output`."""
-    return read_csv(spark, JobOutput(output).data, TABLES["weather_hours"])
+    return read_csv(spark, JobOutput(output).data, TABLES["weather_hours"], line_breaks=True)
 
 
 @contextmanager
@@ -92,47 +94,58 @@ def export_period_readings(
         return JobOutput(output).finish(histories.readings_between(rows, start, end))
 
 
+@contextmanager
+def _good_lines(
+    files: DataFrame, kind: FileKind, out: JobOutput, checked_times: Sequence[str] = ()
+) -> Iterator[DataFrame]:
+    """The good lines of all `.csv` files, once the bad ones are in quarantine with their file."""
+    files = monthly_files.csv_files(files)
+    out.report["files_read"] = files.count()
+    invalid = (F.col(name).isNotNull() & wall_clock(name).isNull() for name in checked_times)
+    reason = F.coalesce("reason", *(F.when(is_invalid, "invalid_time") for is_invalid in invalid))
+    with cached(monthly_files.file_lines(files, kind).withColumn("reason", reason)) as lines:
+        out.quarantine("bad_lines", lines.where("reason IS NOT NULL").drop(*kind.columns))
+        yield lines.where("reason IS NULL").drop("line", "reason")
+
+
 def merge_reading_files(files: DataFrame, output: str) -> JobResult:
     """Overwrite one CSV data set with the distinct readings of all `.csv` files."""
-    files = reading_files.csv_files(files)
-    out = JobOutput(output, {"files_read": files.count()})
-    lines = reading_files.file_lines(files)
-    out.quarantine("bad_lines", lines.where("reason IS NOT NULL").drop(*READING_VALUES))
-    return out.finish(lines.where("reason IS NULL").select(*READING_COLUMNS).distinct())
+    out = JobOutput(output)
+    with _good_lines(files, READING_FILES, out) as lines:
+        return out.finish(lines.select(*READING_COLUMNS).distinct())
 
 
-def import_weather_files(
-    spark: SparkSession, folder: str, location_id: int, output: str
-) -> JobResult:
-    """Turn one station's CSV files, named like `weather_2021_04.csv`, into `weather_hours`."""
-    rows = read_csv_by_name(spark, folder, ["datetime_local", *WEATHER_VALUES]).selectExpr(
-        f"bigint({location_id}) AS location_id",
-        "regexp_extract(file_name, '[0-9]{4}_[0-9]{2}', 0) AS chunk",
-        "datetime_local",
-        *(f"double({name}) AS {name}" for name in WEATHER_VALUES),
-    )
-    return JobOutput(output).finish(rows, as_csv=False)
-
-
-def import_hourly_files(
-    spark: SparkSession, folder: str, sensor_id: int, output: str, load_no: int = 1
-) -> JobResult:
-    """Turn one sensor's CSV files of weather beside PM2.5 into a load of `sensor_hours`."""
+def merge_weather_files(files: DataFrame, output: str) -> JobResult:
+    """Overwrite, as CSV in order of station and time, the distinct hours of all `.csv` files."""
+    out = JobOutput(output)
+    with (
+        _good_lines(files, WEATHER_FILES, out, WEATHER_FILES.texts) as lines,
+        cached(histories.weather_history(lines)) as history,
+    ):
+        return out.finish(histories.numbered(history, histories.WEATHER))
+
+
+def import_weather_files(files: DataFrame, output: str) -> JobResult:
+    """Turn weather files, named like `weather_2021_04.csv`, into the table `weather_hours`."""
+    out, chunk = JobOutput(output), "regexp_extract(file_name, '[0-9]{4}_[0-9]{2}', 0) AS chunk"
+    with _good_lines(files, WEATHER_FILES, out, WEATHER_FILES.texts) as lines:
+        rows = lines.selectExpr("location_id", chunk, *WEATHER_FILES.columns)
+        return out.finish(rows, as_csv=False)
+
+
+def import_hourly_files(files: DataFrame, output: str, load_no: int = 1) -> JobResult:
+    """Turn files of weather beside PM2.5 into a load of the table `sensor_hours`."""
     out = JobOutput(output)
-    parsed = histories.parse_times(read_csv_by_name(spark, folder, HOUR_COLUMNS[1:]))
-    out.quarantine("invalid_hours", histories.invalid_rows(parsed))
-    hours = histories.valid_rows(parsed)
-    out.quarantine("rows_without_hour", hours.where("datetime_local IS NULL"))
-    rows = hours.where("datetime_local IS NOT NULL").selectExpr(
-        f"xxhash64({sensor_id}L, {load_no}, {', '.join(HOUR_COLUMNS[1:])}) AS record_id",
-        f"bigint({sensor_id}) AS sensor_id",
-        f"int({load_no}) AS load_no",
-        "datetime_local",
-        *(f"double({name}) AS {name}" for name in WEATHER_VALUES),
-        "datetime_utc",
-        "double(pm25) AS pm25",
-    )
-    return out.finish(rows.distinct(), as_csv=False)
+    with _good_lines(files, HOURLY_FILES, out, HOURLY_FILES.texts) as lines:
+        hours = histories.valid_rows(histories.parse_times(lines))
+        out.quarantine("rows_without_hour", hours.where("datetime_local IS NULL"))
+        rows = hours.where("datetime_local IS NOT NULL").selectExpr(
+            f"xxhash64({load_no}, {', '.join(HOUR_COLUMNS)}) AS record_id",
+            "sensor_id",
+            f"int({load_no}) AS load_no",
+            *HOUR_COLUMNS[1:],
+        )
+        return out.finish(rows.distinct(), as_csv=False)
 
 
 class ChunkStore:

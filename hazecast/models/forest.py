@@ -1,90 +1,121 @@
-"""One ensemble of extremely randomized regression trees per forecast horizon.
+"""One of MLlib's tree ensembles per forecast horizon, fitted on the rows of all sensors.
 
-Spark cuts the feature space into regions of bounded size and shuffles each row to its region,
-where a task grows the rest of every tree (the top-and-bottom scheme of Gieseke and Igel, 2018).
-So every tree learns from every row, work grows in step with the rows, and the model is a table
-of trees that is never gathered in one place. Rows that fit one region give plain extra trees.
+MLlib grows the trees level by level over all partitions, so no task holds the train rows. Only the
+trees come together. They are fitted, saved and let go a few horizons at a time, and they travel
+with the tasks to score rows where those lie.
 
 Examples are rows with the arrays `features` and `labels`, one label per horizon.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import asdict, astuple, dataclass, field, replace
+
+from pyspark.ml import Model, Predictor
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from hazecast.functions.literals import array_sql
-from hazecast.models.regions import Regions, divide
+from hazecast.models.paths import BASE, MOST_DEPTH, leaf_moves
 from hazecast.models.saving import saved_record, saving
-from hazecast.models.tasks import grow_region, score_region
-from hazecast.operators.rows import broadcast_if_small
-from hazecast.session import scratch_folder
-from hazecast.sources.tables import store_parquet
+from hazecast.operators.rows import union_by_name
+from hazecast.session import cached, concurrently, scratch_folder
+from hazecast.sources.journal import copy_folder
+from hazecast.sources.tables import stage
 
-# The features that regions are cut along, in order: those that tell most about the coming index.
-REGION_FEATURES = ("aqi", "aqi_mean_24", "hour", "month", "temperature", "wind_speed", "humidity")
+RANDOM_FOREST, BOOSTED_TREES = "random_forest", "boosted_trees"
+LEARNERS = {RANDOM_FOREST: RandomForestRegressionModel, BOOSTED_TREES: GBTRegressionModel}
 
-# One task handles no more horizons at once than keeps their trees under this many nodes.
-_NODES_PER_TASK = 8_000_000
+# As many horizons are in memory together as have this many nodes, but at least one.
+NODES_AT_ONCE = 1_000_000
 
-_GROVE_COLUMNS = (
-    "region string, shard int, horizon int, n_rows bigint, label_sum double, first_tree int, "
-    "n_trees int, feature binary, threshold binary, mean binary"
-)
+_KIND = "pooled"
+_OUTCOME = "struct<place int, horizon int, predicted double, leaves array<int>>"
+_HORIZONS_AT_ONCE = 8
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of each horizon's ensemble. `max_depth` counts the levels within a region."""
+    """The size of each horizon's ensemble.
+
+    A leaf holds at least `min_leaf` rows, and a node with under `min_split` is not divided. MLlib
+    knows only the first of these limits, so it is raised to half the second. MLlib also stops at
+    depth 30 where there is no `max_depth`.
+    """
 
     n_trees: int = 200
     max_depth: int | None = None
     seed: int = 42
-    region_rows: int = 40_000
+    min_leaf: int = 1
+    min_split: int = 2
 
     def __post_init__(self) -> None:
-        if min(self.n_trees, self.region_rows) < 1 or min(self.seed, self.max_depth or 0) < 0:
-            raise ValueError(f"sizes must be positive, and depth and seed not negative: {self}")
+        smallest = min(self.n_trees, self.min_leaf, self.min_split - 1)
+        if smallest < 1 or self.seed < 0 or not 0 <= self.depth <= MOST_DEPTH:
+            raise ValueError(f"sizes must be positive and the depth at most {MOST_DEPTH}: {self}")
+
+    @property
+    def depth(self) -> int:
+        return MOST_DEPTH if self.max_depth is None else self.max_depth
+
+    def most_nodes(self, n_rows: int) -> int:
+        """How many nodes an ensemble can have when it learns from so many rows."""
+        return 2 * self.n_trees * min(2**self.depth, max(n_rows // self.min_leaf, 1))
+
+    def estimator(self, learner: str, horizon: int) -> Predictor:
+        """MLlib's learner for one horizon. Every cut is the best among half of the features."""
+        shared = {
+            "featuresCol": "_vector",
+            "maxDepth": self.depth,
+            "minInstancesPerNode": max(self.min_leaf, math.ceil(self.min_split / 2)),
+            "featureSubsetStrategy": "0.5",
+            "seed": (self.seed << 32) + (horizon << 20),
+        }
+        if learner == BOOSTED_TREES:
+            return GBTRegressor(maxIter=self.n_trees, **shared)
+        return RandomForestRegressor(numTrees=self.n_trees, **shared)
 
-    def bundles(self, horizons: Sequence[int], at_least: int = 1) -> list[tuple[int, ...]]:
-        """The horizons in runs that one task can hold, and in `at_least` so many if possible."""
-        nodes = 2 * self.region_rows
-        if self.max_depth is not None:
-            nodes = min(nodes, 2 ** (self.max_depth + 1))
-        size = min(_NODES_PER_TASK // (self.n_trees * nodes), math.ceil(len(horizons) / at_least))
-        return list(itertools.batched(horizons, max(size, 1)))
 
+@dataclass(frozen=True)
+class Ensemble:
+    """One horizon's saved trees: where they are, how large, and the mean label they learnt from."""
 
-def _plus(frame: DataFrame, columns: str) -> StructType:
-    return StructType([*frame.schema, *StructType.fromDDL(columns)])
+    folder: str
+    max_depth: int
+    n_nodes: int
+    label_mean: float
 
 
-def _per_bundle(rows: DataFrame, bundles: Sequence[Sequence[int]]) -> DataFrame:
-    """Repeat rows for each `bundle`, with only that bundle's labels."""
-    repeated = rows.selectExpr("*", f"explode(sequence(0, {len(bundles) - 1})) AS bundle")
-    if "labels" not in rows.columns:
-        return repeated
-    size = len(bundles[0])
-    return repeated.withColumn("labels", F.expr(f"slice(labels, bundle * {size} + 1, {size})"))
+def _vectors(n_features: int) -> Column:
+    """`features` for MLlib, which refuses infinities. Huge numbers go the same way at a cut."""
+    finite = "transform(features, value -> greatest(least(value, 1e300), -1e300))"
+    fault = f"raise_error('the model needs {n_features} features in every row, none missing')"
+    whole = f"size(features) = {n_features} AND size(array_compact(features)) = {n_features}"
+    return array_to_vector(F.expr(f"if({whole}, {finite}, {fault})")).alias("_vector")
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A model, or one per group of `regions.by`. `depths` maps its horizons to depth limits."""
+    """A saved model. It has no `ensembles` if there were no rows to learn from."""
 
+    spark: SparkSession
     feature_names: tuple[str, ...]
-    depths: Mapping[int, int | None]
+    horizons: tuple[int, ...]
     settings: ForestSettings
-    regions: Regions
-    groves: DataFrame
-
-    KIND = "extra_trees"
+    learner: str
+    n_train: int
+    ensembles: Mapping[int, Ensemble]
+    _in_memory: dict[int, Model] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def fit(
@@ -94,191 +125,161 @@ class Forest:
         horizons: Sequence[int],
         settings: ForestSettings = ForestSettings(),
         location: str | None = None,
-        by: Sequence[str] = (),
+        learner: str = RANDOM_FOREST,
     ) -> "Forest":
-        """Grow the trees straight into `location`, or into the shared folder, and open them there.
+        """Fit straight into `location`, or into the shared folder, replacing the model there.
 
-        `examples` is read several times, so it should be stored or cached.
+        Rows are dealt out by their values, so the trees depend only on the rows and the settings.
+        `examples` is read twice, so it should be stored or cached.
         """
-        spark, names = examples.sparkSession, tuple(feature_names)
-        axes = [names.index(name) for name in REGION_FEATURES if name in names] or range(len(names))
-        regions, rows, n_shards = divide(examples, by, axes, settings.region_rows)
-
-        cores = spark.sparkContext.defaultParallelism
-        bundles = settings.bundles(horizons, at_least=math.ceil(3 * cores / max(n_shards, 1)))
-        group = [*regions.key, "shard", "bundle"]
-        layout = _plus(examples.select(*by), _GROVE_COLUMNS)
-        arrow_layout = to_arrow_schema(layout)
-        sizes = settings.n_trees, settings.max_depth, settings.seed
-
-        def grow(part: pa.Table) -> pa.Table:
-            return grow_region(part, arrow_layout, len(names), bundles, *sizes)
-
-        # Ranges balance a few heavy groups better than hashes, and keep a group's trees together.
-        groves = (
-            _per_bundle(rows.select(*group[:-1], "n_shards", "features", "labels"), bundles)
-            .repartitionByRange(_task_count(spark, n_shards * len(bundles)), *group)
-            .groupBy(*group)
-            .applyInArrow(grow, layout)
-        )
-        model = cls(names, dict.fromkeys(horizons, settings.max_depth), settings, regions, groves)
-        return model.save(location or scratch_folder(spark, "model"))
-
-    @property
-    def horizons(self) -> tuple[int, ...]:
-        return tuple(self.depths)
-
-    def save(self, location: str) -> "Forest":
-        """Replace the model at `location` and return it as loaded from there."""
-        spark = self.groves.sparkSession
-        tables = {"groves": self.groves, "cuts": self.regions.cuts}
-        with saving(spark, location, self.KIND) as (folder, record):
-            record.update(
-                schemas={
-                    name: store_parquet(table, f"{folder}/{name}").schema.toDDL()
-                    for name, table in tables.items()
-                    if table is not None
-                },
-                feature_names=self.feature_names,
-                depths=dict(self.depths),
-                settings=asdict(self.settings),
-                by=self.regions.by,
-                axes=self.regions.axes,
-                n_regions=self.regions.count,
+        spark, names, horizons = examples.sparkSession, tuple(feature_names), tuple(horizons)
+        means = (f"avg(labels[{place}])" for place in range(len(horizons)))
+        n_train, *label_means = examples.selectExpr("count(*)", *means).first()
+        at_once = max(NODES_AT_ONCE // settings.most_nodes(n_train), 1)
+        rows = examples.repartition(1 + n_train // _ROWS_PER_TASK, "features")
+        rows = rows.sortWithinPartitions("features", "labels")
+        rows = rows.select(_vectors(len(names)), "labels")
+        in_memory = {}
+
+        def fit_horizon(place: int, folder: str) -> Ensemble:
+            labelled = rows.selectExpr("_vector", f"labels[{place}] AS label")
+            trees = settings.estimator(learner, horizons[place]).fit(labelled)
+            trees.save(folder)
+            if at_once >= len(horizons):
+                in_memory[horizons[place]] = trees
+            return Ensemble(folder, settings.depth, trees.totalNumNodes, label_means[place])
+
+        location = location or scratch_folder(spark, "model")
+        with saving(spark, location, _KIND) as (folder, record), cached(rows):
+            fits = (
+                functools.partial(fit_horizon, place, f"{folder}/{horizon}")
+                for place, horizon in enumerate(horizons if n_train else ())
             )
-        return self.load(spark, location)
+            fitted = concurrently(spark, *fits, at_once=min(at_once, _HORIZONS_AT_ONCE))
+            ensembles = dict(zip(horizons, fitted))
+            model = cls(spark, names, horizons, settings, learner, n_train, ensembles, in_memory)
+            record.update(model._record())
+        return model
 
     @classmethod
-    def load(cls, spark: SparkSession, location: str, **group: int | str) -> "Forest":
-        """Open a saved model, or just one group's, as in `load(spark, path, sensor_id=7)`."""
-        folder, record = saved_record(spark, location, cls.KIND)
-        tables = {}
-        for name, schema in record["schemas"].items():
-            tables[name] = spark.read.schema(schema).parquet(f"{folder}/{name}")
-            for column, value in group.items():
-                tables[name] = tables[name].where(F.col(column) == value)
-        by, axes = tuple(record["by"]), tuple(record["axes"])
+    def load(cls, spark: SparkSession, location: str) -> "Forest":
+        """Open a saved model. Its trees are read when they are first needed."""
+        folder, record = saved_record(spark, location, _KIND)
         return cls(
+            spark,
             tuple(record["feature_names"]),
-            {int(horizon): depth for horizon, depth in record["depths"].items()},
+            tuple(record["horizons"]),
             ForestSettings(**record["settings"]),
-            Regions(by, axes, tables.get("cuts"), record["n_regions"]),
-            tables["groves"],
+            record["learner"],
+            record["n_train"],
+            {int(h): Ensemble(f"{folder}/{h}", *rest) for h, rest in record["ensembles"].items()},
         )
 
-    def limited(self, depths: Mapping[int, int]) -> "Forest":
-        """The model that a fit with lower depth limits gives, since trees grow level by level."""
-        for horizon, depth in depths.items():
-            if self.depths[horizon] is not None and depth > self.depths[horizon]:
-                raise ValueError(f"the trees of horizon {horizon} were not grown to depth {depth}")
-        return replace(self, depths={**self.depths, **depths})
+    def save(self, location: str) -> "Forest":
+        """Replace the model at `location` by a copy of this one, and return that."""
+        with saving(self.spark, location, _KIND) as (folder, record):
+            copies = (
+                functools.partial(copy_folder, self.spark, ensemble.folder, f"{folder}/{horizon}")
+                for horizon, ensemble in self.ensembles.items()
+            )
+            concurrently(self.spark, *copies, at_once=_HORIZONS_AT_ONCE)
+            record.update(self._record())
+        return self.load(self.spark, location)
+
+    def with_ensembles(self, ensembles: Mapping[int, Ensemble]) -> "Forest":
+        """This model with some horizons taken from others that learnt from the same rows."""
+        return replace(self, ensembles={**self.ensembles, **ensembles}, _in_memory={})
+
+    def trees(self, horizon: int) -> Model:
+        """MLlib's model of one horizon."""
+        if horizon in self._in_memory:
+            return self._in_memory[horizon]
+        return LEARNERS[self.learner].load(self.ensembles[horizon].folder)
 
     def train_means(self) -> DataFrame:
-        """Per group and horizon, the `n_train` rows learnt from and their mean, `baseline`."""
-        return (
-            self.groves.where("first_tree = 0")
-            .groupBy(*self.regions.by, "horizon")
-            .agg(F.expr("sum(n_rows) AS n_train"), F.expr("sum(label_sum) / sum(n_rows) baseline"))
-        )
+        """Per horizon, the `n_train` rows learnt from and their mean, `baseline`."""
+        rows = [(h, self.n_train, ensemble.label_mean) for h, ensemble in self.ensembles.items()]
+        return self.spark.createDataFrame(rows, "horizon int, n_train bigint, baseline double")
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """One row per example and `horizon` with `predicted`, and `actual` if there are labels.
 
-        Other columns are kept. Rows of a group that has no model give nothing.
+        Other columns are kept, and nothing is shuffled.
         """
         kept = [name for name in examples.columns if name not in ("features", "labels")]
         actual = ["labels[place] AS actual"] if "labels" in examples.columns else []
-        return self._score(examples, False).selectExpr(*kept, "horizon", *actual, "predicted")
+        return self._score(examples, [*kept, "horizon", *actual, "predicted"])
 
     def explain(self, examples: DataFrame) -> DataFrame:
-        """One row per example, horizon and feature, with the feature's `contribution`.
+        """One row per distinct example, horizon and feature, with the feature's `contribution`.
 
         On the way from a tree's root to a leaf, each cut moves the mean label, and the move is
         credited to the feature that was cut. The contributions add up to `predicted` less
-        `base_value`, the mean label of all rows learnt from.
+        `base_value`, the mean of the roots. Only random forests can be explained.
         """
+        if self.learner != RANDOM_FOREST:
+            raise ValueError(f"{self.learner} cannot be explained")
         kept = [name for name in examples.columns if name not in ("features", "labels")]
-        width = len(self.feature_names)
-        of_horizon = f"slice(contributions, place * {width} + 1, {width})"
-        region_moves = (
-            f"if(axis = {axis}, path_means[{level + 1}] - path_means[{level}], 0)"
-            for level, axis in enumerate(self.regions.axes)
+        forecast = [*kept, "features", "horizon", "predicted"]
+        reached = self._score(examples.drop("labels").distinct(), [*forecast, "leaves"])
+        moves = leaf_moves(self.spark, [ensemble.folder for ensemble in self.ensembles.values()])
+        base, *shares = (
+            f"sum(if(axis = {axis}, move, 0)) / {self.settings.n_trees}"
+            for axis in (BASE, *range(len(self.feature_names)))
         )
         return (
-            self._score(examples, True)
-            .withColumn("contributions", F.expr(of_horizon))
-            .join(self._path_means(), [*self.regions.key, "horizon"])
-            .selectExpr("*", "posexplode(contributions) AS (axis, within_region)")
+            reached.selectExpr(*forecast, "posexplode(leaves) AS (tree, leaf)")
+            .join(moves, ["horizon", "tree", "leaf"])
+            .selectExpr(*forecast, "inline(moves)")
+            .groupBy(*forecast)
+            .agg(F.expr(f"{base} AS base_value"), F.expr(f"array({', '.join(shares)}) AS shares"))
+            .selectExpr("*", "posexplode(shares) AS (axis, contribution)")
             .selectExpr(
                 *kept,
                 "horizon",
                 f"{array_sql(self.feature_names)}[axis] AS feature_name",
                 "features[axis] AS feature_value",
-                f"{' + '.join(['within_region', *region_moves])} AS contribution",
-                "path_means[0] AS base_value",
+                "contribution",
+                "base_value",
                 "predicted",
             )
         )
 
-    def _path_means(self) -> DataFrame:
-        """Per region and horizon, the mean label of each region above it, and its own last."""
-        above = [*self.regions.by, "horizon", "above"]
-        steps = (
-            self.groves.where("first_tree = 0")
-            .groupBy(*self.regions.key, "horizon")
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("label_sum").alias("label_sum"))
-            .selectExpr("*", "explode(sequence(0, length(region))) AS level")
-            .selectExpr("*", "left(region, level) AS above")
-        )
-        means = steps.groupBy(*above).agg(F.expr("sum(label_sum) / sum(n_rows) AS mean"))
-        return (
-            steps.join(means, above)
-            .groupBy(*self.regions.key, "horizon")
-            .agg(F.expr("sort_array(collect_list(struct(level, mean))).mean AS path_means"))
-        )
-
-    def _score(self, examples: DataFrame, explain: bool) -> DataFrame:
-        """Bring rows and trees together by region. A busy region's trees go to several tasks."""
-        key, bundles, depths = self.regions.key, self.settings.bundles(self.horizons), self.depths
-        horizons, size, width = array_sql(self.horizons), len(bundles[0]), len(self.feature_names)
-        routed = self.regions.route(examples)
-        slices = broadcast_if_small(
-            routed.groupBy(*key)
-            .agg(F.expr(f"ceil(count(*) / {self.settings.region_rows}) AS n_slices"))
-            .join(self.groves.select(*key).distinct(), key),
-            self.regions.count,
-        )
-        rows = _per_bundle(
-            routed.join(slices, key)
-            .withColumn("slice", F.pmod(F.xxhash64(*examples.columns), "n_slices"))
-            .drop("n_slices"),
-            bundles,
-        )
-        # Both sides descend from `slices`, so this one's columns get identities of their own.
-        groves = self.groves.join(slices, key).selectExpr(
-            *(f"{name} AS {name}" for name in self.groves.columns),
-            f"int((array_position({horizons}, horizon) - 1) div {size}) AS bundle",
-            "explode(sequence(0L, n_slices - 1)) AS slice",
-        )
-
-        def score(part: pa.Table, stored: pa.Table) -> pa.Table:
-            return score_region(part, stored, width, bundles, depths, explain)
-
-        if explain:
-            layout = _plus(rows, "predictions array<double>, contributions array<double>")
-        else:
-            layout = _plus(rows.drop("features"), "predictions array<double>")
-        group = [*key, "slice", "bundle"]
-        return (
-            rows.groupBy(*group)
-            .cogroup(groves.groupBy(*group))
-            .applyInArrow(score, layout)
-            .selectExpr("*", "posexplode(predictions) AS (place, predicted)")
-            .selectExpr("*", f"{horizons}[bundle * {size} + place] AS horizon")
-        )
-
-
-def _task_count(spark: SparkSession, n_groups: int) -> int:
-    """Growing is slow per byte, so it gets more tasks than the size of its shuffle suggests."""
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(2 * n_groups, 4 * max(usual, spark.sparkContext.defaultParallelism)))
+    def _record(self) -> dict:
+        return {
+            "feature_names": self.feature_names,
+            "horizons": self.horizons,
+            "settings": asdict(self.settings),
+            "learner": self.learner,
+            "n_train": self.n_train,
+            "ensembles": {h: astuple(ensemble)[1:] for h, ensemble in self.ensembles.items()},
+        }
+
+    def _score(self, examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Where the trees are too many for one pass, store each bundle's rows and let it go."""
+        largest = max((ensemble.n_nodes for ensemble in self.ensembles.values()), default=1)
+        bundles = list(itertools.batched(self.ensembles, max(NODES_AT_ONCE // largest, 1)))
+        if len(bundles) > 1:
+            scored = (self._apply(self._read(bundle), examples, columns) for bundle in bundles)
+            return union_by_name(stage(rows, "predictions") for rows in scored)
+        self._in_memory.update(self._read(list(self.ensembles)))
+        return self._apply(self._in_memory, examples, columns)
+
+    def _read(self, horizons: Sequence[int]) -> dict[int, Model]:
+        reads = (functools.partial(self.trees, horizon) for horizon in horizons)
+        return dict(zip(horizons, concurrently(self.spark, *reads, at_once=_HORIZONS_AT_ONCE)))
+
+    def _apply(
+        self, models: Mapping[int, Model], examples: DataFrame, columns: Sequence[str]
+    ) -> DataFrame:
+        rows, outcomes = examples.select("*", _vectors(len(self.feature_names))), []
+        for horizon, trees in models.items():
+            predicted = f"_predicted_{horizon}"
+            leaves = f"_leaves_{horizon}" if "leaves" in columns else ""
+            rows = trees.setPredictionCol(predicted).setLeafCol(leaves).transform(rows)
+            reached = vector_to_array(leaves) if leaves else F.lit(None)
+            place = self.horizons.index(horizon)
+            outcome = F.struct(F.lit(place), F.lit(horizon), predicted, reached)
+            outcomes.append(outcome.cast(_OUTCOME))
+        per_horizon = F.inline(F.array(*outcomes).cast(f"array<{_OUTCOME}>"))
+        return rows.select("*", per_horizon).selectExpr(*columns)

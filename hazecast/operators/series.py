@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import clock_micros_sql, micros
-from hazecast.operators.rows import top_rows, union_by_name
+from hazecast.operators.rows import broadcast_if_small, top_rows, union_by_name
 from hazecast.session import cut_lineage
+from hazecast.sources.tables import stage
 
 # More rows than this make a block crowded. A reading every second gives 86,400 in a day.
 MOST_BLOCK_ROWS = 100_000
@@ -27,6 +28,7 @@ MOST_BLOCK_ROWS = 100_000
 BLOCK = "_block"
 POSITION = "_position"
 _OWN = "_own"
+_CROWDED = "_crowded"
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,14 @@ class Series:
 
     `keys` name a series and are never null. `order` sorts its rows, ascending with nulls last.
     `position` is SQL for a non-null number that never falls along that order, in microseconds if
-    it is a time, and a block is a stretch of `block_size` positions.
+    it is a time, and a block is a stretch of `block_size` positions. As SQL, that may differ
+    from series to series.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     position: str
-    block_size: int
+    block_size: int | str
 
     @classmethod
     def by_wall_clock(
@@ -87,6 +90,7 @@ class Series:
         return f"OVER ({partition} ORDER BY {BLOCK} {direction} {frame})"
 
 
+_ROW_COUNT = {"n": "1"}
 RUNNING = "ROWS UNBOUNDED PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -95,10 +99,37 @@ def _in_blocks(frame: DataFrame, series: Series) -> DataFrame:
     return frame.selectExpr("*", f"{series.block_of(series.position)} AS {BLOCK}")
 
 
+def block_sums(frame: DataFrame, series: Series, weights: Mapping[str, str]) -> DataFrame:
+    """One row per block, with the sum of each of the SQL `weights` as `_<name>`."""
+    sums = (F.expr(f"sum({weight}) AS _{name}") for name, weight in weights.items())
+    return _in_blocks(frame, series).groupBy(*series.block_keys).agg(*sums)
+
+
+def _crowded(sizes: DataFrame) -> tuple[DataFrame, int]:
+    """Of the `block_sums` of `_ROW_COUNT`, the crowded blocks and their number."""
+    crowded = sizes.where(f"_n > {MOST_BLOCK_ROWS}")
+    return crowded, crowded.count()
+
+
 def has_crowded_block(frame: DataFrame, series: Series) -> bool:
     """Count the rows of every block, and tell whether one has over `MOST_BLOCK_ROWS`."""
-    sizes = _in_blocks(frame, series).groupBy(*series.block_keys).count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > MOST_BLOCK_ROWS
+    return _crowded(block_sums(frame, series, _ROW_COUNT))[1] > 0
+
+
+def with_short_blocks(
+    frame: DataFrame, series: Series, short: timedelta
+) -> tuple[DataFrame, Series]:
+    """Both as they are, except that a series with a crowded block is cut into `short` ones.
+
+    Unlike `with_even_blocks`, this keeps blocks stretches of time, so margins can be distances.
+    """
+    crowded, n_crowded = _crowded(block_sums(frame, series, _ROW_COUNT))
+    if not n_crowded:
+        return frame, series
+    dense = cut_lineage(crowded.select(*series.keys, F.lit(True).alias(_CROWDED)).distinct())
+    marked = frame.join(broadcast_if_small(dense, n_crowded), list(series.keys), "left")
+    size = f"if({_CROWDED}, {micros(short)}, {series.block_size})"
+    return marked.select(*frame.columns, _CROWDED), replace(series, block_size=size)
 
 
 def with_even_blocks(frame: DataFrame, series: Series) -> tuple[DataFrame, Series]:
@@ -107,8 +138,10 @@ def with_even_blocks(frame: DataFrame, series: Series) -> tuple[DataFrame, Serie
     Then the blocks are Spark's own ranges of the whole order, in the added column `_range`. The
     rows are stored with it, because ranges come from a sample and could differ another time.
     """
-    if not has_crowded_block(frame, series):
-        return frame, series
+    return _in_ranges(frame, series) if has_crowded_block(frame, series) else (frame, series)
+
+
+def _in_ranges(frame: DataFrame, series: Series) -> tuple[DataFrame, Series]:
     # Several blocks per task let the next shuffle even out.
     n_ranges = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = frame.repartitionByRange(n_ranges, *series.keys, *map(F.asc_nulls_last, series.order))
@@ -175,29 +208,29 @@ def _neighbouring_rows(
 
 def drop_margins(blocked: DataFrame) -> DataFrame:
     """Undo `with_margins`, keeping the columns that were added in between."""
-    return blocked.where(_OWN).drop(BLOCK, POSITION, _OWN)
+    return blocked.where(_OWN).drop(BLOCK, POSITION, _OWN, _CROWDED)
 
 
-def running_totals(
-    frame: DataFrame, series: Series, weights: Mapping[str, str], in_order: bool = False
-) -> DataFrame:
-    """Sum SQL `weights` over the rows before each, `<name>_before`, and all, `<name>_total`.
+def running_totals(frame: DataFrame, series: Series, weights: Mapping[str, str]) -> DataFrame:
+    """Sum SQL `weights` over the rows before each, `<name>_before`, and all, `<name>_total`."""
+    return _running_totals(frame, series, weights, block_sums(frame, series, weights))
 
-    With `in_order`, blocks go to tasks by range, which sorts the result at no further shuffle.
-    """
-    blocked = _in_blocks(frame, series)
+
+def _running_totals(
+    frame: DataFrame,
+    series: Series,
+    weights: Mapping[str, str],
+    sums: DataFrame,
+    by_range: bool = False,
+) -> DataFrame:
     running, whole = series.over_blocks(RUNNING), series.over_blocks(_WHOLE)
-    offsets = (
-        blocked.groupBy(*series.block_keys)
-        .agg(*(F.expr(f"sum({weight}) AS _{name}") for name, weight in weights.items()))
-        .selectExpr(
-            *series.block_keys,
-            *(f"sum(_{name}) {running} - _{name} AS _{name}_offset" for name in weights),
-            *(f"sum(_{name}) {whole} AS {name}_total" for name in weights),
-        )
+    offsets = sums.selectExpr(
+        *series.block_keys,
+        *(f"sum(_{name}) {running} - _{name} AS _{name}_offset" for name in weights),
+        *(f"sum(_{name}) {whole} AS {name}_total" for name in weights),
     )
-    joined = blocked.join(offsets, series.block_keys)
-    if in_order:
+    joined = _in_blocks(frame, series).join(offsets, series.block_keys)
+    if by_range:
         joined = joined.repartitionByRange(*series.block_keys)
     return joined.selectExpr(
         *frame.columns,
@@ -209,11 +242,27 @@ def running_totals(
     )
 
 
-def number_rows(frame: DataFrame, series: Series, in_order: bool = False) -> DataFrame:
+def _as_row_numbers(counted: DataFrame) -> DataFrame:
+    names = {"n_before": "row_no", "n_total": "series_rows"}
+    return counted.withColumnsRenamed(names).drop(_CROWDED)
+
+
+def number_rows(frame: DataFrame, series: Series) -> DataFrame:
     """Add `row_no`, a row's place in its series from 0, and the series' length `series_rows`."""
-    counted = running_totals(frame, series, {"n": "1"}, in_order)
-    numbered = counted.withColumnsRenamed({"n_before": "row_no", "n_total": "series_rows"})
-    return numbered.sortWithinPartitions(*series.keys, "row_no") if in_order else numbered
+    return _as_row_numbers(running_totals(frame, series, _ROW_COUNT))
+
+
+def sort_and_number(frame: DataFrame, series: Series) -> DataFrame:
+    """`number_rows` with even blocks, sorted. One count gives both the crowding and the offsets.
+
+    Blocks go to tasks by range, which sorts the result at no further shuffle.
+    """
+    sizes = stage(block_sums(frame, series, _ROW_COUNT), "blocks")
+    if _crowded(sizes)[1]:
+        frame, series = _in_ranges(frame, series)
+        sizes = block_sums(frame, series, _ROW_COUNT)
+    numbered = _as_row_numbers(_running_totals(frame, series, _ROW_COUNT, sizes, by_range=True))
+    return numbered.sortWithinPartitions(*series.keys, "row_no")
 
 
 def number_runs(frame: DataFrame, series: Series, offers: str, needs: str) -> DataFrame:

@@ -24,7 +24,7 @@ from hazecast.plans import features
 from hazecast.plans.collection import pm25_sensors
 from hazecast.plans.features import SINGLE_TARGET_ROWS, STANDARD, FeatureSpec
 from hazecast.plans.histories import READINGS, parse_times, valid_rows
-from hazecast.plans.hourly import HOURLY, indexed_hours
+from hazecast.plans.hourly import in_hourly_blocks, indexed_hours
 from hazecast.schemas import HOUR_KEY, READING_VALUES
 
 # The raw time-series tables, each with the column that names a series in it.
@@ -163,13 +163,15 @@ def row_loss_funnel(
 
 def series_gaps(series: DataFrame, reach: timedelta = STANDARD.reach) -> DataFrame:
     """The holes of each index series, and how many rows before each lose a target to it."""
-    recent = HOURLY.over_positions(f"RANGE {micros(reach) - 1} PRECEDING")
-    onward = HOURLY.over_positions()
-    blocked = with_margins(series.select(*HOUR_KEY), HOURLY, reach, Rows(1)).selectExpr(
+    rows, blocks = in_hourly_blocks(series.select(*HOUR_KEY))
+    onward = blocks.over_positions()
+    out_of_reach = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {micros(reach)} PRECEDING"
+    long_ago = blocks.over_positions(out_of_reach)
+    blocked = with_margins(rows, blocks, reach, Rows(1)).selectExpr(
         "*",
         f"lead(datetime_local) {onward} AS first_after",
         f"lead({POSITION}) {onward} - {POSITION} AS step",
-        f"count(*) {recent} AS rows_affected",
+        f"count(*) {onward} - count(*) {long_ago} AS rows_affected",
     )
     return (
         drop_margins(blocked)
@@ -188,13 +190,14 @@ def row_clock_drift(
     series: DataFrame, spec: FeatureSpec = STANDARD, target_rows: int = SINGLE_TARGET_ROWS
 ) -> DataFrame:
     """How often a shift by rows, as lags and the single target make, is not as many hours."""
+    rows, blocks = in_hourly_blocks(series.select(*HOUR_KEY))
     shifts = [*(-lag for lag in spec.lags), target_rows]
     steps = ", ".join(
         f"struct({shift} AS row_shift,"
-        f" lead({POSITION}, {shift}) {HOURLY.over()} - {POSITION} AS step)"
+        f" lead({POSITION}, {shift}) {blocks.over()} - {POSITION} AS step)"
         for shift in shifts
     )
-    blocked = with_margins(series.select(*HOUR_KEY), HOURLY, Rows(spec.lags[-1]), Rows(target_rows))
+    blocked = with_margins(rows, blocks, Rows(spec.lags[-1]), Rows(target_rows))
     return (
         drop_margins(blocked.selectExpr("*", f"array({steps}) AS steps"))
         .selectExpr("sensor_id", "inline(steps)")
@@ -213,7 +216,7 @@ def stuck_runs(hours: DataFrame, min_hours: int = STUCK_HOURS) -> DataFrame:
     Cleaning keeps such hours, and a model learns from them that the index never moves.
     """
     return (
-        number_runs(hours.select(*HOUR_KEY, "pm25"), HOURLY, offers="pm25", needs="pm25")
+        number_runs(*in_hourly_blocks(hours.select(*HOUR_KEY, "pm25")), offers="pm25", needs="pm25")
         .groupBy("sensor_id", "run_no", "pm25")
         .agg(
             F.min("datetime_local").alias("first_hour"),

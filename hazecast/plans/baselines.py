@@ -12,14 +12,15 @@ from hazecast.operators.series import drop_margins, with_margins
 from hazecast.operators.split import TRAIN, split_by_time
 from hazecast.operators.windows import add_future_hours
 from hazecast.plans.features import STANDARD, FeatureSpec
-from hazecast.plans.hourly import HOURLY
+from hazecast.plans.hourly import in_hourly_blocks
 from hazecast.schemas import HOUR_KEY
+from hazecast.sources.tables import stage
 
 
 def persistence_errors(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The errors of "the index stays as it is" on the held-out `forecast_features` rows."""
     pairs = (
-        split_by_time(rows.select(*HOUR_KEY, "aqi", "targets"), HOURLY)
+        split_by_time(*in_hourly_blocks(stage(rows.select(*HOUR_KEY, "aqi", "targets"), "targets")))
         .where(F.col("split") != TRAIN)
         .selectExpr("split", "double(aqi) AS predicted", "posexplode(targets) AS (place, actual)")
         .selectExpr("*", f"{array_sql(spec.horizons)}[place] AS horizon")
@@ -32,8 +33,9 @@ def recursive_forecast(series: DataFrame, hours: int = STANDARD.horizons[-1]) ->
 
     The line comes from exact integer sums. Every step is kept within the index scale.
     """
-    blocked = with_margins(series.select(*HOUR_KEY, "aqi"), HOURLY, after=timedelta(hours=1))
-    steps = drop_margins(add_future_hours(blocked, HOURLY, "aqi", 1, "next")).selectExpr(
+    rows, blocks = in_hourly_blocks(series.select(*HOUR_KEY, "aqi"))
+    blocked = with_margins(rows, blocks, after=timedelta(hours=1))
+    steps = drop_margins(add_future_hours(blocked, blocks, "aqi", 1, "next")).selectExpr(
         "*", "next[0] AS y", "if(next[0] IS NULL, NULL, aqi) AS x"
     )
     sums = {"n": "count(x)", "x": "sum(x)", "y": "sum(y)", "xx": "sum(x * x)", "xy": "sum(x * y)"}

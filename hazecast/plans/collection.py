@@ -104,13 +104,14 @@ def incomplete_pages(pages: DataFrame, downloads: DataFrame) -> DataFrame:
     """One copy of each page of the incomplete downloads, with the download's `reason`."""
     failed = downloads.where("reason IS NOT NULL").select(*DOWNLOAD_KEY, "reason")
     own = pages.withColumnRenamed("reason", "page_fault")
-    return own.join(failed, list(DOWNLOAD_KEY)).dropDuplicates(["page_id"])
+    return own.join(failed, list(DOWNLOAD_KEY)).dropDuplicates([*DOWNLOAD_KEY, "page_id"])
 
 
 def used_pages(pages: DataFrame, used: DataFrame) -> DataFrame:
     """One copy of each page of the `used` downloads, as `sensor_id`, `chunk` and `results`."""
-    wanted = pages.join(used, list(DOWNLOAD_KEY)).select("page_id", "sensor_id", "chunk", "results")
-    return wanted.dropDuplicates(["page_id"]).drop("page_id")
+    # With the download's key in it, this needs no shuffle after that of the join.
+    once = pages.join(used, list(DOWNLOAD_KEY)).dropDuplicates([*DOWNLOAD_KEY, "page_id"])
+    return once.select("sensor_id", "chunk", "results")
 
 
 def page_readings(pages: DataFrame) -> DataFrame:

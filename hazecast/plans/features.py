@@ -2,6 +2,8 @@
 
 Lags and rolling statistics count *rows*, so after a hole they reach further back than their
 names say. The hourly targets count *wall-clock hours*, so a hole leaves them empty.
+
+The plans read a few columns of their series more than once, so it should be stored or cached.
 """
 
 from collections.abc import Sequence
@@ -29,8 +31,9 @@ from hazecast.operators.windows import (
     history_names,
 )
 from hazecast.plans.histories import READINGS
-from hazecast.plans.hourly import HOURLY, with_aqi
+from hazecast.plans.hourly import in_hourly_blocks, with_aqi
 from hazecast.schemas import HOUR_KEY, WEATHER_VALUES
+from hazecast.sources.tables import stage
 
 TARGET_PREFIX = "target_aqi_"
 SINGLE_TARGET = "target_aqi"
@@ -113,9 +116,12 @@ def spread_targets(rows: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     return rows.selectExpr("*", *columns).drop("targets")
 
 
-def _blocks_with_history(series: DataFrame, spec: FeatureSpec, after: Margin = 0) -> DataFrame:
-    blocked = with_margins(series, HOURLY, Rows(spec.history_rows), after, carry=["aqi"])
-    return add_history(blocked, HOURLY, "aqi", spec.lags, spec.rolling_sizes)
+def _blocks_with_history(
+    series: DataFrame, spec: FeatureSpec, after: Margin = 0
+) -> tuple[DataFrame, Series]:
+    rows, blocks = in_hourly_blocks(series)
+    blocked = with_margins(rows, blocks, Rows(spec.history_rows), after, carry=["aqi"])
+    return add_history(blocked, blocks, "aqi", spec.lags, spec.rolling_sizes), blocks
 
 
 def _candidates(
@@ -140,7 +146,7 @@ def drop_incomplete(candidates: DataFrame) -> DataFrame:
 
 def history_features(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """The lags and rolling statistics of every hour, null where earlier rows are lacking."""
-    return drop_margins(_blocks_with_history(series.select(*HOUR_KEY, "aqi"), spec))
+    return drop_margins(_blocks_with_history(series.select(*HOUR_KEY, "aqi"), spec)[0])
 
 
 def reading_history_features(history: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
@@ -164,8 +170,9 @@ def reading_history_features(history: DataFrame, spec: FeatureSpec = STANDARD) -
 
 def horizon_targets(series: DataFrame, hours: int = STANDARD.horizons[-1]) -> DataFrame:
     """Every hour with `targets`, its index 1 to `hours` hours later, and how many there are."""
-    blocked = with_margins(series.select(*HOUR_KEY, "aqi"), HOURLY, after=timedelta(hours=hours))
-    rows = drop_margins(add_future_hours(blocked, HOURLY, "aqi", hours, "targets"))
+    rows, blocks = in_hourly_blocks(series.select(*HOUR_KEY, "aqi"))
+    blocked = with_margins(rows, blocks, after=timedelta(hours=hours))
+    rows = drop_margins(add_future_hours(blocked, blocks, "aqi", hours, "targets"))
     return rows.selectExpr("*", "size(array_compact(targets)) AS n_targets")
 
 
@@ -175,9 +182,8 @@ def single_target_candidates(
     """Every hour with its features, the index `target_rows` rows later, and `is_complete`."""
     if target_rows < 1:
         raise ValueError("the target must lie at least one row ahead")
-    blocked = _blocks_with_history(series, spec, after=Rows(target_rows)).selectExpr(
-        "*", f"lead(aqi, {target_rows}) {HOURLY.over()} AS {SINGLE_TARGET}"
-    )
+    blocked, blocks = _blocks_with_history(series, spec, after=Rows(target_rows))
+    blocked = blocked.selectExpr("*", f"lead(aqi, {target_rows}) {blocks.over()} {SINGLE_TARGET}")
     has_target = f"{SINGLE_TARGET} IS NOT NULL"
     return _candidates(blocked, series.columns, spec, [SINGLE_TARGET], has_target)
 
@@ -191,13 +197,13 @@ def single_target_features(
 
 def forecast_candidates(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Every hour with its features, its `targets` at the spec's horizons, and `is_complete`."""
-    blocked = _blocks_with_history(series, spec, after=spec.reach)
+    blocked, blocks = _blocks_with_history(series, spec, after=spec.reach)
     hours = spec.horizons[-1]
     if len(spec.horizons) == hours:
-        blocked = add_unbroken_future(blocked, HOURLY, "aqi", hours, "targets")
+        blocked = add_unbroken_future(blocked, blocks, "aqi", hours, "targets")
         return _candidates(blocked, series.columns, spec, ["targets"], "unbroken")
     chosen = ", ".join(f"future[{horizon - 1}]" for horizon in spec.horizons)
-    blocked = add_future_hours(blocked, HOURLY, "aqi", hours, "future").selectExpr(
+    blocked = add_future_hours(blocked, blocks, "aqi", hours, "future").selectExpr(
         "*", f"array({chosen}) AS targets"
     )
     has_targets = "forall(targets, target -> target IS NOT NULL)"
@@ -213,12 +219,13 @@ def chronological_split(
     rows: DataFrame, spec: FeatureSpec = STANDARD, points: tuple[float, float] = SPLIT_POINTS
 ) -> DataFrame:
     """Each training row's `row_no` and `split`, and whether its labels reach a later split."""
-    split = split_by_time(rows.select(*HOUR_KEY), HOURLY, points)
-    return mark_crossing_labels(split, HOURLY, spec.reach)
+    keys, blocks = in_hourly_blocks(stage(rows.select(*HOUR_KEY), "keys"))
+    return mark_crossing_labels(split_by_time(keys, blocks, points), blocks, spec.reach)
 
 
 def latest_feature_vectors(series: DataFrame, spec: FeatureSpec = STANDARD) -> DataFrame:
     """Each sensor's newest hour that has all features, the input of a live forecast."""
     rows = series.drop("datetime_utc")
-    usable = drop_incomplete(_candidates(_blocks_with_history(rows, spec), rows.columns, spec))
+    blocked, _ = _blocks_with_history(rows, spec)
+    usable = drop_incomplete(_candidates(blocked, rows.columns, spec))
     return latest_rows(usable, ["sensor_id"], ["datetime_local"])

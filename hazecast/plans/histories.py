@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.clock import clock_micros_sql, instant, micros, wall_clock
 from hazecast.operators.nearest import nearest_join
 from hazecast.operators.rows import nan_to_null, top_rows
-from hazecast.operators.series import Series, number_rows, with_even_blocks
+from hazecast.operators.series import Series, sort_and_number
 from hazecast.plans.collection import pm25_sensors
 from hazecast.schemas import HOUR_KEY, READING_COLUMNS, READING_VALUES, WEATHER_COLUMNS
 
@@ -85,8 +85,7 @@ def weather_history(monthly: DataFrame) -> DataFrame:
 
 def numbered(history: DataFrame, series: Series) -> DataFrame:
     """A history in order, with `row_no` after its key."""
-    rows = number_rows(*with_even_blocks(history, series), in_order=True)
-    return rows.select(*series.keys, "row_no", *series.order)
+    return sort_and_number(history, series).select(*series.keys, "row_no", *series.order)
 
 
 def first_readings(history: DataFrame, count: int = 10) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import PM25_BANDS, Band, pm25_to_aqi
 from hazecast.operators.rows import latest_rows, nan_to_null
-from hazecast.operators.series import Series
+from hazecast.operators.series import Series, with_short_blocks
 from hazecast.schemas import HOUR_COLUMNS, HOUR_KEY
+from hazecast.sources.tables import stage
 
 # A block has 2,160 hours, so the usual margins of 24 and 72 rows add under 5% to a shuffle.
 HOURLY = Series.by_wall_clock(["sensor_id"], "datetime_local", timedelta(days=90))
@@ -43,6 +44,16 @@ def aqi_series(sensor_hours: DataFrame, bands: Sequence[Band] = PM25_BANDS) -> D
     return indexed_hours(current_hours(sensor_hours), bands)
 
 
+def stored_series(sensor_hours: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """`aqi_series`, computed once for the plans that read it for its rows and for their margins."""
+    return stage(aqi_series(sensor_hours).select(*columns), "series")
+
+
+def in_hourly_blocks(rows: DataFrame) -> tuple[DataFrame, Series]:
+    """The rows with their blocks: `HOURLY`, or days for a sensor that reports far more often."""
+    return with_short_blocks(rows, HOURLY, timedelta(days=1))
+
+
 def latest_load(sensor_hours: DataFrame) -> int:
     """The number of the newest delivery, or 0 if nothing was delivered."""
     return sensor_hours.agg(F.max("load_no")).first()[0] or 0

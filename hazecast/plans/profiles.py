@@ -7,12 +7,24 @@ from hazecast.functions.clock import instant, utc_clock, utc_hour
 from hazecast.functions.literals import array_sql
 from hazecast.functions.numbers import is_finite
 from hazecast.operators.correlation import correlate_arrays
-from hazecast.operators.statistics import QUARTILES, column_kind, describe, estimate_quantiles
+from hazecast.operators.split import TEST, TRAIN, VALIDATION
+from hazecast.operators.statistics import (
+    QUARTILES,
+    column_kind,
+    compare_distributions,
+    describe,
+    estimate_quantiles,
+)
 from hazecast.plans.features import STANDARD, TARGET_PREFIX, FeatureSpec
 from hazecast.sources.feature_store import as_examples
 
 UPPER_TAIL = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+LIVE = "live"
+
+# Rolling statistics that agree in this many decimals count as one value.
+ROLLING_DECIMALS = 6
+
 # A sketch of 2**14 buckets counts distinct values with a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
@@ -111,3 +123,33 @@ def feature_target_correlation(rows: DataFrame, spec: FeatureSpec = STANDARD) ->
         .join(correlate_arrays(examples, "features", "targets"), ["left_no", "right_no"], "left")
         .selectExpr("feature_name", "horizon", "coalesce(n_rows, 0) AS n_rows", "correlation")
     )
+
+
+def feature_drift(
+    examples: DataFrame, vectors: DataFrame, spec: FeatureSpec = STANDARD
+) -> DataFrame:
+    """How far each feature has moved from the train rows: in validation, in test, and live.
+
+    `examples` have their `split`, and `vectors` are the `latest_feature_vectors`.
+    """
+    live = as_examples(vectors, [f"'{LIVE}' AS split"], spec.feature_names)
+    rolling = F.col("place").isin([spec.feature_names.index(name) for name in spec.rolling_names])
+    cells = (
+        examples.select("split", "features")
+        .union(live)
+        .selectExpr("split", "posexplode(features) AS (place, value)")
+        .withColumn("rounded", F.round("value", ROLLING_DECIMALS))
+        .withColumn("value", F.when(rolling, F.col("rounded")).otherwise(F.col("value")))
+    )
+    later = [VALIDATION, TEST, LIVE]
+    compared = compare_distributions(cells, ["place"], "value", "split", TRAIN, later)
+    return compared.selectExpr(
+        "split AS row_set",
+        f"{array_sql(spec.feature_names)}[place] AS feature_name",
+        "n_base AS n_train",
+        "n_values",
+        "base_mean AS train_mean",
+        "mean_value",
+        "max_share_gap",
+        "n_outside",
+    )

@@ -7,7 +7,7 @@ from hazecast.functions.aqi import PM25_BANDS, aqi_band
 from hazecast.functions.clock import calendar_parts
 from hazecast.operators.series import number_runs
 from hazecast.operators.statistics import describe
-from hazecast.plans.hourly import HOURLY
+from hazecast.plans.hourly import in_hourly_blocks
 from hazecast.schemas import HOUR_KEY
 
 UNHEALTHY_AQI = PM25_BANDS[3].index_low
@@ -38,8 +38,7 @@ def daily_summary(series: DataFrame) -> DataFrame:
 def pollution_episodes(series: DataFrame, threshold: int = UNHEALTHY_AQI) -> DataFrame:
     """The unbroken runs of hours with an index of at least `threshold`. A hole ends a run."""
     runs = number_runs(
-        series.select(*HOUR_KEY, "aqi"),
-        HOURLY,
+        *in_hourly_blocks(series.select(*HOUR_KEY, "aqi")),
         offers=f"if(aqi >= {threshold}, datetime_local + INTERVAL 1 HOUR, NULL)",
         needs="datetime_local",
     )

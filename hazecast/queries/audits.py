@@ -19,11 +19,12 @@ from hazecast.queries.histories import (
 )
 from hazecast.queries.inputs import (
     aligned_hours,
-    index_series,
     monthly_inputs,
     sensor_hours,
+    stored_index,
     stored_readings,
 )
+from hazecast.schemas import HOUR_KEY
 from hazecast.sources.tables import Tables, stage
 
 
@@ -188,7 +189,7 @@ FROM (
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in every index series, and the rows that lose a target to each."""
-    return audits.series_gaps(index_series(spark, data_dir))
+    return audits.series_gaps(stored_index(spark, data_dir))
 
 
 SERIES_GAPS_SQL = f"""
@@ -206,7 +207,7 @@ FROM (
 
 def row_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often lags and the single target land on another hour than their names suggest."""
-    return audits.row_clock_drift(index_series(spark, data_dir))
+    return audits.row_clock_drift(stored_index(spark, data_dir))
 
 
 ROW_CLOCK_DRIFT_SQL = f"""
@@ -225,7 +226,8 @@ GROUP BY ALL
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of six hours or more in which a sensor reported one and the same value."""
-    return audits.stuck_runs(hourly.clean_hours(sensor_hours(spark, data_dir)))
+    values = hourly.clean_hours(sensor_hours(spark, data_dir)).select(*HOUR_KEY, "pm25")
+    return audits.stuck_runs(stage(values, "values"))
 
 
 STUCK_SENSOR_RUNS_SQL = f"""

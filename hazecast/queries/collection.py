@@ -5,10 +5,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs import ingestion
+from hazecast.operators.rows import union_by_name
 from hazecast.plans import collection
-from hazecast.queries.fragments import PM25_WITHOUT_NAN_SQL, instant_sql
+from hazecast.queries.fragments import (
+    DECIMAL_SQL,
+    PM25_WITHOUT_NAN_SQL,
+    file_fields_sql,
+    instant_sql,
+    named_fields_sql,
+)
+from hazecast.queries.histories import CONSOLIDATE_WEATHER_SQL
 from hazecast.schemas import WEATHER_VALUES
 from hazecast.session import cut_lineage, scratch_folder
+from hazecast.sources.monthly_files import column_types, csv_files
 from hazecast.sources.responses import WEATHER_LISTS, read_documents, read_pages
 from hazecast.sources.tables import Tables
 
@@ -143,21 +152,60 @@ def merge_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.merge_reading_files(files, scratch_folder(spark, "merged")).table
 
 
-MERGE_READING_FILES_SQL = r"""
-SELECT DISTINCT sensor_id, datetime_utc, datetime_local, try_cast(value AS DOUBLE) AS pm25
+MERGE_READING_FILES_SQL = f"""
+SELECT DISTINCT * REPLACE (try_cast(pm25 AS DOUBLE) AS pm25)
+FROM (
+    SELECT sensor_id, {named_fields_sql("datetime_utc", "datetime_local", "pm25")}
+    FROM ({file_fields_sql("reading_files")}) WHERE line_no > 1)
+WHERE pm25 IS NULL OR regexp_full_match(pm25, {DECIMAL_SQL})
+"""
+
+
+def merge_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One deduplicated, typed and numbered history per station, from files of differing layouts."""
+    files = Tables(spark, data_dir)["weather_files"]
+    return ingestion.merge_weather_files(files, scratch_folder(spark, "merged")).table
+
+
+WEATHER_FILE_LINES_SQL = f"""
+SELECT location_id, datetime_local,
+    {", ".join(f"try_cast({name} AS DOUBLE) AS {name}" for name in WEATHER_VALUES)}
+FROM (
+    SELECT location_id, {named_fields_sql("datetime_local", *WEATHER_VALUES)}
+    FROM ({file_fields_sql("weather_files")}) WHERE line_no > 1) lines
+WHERE regexp_full_match(COLUMNS({list(WEATHER_VALUES)}), {DECIMAL_SQL}) IS NOT FALSE
+"""
+
+MERGE_WEATHER_FILES_SQL = f"""
+WITH weather_hours AS ({WEATHER_FILE_LINES_SQL}) {CONSOLIDATE_WEATHER_SQL}
+"""
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of each monthly CSV file with its inferred type, missing values and range."""
+    tables = Tables(spark, data_dir)
+    return union_by_name(
+        column_types(csv_files(tables[name])).selectExpr(f"'{name}' AS table_name", "*")
+        for name in ("reading_files", "weather_files")
+    )
+
+
+INFER_CSV_TYPES_SQL = f"""
+SELECT table_name, file_id, column_no, column_name,
+    CASE WHEN count(value) = 0 THEN 'empty'
+        WHEN bool_and(regexp_full_match(value, '-?[0-9]{{1,18}}')) THEN 'bigint'
+        WHEN bool_and(regexp_full_match(value, {DECIMAL_SQL})) THEN 'double'
+        ELSE 'string' END AS kind,
+    count(*) - 1 AS n_rows, n_rows - count(value) AS n_missing,
+    if(kind = 'string', NULL, min(try_cast(value AS DOUBLE))) AS min_value,
+    if(kind = 'string', NULL, max(try_cast(value AS DOUBLE))) AS max_value
 FROM (
-    SELECT sensor_id,
-        nullif(fields[list_position(header, 'datetime_utc')], '') AS datetime_utc,
-        nullif(fields[list_position(header, 'datetime_local')], '') AS datetime_local,
-        nullif(fields[list_position(header, 'pm25')], '') AS value
+    SELECT table_name, file_id, generate_subscripts(header, 1)::INT AS column_no,
+        unnest(header) AS column_name, if(line_no > 1, nullif(unnest(fields), ''), NULL) AS value
     FROM (
-        SELECT sensor_id, split(lines[1], ',') AS header, split(unnest(lines[2:]), ',') AS fields
-        FROM (
-            SELECT sensor_id,
-                list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda l: l <> '') AS lines
-            FROM reading_files WHERE ends_with(file_name, '.csv')))
-    WHERE len(fields) = len(header))
-WHERE value IS NULL OR regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?')
+        SELECT 'reading_files' AS table_name, * FROM ({file_fields_sql("reading_files")})
+        UNION ALL SELECT 'weather_files', * FROM ({file_fields_sql("weather_files")})))
+GROUP BY table_name, file_id, column_no, column_name
 """
 
 

@@ -15,10 +15,11 @@ from hazecast.queries.histories import (
 )
 from hazecast.queries.inputs import (
     complete_rows,
-    index_series,
     monthly_inputs,
     sensor_hours,
+    stored_index,
     stored_readings,
+    stored_series,
 )
 from hazecast.session import scratch_folder
 from hazecast.sources.feature_store import FeatureStore
@@ -161,7 +162,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     hours = sensor_hours(spark, data_dir)
     is_new = F.col("load_no") == hourly.latest_load(hours)
     store = FeatureStore(spark, scratch_folder(spark, "store"))
-    table = training_tables.publish(store, training_tables.training_rows(hours.where(~is_new)))
+    table = training_tables.publish_hours(store, hours.where(~is_new))
     changes = training_tables.refresh_training_table(table, hours, hours.where(is_new)).table
     return features.pack(changes, STANDARD.lag_names, "aqi_lags")
 
@@ -217,7 +218,7 @@ WINDOW w AS (PARTITION BY sensor_id ORDER BY row_no)
 
 def horizon_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour with its next 72 index values by the clock, null where an hour is missing."""
-    return features.horizon_targets(index_series(spark, data_dir))
+    return features.horizon_targets(stored_index(spark, data_dir))
 
 
 HORIZON_TARGETS_SQL = f"""
@@ -253,7 +254,7 @@ FROM splits s
 
 def latest_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's most recent complete set of 26 features."""
-    return features.latest_feature_vectors(index_series(spark, data_dir))
+    return features.latest_feature_vectors(stored_series(spark, data_dir))
 
 
 LATEST_FEATURE_VECTORS_SQL = f"""

@@ -12,6 +12,8 @@ WEATHER_SQL = ", ".join(WEATHER_VALUES)
 WEATHER_WITHOUT_NAN_SQL = ", ".join(map(_without_nan_sql, WEATHER_VALUES))
 PM25_WITHOUT_NAN_SQL = _without_nan_sql("pm25")
 
+DECIMAL_SQL = r"'-?[0-9]+(\.[0-9]+)?'"
+
 # The index of `pm25`, band by band.
 AQI_SQL = """round_even(CASE
     WHEN pm25 BETWEEN 0 AND 12.0 THEN 50 / 12.0e0 * pm25
@@ -26,6 +28,24 @@ AQI_SQL = """round_even(CASE
 _TIME_TEXT = r"(\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d)?)(?:Z|([+-])(\d\d):([0-5]\d))?"
 
 
+def file_fields_sql(table: str) -> str:
+    """The `fields` of each line of a table's `.csv` files that fits line 1, the `header`."""
+    return rf"""
+    SELECT * FROM (
+        SELECT * EXCLUDE (lines), split(lines[1], ',') AS header,
+            generate_subscripts(lines, 1) AS line_no, split(unnest(lines), ',') AS fields
+        FROM (
+            SELECT * EXCLUDE (csv_text),
+                list_filter(regexp_split_to_array(csv_text, '\r?\n'), lambda l: l <> '') AS lines
+            FROM {table} WHERE ends_with(file_name, '.csv')))
+    WHERE len(fields) = len(header)"""
+
+
+def named_fields_sql(*names: str) -> str:
+    """The fields of `file_fields_sql` that have these names, null if empty or absent."""
+    return ", ".join(f"nullif(fields[list_position(header, '{n}')], '') AS {n}" for n in names)
+
+
 def _part_sql(text: str, group: int) -> str:
     return f"regexp_extract({text}, '{_TIME_TEXT}', {group})"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.plans import features, histories, hourly
+from hazecast.schemas import HOUR_KEY
 from hazecast.session import concurrently
 from hazecast.sources.tables import Tables, stage
 
@@ -39,6 +40,16 @@ def index_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.aqi_series(sensor_hours(spark, data_dir))
 
 
+def stored_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, computed once for a plan that reads them several times."""
+    return hourly.stored_series(sensor_hours(spark, data_dir))
+
+
+def stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`stored_series` with only the sensor, the hour and the index."""
+    return hourly.stored_series(sensor_hours(spark, data_dir), [*HOUR_KEY, "aqi"])
+
+
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that have all features and all 72 targets."""
-    return features.forecast_features(index_series(spark, data_dir))
+    return features.forecast_features(stored_series(spark, data_dir))

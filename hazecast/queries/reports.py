@@ -2,13 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.plans import hourly, profiles, reports
+from hazecast.models import studies
+from hazecast.plans import features, hourly, profiles, reports
 from hazecast.plans.features import STANDARD
-from hazecast.queries.features import FEATURE_VIEW_TRAINING_DATA_SQL
+from hazecast.queries.features import (
+    FEATURE_VIEW_TRAINING_DATA_SQL,
+    LATEST_FEATURE_VECTORS_SQL,
+    SPLIT_ROWS_SQL,
+)
 from hazecast.queries.histories import ADD_AQI_SQL, AQI_SERIES_SQL, HOURLY_AQI_TABLE_SQL
-from hazecast.queries.inputs import aligned_hours, complete_rows, index_series, sensor_hours
-from hazecast.schemas import WEATHER_VALUES
-from hazecast.sources.tables import Tables
+from hazecast.queries.inputs import (
+    aligned_hours,
+    complete_rows,
+    index_series,
+    sensor_hours,
+    stored_index,
+    stored_series,
+)
+from hazecast.schemas import HOUR_KEY, WEATHER_VALUES
+from hazecast.sources.feature_store import as_examples
+from hazecast.sources.tables import Tables, stage
 
 _STATISTICS_SQL = """avg(value) AS mean_value, stddev_samp(value) AS std_value,
     min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
@@ -108,6 +121,46 @@ def approx_reporting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.estimate_reporting_coverage(Tables(spark, data_dir)["pm25_readings"])
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's later and live values lie from those that the model learnt from."""
+    series = stored_series(spark, data_dir)
+    examples = as_examples(features.forecast_features(series), HOUR_KEY, STANDARD.feature_names)
+    vectors = stage(features.latest_feature_vectors(series), "vectors")
+    return profiles.feature_drift(studies.split_examples(examples), vectors)
+
+
+_DRIFTING_SQL = ", ".join(
+    f"round({name}, 6) AS {name}" if name in STANDARD.rolling_names else f"{name}::DOUBLE AS {name}"
+    for name in STANDARD.feature_names
+)
+
+FEATURE_DRIFT_SQL = f"""
+WITH sets AS (
+    SELECT split AS row_set, {_DRIFTING_SQL} FROM ({SPLIT_ROWS_SQL})
+    UNION ALL SELECT 'live', {_DRIFTING_SQL} FROM ({LATEST_FEATURE_VECTORS_SQL})),
+cells AS (
+    SELECT row_set, unnest({list(STANDARD.feature_names)}) AS feature_name,
+        unnest([{", ".join(STANDARD.feature_names)}]) AS value
+    FROM sets),
+sides AS (
+    SELECT unnest(if(row_set = 'train', ['validation', 'test', 'live'], [row_set])) AS compared,
+        feature_name, value, if(row_set = 'train', value, NULL) AS old,
+        if(row_set = 'train', NULL, value) AS new
+    FROM cells WHERE isfinite(value)),
+shares AS (
+    SELECT *,
+        count(old) OVER below / count(old) OVER whole
+            - count(new) OVER below / count(new) OVER whole AS gap,
+        new < min(old) OVER whole OR new > max(old) OVER whole AS outside
+    FROM sides WINDOW whole AS (PARTITION BY compared, feature_name),
+        below AS (PARTITION BY compared, feature_name ORDER BY value))
+SELECT compared AS row_set, feature_name, count(old) AS n_train, count(new) AS n_values,
+    avg(old) AS train_mean, avg(new) AS mean_value, max(abs(gap)) AS max_share_gap,
+    count(*) FILTER (outside) AS n_outside
+FROM shares GROUP BY ALL HAVING n_train > 0 AND n_values > 0
+"""
+
+
 def daily_aqi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's index per local day, with its peak and the hours in each band."""
     return reports.daily_summary(index_series(spark, data_dir))
@@ -130,7 +183,7 @@ FROM ({AQI_SERIES_SQL}) GROUP BY ALL
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken runs of hours in which a sensor's index is 151 or more."""
-    return reports.pollution_episodes(index_series(spark, data_dir))
+    return reports.pollution_episodes(stored_index(spark, data_dir))
 
 
 POLLUTION_EPISODES_SQL = f"""

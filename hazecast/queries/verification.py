@@ -6,7 +6,7 @@ from hazecast.operators.errors import horizon_errors, overall_errors, report_lin
 from hazecast.plans import baselines, verification
 from hazecast.queries.features import SPLIT_ROWS_SQL
 from hazecast.queries.histories import AQI_SERIES_SQL
-from hazecast.queries.inputs import complete_rows, index_series
+from hazecast.queries.inputs import complete_rows, index_series, stored_index
 from hazecast.sources.tables import Tables
 
 _ERRORS_SQL = """avg(abs(predicted - actual)) AS mae, sqrt(avg((predicted - actual) ** 2)) AS rmse,
@@ -150,7 +150,7 @@ GROUP BY ALL
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's next 72 hours from a fitted one-hour rule applied again and again."""
-    return baselines.recursive_forecast(index_series(spark, data_dir))
+    return baselines.recursive_forecast(stored_index(spark, data_dir))
 
 
 RECURSIVE_FORECAST_SQL = f"""

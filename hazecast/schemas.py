@@ -32,6 +32,7 @@ TABLES = {
         "fetched_at timestamp, http_status int, payload string"
     ),
     "reading_files": "file_id bigint, sensor_id bigint, file_name string, csv_text string",
+    "weather_files": "file_id bigint, location_id bigint, file_name string, csv_text string",
     "pm25_readings": (
         "sensor_id bigint, chunk string, datetime_utc string, datetime_local string, "
         "pm25 double, received_at timestamp"

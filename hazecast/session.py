@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_ACTIONS_AT_ONCE = 4
-
 # Results never depend on these settings; they only make the jobs faster.
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,6 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One feature plan generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few years of monthly folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Every re-planning step would otherwise render the whole plan as text.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -76,8 +76,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], object], at_once: int = 4) -> list:
     """Run independent Spark actions side by side, and return their results once all have ended."""
-    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in started]

@@ -4,12 +4,11 @@ Null is an empty field and the empty text is `""`. Texts keep their spaces, quot
 breaks, and times keep their microseconds. Instants are written in UTC.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from hazecast.functions.numbers import inferred_kind_sql
 from hazecast.operators.rows import nan_to_null
 from hazecast.sources.journal import exists
 
@@ -29,29 +28,38 @@ _READ = {
     "enforceSchema": False,
 }
 # Empty fields still read as null. Naming another null text keeps `""` from doing so too.
-_READ_TEXTS = {"multiLine": True, "lineSep": "\n", "nullValue": "\0null\0"}
+_READ_TEXTS = {"nullValue": "\0null\0"}
+_READ_LINE_BREAKS = {"multiLine": True, "lineSep": "\n"}
+
 
+def read_csv(
+    spark: SparkSession, location: str, schema: StructType | str, line_breaks: bool = False
+) -> DataFrame:
+    """Every `.csv` file under `location`. A wrong header or a malformed line fails the read.
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
-    """Every `.csv` file under `location`. A wrong header or a malformed line fails the read."""
+    Lines may end in LF or CRLF, and a large file is read by many tasks. Files that this module
+    wrote may have `line_breaks` within texts; each of those is read by one task.
+    """
     layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    has_texts = any(isinstance(field.dataType, StringType) for field in layout)
-    options = {**_READ, **(_READ_TEXTS if has_texts else {})}
+    options = _READ
+    if any(isinstance(field.dataType, StringType) for field in layout):
+        options = _READ | _READ_TEXTS | (_READ_LINE_BREAKS if line_breaks else {})
     return spark.read.schema(layout).options(**options).csv(location).selectExpr(*layout.names)
 
 
-def read_csv_by_name(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
-    """The named columns, as text, of CSV files from elsewhere that all have one header."""
-    found = spark.read.options(**_READ).csv(location)
-    if lacking := [name for name in columns if name not in found.columns]:
-        raise ValueError(f"the files in {location} lack the columns {', '.join(lacking)}")
-    return found.select(*columns, "_metadata.file_name")
+def read_csv_inferred(spark: SparkSession, location: str) -> DataFrame:
+    """CSV files with one header, each column typed by all its values. An empty one is text."""
+    texts = spark.read.options(**_READ).csv(location)
+    plain = [f"field_{place}" for place in range(len(texts.columns))]
+    kinds = texts.toDF(*plain).selectExpr(*map(inferred_kind_sql, plain)).first()
+    typed = (F.col(name).cast(kind.replace("empty", "string")) for name, kind in zip(plain, kinds))
+    return texts.toDF(*plain).select(*typed).toDF(*texts.columns)
 
 
 def store_csv(frame: DataFrame, location: str) -> DataFrame:
     """Replace the CSV data set at `location` by `frame`, and return it as stored."""
     nan_to_null(frame).write.options(**_WRITE).csv(location, mode="overwrite")
-    return read_csv(frame.sparkSession, location, frame.schema)
+    return read_csv(frame.sparkSession, location, frame.schema, line_breaks=True)
 
 
 def replace_csv_partitions(rows: DataFrame, emptied: DataFrame, location: str) -> None:

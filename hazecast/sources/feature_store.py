@@ -89,6 +89,7 @@ class FeatureStore:
             like.schema,
             primary_key,
             properties={"description": description, "event_time": event_time},
+            dated_by=event_time if event_time in primary_key else None,
         )
 
     def view(self, named: Versioned) -> FeatureView:

@@ -7,6 +7,7 @@ leaves the previous record, and so the previous data, in force.
 import bisect
 import json
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a place that is not in use, also on another file system."""
+    from_path, from_files = _hadoop_path(spark, source)
+    to_path, to_files = _hadoop_path(spark, target)
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(from_files, from_path, to_files, to_path, False, from_files.getConf())
+
+
+def set_modified(spark: SparkSession, location: str, times: Mapping[str, int]) -> None:
+    """Give files under `location`, named by their URIs, these times of change in milliseconds."""
+    _, files = _hadoop_path(spark, location)
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    for uri, time in times.items():
+        files.setTimes(as_path(as_uri(uri)), time, -1)
+
+
 class Journal:
     """Numbered, write-once records in a folder of any file system that Spark can write to."""
 

@@ -4,6 +4,9 @@ Every write adds one folder and then records it, so it costs as much as its own
 never damages what was there. Reading is an anti-join: a row stands unless a later folder has its
 key. Writing the same rows again changes nothing, which lets a stream replay a batch.
 
+A table that is `dated_by` a column of its key has a subfolder per month in each folder, so that
+reading some dates opens only the files of their months.
+
 A table has one writer at a time; a write that another has overtaken fails. Folders that were merged
 into others are left where they are, since a reader may still be using them.
 """
@@ -12,18 +15,20 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazecast.operators.changes import CHANGE_KIND, DELETE
 from hazecast.operators.rows import union_by_name
+from hazecast.sources.dates import Dates, month_of
 from hazecast.sources.journal import Journal
 
 # This many folders that each hold equally many writes are merged into one.
 MERGE_FOLDERS = 8
 
 _FOLDER = "folder"
+_MONTH = "event_month"
 _REMOVED = "_removed"
 _WRITE_NO = f"bigint(substring_index({_FOLDER}, '-', 1))"
 
@@ -47,6 +52,7 @@ class KeyedTable:
         self.types: dict[str, str] = record["types"]
         self.key: list[str] = record["key"]
         self.divided_by: list[str] = record["divided_by"]
+        self.dated_by: str | None = record.get("dated_by")
         self.properties: dict[str, Any] = record["properties"]
 
     @classmethod
@@ -58,12 +64,15 @@ class KeyedTable:
         key: Sequence[str],
         divided_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
+        dated_by: str | None = None,
     ) -> Self:
         """Open the table, creating it empty if absent. A stored one must match schema and key."""
         layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         types = {field.name: field.dataType.simpleString() for field in layout}
         if not key or not {*key, *divided_by} <= types.keys():
             raise SchemaMismatch(f"the key {list(key)} must name columns of the table")
+        if dated_by not in (None, *key):
+            raise SchemaMismatch(f"only a column of the key can date a table, not {dated_by}")
         journal = Journal(spark, location)
         if journal.latest() is None:
             journal.append(
@@ -71,6 +80,7 @@ class KeyedTable:
                     "types": types,
                     "key": list(key),
                     "divided_by": list(divided_by),
+                    "dated_by": dated_by,
                     "properties": dict(properties or {}),
                     "folders": [],
                 }
@@ -90,10 +100,10 @@ class KeyedTable:
         """The data folders that a read needs. Any other under `data/` may be cleared away."""
         return [self._path(folder) for folder in self._journal.latest()["folders"]]
 
-    def read(self, keys_where: Column | None = None) -> DataFrame:
-        """The current rows. A condition on key columns is pushed into every scan."""
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The current rows. With `dates`, those in their months, from the first to the last."""
         folders = self._journal.latest()["folders"]
-        return self._standing(folders, keys_where).where(f"NOT {_REMOVED}").drop(_REMOVED)
+        return self._standing(folders, dates).where(f"NOT {_REMOVED}").drop(_REMOVED)
 
     def write(
         self, rows: DataFrame, cleared: DataFrame | None = None, check: Check | None = None
@@ -123,23 +133,28 @@ class KeyedTable:
     def _path(self, folder: Mapping[str, Any]) -> str:
         return f"{self.location}/data/{_FOLDER}={folder['name']}"
 
-    def _scan(self, folders: list[dict], keys_where: Column | None) -> DataFrame:
+    def _scan(self, folders: list[dict], dates: Dates | None) -> DataFrame:
         columns = {**self.types, _REMOVED: "boolean", _FOLDER: "string"}
         if not folders:
             nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
+        if self.dated_by:
+            columns[_MONTH] = "int"
         rows = (
             self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
             .option("basePath", f"{self.location}/data")
             .parquet(*map(self._path, folders))
         )
-        return rows if keys_where is None else rows.where(keys_where)
+        if dates is None or self.dated_by is None:
+            return rows
+        in_span = dates.in_span(self.dated_by, self.types[self.dated_by])
+        return rows.where(dates.in_months(F.col(_MONTH))).where(in_span)
 
-    def _standing(self, folders: list[dict], keys_where: Column | None = None) -> DataFrame:
-        rows = self._scan(folders, keys_where)
+    def _standing(self, folders: list[dict], dates: Dates | None = None) -> DataFrame:
+        rows = self._scan(folders, dates)
         if len(folders) > 1:
             newest = F.expr(f"max({_WRITE_NO}) AS _newest")
-            later = self._scan(folders[1:], keys_where).groupBy(*self.key).agg(newest)
+            later = self._scan(folders[1:], dates).groupBy(*self.key).agg(newest)
             same_key = " AND ".join(f"old.`{name}` <=> later.`{name}`" for name in self.key)
             replaced = F.expr(f"{same_key} AND {_WRITE_NO} < _newest")
             rows = rows.alias("old").join(later.alias("later"), replaced, "left_anti")
@@ -167,9 +182,13 @@ class KeyedTable:
     def _store(self, marked: DataFrame, older: list[dict], writes: int) -> dict:
         number = writes + sum(folder["writes"] for folder in older)
         folder = {"name": f"{number}-{uuid.uuid4().hex}", "writes": writes}
-        if self.divided_by:
-            marked = marked.hint("rebalance", *self.divided_by)
-        marked.write.partitionBy(*self.divided_by).parquet(self._path(folder))
+        divided_by = self.divided_by
+        if self.dated_by:
+            marked = marked.withColumn(_MONTH, month_of(self.dated_by, self.types[self.dated_by]))
+            divided_by = [*divided_by, _MONTH]
+        if divided_by:
+            marked = marked.hint("rebalance", *divided_by)
+        marked.write.partitionBy(*divided_by).parquet(self._path(folder))
         return folder
 
     def _record(self, record: dict, folders: list[dict]) -> dict:

@@ -43,10 +43,14 @@ _LOOKS_LIKE_JSON = r"\A(?:[\[{]|(?:true|false|[-+.\dEe]++)\z)"
 
 
 def _parse(layout: _Layout, text_type: str) -> str:
-    """Spark stops after one JSON value; inside an envelope, whatever follows it is an error."""
+    """Spark stops after one JSON value, so the payload is parsed as the middle one of three.
+
+    The outer two hold its own digest. A payload that breaks out of the list cannot supply that.
+    """
+    fields, seal = layout.fields.format(text=text_type), """'{"_seal":"', _digest, '"}'"""
     return f"""from_json(
-        concat('{{"values":[', payload, '],"closed":true}}'),
-        'values array<struct<{layout.fields.format(text=text_type)}>>, closed boolean, rest string',
+        concat('{{"values":[', {seal}, ',', payload, ',', {seal}, ']}}'),
+        'values array<struct<{fields}, _seal string>>, rest string',
         map('columnNameOfCorruptRecord', 'rest',
             'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 
@@ -59,20 +63,23 @@ def _read_payloads(responses: DataFrame, layout: _Layout) -> DataFrame:
         responses = responses.repartition(cores)
 
     # Spark reads any value into a string field, so suspects are parsed again to learn their type.
-    texts = layout.texts.format(body="get(_parsed.values, 0)")
-    typed = layout.texts.format(body=f"get({_parse(layout, 'variant')}.values, 0)")
+    texts = layout.texts.format(body="get(_parsed.values, 1)")
+    typed = layout.texts.format(body=f"get({_parse(layout, 'variant')}.values, 1)")
     reason = f"""CASE
         WHEN http_status IS DISTINCT FROM 200 THEN 'failed_request'
-        WHEN _parsed.rest IS NOT NULL OR _parsed.closed IS NULL OR size(_parsed.values) <> 1
-            OR get(_parsed.values, 0) IS NULL THEN 'malformed_payload'
+        WHEN _parsed.rest IS NOT NULL OR size(_parsed.values) <> 3
+            OR get(_parsed.values, 0)._seal IS DISTINCT FROM _digest
+            OR get(_parsed.values, 2)._seal IS DISTINCT FROM _digest
+            OR get(_parsed.values, 1) IS NULL THEN 'malformed_payload'
         WHEN coalesce(exists({texts}, text -> text RLIKE r'{_LOOKS_LIKE_JSON}'), false)
             AND exists({typed}, text -> schema_of_variant(text) NOT IN ('STRING', 'VOID'))
             THEN 'malformed_payload' END"""
     # Filters are not pushed through a generator, so every payload is parsed only once.
     return (
-        responses.selectExpr("*", f"explode(array({_parse(layout, 'string')})) AS _parsed")
-        .selectExpr("*", "get(_parsed.values, 0) AS body", f"{reason} AS reason")
-        .drop("_parsed")
+        responses.selectExpr("*", "sha2(payload, 256) AS _digest")
+        .selectExpr("*", f"explode(array({_parse(layout, 'string')})) AS _parsed")
+        .selectExpr("*", "get(_parsed.values, 1) AS body", f"{reason} AS reason")
+        .drop("_parsed", "_digest")
     )
 
 

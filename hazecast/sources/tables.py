@@ -1,17 +1,16 @@
 """The input tables, and Parquet for everything that passes between jobs."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.operators.rows import counted
 from hazecast.schemas import TABLES
 from hazecast.session import scratch_folder
 from hazecast.sources.csv_files import read_csv
 
+# A row of these holds a whole response or file, so as CSV it may span lines.
+_OF_DOCUMENTS = ("measurement_pages", "weather_documents", "reading_files", "weather_files")
+
 
 class Tables:
     """The input tables by name: `<folder>/<name>.parquet`, unless `locations` says otherwise.
@@ -37,7 +36,7 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         location, reader = self.location(name), self.spark.read.schema(TABLES[name])
         if location.endswith(".csv"):
-            return read_csv(self.spark, location, TABLES[name])
+            return read_csv(self.spark, location, TABLES[name], line_breaks=name in _OF_DOCUMENTS)
         if location.endswith(".jsonl"):
             return reader.options(mode="FAILFAST", timeZone="UTC").json(location)
         return reader.parquet(location)
@@ -52,27 +51,3 @@ def store_parquet(frame: DataFrame, location: str) -> DataFrame:
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute `frame` once into the shared folder, for readers that each want part of it."""
     return store_parquet(frame, scratch_folder(frame.sparkSession, label))
-
-
-@dataclass(frozen=True)
-class DateSpan:
-    """The first and last date of some rows, as a filter that lets scans of others skip files."""
-
-    first: date | None
-    last: date | None
-
-    def covers(self, time: str, days_before: int = 0, days_after: int = 0) -> Column:
-        """Whether a date or time column lies in the span, optionally widened."""
-        if self.first is None:
-            return F.lit(False)
-        start, end = self.first - timedelta(days_before), self.last + timedelta(days_after + 1)
-        return F.expr(f"{time} >= '{start}' AND {time} < '{end}'")
-
-
-def store_dated(frame: DataFrame, location: str, time: str) -> tuple[DataFrame, DateSpan]:
-    """`store_parquet`, also giving the span of the column `time`.
-
-    Stored rows have a known size, which Spark checks before it broadcasts them in a join.
-    """
-    frame, seen = counted(frame, first=f"date(min({time}))", last=f"date(max({time}))")
-    return store_parquet(frame, location), DateSpan(**seen.get)

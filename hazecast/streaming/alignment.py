@@ -12,8 +12,8 @@ from hazecast.plans import histories, refresh
 from hazecast.plans.collection import pm25_sensors
 from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, WEATHER_COLUMNS, WEATHER_VALUES_DDL
 from hazecast.session import cached, concurrently
+from hazecast.sources.dates import Dates
 from hazecast.sources.keyed_table import KeyedTable
-from hazecast.sources.tables import DateSpan
 from hazecast.streaming.job import StreamJob, interleave, rows_from
 
 
@@ -53,12 +53,14 @@ class AlignedHours(StreamJob):
             "weather",
             f"location_id bigint, datetime_local string, {WEATHER_VALUES_DDL}, local_date date",
             [*WEATHER_COLUMNS, "local_date"],
+            "local_date",
         )
         self.readings = self.open_table(
             "readings",
             "sensor_id bigint, datetime_utc string, datetime_local string, pm25 double, "
             "local_date date",
             [*READING_COLUMNS, "local_date"],
+            "local_date",
         )
         self.table = self.open_table(
             "aligned",
@@ -90,8 +92,8 @@ class AlignedHours(StreamJob):
             station_days = weather.select("location_id", "local_date").distinct()
             touched = station_days.join(self.sensors, "location_id").select(*self.table.key)
             touched = touched.union(self._days_served_by(readings)).distinct()
-            days, span = self.pin("days", touched, "local_date")
-        self._realign(days, span)
+            days, dates = self.pin("days", touched, "local_date")
+        self._realign(days, dates)
 
     def _days_served_by(self, readings: DataFrame) -> DataFrame:
         """The sensor days on which an hour can lie within the tolerance of one of `readings`."""
@@ -100,10 +102,10 @@ class AlignedHours(StreamJob):
         timed = histories.parse_times(readings.select("sensor_id", "datetime_local"))
         return timed.select("sensor_id", F.explode(F.sequence(first, last)).alias("local_date"))
 
-    def _realign(self, days: DataFrame, span: DateSpan) -> None:
+    def _realign(self, days: DataFrame, dates: Dates) -> None:
         reach = math.ceil(self.tolerance / timedelta(days=1))
-        weather = self.weather.read(span.covers("local_date") | F.col("local_date").isNull())
-        readings = self.readings.read(span.covers("local_date", reach, reach))
+        weather = self.weather.read(dates)
+        readings = self.readings.read(dates.widened(reach, reach))
         hours = _on_days(weather.join(self.sensors, "location_id"), days)
         nearby = _on_days(readings, refresh.days_around(days, reach, reach))
         with (

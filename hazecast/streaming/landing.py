@@ -54,7 +54,8 @@ class CurrentWeather(StreamJob):
             f"location_id bigint, datetime_local timestamp_ntz, {WEATHER_VALUES_DDL}, "
             "document_id bigint, fetched_at timestamp, list_position int"
         )
-        self.table = self.open_table("weather", schema, ["location_id", "datetime_local"])
+        key = ["location_id", "datetime_local"]
+        self.table = self.open_table("weather", schema, key, "datetime_local")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = ["fetched_at", "document_id", "list_position"]
@@ -66,9 +67,9 @@ class CurrentWeather(StreamJob):
                 .select("location_id", "hour.*", *version)
                 .withColumn("datetime_local", wall_clock("datetime_local"))
             )
-            hours, span = self.pin("hours", hours, "datetime_local")
+            hours, dates = self.pin("hours", hours, "datetime_local")
         timed = hours.where("datetime_local IS NOT NULL")
-        keep_newer(self.table, timed, version, span.covers("datetime_local"))
+        keep_newer(self.table, timed, version, dates)
 
     def result(self) -> DataFrame:
         return self.table.read().select(*WEATHER_COLUMNS, "document_id")

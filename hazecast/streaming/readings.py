@@ -59,6 +59,7 @@ class HourlyReadings(StreamJob):
             "readings",
             "sensor_id bigint, datetime_utc timestamp, pm25 double",
             ["sensor_id", "datetime_utc", "pm25"],
+            "datetime_utc",
         )
         self.table = self.open_table(
             "hours",
@@ -70,7 +71,7 @@ class HourlyReadings(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         late = F.unix_micros("received_at") - F.unix_micros("datetime_utc") > micros(self.lateness)
         hour = utc_hour("datetime_utc").alias("hour_utc")
-        readings, span = self.pin("readings", _indexed_readings(batch), "datetime_utc")
+        readings, dates = self.pin("readings", _indexed_readings(batch), "datetime_utc")
         on_time = readings.where(~late)
         concurrently(
             self.spark,
@@ -78,7 +79,7 @@ class HourlyReadings(StreamJob):
             lambda: self.readings.write(on_time.select(*self.readings.key).distinct()),
         )
         self.table.write(
-            with_aqi(self.readings.read(span.covers("datetime_utc", 1, 1)).select("*", hour))
+            with_aqi(self.readings.read(dates).select("*", hour))
             .join(on_time.select("sensor_id", hour).distinct(), self.table.key, "left_semi")
             .groupBy(*self.table.key)
             .agg(

@@ -176,6 +176,22 @@ def _files() -> list[tuple]:
     return [(number, 7, *file) for number, file in enumerate(texts.items())]
 
 
+def _weather_files() -> list[tuple]:
+    usual = ",".join(["datetime_local", *WEATHER_VALUES])
+    texts = {
+        "a.csv": f"{usual}\n2020-01-01T01:00,1,74,3,4,5,6,7\n{usual}\n"
+        "2020-01-01T01:00,1,74.0,3,4,5,6,7",
+        "b.csv": "humidity,,datetime_local\r\n5,0,2020-01-01 00:00+05:00\r\n\r\n"
+        "5,1,2020-01-01T00:00\r\n",
+        "c.csv": "datetime_local,Pressure,cloud_cover\n,1234567890123456789,2\nsoon,1,\n"
+        ",1,clear\n,1",
+        "d.CSV": f"{usual}\n2020-01-02T00:00,1,2,3,4,5,6,7",
+        "e.csv": usual,
+        "f.csv": None,
+    }
+    return [(number, 4, *file) for number, file in enumerate(texts.items())]
+
+
 def _sensor_hours(rng: random.Random) -> list[dict]:
     hours = {
         # Across a block border.
@@ -240,7 +256,7 @@ def _forecasts(rng: random.Random) -> list[tuple]:
 
 
 def awkward_tables() -> dict[str, list]:
-    """The rows of all ten input tables."""
+    """The rows of all input tables."""
     rng = random.Random(7)
     places = [(48, 11), (48.15, 11.1), (0, 0), (10, -180), (90, 0), (-20, 31.01), (None, 0), (5, 5)]
     stations_of = {1: 1, 2: 1, 3: 2, 4: 3, 5: 9999, 11: 181, 13: 182, 16: 181, 17: 181, 12: 205}
@@ -251,6 +267,7 @@ def awkward_tables() -> dict[str, list]:
         "measurement_pages": _pages(),
         "weather_documents": _documents(),
         "reading_files": _files(),
+        "weather_files": _weather_files(),
         "pm25_readings": _readings(rng),
         "weather_hours": _weather(rng),
         "sensor_hours": _sensor_hours(rng),

@@ -47,7 +47,7 @@ def test_from_one_sensors_csv_file_to_a_forecast(spark, run, tmp_path):
     # The last line is corrupted on purpose for this test.
     (tmp_path / "hours.csv").write_text("\n".join([header, *lines, "soon,,,,,,,,,"]))
     imported = run(f"import-hours --folder {tmp_path}/hours.csv --id 7 --output {tmp_path}/hours")
-    assert imported == {"invalid_hours": 1, "rows_without_hour": 0, "rows_written": 300}
+    assert imported == dict(files_read=1, bad_lines=1, rows_without_hour=0, rows_written=300)
 
     hours, store = f"--input sensor_hours={tmp_path}/hours/data", f"--store {tmp_path}/store"
     model = f"--model {tmp_path}/model"
@@ -70,10 +70,17 @@ def test_from_one_sensors_csv_file_to_a_forecast(spark, run, tmp_path):
     assert tuples(issued, "sensor_id", "target_time") == [(7, at(300)), (7, at(305))]
 
 
-def test_weather_files_are_imported_and_exported_by_date(run, tmp_path):
+def test_weather_files_of_mixed_layouts_are_merged_imported_and_exported(run, tmp_path):
     (tmp_path / "files").mkdir()
     lines = [f"2021-04-{day}T23:00,1,2,3,4,5,6," for day in (23, 24, 25)]
     (tmp_path / "files" / "weather_2021_04.csv").write_text("\r\n".join([WEATHER_HEADER, *lines]))
+    reordered = "humidity,datetime_local\n9,2021-04-01 00:00"
+    (tmp_path / "files" / "weather_2021_03.csv").write_text(reordered)
+    folder = f"--weather-folder {tmp_path}/files --station 3"
+    merged = run(f"merge-weather {folder} --output {tmp_path}/all")
+    assert merged == {"files_read": 2, "bad_lines": 0, "rows_written": 4}
+    (history,) = tmp_path.glob("all/data/*.csv")
+    assert history.read_text().splitlines()[1] == "3,0,2021-04-01T00:00:00.000000,,9.0,,,,,"
     run(f"import-weather --folder {tmp_path}/files --id 3 --output {tmp_path}/weather")
     report = run(
         f"export-weather --input weather_hours={tmp_path}/weather/data --output {tmp_path}/export"
@@ -82,6 +89,28 @@ def test_weather_files_are_imported_and_exported_by_date(run, tmp_path):
     assert report == {"rows_written": 2}
 
 
+def test_from_two_folders_of_files_to_a_forecast_and_again(spark, run, tmp_path):
+    files = {
+        "dust": ["pm25,datetime_local,datetime_utc"]
+        + [f"{h % 24},{at(h)},{at(h)}" for h in range(130)],
+        "weather": [WEATHER_HEADER, *(f"{at(h)},1,2,3,4,5,6,7" for h in range(130))],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "2024_01.csv").write_text("\n".join(lines))
+    for _ in range(2):
+        report = run(
+            f"files-to-forecast --from-folder {tmp_path}/dust --weather-folder {tmp_path}/weather"
+            f" --sensor 7 --station 3 --output {tmp_path}/work --store {tmp_path}/store"
+            f" --model {tmp_path}/model --trees 2 --min-leaf 2 --min-split 5 --horizons 1 6"
+        )
+        assert report["training_rows"] == {"rows_in_table": 100}
+    assert report["model"]["split_rows"] == {"train": 70, "validation": 15, "test": 15}
+    assert Forest.load(spark, f"{tmp_path}/model").settings == ForestSettings(2, None, 42, 2, 5)
+    issued = KeyedTable(spark, f"{tmp_path}/work/forecasts").read()
+    assert tuples(issued, "sensor_id", "target_time") == [(7, at(130)), (7, at(135))]
+
+
 def test_parameters_reach_the_plans(run, awkward_data, tmp_path):
     where = f"--data {awkward_data} --output {tmp_path}"
     assert run(f"nearby-stations {where} --radius 1 --limit 3") == {"rows_written": 4}

@@ -4,14 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.jobs import forecasting
 from hazecast.models import studies
-from hazecast.models.compact import CompactForest
 from hazecast.models.forest import Forest, ForestSettings
-from hazecast.models.learners import load_model
-from hazecast.models.regions import divide
-from hazecast.models.trees import LEAF, contribution_sums, grow, leaf_sums
+from hazecast.models.sensor_forests import SensorForests
+from hazecast.models.trees import LEAF, Limits, grow, leaf_sums
 from hazecast.sources.keyed_table import SchemaMismatch
-from hazecast.sources.tables import stage
+from hazecast.sources.tables import Tables, stage
 from tests.support import INF, at, frame, plan_of, tuples
 
 EXAMPLES = (
@@ -19,7 +18,7 @@ EXAMPLES = (
 )
 NAMES = ("aqi", "hour", "noise", "constant")
 HORIZONS = (1, 24)
-SETTINGS = ForestSettings(n_trees=10, region_rows=400)
+SETTINGS = ForestSettings(n_trees=20, max_depth=9)
 
 
 def planted(seed, count):
@@ -28,7 +27,7 @@ def planted(seed, count):
     aqi, hour = rng.integers(0, 300, count), rng.integers(0, 24, count)
     x = np.stack([aqi, hour, rng.normal(size=count), np.ones(count)], axis=1)
     y = np.stack([aqi, 100 + 80 * np.sin(hour / 4)], axis=1) + rng.normal(0, 3, (count, 2))
-    return x.astype(np.float32), y.round()
+    return x, y.round()
 
 
 def examples_of(spark, x, y):
@@ -43,7 +42,9 @@ def rmse(predictions):
 
 @pytest.fixture(scope="module")
 def train(spark):
-    return examples_of(spark, *planted(1, 1500))
+    x, y = planted(1, 1500)
+    x[0, 2] = -INF
+    return examples_of(spark, x, y)
 
 
 @pytest.fixture(scope="module")
@@ -60,13 +61,15 @@ def model(train):
 
 def test_every_node_holds_the_mean_of_the_examples_that_reach_it():
     x, y = planted(3, 200)
-    grove = grow(x, y[:, 0], 3, 5, np.random.default_rng(0))
+    limits = Limits(max_depth=5, min_leaf=4, min_split=12)
+    grove = grow(x, y[:, 0], 3, limits, np.random.default_rng(0))
 
     level, nodes, expected = [np.arange(len(x))] * 3, iter(zip(*grove[1:])), np.zeros(len(x))
     while level:
         lefts, rights = [], []
         for rows, (feature, threshold, mean) in zip(level, nodes):
             assert mean == pytest.approx(y[rows, 0].mean())
+            assert len(rows) >= (4 if feature == LEAF else 12)
             if feature == LEAF:
                 expected[rows] += mean
             else:
@@ -75,24 +78,20 @@ def test_every_node_holds_the_mean_of_the_examples_that_reach_it():
         level = lefts + rights
     assert next(nodes, None) is None
     np.testing.assert_allclose(leaf_sums(grove, x), expected)
-    moves = contribution_sums(grove, x)
-    np.testing.assert_allclose(moves.sum(axis=1) + 3 * y[:, 0].mean(), expected, atol=1e-9)
 
 
 def test_unlimited_trees_fit_their_examples_and_average_copies():
     x, y = planted(4, 6000)
     x[1] = x[0]
-    grove = grow(x, y[:, 1], 2, None, np.random.default_rng(0))
+    grove = grow(x, y[:, 1], 2, Limits(), np.random.default_rng(0))
     np.testing.assert_allclose(leaf_sums(grove, x) / 2, [*[y[:2, 1].mean()] * 2, *y[2:, 1]])
 
 
-def test_held_out_error_is_near_the_noise_and_no_worse_than_mllibs_forest(train, held_out, model):
-    rival = CompactForest.fit(train, NAMES, HORIZONS, ForestSettings(10, 8))
-    theirs = rmse(rival.predict(held_out))
-    ours = rmse(model.predict(held_out))
-    assert model.regions.count > 1
-    assert max(ours.values()) < 4.5
-    assert ours[24] <= theirs[24]
+def test_held_out_error_is_small_and_scoring_needs_no_shuffle(held_out, model):
+    predictions = model.predict(held_out)
+    spreads = dict(tuples(predictions.groupBy("horizon").agg(F.stddev("actual"))))
+    assert all(error < spreads[horizon] / 5 for horizon, error in rmse(predictions).items())
+    assert not any(step in plan_of(predictions) for step in ("Exchange", "Python", "Arrow"))
 
 
 def test_a_horizons_trees_depend_only_on_its_rows_and_the_seed(train, held_out, model):
@@ -105,21 +104,30 @@ def test_a_horizons_trees_depend_only_on_its_rows_and_the_seed(train, held_out,
     assert tuples(alone.predict(second_label(held_out).repartition(3))) == expected
 
 
-def test_limiting_the_depth_equals_fitting_with_that_limit(train, held_out, model):
-    shallow = Forest.fit(train, NAMES, HORIZONS, ForestSettings(10, 3, region_rows=400))
-    limited = model.limited({1: 3, 24: 3})
-    assert tuples(limited.predict(held_out)) == tuples(shallow.predict(held_out))
-    with pytest.raises(ValueError, match="not grown"):
-        shallow.limited({1: 4})
+def test_holding_one_horizon_at_a_time_changes_no_prediction(train, held_out, model, monkeypatch):
+    expected = tuples(model.predict(held_out))
+    monkeypatch.setattr("hazecast.models.forest.NODES_AT_ONCE", 1)
+    assert tuples(Forest.fit(train, NAMES, HORIZONS, SETTINGS).predict(held_out)) == expected
+
 
+def test_no_tuned_tree_is_deeper_than_its_chosen_limit(spark, awkward_data, tmp_path):
+    hours, location = Tables(spark, awkward_data)["sensor_hours"], f"{tmp_path}/model"
+    report = forecasting.tune_on_validation(
+        hours, location, str(tmp_path), ForestSettings(3), horizons=(1, 72), depths=(0, 3)
+    ).report
+    saved = Forest.load(spark, location)
+    assert report["chosen_depths"][1] == 3
+    for horizon, depth in report["chosen_depths"].items():
+        assert saved.ensembles[horizon].max_depth == depth
+        assert max(tree.depth for tree in saved.trees(horizon).trees) == depth
 
-def test_saving_replaces_a_model_only_once_it_is_whole(spark, held_out, model, tmp_path):
+
+def test_saving_replaces_a_model_only_once_it_is_whole(spark, train, held_out, model, tmp_path):
     location = str(tmp_path)
-    model.limited({1: 0, 24: 0}).save(location)
+    Forest.fit(train, NAMES, HORIZONS, ForestSettings(1, 0), location)
     model.save(location)
-    failing = model.groves.withColumn("n_rows", F.raise_error("stop").cast("bigint"))
-    with pytest.raises(Exception, match="stop"):
-        Forest(NAMES, model.depths, SETTINGS, model.regions, failing).save(location)
+    with pytest.raises(Exception, match="needs 5 features"):
+        Forest.fit(train, [*NAMES, "more"], HORIZONS, SETTINGS, location)
 
     loaded = Forest.load(spark, location)
     assert (loaded.feature_names, loaded.horizons, loaded.settings) == (NAMES, HORIZONS, SETTINGS)
@@ -128,40 +136,33 @@ def test_saving_replaces_a_model_only_once_it_is_whole(spark, held_out, model, t
         studies.forecasts(loaded, frame(spark, "aqi int, hour int", []))
     with pytest.raises(Exception, match="needs 4 features"):
         loaded.predict(held_out.withColumn("features", F.slice("features", 1, 3))).collect()
-
-
-def test_a_compact_model_is_bounded_and_scores_without_a_shuffle(spark, train, held_out, tmp_path):
-    fitted = CompactForest.fit(train, NAMES, HORIZONS, ForestSettings(4, 6))
-    fitted.save(str(tmp_path))
-    predictions = load_model(spark, str(tmp_path)).predict(held_out)
-    assert tuples(predictions) == tuples(fitted.predict(held_out))
-    assert max(rmse(predictions).values()) < 30
-    assert "Exchange" not in plan_of(predictions)
-    with pytest.raises(ValueError, match="random_forest"):
-        Forest.load(spark, str(tmp_path))
-    for too_large in (ForestSettings(), ForestSettings(max_depth=20)):
-        with pytest.raises(ValueError, match="nodes"):
-            CompactForest.fit(train, NAMES, HORIZONS, too_large)
+    with pytest.raises(ValueError, match="pooled"):
+        SensorForests.load(spark, location)
 
 
 def test_one_sensors_model_is_its_own_and_loads_alone(spark, train, held_out, tmp_path):
-    Forest.fit(train, NAMES, HORIZONS, SETTINGS, str(tmp_path), by=["sensor_id"])
-    loaded = Forest.load(spark, str(tmp_path), sensor_id=2)
-    alone = Forest.fit(train.where("sensor_id = 2"), NAMES, HORIZONS, SETTINGS)
-    own_rows = held_out.where("sensor_id = 2")
-    assert tuples(loaded.predict(held_out)) == tuples(alone.predict(own_rows))
-
-
-def test_no_task_gets_many_rows_even_if_a_third_are_alike(spark):
-    x, y = planted(5, 1800)
-    x[:600], y[:600] = x[0], [[40, 40], [60, 60]] * 300
-    examples = examples_of(spark, x, y)
-    shards = divide(examples, [], [0, 1], region_rows=100).rows.groupBy("region", "shard").count()
-    assert tuples(shards, "sum(count)", "max(count) < 130") == [(1800, True)]
-
-    model = Forest.fit(examples, NAMES, HORIZONS, ForestSettings(14, region_rows=100))
-    copies = model.predict(examples.where(f"datetime_local < '{at(600)}'"))
-    assert tuples(copies, "count(*)", "max(abs(predicted - 50)) < 1") == [(1200, True)]
+    huge = examples_of(spark, *planted(5, 41_000)).withColumn("sensor_id", F.lit(9))
+    sizes = NAMES, HORIZONS, ForestSettings(3, 8)
+    SensorForests.fit(train.union(huge), *sizes, f"{tmp_path}/all")
+    loaded = SensorForests.load(spark, f"{tmp_path}/all", sensor_id=2)
+    own_rows = train.where("sensor_id = 2").repartition(5)
+    alone = SensorForests.fit(own_rows, *sizes, f"{tmp_path}/one")
+    own = stage(alone.predict(held_out.where("sensor_id = 2")), "predictions")
+    assert tuples(loaded.predict(held_out)) == tuples(own)
+    assert max(rmse(own).values()) < 8
+
+
+def test_a_noisy_copy_of_the_cause_gets_less_credit_than_the_cause(spark):
+    x, y = planted(6, 900)
+    x[:, 2] = x[:, 0] + 40 * x[:, 2]
+    train = examples_of(spark, x[:700], y[:700, :1])
+    held_out = examples_of(spark, x[700:], y[700:, :1])
+    model = Forest.fit(train, ("pm25", "hour", "aqi", "constant"), [1], ForestSettings(10, 6))
+    ranked = studies.permutation_importance(model, held_out)
+    assert tuples(ranked.where("importance_rank = 1"), "feature_name") == [("pm25",)]
+    explained = model.explain(held_out)
+    weights = explained.groupBy("feature_name").agg(F.expr("avg(abs(contribution)) w"))
+    assert tuples(weights, "max_by(feature_name, w)") == [("pm25",)]
 
 
 def test_contributions_add_up_and_point_at_the_planted_feature(train, held_out, model):
@@ -172,7 +173,8 @@ def test_contributions_add_up_and_point_at_the_planted_feature(train, held_out,
     predicted = tuples(model.predict(held_out), "datetime_local", "horizon", "predicted", "true")
     assert tuples(rebuilt) == predicted
     next_hour = explained.where("horizon = 1")
-    assert tuples(next_hour, "max(base_value)") == tuples(train, "avg(labels[0])")
+    (mean,) = tuples(train, "avg(labels[0])")
+    assert tuples(next_hour, "max(base_value)") == [pytest.approx(mean, rel=0.02)]
 
     weights = explained.groupBy("horizon", "feature_name").agg(F.expr("avg(abs(contribution)) w"))
     heaviest = weights.groupBy("horizon").agg(F.max_by("feature_name", "w"))

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from hazecast.jobs import end_to_end, ingestion, preparation, training_tables
+from hazecast.plans import hourly
 from hazecast.plans.features import pack_targets
 from hazecast.queries.features import FORECAST_FEATURES_SQL, PAYLOADS_TO_FEATURE_TABLE_SQL
 from hazecast.sources.feature_store import FeatureStore
@@ -160,6 +161,23 @@ def test_a_refresh_gives_the_new_table_and_a_second_finds_nothing(
     assert_same_rows(pack_targets(table.read()), run_sql(FORECAST_FEATURES_SQL, awkward_data))
 
 
+def test_a_refresh_takes_only_the_hours_of_the_days_it_needs(spark, tmp_path, monkeypatch):
+    history = [hour_row(hour, 1, hour, 20.0) for hour in range(24 * 100)]
+    hours = frame(spark, "sensor_hours", [*history, hour_row(-1, 1, 24 * 50, 3.0, load_no=2)])
+    store = FeatureStore(spark, str(tmp_path))
+    table = training_tables.publish_hours(store, hours.where("load_no = 1"))
+    taken, current_hours = [], hourly.current_hours
+
+    def watched(delivered):
+        taken.append(delivered.count())
+        return current_hours(delivered)
+
+    monkeypatch.setattr(hourly, "current_hours", watched)
+    report = training_tables.refresh_training_table(table, hours, hours.where("load_no = 2")).report
+    assert report == {"inserts": 0, "updates": 72 + 1 + 24, "deletes": 0}
+    assert taken == [24 + 1, 9 * 24 + 1]
+
+
 def test_the_whole_chain_resumes_where_it_stopped(
     spark, tables, awkward_data, tmp_path, monkeypatch
 ):

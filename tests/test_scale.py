@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hazecast.jobs.output import JobOutput
 from hazecast.operators.rows import BROADCAST_ROWS, broadcast_if_small
-from hazecast.plans import features, histories, network
+from hazecast.plans import audits, features, histories, network
 from hazecast.queries.catalog import all_queries, statement_of
-from hazecast.queries.inputs import index_series
+from hazecast.queries.inputs import complete_rows, index_series
 from hazecast.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from tests.support import assert_same_rows, plan_of, run_sql, tuples
 
@@ -101,6 +101,29 @@ def test_one_sensors_features_are_computed_by_many_tasks(large):
     assert tuples(tasks, "sum(count)", "max(count) < 25000") == [(100_000 - 96, True)]
 
 
+def test_the_feature_plan_reads_the_series_and_not_the_delivered_hours(large, awkward_data):
+    assert "sensor_hours" not in plan_of(complete_rows(large, awkward_data))
+
+
+def test_a_sensor_that_reports_every_few_seconds_is_cut_into_days(large, monkeypatch):
+    series = large.range(300_000).where("id NOT BETWEEN 150000 AND 150999").selectExpr(
+        "1L AS sensor_id",
+        "TIMESTAMP_NTZ '1970-01-01' + id * INTERVAL 20 SECONDS AS datetime_local",
+        "int(id % 499) AS aqi",
+    )
+
+    def summary():
+        rows = features.forecast_features(series)
+        rows = rows.selectExpr("hash(*) AS h", "spark_partition_id() AS task")
+        tasks = rows.groupBy("task").agg(F.count("*").alias("n"), F.sum("h").alias("h"))
+        return tuples(tasks, "sum(n)", "sum(h)", "max(n) < 100000")[0]
+
+    assert tuples(audits.series_gaps(series), "missing_hours", "rows_affected") == [(5, 72 * 180)]
+    *divided, is_spread = summary()
+    monkeypatch.setattr("hazecast.operators.series.MOST_BLOCK_ROWS", 10**9)
+    assert is_spread and summary() == (*divided, False)
+
+
 def test_a_busy_sensor_is_split_when_it_is_joined_to_its_places(large):
     large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from hazecast.jobs import forecasting
 from hazecast.models.forest import Forest, ForestSettings
 from hazecast.plans.features import STANDARD, pack_targets
+from hazecast.plans.hourly import stored_series
 from hazecast.queries import streams
 from hazecast.sources.tables import Tables
 from hazecast.streaming.alignment import AlignedHours
@@ -99,6 +100,25 @@ def test_a_training_row_appears_is_revised_and_is_withdrawn(spark, tmp_path):
         assert tuples(pack_targets(job.result()), "aqi_lag_24", "targets[25]") == expected
 
 
+def test_a_batch_opens_only_the_months_that_it_can_reach(spark, tmp_path):
+    job, year = HistoryFeatures(spark, str(tmp_path)), 365 * 24
+    hours = [240 + number * year + hour for number in range(5) for hour in range(100)]
+    job.apply(frame(spark, "sensor_hours", [hour_row(hour, 1, hour, 20.0) for hour in hours]), 0)
+
+    # While the batch runs, the files of the years in between cannot be read.
+    files = tmp_path.glob("*/data/*/event_month=202[567]*/*.parquet")
+    between = {file: file.read_bytes() for file in files}
+    assert len(between) == 6
+    for file in between:
+        file.write_bytes(b"unreadable")
+    very_late, new = hour_row(1, 1, 290, 3.0, load_no=2), hour_row(2, 1, hours[-1] + 1, 3.0)
+    job.apply(frame(spark, "sensor_hours", [very_late, new]), 1)
+    for file, content in between.items():
+        file.write_bytes(content)
+    counts = "count(*)", "count_if(aqi = 12)", "count_if(aqi_lag_24 = 12)", "count(aqi_lag_24)"
+    assert tuples(job.result(), *counts) == [(501, 2, 1, 477)]
+
+
 def test_a_reading_is_late_by_its_own_arrival_time(spark, tmp_path):
     job = HourlyReadings(spark, str(tmp_path), lateness=utc(2) - utc(0))
     rows = [(1, "", "2024-01-01T00:00Z", None, *late) for late in ((3.0, utc(2)), (9.0, utc(2.01)))]
@@ -110,15 +130,16 @@ def test_a_reading_is_late_by_its_own_arrival_time(spark, tmp_path):
 def test_live_forecasts_equal_those_scored_outside_the_stream(spark, awkward_data, tmp_path):
     hours, model = Tables(spark, awkward_data)["sensor_hours"], f"{tmp_path}/model"
     examples = forecasting.split_training_examples(hours, horizons=[1, 72])
-    fitted = Forest.fit(examples, STANDARD.feature_names, [1, 72], ForestSettings(3), model)
-    expected = tuples(forecasting.issue_forecasts(hours, model, f"{tmp_path}/batch").table)
+    Forest.fit(examples, STANDARD.feature_names, [1, 72], ForestSettings(3), model)
+    issued = forecasting.issue_forecasts(stored_series(hours), model, f"{tmp_path}/batch")
+    expected = tuples(issued.table)
 
     def start_then_retrain():
         job = LiveForecasts(spark, f"{tmp_path}/job", model)
         stumps.save(model)
         return job
 
-    stumps = fitted.limited({1: 0, 72: 0}).save(f"{tmp_path}/stumps")
+    stumps = Forest.fit(examples, STANDARD.feature_names, [1, 72], ForestSettings(1, 0))
     job = run_with_a_stop(spark, start_then_retrain, tmp_path)
     assert tuples(job.result()) == expected
 
