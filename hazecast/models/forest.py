@@ -1,4 +1,4 @@
-"""One of MLlib's tree ensembles per forecast horizon, fitted on the rows of all sensors.
+"""One of MLlib's random forests per forecast horizon, fitted on the rows of all sensors.
 
 MLlib grows the trees level by level over all partitions, so no task holds the train rows. Only the
 trees come together. They are fitted, saved and let go a few horizons at a time, and they travel
@@ -13,14 +13,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, astuple, dataclass, field, replace
 
-from pyspark.ml import Model, Predictor
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +26,11 @@ from hazecast.session import cached, concurrently, scratch_folder
 from hazecast.sources.journal import copy_folder
 from hazecast.sources.tables import stage
 
-RANDOM_FOREST, BOOSTED_TREES = "random_forest", "boosted_trees"
-LEARNERS = {RANDOM_FOREST: RandomForestRegressionModel, BOOSTED_TREES: GBTRegressionModel}
+Trees = RandomForestRegressionModel
+
+# Each learner by the share of the features that a cut may choose from.
+RANDOM_FOREST = "random_forest"
+LEARNERS = {RANDOM_FOREST: "0.5", "bagged_trees": "all"}
 
 # As many horizons are in memory together as have this many nodes, but at least one.
 NODES_AT_ONCE = 1_000_000
@@ -72,18 +69,16 @@ class ForestSettings:
         """How many nodes an ensemble can have when it learns from so many rows."""
         return 2 * self.n_trees * min(2**self.depth, max(n_rows // self.min_leaf, 1))
 
-    def estimator(self, learner: str, horizon: int) -> Predictor:
-        """MLlib's learner for one horizon. Every cut is the best among half of the features."""
-        shared = {
-            "featuresCol": "_vector",
-            "maxDepth": self.depth,
-            "minInstancesPerNode": max(self.min_leaf, math.ceil(self.min_split / 2)),
-            "featureSubsetStrategy": "0.5",
-            "seed": (self.seed << 32) + (horizon << 20),
-        }
-        if learner == BOOSTED_TREES:
-            return GBTRegressor(maxIter=self.n_trees, **shared)
-        return RandomForestRegressor(numTrees=self.n_trees, **shared)
+    def estimator(self, learner: str, horizon: int) -> RandomForestRegressor:
+        """MLlib's learner for one horizon. Its seed depends on nothing but ours and the horizon."""
+        return RandomForestRegressor(
+            featuresCol="_vector",
+            numTrees=self.n_trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
+            featureSubsetStrategy=LEARNERS[learner],
+            seed=(self.seed << 32) + (horizon << 20),
+        )
 
 
 @dataclass(frozen=True)
@@ -115,7 +110,7 @@ class Forest:
     learner: str
     n_train: int
     ensembles: Mapping[int, Ensemble]
-    _in_memory: dict[int, Model] = field(default_factory=dict, repr=False, compare=False)
+    _in_memory: dict[int, Trees] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def fit(
@@ -190,11 +185,11 @@ class Forest:
         """This model with some horizons taken from others that learnt from the same rows."""
         return replace(self, ensembles={**self.ensembles, **ensembles}, _in_memory={})
 
-    def trees(self, horizon: int) -> Model:
+    def trees(self, horizon: int) -> Trees:
         """MLlib's model of one horizon."""
         if horizon in self._in_memory:
             return self._in_memory[horizon]
-        return LEARNERS[self.learner].load(self.ensembles[horizon].folder)
+        return Trees.load(self.ensembles[horizon].folder)
 
     def train_means(self) -> DataFrame:
         """Per horizon, the `n_train` rows learnt from and their mean, `baseline`."""
@@ -215,10 +210,8 @@ class Forest:
 
         On the way from a tree's root to a leaf, each cut moves the mean label, and the move is
         credited to the feature that was cut. The contributions add up to `predicted` less
-        `base_value`, the mean of the roots. Only random forests can be explained.
+        `base_value`, the mean of the roots.
         """
-        if self.learner != RANDOM_FOREST:
-            raise ValueError(f"{self.learner} cannot be explained")
         kept = [name for name in examples.columns if name not in ("features", "labels")]
         forecast = [*kept, "features", "horizon", "predicted"]
         reached = self._score(examples.drop("labels").distinct(), [*forecast, "leaves"])
@@ -265,12 +258,12 @@ class Forest:
         self._in_memory.update(self._read(list(self.ensembles)))
         return self._apply(self._in_memory, examples, columns)
 
-    def _read(self, horizons: Sequence[int]) -> dict[int, Model]:
+    def _read(self, horizons: Sequence[int]) -> dict[int, Trees]:
         reads = (functools.partial(self.trees, horizon) for horizon in horizons)
         return dict(zip(horizons, concurrently(self.spark, *reads, at_once=_HORIZONS_AT_ONCE)))
 
     def _apply(
-        self, models: Mapping[int, Model], examples: DataFrame, columns: Sequence[str]
+        self, models: Mapping[int, Trees], examples: DataFrame, columns: Sequence[str]
     ) -> DataFrame:
         rows, outcomes = examples.select("*", _vectors(len(self.feature_names))), []
         for horizon, trees in models.items():
