@@ -20,9 +20,9 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """`rounds` trees per table, each scaled by `learning_rate`, and `n_pairs` tables of pairs."""
+    """`n_trees` per table, each scaled by `learning_rate`, and `n_pairs` tables of pairs."""
 
-    rounds: int = 60
+    n_trees: int = 60
     learning_rate: float = 0.05
     n_pairs: int = 8
 
@@ -116,7 +116,7 @@ def fit_additive_model(
 
     def boost(terms: Sequence[Term]) -> None:
         cells = {term: _cells(bins, term) for term in terms}
-        for term in list(terms) * boosting.rounds:
+        for term in list(terms) * boosting.n_trees:
             sums = histogram(term, cells[term])
             tree = _line_tree(sums) if len(term) == 1 else _quadrant_tree(sums)[1]
             step = boosting.learning_rate * tree

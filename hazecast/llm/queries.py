@@ -17,7 +17,8 @@ from hazecast.llm.packing import pack_documents
 from hazecast.llm.quality import fit_quality_model, score_quality
 from hazecast.llm.repeated_passages import cut_repeated_bytes
 from hazecast.llm.tokens import read_tokenizer
-from hazecast.llm.toxicity import fit_toxicity_model, score_toxicity
+from hazecast.llm.toxicity import score_toxicity
+from hazecast.llm.toxicity_training import fit_toxicity_model
 
 TOKENIZER = "word_bpe_49k.json"
 SITES = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazecast.operators.rows import counted
 from hazecast.session import scratch_folder
 
-# Up to this many records of a few numbers, some 50 MB as a hash table, go to every executor.
+# Up to this many records of a few numbers, some 100 MB as a hash table, go to every executor.
 BROADCAST_RECORDS = 1_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"

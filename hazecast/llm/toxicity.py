@@ -7,24 +7,21 @@ diluted in a long text. A text's score is the probability that at least one of i
 matching words is abusive.
 """
 
-import math
 import string
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
-from functools import partial
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import ODD, Ragged, changes, offsets_of, places_in_runs, scramble
-from hazecast.llm.documents import labelled_sample, texts_of
-from hazecast.llm.lexicon import LONGEST_TERM, MOST_EDITS, Trie
-from hazecast.llm.staging import Workspace
+from hazecast.llm.arrays import Ragged, changes, offsets_of
+from hazecast.llm.documents import texts_of
+from hazecast.llm.lexicon import MOST_EDITS, Trie
 from hazecast.llm.tasks import Columns, map_blocks, text_blocks
-from hazecast.llm.words import ALPHANUMERIC, Spans, byte_set, plain_letters, shingles, words_of
+from hazecast.llm.words import ALPHANUMERIC, Spans, byte_set, plain_letters
 
 # Words of English, German, French and Spanish that show how a term near them is meant.
 CUE_WORDS = {
@@ -43,6 +40,9 @@ CUE_PRIORS = {
     "diluted": 0.0,
 }
 
+# Large blocks have fewer distinct words for their size, and each of those walks the trie.
+SCORING_BYTES = 1 << 22
+
 _WINDOW_WORDS = 3
 _QUOTATION_BYTES = 200
 _UNDILUTED_WORDS = 100
@@ -50,14 +50,11 @@ _LOOK_ALIKES = np.frombuffer(bytes.maketrans(b"013457@$!", b"oieastasi"), np.uin
 _DIGITS, _MASKS = byte_set(string.digits), byte_set("@$!*")
 _LETTERS = ALPHANUMERIC & ~_DIGITS
 
-_SCORING_BYTES = 1 << 22
-_HIGHEST_WEIGHT, _LOWEST_WEIGHT = 0.9, 0.15
+# The share of a term's weight that a word one edit away has until labels say otherwise.
 _MISSPELLING_PRIOR = 0.65
-_MOST_HARMLESS_WORDS = 100_000
-_MATCHES_PER_EXAMPLE = 8
 
 
-def _plain_words(column: pa.Array) -> Spans:
+def plain_words(column: pa.Array) -> Spans:
     """Lower-case words, with letters for the digits and signs that mimic them, as in `d0!t`."""
     texts = Ragged.of_bytes(plain_letters(pc.replace_substring_regex(column, "[“”„«»]", '"')))
     inside = ALPHANUMERIC[texts.values]
@@ -121,7 +118,7 @@ class ToxicityModel:
 
     def matches(self, column: pa.Array) -> _Matches:
         """Every word of the texts that is a term or a misspelling of one."""
-        spans = _plain_words(column)
+        spans = plain_words(column)
         encoded = spans.strings().dictionary_encode()
         vocabulary, words = encoded.dictionary, Ragged(encoded.indices.to_numpy(), spans.offsets)
 
@@ -171,132 +168,6 @@ def _quoted(words: Spans, hits: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return opened & (marks[closing] < words.texts.offsets[texts + 1]) & (reach <= _QUOTATION_BYTES)
 
 
-def _family_keys(block: pa.RecordBatch, n_keys: int = 8) -> Columns:
-    """Pairs of MinHash values, of which near copies almost surely share one."""
-    sets = shingles(words_of(block["text"]), 5)
-    filled = np.flatnonzero(sets.lengths)
-    factors = scramble(np.arange(2 * n_keys)) | 1
-    least = np.array([np.minimum.reduceat(sets.values * f, sets.offsets[filled]) for f in factors])
-    keys = (least[::2] * ODD + least[1::2]).view(np.int64)
-    return {"doc_id": block["doc_id"].take(np.tile(filled, n_keys)), "key": keys.ravel()}
-
-
-def _without_copies(sample: DataFrame, work: Workspace) -> DataFrame:
-    """One example of each text. The copies of a toxic one would make all its rare words suspect."""
-    keys = map_blocks(sample, _family_keys, "doc_id long, key long")
-    marked = keys.withColumn("first", F.min("doc_id").over(Window.partitionBy("key")))
-    copies = work.store(marked.where("doc_id > first").select("doc_id").distinct())
-    return sample.join(copies.lookup, "doc_id", "anti")
-
-
-def _word_counts(block: pa.RecordBatch) -> Columns:
-    spans = _plain_words(block["text"])
-    encoded = spans.strings().dictionary_encode()
-    words = Ragged(encoded.indices.to_numpy(), spans.offsets).distinct()
-    in_toxic = words.values[block["label"].to_numpy()[words.owners] == 1]
-    n_docs = np.bincount(words.values)
-    n_toxic = np.bincount(in_toxic, minlength=len(n_docs))
-    return {"text": encoded.dictionary, "n_docs": n_docs, "n_toxic": n_toxic}
-
-
-def _excess(n_toxic, n_docs, base_rate: float):
-    """The share of a word's documents that are toxic beyond what chance explains."""
-    return np.maximum(n_toxic / n_docs - base_rate, 0) / (1 - base_rate)
-
-
-def _learn_terms(vocabulary: DataFrame, most_terms: int) -> tuple[dict[str, float], float]:
-    """The terms with their weights, and the chance that a document with some word is toxic.
-
-    Among many words, some occur only in toxic documents by luck. For each pair of counts, the
-    number of words that have it is held against the number that luck would give.
-    """
-    cells = vocabulary.groupBy("n_docs", "n_toxic").count().toArrow().to_pandas()
-    n, toxic, observed = (cells[name].to_numpy() for name in ("n_docs", "n_toxic", "count"))
-    base_rate = (toxic @ observed + 1) / (n @ observed + 2)
-    log_factorial = np.vectorize(lambda count: math.lgamma(count + 1), otypes=[float])
-    log_chance = log_factorial(n) - log_factorial(toxic) - log_factorial(n - toxic)
-    log_chance += toxic * np.log(base_rate) + (n - toxic) * np.log1p(-base_rate)
-    by_luck = np.bincount(n, observed)[n] * np.exp(log_chance)
-    genuine = 1 - (by_luck + np.sqrt(by_luck)) / observed
-    precision = _excess(toxic, n, base_rate)
-    cells["weight"] = np.minimum(genuine * precision, _HIGHEST_WEIGHT)
-    cells = cells[(cells["weight"] >= _LOWEST_WEIGHT) & (precision >= 0.6) & (toxic > 1)]
-    strong = vocabulary.sparkSession.createDataFrame(pa.table(dict(cells)))
-    terms = vocabulary.where(f"n_toxic > 1 AND length(text) <= {LONGEST_TERM}")
-    terms = terms.join(strong, ["n_docs", "n_toxic"])
-    terms = terms.orderBy(F.desc("weight"), F.desc("n_toxic"), "text").limit(most_terms)
-    return {row.text: row.weight for row in terms.collect()}, base_rate
-
-
-def _variants(block: pa.RecordBatch, trie: Trie) -> Columns:
-    word, term, edits = trie.matches(block["text"])
-    unlisted = ~np.isin(word, word[edits == 0])
-    counts = {name: block[name].take(word[unlisted]) for name in block.column_names}
-    return counts | {"term": term[unlisted], "edits": edits[unlisted]}
-
-
-def _learn_misspellings(
-    model: ToxicityModel, vocabulary: DataFrame, base_rate: float, work: Workspace
-) -> ToxicityModel:
-    """Weigh each term's unseen misspellings by its rare seen ones, and list the harmless words."""
-    schema = "text string, n_docs long, n_toxic long, term long, edits long"
-    variants = work.store(map_blocks(vocabulary, partial(_variants, trie=model.trie), schema)).rows
-    rare = variants.where("n_docs <= 2").groupBy("term", "edits").sum("n_docs", "n_toxic")
-    weights = model.weights.copy()
-    for term, edits, n_docs, n_toxic in rare.collect():
-        seen = n_docs * _excess(n_toxic, n_docs, base_rate) * weights[term, 0]
-        weights[term, edits] = (seen + weights[term, edits]) / (n_docs + 1)
-    harmless = variants.where("n_docs > greatest(2 * n_toxic, 1)").dropDuplicates(["text"])
-    harmless = harmless.orderBy(F.desc("n_docs"), "text").limit(_MOST_HARMLESS_WORDS).collect()
-    weights[weights < _LOWEST_WEIGHT] = 0
-    return replace(model, weights=weights, harmless=tuple(row.text for row in harmless))
-
-
-def _evidence(block: pa.RecordBatch, model: ToxicityModel) -> Columns:
-    matches = model.matches(block["text"])
-    chosen, _ = matches.strongest(model.cue_weights)
-    chosen = chosen[places_in_runs(matches.texts[chosen]) < _MATCHES_PER_EXAMPLE]
-    examples = {name: block[name].take(matches.texts[chosen]) for name in ("doc_id", "label")}
-    cues = dict(zip(CUE_PRIORS, matches.cues[chosen].T))
-    return examples | cues | {"log_odds": matches.log_odds[chosen]}
-
-
-def _learn_cues(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """The likeliest cue weights, given the labels and priors that each have variance 1."""
-    numbers = (f"{name} double" for name in CUE_PRIORS)
-    schema = ", ".join(["doc_id long, label int, log_odds double", *numbers])
-    evidence = map_blocks(sample, partial(_evidence, model=model), schema, _SCORING_BYTES)
-    evidence = evidence.toArrow().sort_by("doc_id").to_pandas()
-    cues, example = evidence[[*CUE_PRIORS]].to_numpy(float), evidence["doc_id"].factorize()[0]
-    labels, log_odds = evidence["label"].to_numpy(), evidence["log_odds"].to_numpy()
-    weights, curvature = model.cue_weights, cues.T @ cues / 4 + np.eye(len(CUE_PRIORS))
-    for _ in range(100):
-        abusive = 1 / (1 + np.exp(-log_odds - cues @ weights))
-        toxic = -np.expm1(np.bincount(example, np.log1p(-abusive)))[example]
-        slope = cues.T @ (abusive * (labels / toxic - 1)) - (weights - model.cue_weights)
-        weights = weights + np.linalg.solve(curvature, slope)
-    return replace(model, cue_weights=weights)
-
-
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, most_rows: int = 40_000, most_terms: int = 5_000
-) -> ToxicityModel:
-    """Learn `labels` (`doc_id`, `label`; 1 is toxic) from at most `most_rows` of their documents.
-
-    The lexicon has the `most_terms` words that tell toxic documents best. Without labelled
-    documents of both kinds it is empty, and the model scores everything 0.
-    """
-    with Workspace(docs.sparkSession, "toxicity") as work:
-        sample = _without_copies(work.store(labelled_sample(docs, labels, most_rows)).rows, work)
-        schema = "text string, n_docs long, n_toxic long"
-        counts = map_blocks(sample, _word_counts, schema, _SCORING_BYTES)
-        totals = (F.sum(name).alias(name) for name in ("n_docs", "n_toxic"))
-        vocabulary = work.store(counts.groupBy("text").agg(*totals)).rows
-        terms, base_rate = _learn_terms(vocabulary, most_terms)
-        model = _learn_misspellings(ToxicityModel.of_terms(terms), vocabulary, base_rate, work)
-        return _learn_cues(model, sample)
-
-
 def _judge(column: pa.Array, model: ToxicityModel) -> Columns:
     matches = model.matches(column)
     chosen, abusive = matches.strongest(model.cue_weights)
@@ -318,7 +189,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         texts_of(docs),
         lambda block: {"doc_id": block["doc_id"], **_judge(block["text"], model)},
         "doc_id long, score double, matches array<string>",
-        _SCORING_BYTES,
+        SCORING_BYTES,
     )
 
 
@@ -326,7 +197,7 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
     """The rows of `docs`, with all columns, that score below `threshold`. Nothing is shuffled."""
 
     def score(column: pa.Array) -> pa.Array:
-        blocks = text_blocks([pa.record_batch({"text": column})], _SCORING_BYTES)
+        blocks = text_blocks([pa.record_batch({"text": column})], SCORING_BYTES)
         return pa.array(np.concatenate([_judge(block["text"], model)["score"] for block in blocks]))
 
     return docs.where(F.arrow_udf(score, "double")(F.make_valid_utf8("text")) < threshold)

@@ -65,10 +65,19 @@ def test_each_filter_takes_out_its_own_cases_and_keeps_the_columns(spark, plante
     assert not a_stored_file.exists()
 
 
-def test_a_run_packs_just_what_the_filters_leave(spark, planted):
+def test_a_run_that_broadcasts_nothing_packs_what_the_filters_leave(spark, planted, monkeypatch):
+    monkeypatch.setattr("hazecast.llm.staging.BROADCAST_RECORDS", -1)
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     folder, kept = planted
     tokenizer = Tokenizer.from_str(read_tokenizer(TOKENIZER))
     encoded = (tokenizer.encode(kept[n] or "", add_special_tokens=False) for n in sorted(kept))
     pieces = tuples(corpus_pipeline.run(spark, folder), "sequence_id", "offset", "ids")
     stream = np.frombuffer(b"".join(ids for *_, ids in pieces), "<u4")
     assert stream.tolist() == [token for encoding in encoded for token in (*encoding.ids, 2)]
+
+
+def test_every_stage_takes_an_empty_table(spark, planted):
+    folder, _ = planted
+    nothing = read_table(spark, folder, "documents").where("doc_id < 0")
+    assert [stage(spark, nothing, folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

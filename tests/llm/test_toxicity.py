@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 
 from hazecast.llm import queries
 from hazecast.llm.lexicon import Trie, edits_allowed
-from hazecast.llm.toxicity import ToxicityModel, fit_toxicity_model, remove_toxic, score_toxicity
+from hazecast.llm.toxicity import ToxicityModel, remove_toxic, score_toxicity
+from hazecast.llm.toxicity_training import fit_toxicity_model
 from tests.llm.support import documents, made_up_words
 from tests.support import frame, tuples
 
