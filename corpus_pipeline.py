@@ -14,7 +14,8 @@ from hazecast.llm.queries import TOKENIZER, read_table, training_labels
 from hazecast.llm.repeated_passages import remove_repeated_passages
 from hazecast.llm.staging import Workspace, keep
 from hazecast.llm.tokens import read_tokenizer
-from hazecast.llm.toxicity import fit_toxicity_model, remove_toxic
+from hazecast.llm.toxicity import remove_toxic
+from hazecast.llm.toxicity_training import fit_toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
