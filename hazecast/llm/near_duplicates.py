@@ -10,6 +10,7 @@ For groups, a tile gives only a spanning forest of its links, and the members of
 first joined up at linear cost and then never compared with each other.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -129,6 +130,10 @@ class _Join:
         distinct = texts.where("doc_id IS NOT NULL").join(copies.lookup, "doc_id", "anti")
         self.areas = self._areas(distinct)
         self._texts = work.store(texts.join(self.areas.lookup, "doc_id", "semi")).rows
+        self._crowded = self._crowded_areas()
+        if self._crowded.size:
+            self.areas = self._thinned_areas()
+            self._crowded = self._crowded_areas()
 
     def _equal_sets(self, texts: DataFrame) -> Stored:
         """Each document's `n_shingles`, and as `representative` the lowest with the same set."""
@@ -168,7 +173,32 @@ class _Join:
         sized = areas.join(self.members.rows, "doc_id")
         return store(sized.select("area", "doc_id", load.alias("load")))
 
-    def _compare(self, tiles: DataFrame, function, schema: str) -> DataFrame:
+    def _crowded_areas(self) -> Stored:
+        """The areas that fill several blocks, with `n_blocks`."""
+        sizes = self.areas.rows.groupBy("area").agg(F.expr("ceil(sum(load)) AS n_blocks"))
+        return self._work.store(sizes.where("n_blocks > 1"))
+
+    def _thinned_areas(self) -> Stored:
+        """The areas, the crowded ones without documents that have too many shingles to themselves.
+
+        Pages made from one template crowd an area without being similar. This spares their pairs.
+        """
+        similarity, store = self._similarity, self._work.store
+
+        def entries(block: pa.RecordBatch) -> list[np.ndarray]:
+            sets = similarity.sets(block["text"])
+            return [sets.values, block["doc_id"].to_numpy()[sets.owners]]
+
+        crowd = self.areas.rows.join(self._crowded.lookup, "area", "semi")
+        sized = store(self.members.rows.join(crowd, "doc_id", "semi"), "sum(n_shingles)")
+        texts = self._texts.join(sized.lookup, "doc_id", "semi")
+        shared = repeated_keys(texts, entries, ["doc_id"], sized.size).groupBy("doc_id").count()
+        least, of = similarity.fraction.as_integer_ratio()
+        linkable = sized.rows.join(shared, "doc_id").where(f"{of} * count >= {least} * n_shingles")
+        others = self.areas.rows.join(self._crowded.lookup, "area", "anti")
+        return store(others.unionByName(crowd.join(linkable, "doc_id", "semi")))
+
+    def _compare(self, tiles: DataFrame, function: Callable, schema: str) -> DataFrame:
         filled = self._texts.join(self._work.store(tiles).lookup, "doc_id")
         compare = partial(function, similarity=self._similarity)
         return map_groups(filled, ["area", "left", "right"], compare, schema)
@@ -199,9 +229,7 @@ class _Join:
 
     def components(self) -> DataFrame:
         """Rows of `node` and `component` for the representatives that are linked to a lower one."""
-        store, areas = self._work.store, self.areas.rows
-        sizes = areas.groupBy("area").agg(F.expr("ceil(sum(load)) AS n_blocks"))
-        crowded = store(sizes.where("n_blocks > 1"))
+        store, areas, crowded = self._work.store, self.areas.rows, self._crowded
         if not crowded.size:
             tiles = self._all_tiles(areas.withColumn("settled", F.lit(False)))
             return connected_components(self._forest(tiles))

@@ -9,7 +9,7 @@ import pytest
 
 from hazecast.llm import queries
 from hazecast.llm.arrays import Ragged, offsets_of, scramble
-from hazecast.llm.near_duplicates import Similarity, near_duplicate_groups, similar_pairs
+from hazecast.llm.near_duplicates import Similarity, _Join, near_duplicate_groups, similar_pairs
 from hazecast.llm.partenum import PartEnum
 from tests.llm.support import documents, edited, made_up_words, run_corpus_sql, shingle_set
 from tests.support import assert_same_rows, tuples
@@ -95,6 +95,24 @@ def test_pairs_equal_brute_force(spark, corpus):
         assert representative == (lowest if n_shingles else doc_id)
 
 
+def test_neither_a_template_nor_a_large_group_is_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(8)
+    template, original = made_up_words(rng, 150), made_up_words(rng, 200)
+    texts = [template + made_up_words(rng, 45) for _ in range(600)]
+    texts += [[*original, str(n)] for n in range(600)]
+    shipped, forest = [], _Join._forest
+
+    def watched(join, tiles):
+        shipped.append(tiles.count())
+        return forest(join, tiles)
+
+    monkeypatch.setattr(_Join, "_forest", watched)
+    docs = documents(spark, [*enumerate(map(" ".join, texts))])
+    found = tuples(near_duplicate_groups(docs, Similarity(block_docs=20)), "component_id")
+    assert found == [(min(n, 600),) for n in range(1200)]
+    assert sum(shipped) < 3 * 600
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert tuples(near_duplicate_groups(documents(spark, []))) == []
 
