@@ -3,6 +3,8 @@
 Each word is made into a Levenshtein automaton, whose states are bits as in Wu and Manber (1992),
 and run down the trie of the terms. A branch is left as soon as the automaton has no state alive.
 All words go down together, one level of the trie at a time.
+
+A term that ends in `*` is a stem. Every longer word that starts with it counts as one edit away.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,6 +17,7 @@ from hazecast.llm.arrays import look_up, offsets_of, ranges
 
 MOST_EDITS = 2
 LONGEST_TERM = 28
+STEM = "*"
 
 _LONGEST_WORD = LONGEST_TERM + MOST_EDITS
 _BRANCHES_AT_ONCE = 1 << 17
@@ -31,7 +34,8 @@ class Trie:
     def __init__(self, terms: Sequence[str]):
         if len(set(terms)) < len(terms) or not all(0 < len(t) <= LONGEST_TERM for t in terms):
             raise ValueError(f"terms must be distinct and have 1 to {LONGEST_TERM} characters")
-        prefixes = {term[:end] for term in terms for end in range(1, len(term) + 1)}
+        spellings = [term.removesuffix(STEM) for term in terms]
+        prefixes = {term[:end] for term in spellings for end in range(1, len(term) + 1)}
         prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         node_of = {prefix: node for node, prefix in enumerate(["", *prefixes])}
         self._alphabet, self._letters = np.unique(
@@ -42,12 +46,16 @@ class Trie:
         self._first_child = 1 + offsets_of(self._n_children)
         self._breadth = sum(len(prefix) <= MOST_EDITS for prefix in node_of)
         self._edits = np.array([edits_allowed(term) for term in terms], np.int64)
-        self._terms = np.full(len(node_of), -1)
+        self._terms, self._stems = np.full((2, len(node_of)), -1)
         # Per node the most edits that a term below allows, and as bits the word lengths that fit.
         self._most_edits = np.zeros(len(node_of), np.int64)
         self._lengths = np.zeros(len(node_of), np.uint32)
-        for number, (term, edits) in enumerate(zip(terms, self._edits.tolist())):
+        for number, (term, edits) in enumerate(zip(spellings, self._edits.tolist())):
             path = [node_of[term[:end]] for end in range(len(term) + 1)]
+            if term != terms[number]:
+                self._stems[path[-1]] = number
+                self._lengths[path] |= (2 << _LONGEST_WORD) - (2 << len(term))
+                continue
             self._terms[path[-1]] = number
             self._most_edits[path] = np.maximum(self._most_edits[path], edits)
             self._lengths[path] |= (2 << len(term) + edits) - (1 << len(term) - edits)
@@ -93,6 +101,8 @@ class Trie:
             edits = sum(state[ends] & accepting[ends] == 0 for state in states)
             close = edits <= self._edits[term]
             yield word[ends[close]], term[close], edits[close]
+            begun = np.flatnonzero((self._stems[node] >= 0) & (states[0] & accepting - 1 != 0))
+            yield word[begun], self._stems[node[begun]], np.ones_like(begun)
 
             usable = np.stack(states)[self._most_edits[node], np.arange(len(node))]
             alive = np.flatnonzero(usable & 2 * accepting - 1)

@@ -32,9 +32,9 @@ CUE_WORDS = {
 }
 # What each cue adds to the log-odds of abuse until labels say otherwise.
 CUE_PRIORS = {
-    "quoted": -3.0,
-    "reported": -2.5,
-    "denied": -1.5,
+    "quoted": -5.5,
+    "reported": -5.0,
+    "denied": -2.5,
     "addressed": 1.5,
     "clustered": 0.5,
     "diluted": 0.0,
@@ -148,7 +148,7 @@ class ToxicityModel:
             "denied": any_between(near["denied"], first, hits),
             "addressed": any_between(near["addressed"], first, end),
             "clustered": any_between(hits, first, hits) | any_between(hits, hits + 1, end),
-            "diluted": np.log(np.maximum(words_per_match / _UNDILUTED_WORDS, 1)),
+            "diluted": np.log(words_per_match / _UNDILUTED_WORDS).clip(0, 1),
         }
         for own_voice in ("addressed", "clustered"):
             cues[own_voice] &= ~cues["quoted"]

@@ -6,19 +6,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import ODD, Ragged, places_in_runs, scramble
 from hazecast.llm.documents import labelled_sample
-from hazecast.llm.lexicon import LONGEST_TERM, Trie
+from hazecast.llm.lexicon import LONGEST_TERM, STEM, Trie
 from hazecast.llm.staging import Workspace
 from hazecast.llm.tasks import Columns, map_blocks
 from hazecast.llm.toxicity import CUE_PRIORS, SCORING_BYTES, ToxicityModel, plain_words
 from hazecast.llm.words import shingles, words_of
 
-_HIGHEST_WEIGHT, _LOWEST_WEIGHT = 0.9, 0.15
+_HIGHEST_WEIGHT, _LOWEST_WEIGHT = 0.99, 0.15
 _LOWEST_PRECISION = 0.6
+_STEM_LENGTHS = (5, 6, 7)
+_FORMS_OF_A_STEM = 3
 _MOST_HARMLESS_WORDS = 100_000
 _MATCHES_PER_EXAMPLE = 8
 _CUE_STEPS = 100
@@ -52,6 +54,18 @@ def _word_counts(block: pa.RecordBatch) -> Columns:
     return {"text": encoded.dictionary, "n_docs": n_docs, "n_toxic": n_toxic}
 
 
+def _stem_counts(vocabulary: DataFrame) -> DataFrame:
+    """The summed counts of words that start alike, which need fewer labels than each form."""
+    forms = vocabulary.withColumn("n", F.explode(F.lit(list(_STEM_LENGTHS))))
+    stems = forms.where("length(text) > n").groupBy(F.expr(f"left(text, n) || '{STEM}' AS text"))
+    stems = stems.agg(*_totals(), F.count("*").alias("n_forms"))
+    return stems.where(f"n_forms >= {_FORMS_OF_A_STEM}").drop("n_forms")
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_docs", "n_toxic")]
+
+
 def _excess(n_toxic, n_docs, base_rate: float):
     """The share of a word's documents that are toxic beyond what chance explains."""
     return np.maximum(n_toxic / n_docs - base_rate, 0) / (1 - base_rate)
@@ -71,7 +85,7 @@ def _learn_terms(vocabulary: DataFrame, most_terms: int) -> tuple[dict[str, floa
     log_chance += toxic * np.log(base_rate) + (n - toxic) * np.log1p(-base_rate)
     by_luck = np.bincount(n, observed)[n] * np.exp(log_chance)
     genuine = 1 - (by_luck + np.sqrt(by_luck)) / observed
-    precision = _excess(toxic, n, base_rate)
+    precision = _excess(toxic, n + 1, base_rate)
     cells["weight"] = np.minimum(genuine * precision, _HIGHEST_WEIGHT)
     cells = cells[(cells["weight"] >= _LOWEST_WEIGHT) & (precision >= _LOWEST_PRECISION)]
     strong = vocabulary.sparkSession.createDataFrame(pa.table(dict(cells)))
@@ -136,15 +150,15 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn `labels` (`doc_id`, `label`; 1 is toxic) from at most `most_rows` of their documents.
 
-    The lexicon has the `most_terms` words that tell toxic documents best. Without labelled
-    documents of both kinds it is empty, and the model scores everything 0.
+    The lexicon has the `most_terms` words and stems that tell toxic documents best. Without
+    labelled documents of both kinds it is empty, and the model scores everything 0.
     """
     with Workspace(docs.sparkSession, "toxicity") as work:
         sample = _without_copies(work.store(labelled_sample(docs, labels, most_rows)).rows, work)
         schema = "text string, n_docs long, n_toxic long"
         counts = map_blocks(sample, _word_counts, schema, SCORING_BYTES)
-        totals = (F.sum(name).alias(name) for name in ("n_docs", "n_toxic"))
-        vocabulary = work.store(counts.groupBy("text").agg(*totals)).rows
+        vocabulary = work.store(counts.groupBy("text").agg(*_totals())).rows
         terms, base_rate = _learn_terms(vocabulary, most_terms)
+        terms |= _learn_terms(work.store(_stem_counts(vocabulary)).rows, most_terms - len(terms))[0]
         model = _learn_misspellings(ToxicityModel.of_terms(terms), vocabulary, base_rate, work)
         return _learn_cues(model, sample)

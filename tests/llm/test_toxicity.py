@@ -41,6 +41,12 @@ def test_the_trie_finds_what_the_edit_distance_allows(terms, words):
     assert sorted(Trie(terms).matches(pa.array(words)).T.tolist()) == expected
 
 
+def test_a_stem_matches_the_longer_words_that_start_with_it():
+    words = pa.array(["grim", "grimly", "grimßler", "agrimly", "grumly"])
+    found = Trie(["grim*", "grim"]).matches(words).T.tolist()
+    assert sorted(found) == [[0, 1, 0], [1, 0, 1], [2, 0, 1]]
+
+
 def test_abuse_is_told_from_quotation_however_it_is_spelled(spark):
     abusive = [
         "What a snollygoster.",
