@@ -140,11 +140,11 @@ class _Join:
         profile = partial(_profile, similarity=self._similarity)
         profiles = map_blocks(texts, profile, "doc_id long, n_shingles long, fingerprint binary")
         profiles = self._work.store(profiles).rows
-        lowest = profiles.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
-        members = profiles.join(lowest, "fingerprint").selectExpr(
-            "doc_id",
-            "n_shingles",
-            "if(n_shingles > 0 AND doc_id IS NOT NULL, lowest, doc_id) AS representative",
+        sets = profiles.where("n_shingles > 0").groupBy("fingerprint")
+        sets = sets.agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n_docs"))
+        copied = self._work.store(sets.where("n_docs > 1"))
+        members = profiles.join(copied.lookup, "fingerprint", "left").selectExpr(
+            "doc_id", "n_shingles", "if(lowest < doc_id, lowest, doc_id) AS representative"
         )
         return self._work.store(members, "sum(if(doc_id = representative, n_shingles, 0))")
 
