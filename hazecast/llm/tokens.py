@@ -1,6 +1,7 @@
 """Turning texts into token ids, and finding the ids at which their sentences end."""
 
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,8 @@ from hazecast.llm.arrays import Ragged, offsets_of
 from hazecast.llm.words import Spans, byte_set, words_of
 
 _ENDS_SENTENCE = byte_set(".!?")
+_MARKS = ".,;:!?"
+_CAPITAL, _SMALL = byte_set(string.ascii_uppercase), byte_set(string.ascii_lowercase)
 _MOST_KNOWN_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 
@@ -28,6 +31,19 @@ def _closing_words(words: Spans) -> np.ndarray:
     return _ENDS_SENTENCE[words.data[ends - 1]] | (following == ord("\n"))
 
 
+def _folded(words: Spans) -> Spans:
+    """The words without their initial capitals, and a mark after one as a word of its own."""
+    data, lasts, long = words.data.copy(), words.starts + words.lengths - 1, words.lengths > 1
+    initials = words.starts[long]
+    data[initials[_CAPITAL[data[initials]] & _SMALL[data[initials + 1]]]] += ord("a") - ord("A")
+    is_marked = long & byte_set(_MARKS)[data[lasts]] & _SMALL[data[lasts - 1]]
+    places = np.flatnonzero(is_marked) + 1
+    starts = np.insert(words.starts, places, lasts[is_marked])
+    lengths = np.insert(words.lengths - is_marked, places, 1)
+    texts = Ragged(data, words.texts.offsets)
+    return Spans(texts, starts, lengths, np.searchsorted(starts, texts.offsets))
+
+
 def _token_starts(encoding: Encoding) -> list[int]:
     return [start for start, _ in encoding.offsets]
 
@@ -36,7 +52,8 @@ class Encoder:
     """A tokenizer, given as the JSON text of its file, that adds no special tokens.
 
     A tokenizer that marks word ends and drops white space gives a word the same ids wherever it
-    stands. Each distinct word is then encoded only once, which is several times faster.
+    stands. Each distinct word is then encoded only once, which is several times faster. If it also
+    ignores case and sets marks apart, `Word,` needs no encoding of its own either.
     """
 
     def __init__(self, definition: str):
@@ -45,11 +62,15 @@ class Encoder:
         self._tokenizer.no_padding()
         marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._by_word = bool(marks_ends) and not self._encode(" \t\n\v\f\r").ids
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._folds = all(token.content[0] + token.content[-1] == "<>" for token in added) and all(
+            self._encode(f"Word{mark}").ids == self._encode(f"word {mark}").ids for mark in _MARKS
+        )
         self._forget()
 
     def encode(self, column: pa.Array) -> tuple[Ragged, Ragged]:
         """Each text's ids as uint32, and the number of them up to each end of a sentence."""
-        words = words_of(column)
+        words = _folded(words_of(column)) if self._by_word and self._folds else words_of(column)
         closing = np.flatnonzero(_closing_words(words))
         sentences = Ragged(closing, np.searchsorted(closing, words.offsets))
         if not self._by_word:

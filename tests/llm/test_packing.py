@@ -22,6 +22,7 @@ AWKWARD_TEXTS = [
     " \n\t",
     "It's 42.\nΟΔΟΣ İstanbul e\u0301 \u0301x \u00a0 a\u2003b\x1c\x00 木😀 end",
     "\u00a0",
+    "He'd, It'S. J\u030cab, Ab.. x?! <|endoftext|>. A. . Ze\u0301: <Ab; 3a,",
     "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>",
 ]
 
