@@ -29,6 +29,7 @@ _FOUND = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _ROWS_AT_ONCE = 256
 _K_MEANS_PASSES = 10
+_FEWEST_SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -196,7 +197,8 @@ class VectorIndex:
         for number, size in listed.groupBy("list").count().collect():
             sizes[number] = size
         self._task_rows = max(search.task_numbers // self._n_dimensions, 1)
-        self._lists = _Lists(centroids, offsets_of(sizes), self._task_rows)
+        shard_rows = min(self._task_rows, -(-self.n_rows // _FEWEST_SHARDS))
+        self._lists = _Lists(centroids, offsets_of(sizes), shard_rows)
         placed = f"{self._columns}, list int, shard long"
         self._entries = map_slices(listed, self._lists.place, placed)
         tests = search.block_width, search.significance, search.seed
