@@ -28,15 +28,13 @@ from hazecast.sources.tables import stage
 
 Trees = RandomForestRegressionModel
 
-# Each learner by the share of the features that a cut may choose from.
-RANDOM_FOREST = "random_forest"
-LEARNERS = {RANDOM_FOREST: "0.5", "bagged_trees": "all"}
-
 # As many horizons are in memory together as have this many nodes, but at least one.
 NODES_AT_ONCE = 1_000_000
 
 _KIND = "pooled"
 _OUTCOME = "struct<place int, horizon int, predicted double, leaves array<int>>"
+# Every cut is the best among this share of the features.
+_FEATURE_SHARE = "0.5"
 _HORIZONS_AT_ONCE = 8
 _ROWS_PER_TASK = 100_000
 
@@ -69,14 +67,14 @@ class ForestSettings:
         """How many nodes an ensemble can have when it learns from so many rows."""
         return 2 * self.n_trees * min(2**self.depth, max(n_rows // self.min_leaf, 1))
 
-    def estimator(self, learner: str, horizon: int) -> RandomForestRegressor:
+    def estimator(self, horizon: int) -> RandomForestRegressor:
         """MLlib's learner for one horizon. Its seed depends on nothing but ours and the horizon."""
         return RandomForestRegressor(
             featuresCol="_vector",
             numTrees=self.n_trees,
             maxDepth=self.depth,
             minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
-            featureSubsetStrategy=LEARNERS[learner],
+            featureSubsetStrategy=_FEATURE_SHARE,
             seed=(self.seed << 32) + (horizon << 20),
         )
 
@@ -107,7 +105,6 @@ class Forest:
     feature_names: tuple[str, ...]
     horizons: tuple[int, ...]
     settings: ForestSettings
-    learner: str
     n_train: int
     ensembles: Mapping[int, Ensemble]
     _in_memory: dict[int, Trees] = field(default_factory=dict, repr=False, compare=False)
@@ -120,7 +117,6 @@ class Forest:
         horizons: Sequence[int],
         settings: ForestSettings = ForestSettings(),
         location: str | None = None,
-        learner: str = RANDOM_FOREST,
     ) -> "Forest":
         """Fit straight into `location`, or into the shared folder, replacing the model there.
 
@@ -138,7 +134,7 @@ class Forest:
 
         def fit_horizon(place: int, folder: str) -> Ensemble:
             labelled = rows.selectExpr("_vector", f"labels[{place}] AS label")
-            trees = settings.estimator(learner, horizons[place]).fit(labelled)
+            trees = settings.estimator(horizons[place]).fit(labelled)
             trees.save(folder)
             if at_once >= len(horizons):
                 in_memory[horizons[place]] = trees
@@ -152,7 +148,7 @@ class Forest:
             )
             fitted = concurrently(spark, *fits, at_once=min(at_once, _HORIZONS_AT_ONCE))
             ensembles = dict(zip(horizons, fitted))
-            model = cls(spark, names, horizons, settings, learner, n_train, ensembles, in_memory)
+            model = cls(spark, names, horizons, settings, n_train, ensembles, in_memory)
             record.update(model._record())
         return model
 
@@ -165,7 +161,6 @@ class Forest:
             tuple(record["feature_names"]),
             tuple(record["horizons"]),
             ForestSettings(**record["settings"]),
-            record["learner"],
             record["n_train"],
             {int(h): Ensemble(f"{folder}/{h}", *rest) for h, rest in record["ensembles"].items()},
         )
@@ -243,7 +238,6 @@ class Forest:
             "feature_names": self.feature_names,
             "horizons": self.horizons,
             "settings": asdict(self.settings),
-            "learner": self.learner,
             "n_train": self.n_train,
             "ensembles": {h: astuple(ensemble)[1:] for h, ensemble in self.ensembles.items()},
         }
