@@ -1,9 +1,12 @@
-"""Language identification by prediction by partial matching (Cleary and Witten, 1984).
+"""Language identification: a text's language is the one whose context tree codes it shortest.
 
-Each language has a tree of the byte contexts seen in its texts. A byte is coded in the longest
-context that has seen it, after paying for an escape from each longer one (method C, with
-exclusions). The counts are frozen once learned. A text's language is the one that codes it in the
-fewest bits.
+The trees keep every context of the corpus, so they are a table that grows with it. A gram's
+*price*, its code length in one language, depends only on the tree's *trunk* (contexts of under two
+bytes) and on one *branch* (the contexts that end in the same two bytes as the gram's). Tasks
+therefore price grams a few branches at a time.
+
+The prices of the most frequent grams are worked out once and travel with the tasks that read the
+texts. Only the other grams are shuffled to their branches. Code lengths are exact either way.
 """
 
 from collections.abc import Iterator
@@ -13,112 +16,164 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.arrays import Ragged, eight_bytes, look_up, runs
+from hazecast.llm.arrays import Ragged, look_up, runs
+from hazecast.llm.context_trees import (
+    HIGHEST_ORDER,
+    STRETCH_BITS,
+    ContextTree,
+    Counts,
+    grams_of,
+    shortened,
+)
 from hazecast.llm.documents import texts_of
-from hazecast.llm.staging import Workspace
-from hazecast.llm.tasks import Columns, map_blocks
+from hazecast.llm.staging import Stored, Workspace, keep
+from hazecast.llm.tasks import Columns, arrow_schema, map_blocks, map_groups, text_blocks
 
 UNDETERMINED = "und"
+# Every task that prices grams gets all trunks, each of at most 65,536 counts.
+MOST_LANGUAGES = 512
 
-_HIGHEST_ORDER = 4
-_STRETCH_BITS = 20
+_BRANCH_BYTES = 2
 _COUNTING_BYTES = 1 << 26
+# A row is either a text with the `bits` of its listed grams, or an unlisted `gram` of that text.
+_BILLS = "row long, doc_id long, bits array<double>, gram long, n long"
 
 
-def _grams(texts: Ragged, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each byte with the `order` before it as one number, and its text, in bounded stretches.
+def _counts_of(rows: pa.Table | pa.RecordBatch) -> Counts:
+    return rows["gram"].to_numpy(), rows["n"].to_numpy()
 
-    Before the start of a text stand bytes 0xFF, which UTF-8 never uses.
-    """
-    for first in range(0, len(texts.values), 1 << _STRETCH_BITS):
-        end = min(first + (1 << _STRETCH_BITS), len(texts.values))
-        part = np.pad(texts.values[max(first - order, 0) : end], (max(order - first, 0), 0))
-        grams = (eight_bytes(part)[: end - first].byteswap() >> (56 - 8 * order)).view(np.int64)
-        for n_before in range(order):
-            places = texts.offsets[:-1][texts.lengths > n_before] + n_before
-            places = places[(first <= places) & (places < end)]
-            grams[places - first] |= 256 ** (order + 1) - 256 ** (n_before + 1)
-        yield grams, Ragged(grams, np.clip(texts.offsets, first, end) - first).owners
+
+def _price_branches(rows: pa.RecordBatch, trunks: dict[str, Counts], order: int) -> Columns:
+    """Price the grams without a count by those with one. All rows are of one language."""
+    asked, learned = rows.filter(rows["n"].is_null()), rows.filter(rows["n"].is_valid())
+    trunk, branches = trunks[rows["lang"][0].as_py()], _counts_of(learned)
+    levels = [shortened(trunk if n < _BRANCH_BYTES else branches, n) for n in range(order + 1)]
+    bits = ContextTree(levels).code_lengths(asked["gram"].to_numpy())
+    return {"gram": asked["gram"], "lang": asked["lang"], "price": bits}
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The contexts of one length, and the bytes seen after them, with their costs in bits."""
+class _PriceList:
+    """Sorted `grams`, and their `prices` in each language (rows), followed by a zero."""
 
+    order: int
     grams: np.ndarray
-    gram_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
-
-
-class ContextTree:
-    """One language's frozen statistics.
-
-    It is made from sorted grams and their counts for each context length from 0. With a gram,
-    the lists must hold that gram without its oldest byte.
-    """
+    prices: np.ndarray
+
+    def bills(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator:
+        """Rows of `_BILLS` for texts that are numbered in `row`."""
+        for block in text_blocks(batches, 4 << STRETCH_BITS):
+            for columns in self._bill(block):
+                blanks = {field.name: pa.nulls(len(columns["row"]), field.type) for field in schema}
+                yield pa.record_batch(blanks | columns, schema=schema)
+
+    def _bill(self, block: pa.RecordBatch) -> Iterator[Columns]:
+        lettered = pc.match_substring_regex(block["text"], r"\pL").fill_null(False)
+        coded = np.flatnonzero(lettered) if len(self.prices) else np.empty(0, np.int64)
+        rows, bits = block["row"].to_numpy(), np.zeros((len(block), len(self.prices)))
+        for grams, owners in grams_of(Ragged.of_bytes(block["text"].take(coded)), self.order):
+            packed = np.sort(grams << STRETCH_BITS | np.arange(len(grams)))
+            ordered, positions = packed >> STRETCH_BITS, packed & (1 << STRETCH_BITS) - 1
+            firsts, counts = runs(ordered)
+            listed, places = look_up(self.grams, ordered[firsts])
+            entries = np.empty(len(grams), np.int64)
+            entries[positions] = np.repeat(np.where(listed, places, len(self.grams)), counts)
+            starts, _ = runs(owners)
+            for language, prices in enumerate(self.prices):
+                bits[coded[owners[starts]], language] += np.add.reduceat(prices[entries], starts)
 
-    def __init__(self, counted: list[tuple[np.ndarray, np.ndarray]]):
-        self.n_bytes = int(counted[0][1].sum())
-        self._levels = []
-        shorter, shorter_shares = np.arange(256), np.full(256, 1 / 256)
-        for order, (grams, counts) in enumerate(counted):
-            firsts, n_seen = runs(grams >> 8)
-            context = np.repeat(np.arange(len(firsts)), n_seen)
-            totals = np.bincount(context, counts) + n_seen
-            # After an escape, the shorter context need not allow for the bytes that this one saw.
-            places = np.searchsorted(shorter, grams % 256 ** max(order, 1))
-            excluded = np.bincount(context, shorter_shares[places])
-            escape_bits = np.log2(totals / n_seen * (1 - excluded))
-            shorter, shorter_shares = grams, counts / totals[context]
-            level = _Level(grams, -np.log2(shorter_shares), grams[firsts] >> 8, escape_bits)
-            self._levels.append(level)
-
-    def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that each gram's last byte costs after the bytes before it."""
-        bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
-        for order, level in reversed(list(enumerate(self._levels))):
-            wanted = grams[waiting] % 256 ** (order + 1)
-            seen, places = look_up(level.grams, wanted)
-            bits[waiting[seen]] += level.gram_bits[places[seen]]
-            waiting = waiting[~seen]
-            known, places = look_up(level.contexts, wanted[~seen] >> 8)
-            bits[waiting[known]] += level.escape_bits[places[known]]
-        bits[waiting] += 8
-        return bits
+            unlisted = np.repeat(~listed, counts)
+            rare, holders = ordered[unlisted], owners[positions[unlisted]]
+            firsts, counts = runs(rare, holders)
+            yield {"row": rows[coded[holders[firsts]]], "gram": rare[firsts], "n": counts}
+        uncoded = pa.array(~np.isin(np.arange(len(block)), coded))
+        offsets = np.arange(len(block) + 1) * len(self.prices)
+        sums = pa.ListArray.from_arrays(offsets, bits.ravel(), mask=uncoded)
+        yield {"row": rows, "doc_id": block["doc_id"], "bits": sums}
 
 
-@dataclass(frozen=True)
 class LanguageModel:
-    """A context tree per language, with contexts of up to `order` bytes."""
+    """A context tree per language, given by stored `counts` of `lang`, `gram` and `n`.
 
-    order: int
-    trees: dict[str, ContextTree]
-
-    def code_lengths(self, column: pa.Array) -> np.ndarray:
-        """The bits of each whole text (rows) in each language (columns)."""
-        texts = Ragged.of_bytes(column)
-        bits = np.zeros((len(texts), len(self.trees)))
-        for grams, owners in _grams(texts, self.order):
-            packed = np.sort(grams << _STRETCH_BITS | np.arange(len(grams)))
-            firsts, counts = runs(packed >> _STRETCH_BITS)
-            distinct, kinds = packed[firsts] >> _STRETCH_BITS, np.empty(len(grams), np.int64)
-            kinds[packed % (1 << _STRETCH_BITS)] = np.repeat(np.arange(len(firsts)), counts)
-            starts, _ = runs(owners)
-            for language, tree in enumerate(self.trees.values()):
-                each = tree.code_lengths(distinct)[kinds]
-                bits[owners[starts], language] += np.add.reduceat(each, starts)
-        return bits
+    Up to `most_prices` prices travel with the tasks. A task prices about `task_grams` grams, or one
+    branch, which has at most 256 ** 3 however large the corpus. Results depend on neither size.
+    """
+
+    def __init__(self, counts: Stored, order: int, most_prices: int, task_grams: int):
+        self._counts, self._order, self._task_grams = counts, order, task_grams
+        self.sizes = self._bytes_per_language()
+        ending = (F.col("gram") % 256**_BRANCH_BYTES).alias("gram")
+        trunks = counts.rows.groupBy("lang", ending).agg(F.sum("n").alias("n")).toArrow()
+        self._trunks = {
+            name: _counts_of(trunks.filter(pc.equal(trunks["lang"], name))) for name in self.sizes
+        }
+        self._price_list = self._list_prices(most_prices // max(len(self.sizes), 1))
+
+    def _bytes_per_language(self) -> dict[str, int]:
+        sizes = self._counts.rows.groupBy("lang").sum("n").orderBy("lang").take(MOST_LANGUAGES + 1)
+        if len(sizes) > MOST_LANGUAGES:
+            raise ValueError(f"`lang` has more than {MOST_LANGUAGES} different values")
+        return dict(sizes)
+
+    def _list_prices(self, most_grams: int) -> _PriceList:
+        """Price the grams above the least count that leaves no more than `most_grams`."""
+        grams = self._counts.rows.groupBy("gram").agg(F.expr("int(8 * log2(sum(n))) AS grade"))
+        if self._counts.size > most_grams:
+            graded = sorted(grams.groupBy("grade").count().collect(), reverse=True)
+            n_fitting = np.searchsorted(np.cumsum([n for _, n in graded]), most_grams, "right")
+            if n_fitting < len(graded):
+                grams = grams.where(F.col("grade") > graded[n_fitting].grade)
+        listed = self.prices(grams, most_grams).toArrow()
+        listed = listed.sort_by([("lang", "ascending"), ("gram", "ascending")])
+        shape = len(self.sizes), len(listed) // max(len(self.sizes), 1)
+        prices = np.pad(listed["price"].to_numpy().reshape(shape), ((0, 0), (0, 1)))
+        return _PriceList(self._order, listed["gram"][: shape[1]].to_numpy(), prices)
+
+    def prices(self, grams: DataFrame, most_grams: int) -> DataFrame:
+        """Per distinct `gram`, of which there are at most `most_grams`, and `lang` its `price`."""
+        languages = F.explode(F.lit(list(self.sizes)).cast("array<string>")).alias("lang")
+        asked = grams.select("gram").distinct().select("gram", languages)
+        n_shards = 1 + (self._counts.size + most_grams) // self._task_grams
+        branch = F.shiftright("gram", 8) % 256**_BRANCH_BYTES
+        rows = self._counts.rows.unionByName(asked, allowMissingColumns=True)
+        rows = rows.withColumn("shard", F.pmod(F.xxhash64(branch), F.lit(n_shards)))
+        price = partial(_price_branches, trunks=self._trunks, order=self._order)
+        return map_groups(rows, ["lang", "shard"], price, "gram long, lang string, price double")
+
+    def code_lengths(self, docs: DataFrame) -> DataFrame:
+        """Per row its `doc_id`, and its whole text's `bits` in each language of `sizes` in turn.
+
+        The bits are null for a text without a letter, and if the model knows no language.
+        """
+        bills = partial(self._price_list.bills, schema=arrow_schema(_BILLS))
+        # A text's number is given by the task that writes all its rows, so a retry cannot mix them.
+        texts = texts_of(docs, F.monotonically_increasing_id().alias("row"))
+        with Workspace(docs.sparkSession, "bills") as work:
+            billed = work.store(texts.mapInArrow(bills, _BILLS), "count(gram)")
+            totals = billed.rows.where("gram IS NULL")
+            if billed.size:
+                rest = self._unlisted_bits(billed, work)
+                both = F.expr("nvl(zip_with(bits, rest, (a, b) -> a + b), bits)")
+                totals = totals.join(rest, "row", "left").withColumn("bits", both)
+            return keep(totals.select("doc_id", "bits"), "code-lengths").rows
+
+    def _unlisted_bits(self, billed: Stored, work: Workspace) -> DataFrame:
+        rare = billed.rows.where("gram IS NOT NULL")
+        prices = work.store(self.prices(rare, billed.size))
+        sums = rare.join(prices.lookup, "gram").groupBy("row", "lang")
+        sums = sums.agg(F.expr("sum(n * price) AS bits"))
+        in_order = "sort_array(collect_list(struct(lang, bits))).bits AS rest"
+        return sums.groupBy("row").agg(F.expr(in_order))
 
 
 def _count_grams(block: pa.RecordBatch, order: int) -> Columns:
     tables = []
     for language in block["lang"].unique():
         texts = Ragged.of_bytes(block["text"].filter(pc.equal(block["lang"], language)))
-        parts = (np.unique(grams, return_counts=True) for grams, _ in _grams(texts, order))
+        parts = (np.unique(grams, return_counts=True) for grams, _ in grams_of(texts, order))
         counts = pa.concat_tables(pa.table(list(part), ["gram", "n"]) for part in parts)
         counts = counts.group_by("gram", use_threads=False).aggregate([("n", "sum")])
         tables.append(counts.append_column("lang", pa.repeat(language, len(counts))))
@@ -127,54 +182,22 @@ def _count_grams(block: pa.RecordBatch, order: int) -> Columns:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 4, most_nodes: int = 500_000
+    docs: DataFrame, order: int = 4, most_prices: int = 2_000_000, task_grams: int = 500_000
 ) -> LanguageModel:
-    """Count the contexts of every whole `text` that has a `lang`.
+    """Count the contexts of up to `order` bytes in every whole `text` that has a `lang`.
 
-    The model has at most `most_nodes` nodes, shared equally among the languages. A language with
-    more forgets its rarest ones, whose bytes are then coded through shorter contexts. A repeated
-    row counts each time, and rows with a null language or no text teach nothing.
+    No context is forgotten. A repeated row counts each time, and rows with a null language or no
+    text teach nothing. Over `MOST_LANGUAGES` languages are refused. The sizes are those of
+    `LanguageModel`.
     """
-    if not 0 <= order <= _HIGHEST_ORDER:
-        raise ValueError(f"the order must be from 0 to {_HIGHEST_ORDER}, not {order}")
-    texts = texts_of(docs, F.col("lang").cast("string")).where("lang IS NOT NULL AND text <> ''")
+    if not 0 <= order <= HIGHEST_ORDER:
+        raise ValueError(f"the order must be from 0 to {HIGHEST_ORDER}, not {order}")
+    texts = texts_of(docs, F.make_valid_utf8(F.col("lang").cast("string")).alias("lang"))
+    texts = texts.where("lang IS NOT NULL AND text <> ''")
     count = partial(_count_grams, order=order)
-    longest = map_blocks(texts, count, "lang string, gram long, n long", _COUNTING_BYTES)
-    longest = longest.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    endings = F.array(*(F.col("gram") % 256 ** (depth + 1) for depth in range(order + 1)))
-    nodes = longest.select("lang", "n", F.posexplode(endings).alias("depth", "gram"))
-    nodes = nodes.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))
-
-    with Workspace(docs.sparkSession, "contexts") as work:
-        nodes = work.store(nodes.withColumn("grade", F.expr("int(4 * log2(n))"))).rows
-        grades = work.store(nodes.groupBy("lang", "grade").count()).rows
-        allowance = most_nodes // max(grades.select("lang").distinct().count(), 1)
-        so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("grade")))
-        grades = work.store(grades.withColumn("so_far", so_far).where(f"so_far <= {allowance}"))
-        kept = nodes.join(grades.lookup, ["lang", "grade"], "semi").toArrow().to_pandas()
-
-    def tree(own) -> ContextTree:
-        levels = (own[own["depth"] == depth] for depth in range(order + 1))
-        return ContextTree([(level["gram"].to_numpy(), level["n"].to_numpy()) for level in levels])
-
-    trees = {name: tree(own) for name, own in kept.sort_values("gram").groupby("lang")}
-    return LanguageModel(order, trees)
-
-
-def _identify(block: pa.RecordBatch, model: LanguageModel) -> Columns:
-    lettered = pc.match_substring_regex(block["text"], r"\pL").fill_null(False)
-    names = np.full(len(block), UNDETERMINED, object)
-    scores, bits = np.zeros(len(block)), np.full(len(block), np.nan)
-    if model.trees:
-        rows = np.flatnonzero(lettered)
-        lengths = model.code_lengths(block["text"].filter(lettered))
-        costs = lengths - np.log2([tree.n_bytes for tree in model.trees.values()])
-        best = costs.argmin(axis=1)
-        names[rows] = np.array(list(model.trees), object)[best]
-        scores[rows] = 1 / np.exp2(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-        bits[rows] = lengths[np.arange(len(rows)), best]
-    bits = pa.array(bits, from_pandas=True)
-    return {"doc_id": block["doc_id"], "lang_pred": names, "score": scores, "bits": bits}
+    counts = map_blocks(texts, count, "lang string, gram long, n long", _COUNTING_BYTES)
+    counts = keep(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "contexts")
+    return LanguageModel(counts, order, most_prices, task_grams)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -183,7 +206,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A language's share of the training text is its prior, and ties go to the first name. A text
     that is null or has no letter, and any text if the model knows no language, gets `und`, score 0
     and null bits. Each row is judged on its own whole text, so repeated rows and rows without an
-    id are treated like any other. Nothing is shuffled.
+    id are treated like any other. An empty table gives no rows. No text is shuffled.
     """
-    schema = "doc_id long, lang_pred string, score double, bits double"
-    return map_blocks(texts_of(docs), partial(_identify, model=model), schema, 4 << _STRETCH_BITS)
+    names = F.lit(list(model.sizes)).cast("array<string>")
+    priors = F.lit(np.log2([*model.sizes.values()]).tolist()).cast("array<double>")
+    costs = F.zip_with("bits", priors, lambda bits, prior: bits - prior)
+    coded = model.code_lengths(docs).withColumns({"names": names, "costs": costs})
+    coded = coded.withColumn("least", F.array_min("costs"))
+    return coded.withColumn("best", F.expr("int(array_position(costs, least)) - 1")).selectExpr(
+        "doc_id",
+        f"nvl(names[best], '{UNDETERMINED}') AS lang_pred",
+        "nvl(1 / aggregate(costs, 0D, (odds, cost) -> odds + pow(2, least - cost)), 0) AS score",
+        "bits[best] AS bits",
+    )

@@ -3,7 +3,6 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from hazecast.llm import queries
@@ -54,17 +53,36 @@ def model(lessons):
     return fit_language_model(lessons)
 
 
-def test_code_lengths_equal_those_of_a_plain_coder(model):
-    texts = ["the Bär", "", "d", "q", "und die trees and the 木", "bears bears"]
-    expected = [[plain_code_length(own, text, 4) for own in TAUGHT.values()] for text in texts]
-    np.testing.assert_allclose(model.code_lengths(pa.array(texts)), expected)
+@pytest.mark.parametrize("order, most_prices", [(4, 10_000), (4, 60), (4, 0), (1, 20)])
+def test_code_lengths_equal_those_of_a_plain_coder(spark, lessons, order, most_prices):
+    model = fit_language_model(lessons, order, most_prices, task_grams=20)
+    texts = ["the Bär", "the Bär", "d", "q", "und die trees and the 木", "bears bears"]
+    expected = [[plain_code_length(own, text, order) for own in TAUGHT.values()] for text in texts]
+    coded = model.code_lengths(documents(spark, [*enumerate([*texts, "", "12"])]))
+    *found, empty, unlettered = (bits for _, bits in sorted(coded.collect()))
+    np.testing.assert_allclose(found, expected)
+    assert empty is None and unlettered is None
 
 
-def test_a_pruned_model_is_still_a_probability_distribution(lessons):
-    for tree in fit_language_model(lessons, order=2, most_nodes=80).trees.values():
-        for context in (b"th", b"ie", b"qe", b"qq"):
-            grams = int.from_bytes(context) << 8 | np.arange(256)
-            assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
+def test_the_prices_after_a_context_are_a_probability_distribution(spark, model):
+    contexts = [int.from_bytes(context) for context in (b"d th", b"die ", b"qqqe", b"qqqq")]
+    grams = [(context << 8 | byte,) for context in contexts for byte in range(256)]
+    prices = model.prices(frame(spark, "gram long", grams), len(grams))
+    shares = prices.selectExpr("lang", "gram DIV 256 AS context", "pow(2, -price) AS share")
+    totals = [total for *_, total in shares.groupBy("lang", "context").sum("share").collect()]
+    assert totals == pytest.approx([1] * 8)
+
+
+def test_a_tie_goes_to_the_first_name(spark):
+    twins = frame(spark, LAYOUT, [(1, "same text", "b"), (2, "same text", "a")])
+    found = identify_languages(twins, fit_language_model(twins))
+    assert tuples(found, "lang_pred", "score") == [("a", 0.5)] * 2
+
+
+def test_too_many_languages_are_refused(lessons, monkeypatch):
+    monkeypatch.setattr("hazecast.llm.language.MOST_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="more than 1 different"):
+        fit_language_model(lessons)
 
 
 def test_odd_rows_are_judged_by_their_whole_text(spark, model):
