@@ -29,6 +29,9 @@ BLOCK = "_block"
 POSITION = "_position"
 _OWN = "_own"
 _CROWDED = "_crowded"
+_TASK = "_task"
+# When blocks are dealt to tasks, each counts once more for so many of its rows.
+_ROWS_PER_MARK = 1000
 
 
 @dataclass(frozen=True)
@@ -221,17 +224,20 @@ def _running_totals(
     series: Series,
     weights: Mapping[str, str],
     sums: DataFrame,
-    by_range: bool = False,
+    n_tasks: int | None = None,
 ) -> DataFrame:
+    """With `n_tasks`, each block goes to the `_task` that `sums` names for it."""
     running, whole = series.over_blocks(RUNNING), series.over_blocks(_WHOLE)
     offsets = sums.selectExpr(
         *series.block_keys,
+        *([_TASK] if n_tasks else []),
         *(f"sum(_{name}) {running} - _{name} AS _{name}_offset" for name in weights),
         *(f"sum(_{name}) {whole} AS {name}_total" for name in weights),
     )
     joined = _in_blocks(frame, series).join(offsets, series.block_keys)
-    if by_range:
-        joined = joined.repartitionByRange(*series.block_keys)
+    if n_tasks:
+        joined = joined.repartitionById(n_tasks, _TASK)
+        series = replace(series, keys=(_TASK, *series.keys))
     return joined.selectExpr(
         *frame.columns,
         *(
@@ -252,16 +258,30 @@ def number_rows(frame: DataFrame, series: Series) -> DataFrame:
     return _as_row_numbers(running_totals(frame, series, _ROW_COUNT))
 
 
+def _dealt_blocks(frame: DataFrame, series: Series, n_tasks: int) -> DataFrame:
+    """The stored row counts of the blocks, dealt in order to a `_task` of about even load each."""
+    marks = f"explode(sequence(0, least(_n, {MOST_BLOCK_ROWS}) DIV {_ROWS_PER_MARK})) AS _mark"
+    weighted = block_sums(frame, series, _ROW_COUNT).selectExpr("*", marks)
+    ranged = weighted.repartitionByRange(n_tasks, *series.block_keys)
+    return stage(ranged.withColumn(_TASK, F.spark_partition_id()).where("_mark = 0"), "blocks")
+
+
 def sort_and_number(frame: DataFrame, series: Series) -> DataFrame:
-    """`number_rows` with even blocks, sorted. One count gives both the crowding and the offsets.
+    """`number_rows` with even blocks, sorted.
 
-    Blocks go to tasks by range, which sorts the result at no further shuffle.
+    One count of the blocks gives their crowding, their offsets and the range of them that each
+    task takes. That sorts the result without a further shuffle and without sampling the rows.
     """
-    sizes = stage(block_sums(frame, series, _ROW_COUNT), "blocks")
-    if _crowded(sizes)[1]:
+    spark = frame.sparkSession
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = _dealt_blocks(frame, series, most_tasks)
+    n_rows, largest = sizes.selectExpr("nvl(sum(_n), 0)", "nvl(max(_n), 0)").first()
+    if largest > MOST_BLOCK_ROWS:
         frame, series = _in_ranges(frame, series)
-        sizes = block_sums(frame, series, _ROW_COUNT)
-    numbered = _as_row_numbers(_running_totals(frame, series, _ROW_COUNT, sizes, by_range=True))
+        sizes = _dealt_blocks(frame, series, most_tasks)
+    n_tasks = min(most_tasks, max(n_rows // MOST_BLOCK_ROWS, spark.sparkContext.defaultParallelism))
+    sizes = sizes.withColumn(_TASK, F.expr(f"int({_TASK} * {n_tasks}L DIV {most_tasks})"))
+    numbered = _as_row_numbers(_running_totals(frame, series, _ROW_COUNT, sizes, n_tasks))
     return numbered.sortWithinPartitions(*series.keys, "row_no")
 
 

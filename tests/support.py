@@ -74,6 +74,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def lose_blocks_and_shuffles(spark: SparkSession) -> None:
+    """Drop all that a lost executor would take with it: cached blocks and shuffle output."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for cached_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in `data_dir`."""
     with duckdb.connect() as database:

@@ -12,7 +12,7 @@ from hazecast.plans import audits, features, histories, network
 from hazecast.queries.catalog import all_queries, statement_of
 from hazecast.queries.inputs import complete_rows, index_series
 from hazecast.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
-from tests.support import assert_same_rows, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, lose_blocks_and_shuffles, plan_of, run_sql, tuples
 
 ORDERED_QUERIES = [
     "alignment_quality",
@@ -81,6 +81,21 @@ def test_one_sensors_readings_are_numbered_by_many_tasks(large, utc):
     assert tuples(tasks, "sum(n)", "max(n) < 30000") == [(120_000, True)]
 
 
+def test_a_history_is_sorted_across_tasks_without_sampling_its_rows(large):
+    large.conf.set("spark.sql.shuffle.partitions", "20")
+    readings = large.range(60_000).selectExpr(
+        "if(id % 3 = 0, 5, id % 11) AS sensor_id",
+        "timestamp_seconds(id * 600) AS datetime_utc",
+        "TIMESTAMP_NTZ '1970-01-01' AS datetime_local",
+        "double(id) AS pm25",
+    )
+    numbered = histories.numbered(readings, histories.READINGS)
+    assert "rangepartitioning" not in plan_of(numbered)
+    places = [(row.sensor_id, row.pm25) for row in numbered.select("sensor_id", "pm25").collect()]
+    assert len(places) == 60_000 and places == sorted(places)
+    assert tuples(histories.numbered(readings.limit(0), histories.READINGS)) == []
+
+
 @pytest.mark.parametrize(
     "name",
     ["alignment_quality", "consolidate_weather", "reading_history_features", "utc_offset_periods"],
@@ -149,22 +164,16 @@ def test_only_a_side_of_known_small_size_is_broadcast(large):
 
 @pytest.mark.parametrize("name", ["consolidate_readings", "station_groups"])
 def test_results_survive_losing_all_that_executors_hold(large, awkward_data, monkeypatch, name):
-    context = large.sparkContext._jsc
-    environment, finish = context.sc().env(), JobOutput.finish
-
-    def lose_blocks_and_shuffles():
-        for cached_id in context.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(cached_id, True)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    finish = JobOutput.finish
 
     def finish_after_a_loss(*arguments):
-        lose_blocks_and_shuffles()
+        lose_blocks_and_shuffles(large)
         return finish(*arguments)
 
     monkeypatch.setattr(JobOutput, "finish", finish_after_a_loss)
     query = all_queries()[name]
     rows = query(large, awkward_data)
-    lose_blocks_and_shuffles()
+    lose_blocks_and_shuffles(large)
     assert_same_rows(rows, run_sql(statement_of(query), awkward_data))
 
 
