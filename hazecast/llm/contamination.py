@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.arrays import Ragged, changes, ranges, runs, scramble
@@ -171,18 +171,31 @@ def find_leaks(
     return union_by_name(leaks)
 
 
+def _trace(docs: DataFrame) -> Column:
+    """What leads from a leak back to its row: the id, or without one a hash of the text."""
+    return F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+
+
+def _leaks_by_trace(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
+    """The lookup side of a join, with `trace`, `n_items` and the top `containment`."""
+    leaks = find_leaks(docs.select(_trace(docs).alias("doc_id"), "text"), items, **settings)
+    found = leaks.groupBy(F.col("doc_id").alias("trace")).agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.max(F.col("n_shared") / F.col("n_item_shingles")).alias("containment"),
+    )
+    return keep(found, "contaminated").lookup
+
+
 def flag_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """Per row its `doc_id`, whether it is `contaminated`, `n_items` and the top `containment`.
 
-    Rows that share an id share the verdict. A row without an id cannot be traced and counts as
-    clean. The `settings` and all other cases are those of `find_leaks`.
+    Rows that share an id share the verdict, and a row without an id is judged by its own text.
+    Items without an id count as one. The `settings` and all other cases are those of `find_leaks`.
     """
-    found = find_leaks(docs, items, **settings).groupBy("doc_id").agg(
-        F.count_distinct("item_id").alias("n_items"),
-        F.max(F.col("n_shared") / F.col("n_item_shingles")).alias("containment"),
-    )
-    marked = docs.select("doc_id").join(keep(found, "contaminated").lookup, "doc_id", "left")
-    return marked.selectExpr(
+    # Kept apart, the rows that have an id are read without their texts.
+    named = docs.where("doc_id IS NOT NULL").selectExpr("doc_id", "bigint(doc_id) AS trace")
+    rows = named.union(docs.where("doc_id IS NULL").select("doc_id", _trace(docs)))
+    return rows.join(_leaks_by_trace(docs, items, **settings), "trace", "left").selectExpr(
         "doc_id",
         "containment IS NOT NULL AS contaminated",
         "nvl(n_items, 0) AS n_items",
@@ -192,5 +205,5 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFram
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """The rows of `docs`, with all columns, that `flag_contaminated` calls clean."""
-    leaked = find_leaks(docs, items, **settings).select("doc_id").distinct()
-    return docs.join(keep(leaked, "contaminated").lookup, "doc_id", "anti")
+    leaked = _leaks_by_trace(docs, items, **settings)
+    return docs.join(leaked, _trace(docs) == leaked["trace"], "anti")

@@ -46,6 +46,16 @@ def test_case_and_punctuation_hide_nothing_and_odd_rows_are_clean(spark):
     assert tuples(find_leaks(docs.limit(0), items)) == []
 
 
+def test_a_leak_is_caught_even_if_neither_it_nor_its_item_has_an_id(spark):
+    question = "which river flows through the valley"
+    items = frame(spark, ITEMS, [(None, question)])
+    docs = documents(spark, [(None, f"so {question} here"), (None, "clean"), (None, None)])
+    flags = tuples(flag_contaminated(docs, items))
+    assert flags == [(None, False, 0, 0), (None, False, 0, 0), (None, True, 1, 1)]
+    kept = remove_contaminated(docs.selectExpr("*", "0 AS trace"), items)
+    assert tuples(kept, "text", "trace") == [("clean", 0), (None, 0)]
+
+
 def test_the_query_equals_its_statement(spark, sample_data):
     expected = run_corpus_sql(queries.BENCHMARK_CONTAMINATION_SQL, sample_data)
     assert any(expected["contaminated"].to_pylist())
