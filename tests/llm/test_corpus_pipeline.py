@@ -7,11 +7,12 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from hazecast.llm import staging
 from hazecast.llm.queries import TOKENIZER, read_table
 from hazecast.llm.staging import Workspace
 from hazecast.llm.tokens import read_tokenizer
 from tests.llm.support import made_up_words, with_clashing_columns
-from tests.support import arrow_table, tuples
+from tests.support import arrow_table, lose_blocks_and_shuffles, tuples
 
 
 @pytest.fixture(scope="module")
@@ -65,8 +66,15 @@ def test_each_filter_takes_out_its_own_cases_and_keeps_the_columns(spark, plante
     assert not a_stored_file.exists()
 
 
-def test_a_run_that_broadcasts_nothing_packs_what_the_filters_leave(spark, planted, monkeypatch):
-    monkeypatch.setattr("hazecast.llm.staging.BROADCAST_RECORDS", -1)
+def test_a_run_without_broadcasts_survives_a_loss_before_every_step(spark, planted, monkeypatch):
+    write = staging._write
+
+    def write_after_a_loss(*arguments):
+        lose_blocks_and_shuffles(spark)
+        return write(*arguments)
+
+    monkeypatch.setattr(staging, "_write", write_after_a_loss)
+    monkeypatch.setattr(staging, "BROADCAST_RECORDS", -1)
     spark = spark.newSession()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     folder, kept = planted
