@@ -97,6 +97,14 @@ def _vectors(n_features: int) -> Column:
     return array_to_vector(F.expr(f"if({whole}, {finite}, {fault})")).alias("_vector")
 
 
+def _useful_fits(spark: SparkSession, n_tasks: int) -> int:
+    """How many fits of `n_tasks` each keep the cores busy. Each caches its own copy of the rows.
+
+    A fit leaves its cores idle between the levels of its trees, so each core is booked twice.
+    """
+    return min(max(2 * spark.sparkContext.defaultParallelism // n_tasks, 2), _HORIZONS_AT_ONCE)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A saved model. It has no `ensembles` if there were no rows to learn from."""
@@ -127,8 +135,8 @@ class Forest:
         means = (f"avg(labels[{place}])" for place in range(len(horizons)))
         n_train, *label_means = examples.selectExpr("count(*)", *means).first()
         at_once = max(NODES_AT_ONCE // settings.most_nodes(n_train), 1)
-        rows = examples.repartition(1 + n_train // _ROWS_PER_TASK, "features")
-        rows = rows.sortWithinPartitions("features", "labels")
+        n_tasks = 1 + n_train // _ROWS_PER_TASK
+        rows = examples.repartition(n_tasks, "features").sortWithinPartitions("features", "labels")
         rows = rows.select(_vectors(len(names)), "labels")
         in_memory = {}
 
@@ -146,7 +154,7 @@ class Forest:
                 functools.partial(fit_horizon, place, f"{folder}/{horizon}")
                 for place, horizon in enumerate(horizons if n_train else ())
             )
-            fitted = concurrently(spark, *fits, at_once=min(at_once, _HORIZONS_AT_ONCE))
+            fitted = concurrently(spark, *fits, at_once=min(at_once, _useful_fits(spark, n_tasks)))
             ensembles = dict(zip(horizons, fitted))
             model = cls(spark, names, horizons, settings, n_train, ensembles, in_memory)
             record.update(model._record())
