@@ -25,12 +25,13 @@ def forecast_actual_pairs(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     """One row per finite announced value whose hour was observed, with the `actual` index."""
     kept = [name for name in forecasts.columns if name not in ("forecast_id", "predicted")]
     observed = series.selectExpr("sensor_id", "datetime_local AS target_time", "aqi AS actual")
+    # Both sides are far larger in memory than their files suggest, so neither may be broadcast.
     return (
         forecasts.selectExpr(*kept, f"posexplode(slice(predicted, 1, {FORECAST_HOURS}))")
         .selectExpr(*kept, "pos + 1 AS horizon", "col AS predicted")
         .where(is_finite("predicted"))
         .withColumn("target_time", add_hours("datetime_local", "horizon"))
-        .join(observed, ["sensor_id", "target_time"])
+        .join(observed.hint("merge"), ["sensor_id", "target_time"])
         .select(*kept, "horizon", "target_time", "predicted", "actual")
     )
 
