@@ -1,5 +1,7 @@
 """Tree ensembles on planted signals: accuracy, repeatability, saving and explaining."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -190,3 +192,11 @@ def test_rearranging_the_planted_feature_hurts_most(held_out, model):
     unshuffled = rmse(model.predict(held_out))
     assert dict(tuples(first, "horizon", "base_rmse")) == pytest.approx(unshuffled)
     assert tuples(ranked.where("feature_name = 'constant'"), "importance") == [(0,), (0,)]
+
+
+def test_moves_are_summed_without_carrying_the_features(held_out, model):
+    explained = model.explain(held_out.union(held_out).select("features"))
+    plan = plan_of(explained)
+    sums = re.findall(r"Aggregate\(keys=\[(.*?)\], functions=\[(?:partial_)?sum", plan)
+    assert sums and not any("features" in keys for keys in sums)
+    assert explained.count() == 300 * len(HORIZONS) * len(NAMES)
