@@ -200,3 +200,10 @@ def test_moves_are_summed_without_carrying_the_features(held_out, model):
     sums = re.findall(r"Aggregate\(keys=\[(.*?)\], functions=\[(?:partial_)?sum", plan)
     assert sums and not any("features" in keys for keys in sums)
     assert explained.count() == 300 * len(HORIZONS) * len(NAMES)
+
+
+def test_each_model_is_called_once_and_outside_the_fused_code(held_out, model):
+    lines = plan_of(model.predict(held_out)).splitlines()
+    (calls,) = [line for line in lines if "UDF(_vec" in line]
+    assert calls.count("UDF(_vec") == len(HORIZONS)
+    assert "*(" not in calls
