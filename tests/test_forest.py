@@ -207,3 +207,9 @@ def test_each_model_is_called_once_and_outside_the_fused_code(held_out, model):
     (calls,) = [line for line in lines if "UDF(_vec" in line]
     assert calls.count("UDF(_vec") == len(HORIZONS)
     assert "*(" not in calls
+
+
+def test_deep_trees_share_their_histograms_among_fewer_tasks():
+    shallow, deep = ForestSettings(16, 8), ForestSettings(16, 12)
+    assert [shallow.n_tasks(rows) for rows in (0, 750_000, 7_500_000)] == [1, 8, 76]
+    assert [deep.n_tasks(rows) for rows in (0, 750_000, 7_500_000, 45_000_000)] == [1, 8, 12, 65]
