@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.operators.changes import row_changes
 from hazecast.plans import refresh, verification
 from hazecast.sources.keyed_table import KeyedTable
 from hazecast.sources.tables import stage
@@ -35,3 +36,25 @@ def test_days_are_told_apart_within_and_between_masks(spark, wanted):
     )
     days = refresh.days_of(hours.where(F.col("id").isin(wanted)))
     assert tuples(refresh.on_days(hours, days), "id") == [(day,) for day in wanted]
+
+
+def test_a_wide_table_drops_replaced_rows_where_they_lie(spark, tmp_path):
+    def rows(step):
+        values = (f"{step} AS value_{place}" for place in range(10))
+        return spark.range(0, 5000, step, 2).selectExpr("nullif(id, 0) AS id", *values)
+
+    table = KeyedTable.open_or_create(spark, str(tmp_path), rows(1).schema, ["id"])
+    table.write(rows(1))
+    table.write(rows(3))
+    table.write(rows(7), cleared=rows(5))
+    expected = [(n, 7 if n % 7 == 0 else 3 if n % 3 == 0 else 1) for n in range(1, 5000)]
+    expected = [(n, step) for n, step in expected if step == 7 or n % 5]
+    assert tuples(table.read(), "id", "value_9") == [*expected, (None, 7)]
+    assert not re.search("SortMergeJoin.*LeftAnti", plan_of(table.read()))
+
+
+def test_comparing_hours_by_the_day_finds_the_same_changes(spark):
+    layout, key = "sensor int, time timestamp_ntz, value int", ["sensor", "time"]
+    old = frame(spark, layout, [(n % 2, at(n / 4), n % 5) for n in range(250) if n % 7])
+    new = frame(spark, layout, [(n % 2, at(n / 4), n % 3) for n in range(250) if n % 11])
+    assert tuples(row_changes(old, new, key, clock="time")) == tuples(row_changes(old, new, key))
