@@ -213,3 +213,17 @@ def test_deep_trees_share_their_histograms_among_fewer_tasks():
     shallow, deep = ForestSettings(16, 8), ForestSettings(16, 12)
     assert [shallow.n_tasks(rows) for rows in (0, 750_000, 7_500_000)] == [1, 8, 76]
     assert [deep.n_tasks(rows) for rows in (0, 750_000, 7_500_000, 45_000_000)] == [1, 8, 12, 65]
+
+
+def test_examples_are_split_by_numbering_their_keys_alone(held_out, monkeypatch):
+    numbered, split_by_time = [], studies.split_by_time
+
+    def watched(rows, blocks):
+        numbered.extend(rows.columns)
+        return split_by_time(rows, blocks)
+
+    monkeypatch.setattr(studies, "split_by_time", watched)
+    split = studies.split_examples(held_out)
+    names = ["train"] * 210 + ["validation"] * 45 + ["test"] * 45
+    assert tuples(split, "datetime_local", "split") == [(at(n), s) for n, s in enumerate(names)]
+    assert numbered == ["sensor_id", "datetime_local"]
