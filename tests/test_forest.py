@@ -227,3 +227,15 @@ def test_examples_are_split_by_numbering_their_keys_alone(held_out, monkeypatch)
     names = ["train"] * 210 + ["validation"] * 45 + ["test"] * 45
     assert tuples(split, "datetime_local", "split") == [(at(n), s) for n, s in enumerate(names)]
     assert numbered == ["sensor_id", "datetime_local"]
+
+
+def test_small_sensors_are_shuffled_once_for_all_horizons(spark, train, tmp_path, monkeypatch):
+    n_sensors = 2 * spark.sparkContext.defaultParallelism
+    rows = train.withColumn("sensor_id", F.pmod(F.xxhash64("datetime_local"), F.lit(n_sensors)))
+    sizes = NAMES, HORIZONS, ForestSettings(40, 2)
+    together = SensorForests.fit(rows, *sizes, f"{tmp_path}/together")
+    assert tuples(together.groves, "max(bundle)") == [(0,)]
+    monkeypatch.setattr("hazecast.models.sensor_forests._NODES_PER_TASK", 1)
+    apart = SensorForests.fit(rows, *sizes, f"{tmp_path}/apart")
+    assert tuples(apart.groves, "max(bundle)") == [(1,)]
+    assert tuples(together.predict(rows)) == tuples(apart.predict(rows))
