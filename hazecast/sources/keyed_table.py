@@ -224,7 +224,7 @@ class KeyedTable:
         if divided_by:
             marked = marked.hint("rebalance", *divided_by)
         marked, seen = counted(marked, rows="count(*)")
-        marked.write.partitionBy(*divided_by).parquet(self._path(folder))
+        marked.write.partitionBy(*divided_by).parquet(self._path(folder), compression="zstd")
         return folder | seen.get
 
     def _record(self, record: dict, folders: list[dict]) -> dict:

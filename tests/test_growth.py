@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,10 @@ def test_comparing_hours_by_the_day_finds_the_same_changes(spark):
     old = frame(spark, layout, [(n % 2, at(n / 4), n % 5) for n in range(250) if n % 7])
     new = frame(spark, layout, [(n % 2, at(n / 4), n % 3) for n in range(250) if n % 11])
     assert tuples(row_changes(old, new, key, clock="time")) == tuples(row_changes(old, new, key))
+
+
+def test_keyed_tables_are_stored_with_the_denser_codec(spark, tmp_path):
+    table = KeyedTable.open_or_create(spark, str(tmp_path), "id bigint", ["id"])
+    table.write(spark.range(0, 9, 1, 1))
+    (file,) = tmp_path.glob("data/*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
