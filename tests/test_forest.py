@@ -239,3 +239,14 @@ def test_small_sensors_are_shuffled_once_for_all_horizons(spark, train, tmp_path
     apart = SensorForests.fit(rows, *sizes, f"{tmp_path}/apart")
     assert tuples(apart.groves, "max(bundle)") == [(1,)]
     assert tuples(together.predict(rows)) == tuples(apart.predict(rows))
+
+
+def test_only_unusual_features_are_clamped_and_missing_ones_are_refused(spark, model):
+    def scored(*values):
+        rows = frame(spark, "features array<double>", [([v, 1.0, 0.0, 1.0],) for v in values])
+        return model.predict(stage(rows, "rows"))
+
+    assert "array_max" in plan_of(scored(1.0))
+    assert tuples(scored(INF, float("nan"), 1e301, -INF)) == tuples(scored(1e9, 1e9, 1e9, -1e9))
+    with pytest.raises(Exception, match="none missing"):
+        scored(None).collect()
