@@ -39,6 +39,7 @@ _WORDS = 16
 _STRETCH_ROWS = 64 * _WORDS
 
 Check = Callable[[DataFrame], None]
+Choice = Callable[[DataFrame], DataFrame]
 
 
 class SchemaMismatch(ValueError):
@@ -121,10 +122,13 @@ class KeyedTable:
         """The data folders that a read needs. Any other under `data/` may be cleared away."""
         return [self._path(folder) for folder in self._journal.latest()["folders"]]
 
-    def read(self, dates: Dates | None = None) -> DataFrame:
-        """The current rows. With `dates`, those in their months, from the first to the last."""
+    def read(self, dates: Dates | None = None, choose: Choice | None = None) -> DataFrame:
+        """The current rows. With `dates`, those in their months, from the first to the last.
+
+        `choose` filters rows by their key alone, before the writes are compared with each other.
+        """
         folders = self._journal.latest()["folders"]
-        return self._standing(folders, dates).where(f"NOT {_REMOVED}").drop(_REMOVED)
+        return self._standing(folders, dates, choose).where(f"NOT {_REMOVED}").drop(_REMOVED)
 
     def write(
         self, rows: DataFrame, cleared: DataFrame | None = None, check: Check | None = None
@@ -177,13 +181,19 @@ class KeyedTable:
         in_span = dates.in_span(self.dated_by, self.types[self.dated_by])
         return rows.where(dates.in_months(F.col(_MONTH))).where(in_span)
 
-    def _standing(self, folders: list[dict], dates: Dates | None = None) -> DataFrame:
+    def _standing(
+        self, folders: list[dict], dates: Dates | None = None, choose: Choice | None = None
+    ) -> DataFrame:
+        def scan(some: list[dict]) -> DataFrame:
+            rows = self._scan(some, dates)
+            return choose(rows) if choose else rows
+
         columns = [*(f"`{name}`" for name in self.types), _REMOVED]
-        newest = self._scan(folders[-1:], dates).selectExpr(*columns)
+        newest = scan(folders[-1:]).selectExpr(*columns)
         if len(folders) < 2:
             return newest
-        old = self._scan(folders[:-1], dates).alias("old")
-        later = self._scan(folders[1:], dates).groupBy(*self.key)
+        old = scan(folders[:-1]).alias("old")
+        later = scan(folders[1:]).groupBy(*self.key)
         # Keys compress so well that Spark would broadcast many millions of them.
         later = later.agg(F.expr("max(_write_no) AS _newest")).hint("merge").alias("later")
         same_key = " AND ".join(f"old.`{name}` <=> later.`{name}`" for name in self.key)

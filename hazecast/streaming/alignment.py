@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from hazecast.functions.clock import wall_clock
 from hazecast.operators.rows import nan_to_null
 from hazecast.plans import histories, refresh
 from hazecast.plans.collection import pm25_sensors
+from hazecast.plans.refresh import on_dates
 from hazecast.schemas import HOUR_COLUMNS, READING_COLUMNS, WEATHER_COLUMNS, WEATHER_VALUES_DDL
 from hazecast.session import cached, concurrently
 from hazecast.sources.dates import Dates
@@ -22,14 +24,6 @@ def _distinct_with_date(rows: DataFrame) -> DataFrame:
     return nan_to_null(rows).distinct().withColumn("local_date", local_date)
 
 
-def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows on one of `days`, among which the null date stands for rows without a time."""
-    wanted = days.selectExpr("sensor_id AS wanted_sensor", "local_date AS wanted_date")
-    return rows.join(
-        wanted, F.expr("sensor_id = wanted_sensor AND local_date <=> wanted_date"), "left_semi"
-    )
-
-
 class AlignedHours(StreamJob):
     """Weather hours with their nearest readings, from a stream of each.
 
@@ -104,10 +98,12 @@ class AlignedHours(StreamJob):
 
     def _realign(self, days: DataFrame, dates: Dates) -> None:
         reach = math.ceil(self.tolerance / timedelta(days=1))
-        weather = self.weather.read(dates)
-        readings = self.readings.read(dates.widened(reach, reach))
-        hours = _on_days(weather.join(self.sensors, "location_id"), days)
-        nearby = _on_days(readings, refresh.days_around(days, reach, reach))
+        stations = days.join(self.sensors, "sensor_id").select("location_id", "local_date")
+        stations, _ = self.pin("stations", stations, "local_date")
+        around = refresh.days_around(days, reach, reach)
+        weather = self.weather.read(dates, partial(on_dates, days=stations, owner="location_id"))
+        nearby = self.readings.read(dates.widened(reach, reach), partial(on_dates, days=around))
+        hours = on_dates(weather.join(self.sensors, "location_id"), days)
         with (
             cached(histories.valid_rows(histories.parse_times(hours))) as hours,
             cached(histories.valid_rows(histories.parse_times(nearby))) as nearby,

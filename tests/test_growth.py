@@ -66,3 +66,14 @@ def test_keyed_tables_are_stored_with_the_denser_codec(spark, tmp_path):
     table.write(spark.range(0, 9, 1, 1))
     (file,) = tmp_path.glob("data/*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_days_are_chosen_before_the_writes_are_compared(spark, tmp_path):
+    layout, dates = "sensor_id bigint, local_date date", [at(0).date(), at(24).date(), None]
+    table = KeyedTable.open_or_create(spark, str(tmp_path), layout, refresh.DAY_KEY)
+    for _ in range(2):
+        table.write(frame(spark, layout, [(1, date) for date in dates]))
+    wanted = [(1, date) for date in dates[1:]]
+    chosen = table.read(choose=lambda rows: refresh.on_dates(rows, frame(spark, layout, wanted)))
+    assert tuples(chosen) == wanted
+    assert re.search("LeftAnti|LeftSemi", plan_of(chosen))[0] == "LeftAnti"
