@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 # Tables of up to this many narrow rows, some tens of megabytes, may be sent to every executor.
 BROADCAST_ROWS = 200_000
+# About so many rows go to a task that has to hold all of its rows.
+TASK_ROWS = 500_000
+
+GROUP = "_group"
 
 
 class KeyViolation(ValueError):
@@ -34,6 +38,22 @@ def broadcast_if_small(frame: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(frame) if most_rows <= BROADCAST_ROWS else frame
 
 
+def in_groups(frame: DataFrame, *parts: str) -> DataFrame:
+    """Add `GROUP`, a hash of the SQL `parts`, and deal the groups to tasks of bounded size.
+
+    An aggregation whose keys include `GROUP` then needs no further shuffle, and neighbouring rows
+    stay together, so they compress well. If one group would overfill a task, nothing is dealt and
+    the aggregation merges copies before its own shuffle. Finding that out reads `parts` once.
+    """
+    grouped = frame.selectExpr("*", f"xxhash64({', '.join(parts)}) AS {GROUP}")
+    sizes = grouped.groupBy(GROUP).count()
+    n_rows, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    if largest > TASK_ROWS:
+        return grouped
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return grouped.repartition(max(1 + n_rows // TASK_ROWS, n_cores), GROUP)
+
+
 def top_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:

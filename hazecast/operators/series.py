@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import clock_micros_sql, micros
-from hazecast.operators.rows import broadcast_if_small, top_rows, union_by_name
+from hazecast.operators.rows import TASK_ROWS, broadcast_if_small, top_rows, union_by_name
 from hazecast.session import cut_lineage
 from hazecast.sources.tables import stage
 
@@ -234,6 +234,9 @@ def _running_totals(
         *(f"sum(_{name}) {running} - _{name} AS _{name}_offset" for name in weights),
         *(f"sum(_{name}) {whole} AS {name}_total" for name in weights),
     )
+    if n_tasks:
+        # The rows are sorted in their own tasks afterwards, so the join need not sort them.
+        offsets = offsets.hint("shuffle_hash")
     joined = _in_blocks(frame, series).join(offsets, series.block_keys)
     if n_tasks:
         joined = joined.repartitionById(n_tasks, _TASK)
@@ -278,8 +281,11 @@ def sort_and_number(frame: DataFrame, series: Series) -> DataFrame:
     n_rows, largest = sizes.selectExpr("nvl(sum(_n), 0)", "nvl(max(_n), 0)").first()
     if largest > MOST_BLOCK_ROWS:
         frame, series = _in_ranges(frame, series)
+    if largest > MOST_BLOCK_ROWS or n_rows > most_tasks * TASK_ROWS:
+        most_tasks = max(most_tasks, 1 + n_rows // TASK_ROWS)
         sizes = _dealt_blocks(frame, series, most_tasks)
-    n_tasks = min(most_tasks, max(n_rows // MOST_BLOCK_ROWS, spark.sparkContext.defaultParallelism))
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_rows // _ROWS_PER_MARK)
+    n_tasks = min(most_tasks, max(n_rows // MOST_BLOCK_ROWS, busy_cores))
     sizes = sizes.withColumn(_TASK, F.expr(f"int({_TASK} * {n_tasks}L DIV {most_tasks})"))
     numbered = _as_row_numbers(_running_totals(frame, series, _ROW_COUNT, sizes, n_tasks))
     return numbered.sortWithinPartitions(*series.keys, "row_no")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.clock import clock_micros_sql, instant, micros, wall_clock
 from hazecast.operators.nearest import nearest_join
-from hazecast.operators.rows import nan_to_null, top_rows
+from hazecast.operators.rows import GROUP, in_groups, nan_to_null, top_rows
 from hazecast.operators.series import Series, sort_and_number
 from hazecast.plans.collection import pm25_sensors
 from hazecast.schemas import HOUR_KEY, READING_COLUMNS, READING_VALUES, WEATHER_COLUMNS
@@ -48,14 +48,19 @@ def parse_times(rows: DataFrame) -> DataFrame:
     ).selectExpr(*rows.columns, f"if({invalid}, _texts, NULL) AS invalid_texts")
 
 
+def distinct_as_written(rows: DataFrame, owner: str) -> DataFrame:
+    """Merge equal rows. They share their `owner` and the date that their local time starts with."""
+    return in_groups(nan_to_null(rows), owner, "left(datetime_local, 10)").distinct().drop(GROUP)
+
+
 def parse_readings(monthly: DataFrame) -> DataFrame:
     """Merge the monthly PM2.5 rows that are equal as written, then type them."""
-    return parse_times(nan_to_null(monthly.select(*READING_COLUMNS)).distinct())
+    return parse_times(distinct_as_written(monthly.select(*READING_COLUMNS), "sensor_id"))
 
 
 def parse_weather(monthly: DataFrame) -> DataFrame:
     """Merge the monthly weather rows that are equal as written, then type them."""
-    return parse_times(nan_to_null(monthly.select(*WEATHER_COLUMNS)).distinct())
+    return parse_times(distinct_as_written(monthly.select(*WEATHER_COLUMNS), "location_id"))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

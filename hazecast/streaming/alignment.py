@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import wall_clock
-from hazecast.operators.rows import nan_to_null
 from hazecast.plans import histories, refresh
 from hazecast.plans.collection import pm25_sensors
 from hazecast.plans.refresh import on_dates
@@ -19,9 +18,9 @@ from hazecast.sources.keyed_table import KeyedTable
 from hazecast.streaming.job import StreamJob, interleave, rows_from
 
 
-def _distinct_with_date(rows: DataFrame) -> DataFrame:
+def _distinct_with_date(rows: DataFrame, owner: str) -> DataFrame:
     local_date = wall_clock("datetime_local").cast("date")
-    return nan_to_null(rows).distinct().withColumn("local_date", local_date)
+    return histories.distinct_as_written(rows, owner).withColumn("local_date", local_date)
 
 
 class AlignedHours(StreamJob):
@@ -75,8 +74,8 @@ class AlignedHours(StreamJob):
             self.set_aside(kind, histories.invalid_rows(histories.parse_times(rows)), batch_id)
 
         with (
-            cached(_distinct_with_date(rows_from(batch, "weather"))) as weather,
-            cached(_distinct_with_date(rows_from(batch, "readings"))) as readings,
+            cached(_distinct_with_date(rows_from(batch, "weather"), "location_id")) as weather,
+            cached(_distinct_with_date(rows_from(batch, "readings"), "sensor_id")) as readings,
         ):
             concurrently(
                 self.spark,

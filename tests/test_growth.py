@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazecast.operators.changes import row_changes
-from hazecast.plans import refresh, verification
+from hazecast.plans import histories, refresh, verification
 from hazecast.sources.keyed_table import KeyedTable
 from hazecast.sources.tables import stage
 from tests.support import at, frame, plan_of, tuples
@@ -77,3 +77,22 @@ def test_days_are_chosen_before_the_writes_are_compared(spark, tmp_path):
     chosen = table.read(choose=lambda rows: refresh.on_dates(rows, frame(spark, layout, wanted)))
     assert tuples(chosen) == wanted
     assert re.search("LeftAnti|LeftSemi", plan_of(chosen))[0] == "LeftAnti"
+
+
+def rows_per_task(rows):
+    return [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_more_readings_are_merged_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("hazecast.operators.rows.TASK_ROWS", 1000)
+    monthly = spark.range(20_000).selectExpr(
+        "1L AS sensor_id",
+        "string(TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 1 HOUR) AS datetime_local",
+        "datetime_local AS datetime_utc",
+        "1D AS pm25",
+    )
+    counts = rows_per_task(histories.parse_readings(monthly.union(monthly)))
+    assert sum(counts) == 20_000 and max(counts) < 1000
+    stuck = monthly.withColumns(dict.fromkeys(["datetime_local", "datetime_utc"], F.lit("never")))
+    assert histories.parse_readings(stuck).count() == 1
+    assert "REPARTITION" not in plan_of(histories.parse_readings(stuck))
