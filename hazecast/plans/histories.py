@@ -146,7 +146,8 @@ def match_readings(
 def merge_versions(hours: DataFrame) -> DataFrame:
     """One row per sensor and hour, `is_conflicting` if the rows it stands for are not all equal."""
     row = F.struct(*(name for name in hours.columns if name not in HOUR_KEY))
-    extremes = hours.groupBy(*HOUR_KEY).agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    by_hour = in_groups(hours, "sensor_id", "date(datetime_local)").groupBy(GROUP, *HOUR_KEY)
+    extremes = by_hour.agg(F.min(row).alias("low"), F.max(row).alias("high"))
     return extremes.selectExpr(*HOUR_KEY, "low.*", "low <> high AS is_conflicting")
 
 

@@ -96,3 +96,11 @@ def test_more_readings_are_merged_by_more_tasks(spark, monkeypatch):
     stuck = monthly.withColumns(dict.fromkeys(["datetime_local", "datetime_utc"], F.lit("never")))
     assert histories.parse_readings(stuck).count() == 1
     assert "REPARTITION" not in plan_of(histories.parse_readings(stuck))
+
+
+def test_the_versions_of_an_hour_are_compared_after_its_one_shuffle(spark):
+    layout = "sensor_id bigint, datetime_local timestamp_ntz, aqi int"
+    hours = frame(spark, layout, [(1, at(0), 5), (1, at(0), 5), (1, at(1), 5), (1, at(1), 6)])
+    merged = histories.merge_versions(hours)
+    assert "Aggregate" not in plan_of(merged).split("Exchange", 1)[1]
+    assert tuples(merged) == [(1, at(0), 5, False), (1, at(1), 5, True)]
