@@ -10,7 +10,8 @@ from hazecast.operators.changes import row_changes
 from hazecast.plans import histories, refresh, verification
 from hazecast.sources.keyed_table import KeyedTable
 from hazecast.sources.tables import stage
-from tests.support import at, frame, plan_of, tuples
+from hazecast.streaming.hours import HistoryFeatures
+from tests.support import at, frame, hour_row, plan_of, tuples
 
 
 def test_neither_announced_values_nor_observed_hours_are_broadcast(spark):
@@ -104,3 +105,51 @@ def test_the_versions_of_an_hour_are_compared_after_its_one_shuffle(spark):
     merged = histories.merge_versions(hours)
     assert "Aggregate" not in plan_of(merged).split("Exchange", 1)[1]
     assert tuples(merged) == [(1, at(0), 5, False), (1, at(1), 5, True)]
+
+
+@pytest.fixture
+def nothing_looks_small(spark):
+    """Spark broadcasts nothing of its own accord, as when all tables are large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hours_are_shuffled_to_their_days_only_if_the_masks_are_many(
+    spark, nothing_looks_small, monkeypatch
+):
+    layout = "sensor_id bigint, datetime_local timestamp_ntz"
+    hours = frame(spark, layout, [(1, at(0)), (1, at(24)), (2, at(0)), (2, None)])
+    days = refresh.days_of(frame(spark, layout, [(1, at(30)), (2, None)]))
+    assert "BroadcastHashJoin" in plan_of(refresh.on_days(hours, days))
+    assert tuples(refresh.on_days(hours, days)) == [(1, at(24))]
+    monkeypatch.setattr("hazecast.operators.rows.BROADCAST_ROWS", 0)
+    assert "Broadcast" not in plan_of(refresh.on_days(hours, days))
+    assert tuples(refresh.on_days(hours, days)) == [(1, at(24))]
+
+
+def test_the_keys_of_later_writes_are_shuffled_once(spark, tmp_path):
+    layout, keys = "a int, b string, value int", [(1, None), (None, "x"), (None, None), (0, "")]
+    table = KeyedTable.open_or_create(spark, str(tmp_path), layout, ["a", "b"])
+    table.write(frame(spark, layout, [(*key, 0) for key in keys]))
+    table.write(frame(spark, layout, [(1, None, 1), (None, None, 1)]))
+    assert plan_of(table.read()).count("Exchange") == 2
+    assert tuples(table.read()) == [(0, "", 0), (1, None, 1), (None, "x", 0), (None, None, 1)]
+
+
+def test_a_history_batch_compares_and_stores_only_what_it_needs(spark, tmp_path, monkeypatch):
+    job, read, plans = HistoryFeatures(spark, str(tmp_path)), KeyedTable.read, []
+
+    def watched(table, dates=None, choose=None):
+        rows = read(table, dates, choose)
+        if table is job.table:
+            plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", watched)
+    for load in range(3):
+        job.apply(frame(spark, "sensor_hours", [hour_row(load, 1, load, 20.0)]), load)
+    assert re.search("LeftSemi.*shiftleft", plans[-1])
+    pinned = spark.read.parquet(f"{tmp_path}/work/series")
+    assert pinned.columns == ["sensor_id", "datetime_local", "aqi"]
+    assert tuples(job.result(), "aqi", "aqi_lag_1") == [(68, 68), (68, 68), (68, None)]
