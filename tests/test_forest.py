@@ -11,6 +11,7 @@ from hazecast.models import studies
 from hazecast.models.forest import Forest, ForestSettings
 from hazecast.models.sensor_forests import SensorForests
 from hazecast.models.trees import LEAF, Limits, grow, leaf_sums
+from hazecast.session import concurrently
 from hazecast.sources.keyed_table import SchemaMismatch
 from hazecast.sources.tables import Tables, stage
 from tests.support import INF, at, frame, plan_of, tuples
@@ -112,6 +113,24 @@ def test_holding_one_horizon_at_a_time_changes_no_prediction(train, held_out, mo
     assert tuples(Forest.fit(train, NAMES, HORIZONS, SETTINGS).predict(held_out)) == expected
 
 
+def test_very_large_fits_take_turns_and_grow_the_same_trees(
+    spark, train, held_out, model, monkeypatch
+):
+    expected, overlaps = tuples(model.predict(held_out)), []
+
+    def watched(spark, *fits, at_once):
+        overlaps.append(at_once > 1)
+        return concurrently(spark, *fits, at_once=at_once)
+
+    monkeypatch.setattr("hazecast.models.forest.concurrently", watched)
+    Forest.fit(train, NAMES, HORIZONS, ForestSettings(1, 0))
+    too_few = (model.n_train - 1) // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("hazecast.models.forest._OVERLAP_ROWS_PER_CORE", too_few)
+    in_turns = Forest.fit(train, NAMES, HORIZONS, SETTINGS)
+    assert overlaps == [True, False]
+    assert tuples(in_turns.predict(held_out)) == expected
+
+
 def test_no_tuned_tree_is_deeper_than_its_chosen_limit(spark, awkward_data, tmp_path):
     hours, location = Tables(spark, awkward_data)["sensor_hours"], f"{tmp_path}/model"
     report = forecasting.tune_on_validation(
