@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hazecast.models import studies
+from hazecast.models.forest import ForestSettings
 from hazecast.operators.changes import row_changes
 from hazecast.plans import histories, refresh, verification
 from hazecast.sources.keyed_table import KeyedTable
@@ -153,3 +155,18 @@ def test_a_history_batch_compares_and_stores_only_what_it_needs(spark, tmp_path,
     pinned = spark.read.parquet(f"{tmp_path}/work/series")
     assert pinned.columns == ["sensor_id", "datetime_local", "aqi"]
     assert tuples(job.result(), "aqi", "aqi_lag_1") == [(68, 68), (68, 68), (68, None)]
+
+
+def test_a_backtest_stores_each_example_once_for_all_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hazecast.session.shared_folder", lambda _: str(tmp_path))
+    examples = spark.range(8).selectExpr(
+        "1L AS sensor_id",
+        "TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 1 HOUR AS datetime_local",
+        "array(double(id)) AS features",
+        "array(int(id + id DIV 2)) AS labels",
+    )
+    errors = studies.backtest(examples, ["aqi"], [1], ForestSettings(1, 0))
+    found = tuples(errors, "fold", "n_train", "n_test", "persistence_rmse")
+    assert found == [(1, 2, 2, 1), (2, 4, 2, 2), (3, 6, 2, 3)]
+    stored = {file.parent for file in tmp_path.glob("*/*.parquet")}
+    assert {pq.read_table(folder).num_rows for folder in stored} == {8}
