@@ -103,7 +103,9 @@ def _good_lines(
     out.report["files_read"] = files.count()
     invalid = (F.col(name).isNotNull() & wall_clock(name).isNull() for name in checked_times)
     reason = F.coalesce("reason", *(F.when(is_invalid, "invalid_time") for is_invalid in invalid))
-    with cached(monthly_files.file_lines(files, kind).withColumn("reason", reason)) as lines:
+    judged = monthly_files.file_lines(files, kind).withColumn("reason", reason)
+    # Only the quarantine needs a line as it was written.
+    with cached(judged.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))) as lines:
         out.quarantine("bad_lines", lines.where("reason IS NOT NULL").drop(*kind.columns))
         yield lines.where("reason IS NULL").drop("line", "reason")
 

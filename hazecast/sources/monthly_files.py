@@ -65,7 +65,9 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Replace `csv_text` by its non-empty `lines`, and the fields of the first as `header`."""
-    lines = files.withColumn("lines", F.expr(r"array_remove(split(csv_text, r'\r?\n'), '')"))
+    # Splitting at one plain character needs no pattern matching.
+    split = r"split(replace(csv_text, '\r\n', '\n'), '\n')"
+    lines = files.withColumn("lines", F.expr(f"array_remove({split}, '')"))
     return lines.drop("csv_text").withColumn("header", F.expr("split(get(lines, 0), ',')"))
 
 
@@ -81,10 +83,11 @@ def file_lines(files: DataFrame, kind: FileKind) -> DataFrame:
         WHEN size(fields) <> width THEN 'wrong_field_count'
         WHEN {not_numbers} THEN 'not_a_number' END"""
     origin = ["file_id", "file_name", kind.owner]
+    # Unless it is outer, the explosion gets a filter for empty files that splits each text again.
     return (
         _with_header(files)
         .selectExpr(*origin, "lines", "size(header) AS width", f"array({places}) AS places")
-        .selectExpr(*origin, "width", "places", "posexplode(lines) AS (line_no, line)")
+        .selectExpr(*origin, "width", "places", "posexplode_outer(lines) AS (line_no, line)")
         .where("line_no > 0")
         .selectExpr("*", "split(line, ',') AS fields")
         .selectExpr("*", *fields)
